@@ -8,7 +8,11 @@ from pyspark.sql.types import ArrayType, DataType, MapType, NumericType
 
 from pingtrail.schemas import STRING, columns
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 _END_MARK = "__end_of_line__"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 # How Spark spells a JSON number that is too large for a double, quotes included.
@@ -65,9 +69,14 @@ def with_field_types(lines: DataFrame) -> DataFrame:
 def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
     # from_json stops after the first value and ignores what follows, such as a second ping glued
     # to the first. As the first item of an array, the line must be followed by our own end mark.
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
-    items = F.col("_items")
-    complete = (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    # It also picks itself up again after some syntax errors, which only the damage column tells.
+    parsed = F.from_json(wrapped, columns(items=ArrayType(kind), damage=STRING), _STANDARD_JSON)
+    items, damage = F.col("_parsed.items"), F.col("_parsed.damage")
+    complete = damage.isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
     # Filters cannot be pushed through the one-item explode, so each line is parsed only once.
-    parsed = F.explode(F.array(F.from_json(wrapped, ArrayType(kind), _STANDARD_JSON)))
-    return lines.withColumn("_items", parsed).withColumn("record", F.when(complete, F.get(items, 0))).drop("_items")
+    return (
+        lines.withColumn("_parsed", F.explode(F.array(parsed)))
+        .withColumn("record", F.when(complete, F.get(items, 0)))
+        .drop("_parsed")
+    )

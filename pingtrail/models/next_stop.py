@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.analytics.tracks import CELLS_PER_DEGREE, stops
@@ -15,8 +15,16 @@ from pingtrail.operators.keyed import greatest_per_key
 from pingtrail.operators.sequences import with_neighbours
 from pingtrail.sources.scratch import materialize
 
-# What is known about a stop, from the most telling to the least. The first one seen in training decides.
-CONTEXTS = (("truck_id", "previous_cell", "cell"), ("truck_id", "cell"), ("cell",), ("truck_id",))
+# What is known about a stop when the next one has to be guessed.
+CONTEXTS = (
+    ("truck_id", "previous_cell", "cell"),
+    ("truck_id", "cell"),
+    ("previous_cell", "cell"),
+    ("cell",),
+    ("truck_id",),
+)
+# Added to every context's moves, so that one seen only once or twice has a weak vote.
+UNSEEN_MOVES = 2
 _STOP_KEY = ["truck_id", "start_ts"]
 
 
@@ -29,28 +37,39 @@ def stop_sequence(pings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NextStopModel:
-    """A Markov model that backs off from a truck's own habits to the fleet's: one table of guesses per context."""
+    """A blend of Markov models, from a truck's own habits to the whole fleet's.
 
-    guesses: list[DataFrame]
+    Each context votes for the cell that most often followed it, the more firmly the more often it did.
+    """
+
+    votes: list[DataFrame]
 
     @classmethod
     def fit(cls, sequence: DataFrame) -> NextStopModel:
-        """Learn from a :func:`stop_sequence` the most frequent, then most recent, successor in each context."""
+        """Learn one table of votes per context from a :func:`stop_sequence`."""
         moves = materialize(sequence.where(F.col("next_cell").isNotNull()))
-        guesses = []
+        firmness = F.col("n") / (F.col("n_moves") + UNSEEN_MOVES)
+        vote = F.struct(firmness.alias("weight"), F.col("next_cell").alias("cell")).alias("vote")
+        votes = []
         for context in CONTEXTS:
             tally = moves.groupBy(*context, "next_cell").agg(F.count("*").alias("n"), F.max("start_ts").alias("latest"))
-            usual = greatest_per_key(tally, context, ["n", "latest"])
-            guesses.append(materialize(usual.select(*context, F.col("next_cell").alias("usual_cell"))))
-        return cls(guesses)
+            usual = greatest_per_key(tally, context, ["n", "latest"], F.sum("n").alias("n_moves"))
+            votes.append(materialize(usual.select(*context, vote)))
+        return cls(votes)
 
     def predict(self, sequence: DataFrame) -> DataFrame:
         """Add ``predicted_cell``. An unknown truck in an unknown place is expected to stay there."""
-        guessed = sequence.withColumn("predicted_cell", F.lit(None).cast("long"))
-        for context, guesses in zip(CONTEXTS, self.guesses):
-            joined = join_lookup(guessed, guesses, context, _STOP_KEY)
-            guessed = joined.withColumn("predicted_cell", F.coalesce("predicted_cell", "usual_cell")).drop("usual_cell")
-        return guessed.withColumn("predicted_cell", F.coalesce("predicted_cell", "cell"))
+        polled = sequence.withColumn("votes", F.array(F.struct(F.lit(0.0).alias("weight"), "cell")))
+        for context, votes in zip(CONTEXTS, self.votes):
+            joined = join_lookup(polled, votes, context, _STOP_KEY)
+            polled = joined.withColumn("votes", F.array_append("votes", F.col("vote"))).drop("vote")
+
+        def pooled(vote: Column) -> Column:
+            agreeing = F.filter("votes", lambda other: other["cell"] == vote["cell"])
+            return vote.withField("weight", F.aggregate(agreeing["weight"], F.lit(0.0), lambda a, b: a + b))
+
+        winner = F.array_max(F.transform("votes", pooled))["cell"]
+        return polled.select(*sequence.columns, winner.alias("predicted_cell"))
 
 
 def backtest_next_stops(pings: DataFrame) -> DataFrame:
@@ -58,6 +77,6 @@ def backtest_next_stops(pings: DataFrame) -> DataFrame:
     split = cutoff(pings)
     model = NextStopModel.fit(stop_sequence(pings.where(F.col("event_ts") < split)))
     held_out = stop_sequence(pings).where((F.col("start_ts") >= split) & F.col("next_cell").isNotNull())
-    return model.predict(held_out).select(
+    return model.predict(materialize(held_out)).select(
         *_STOP_KEY, *cell_of_id(F.col("next_cell"), "next_"), *cell_of_id(F.col("predicted_cell"), "predicted_")
     )

@@ -121,8 +121,13 @@ class RoadNetwork:
         )
 
 
+def snapped_pings(pings: DataFrame) -> DataFrame:
+    """Every ping, snapped to the network that is inferred from all of them."""
+    return RoadNetwork.infer(pings).snap(pings)
+
+
 def _road_legs(pings: DataFrame) -> DataFrame:
-    """The moving legs that follow a road. The others cut a corner, and would draw roads that don't exist."""
+    """The moving legs, and whether each ``follows_road``. The others cut a corner."""
     ends = [f"{end}_{name}" for end in ("start", "end") for name in schemas.POINT.names]
     legs = moving_legs(pings).where(F.abs(F.col("end_longitude") - F.col("start_longitude")) < 180)
     legs = materialize(legs.select("truck_id", "start_ts", "end_ts", "distance_km", *ends))
@@ -133,20 +138,25 @@ def _road_legs(pings: DataFrame) -> DataFrame:
     # A short neighbour is in line with anything, so it proves nothing.
     follows = (F.col("previous_end_ts") == F.col("start_ts")) & (F.col("previous_distance_km") > SHORT_LEG_KM)
     leads = (F.col("next_start_ts") == F.col("end_ts")) & (F.col("next_distance_km") > SHORT_LEG_KM)
-    return with_neighbours(legs, ["truck_id"], "end_ts", ["start_ts", "distance_km", *ends]).where(
+    return with_neighbours(legs, ["truck_id"], "end_ts", ["start_ts", "distance_km", *ends]).withColumn(
+        "follows_road",
         (F.col("distance_km") <= SHORT_LEG_KM)
         | (follows & in_line(point("previous_start_"), point("start_"), point("end_")))
-        | (leads & in_line(point("start_"), point("end_"), point("next_end_")))
+        | (leads & in_line(point("start_"), point("end_"), point("next_end_"))),
     )
 
 
 def _draw(legs: DataFrame) -> DataFrame:
-    """Per cell: how often legs pass through it, and the mean of the points at which they do."""
+    """Per cell: how often legs pass through it, and the mean of the points at which they do.
+
+    Of a leg that cuts a corner only the end is drawn; its line would be a road that does not exist.
+    """
     spans = [end - start for start, end in zip(point("start_"), point("end_"))]
-    n_steps = F.greatest(*(F.ceil(F.abs(span) * CELLS_PER_DEGREE) for span in spans), F.lit(1))
-    along = [start + span * F.col("step") / n_steps for start, span in zip(point("start_"), spans)]
+    n_cells = F.greatest(*(F.ceil(F.abs(span) * CELLS_PER_DEGREE) for span in spans), F.lit(1))
+    along = [start + span * F.col("step") / F.col("n_steps") for start, span in zip(point("start_"), spans)]
     return (
-        legs.withColumn("step", F.explode(F.sequence(F.lit(1), n_steps)))
+        legs.withColumn("n_steps", F.when(F.col("follows_road"), n_cells).otherwise(1))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "n_steps")))
         .select(*along)
         .toDF(*schemas.POINT.names)
         .groupBy(*map_cell(point(), CELLS_PER_DEGREE))

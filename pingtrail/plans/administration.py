@@ -12,7 +12,7 @@ from pingtrail.jobs.migrations import TRACKER_FIELDS, migrate
 from pingtrail.jobs.roster import load_roster, refresh_details
 from pingtrail.jobs.setup import set_up
 from pingtrail.plans.common_sql import DETAILS, LANDED_PINGS, PINGS, ROSTER_STATES, STORED_POSITIONS, json_number
-from pingtrail.plans.trial import append_waves, land_at_once, land_by_date, trial_environment
+from pingtrail.plans.trial import land_at_once, land_by_date, trial_environment
 from pingtrail.sources.datasets import Dataset
 from pingtrail.sources.scratch import scratch_folder
 from pingtrail.streaming.ingestion import ingestion_stage
@@ -129,7 +129,7 @@ FROM pings GROUP BY ALL"""
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's layout after storing it one ingestion batch at a time and then compacting it."""
     env = trial_environment(spark)
-    for _ in append_waves(env.history, Dataset(spark, data_dir).pings, F.unix_micros("ingestion_ts")):
+    for _ in env.history.append_waves(Dataset(spark, data_dir).pings, F.unix_micros("ingestion_ts")):
         pass
     maintenance.compact(env)
     return maintenance.history_layout(env)

@@ -6,7 +6,7 @@ from pingtrail.models.anomalies import unusual_days
 from pingtrail.models.home_depot import suggest_depots
 from pingtrail.models.next_stop import backtest_next_stops
 from pingtrail.models.ping_volume import backtest_volume
-from pingtrail.models.roads import RoadNetwork
+from pingtrail.models.roads import RoadNetwork, snapped_pings
 from pingtrail.models.staging_yards import staging_yards
 from pingtrail.models.trip_duration import backtest_durations
 from pingtrail.sources.datasets import Dataset
@@ -47,8 +47,7 @@ def anomalous_truck_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ping, snapped to the roads that are inferred from the fleet's tracks."""
-    pings = Dataset(spark, data_dir).pings
-    return RoadNetwork.infer(pings).snap(pings)
+    return snapped_pings(Dataset(spark, data_dir).pings)
 
 
 def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from pingtrail.plans.common_sql import (
 )
 from pingtrail.plans.trial import (
     TRIAL_TIME,
-    append_waves,
     land_at_once,
     land_by_date,
     land_by_name,
@@ -155,7 +154,7 @@ def restart_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     env = trial_environment(spark, data.roster)
     crashed = set()
-    for _ in append_waves(env.raw, data.raw, period_no("ingestion_ts", DAY)):
+    for _ in env.raw.append_waves(data.raw, period_no("ingestion_ts", DAY)):
         for stage in (cleaning_stage, position_stage):
             if stage not in crashed and rehearse_crash(stage(env)):
                 crashed.add(stage)
@@ -177,7 +176,7 @@ def positions_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     env = trial_environment(spark, data.roster)
     load_day, unloaded = period_no("loaded_at", DAY), data.updates
-    for day in append_waves(env.history, data.pings, period_no("ingestion_ts", DAY)):
+    for day in env.history.append_waves(data.pings, period_no("ingestion_ts", DAY)):
         load_roster(env, unloaded.where(load_day <= day))
         unloaded = data.updates.where(load_day > day)
         position_stage(env, clock=fixed_clock(datetime.fromtimestamp((day + 1) * DAY - 1, UTC))).run()

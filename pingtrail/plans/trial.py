@@ -40,14 +40,6 @@ def trial_environment(
     return env
 
 
-def append_waves(table: AppendTable, rows: DataFrame, wave: Column) -> Iterator[int]:
-    """Append rows as one write per ``wave`` number, ascending, and yield after each. They are read once."""
-    draft, _ = table.draft(rows.withColumn("wave", wave), split_by="wave")
-    for number, folder in draft.partitions(int):
-        table.publish(folder)
-        yield number
-
-
 def equal_spans(rows: DataFrame, time: str, n_waves: int = WAVES) -> Column:
     """A wave number that cuts the rows' range of ``time`` into equal parts."""
     span = rows.select(F.struct(F.min(time).alias("first"), F.max(time).alias("last"))).scalar()
@@ -56,7 +48,7 @@ def equal_spans(rows: DataFrame, time: str, n_waves: int = WAVES) -> Column:
 
 def follow_arrivals(table: AppendTable, rows: DataFrame, stage: Callable[[], Stage]) -> None:
     """Append rows in waves of ``ingestion_ts``, running the stage from its recorded progress after each."""
-    for _ in append_waves(table, rows, equal_spans(rows, "ingestion_ts")):
+    for _ in table.append_waves(rows, equal_spans(rows, "ingestion_ts")):
         stage().run()
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -107,22 +107,6 @@ class Table:
         """How many of ``rows`` belong under each date; one entry per calendar day at most."""
         return dict(rows.groupBy(self.row_date).count().collect())
 
-    def draft(self, rows: DataFrame, split_by: str | None = None) -> tuple[Folder, int]:
-        """Write rows where no reader looks and count them; ``split_by`` gives a subfolder per value."""
-        layout = [split_by] if split_by else []
-        rows = conform(rows, StructType([*self.schema, *(rows.schema[name] for name in layout)]))
-        if self.dated_by:
-            layout.append(DATE_FOLDER)
-            # Rebalancing merges the thin dates of late pings and splits the crowded current one.
-            rows = rows.withColumn(DATE_FOLDER, self.row_date).hint("rebalance", *layout)
-        folder, written = self._drafts.fresh_child(), Observation()
-        unmarked_writer(rows.observe(written, F.count("*").alias("n"))).partitionBy(*layout).parquet(folder.path)
-        return folder, written.get["n"]
-
-    def publish(self, draft: Folder, label: str | None = None) -> None:
-        """Make a draft the table's newest write."""
-        draft.move_to(self.writes / f"{self._last_number() + 1:010d}-{label or uuid.uuid4().hex}")
-
     @property
     def _schemas(self) -> Folder:
         return self.folder / "schema"
@@ -137,12 +121,27 @@ class Table:
     def _write(self, rows: DataFrame, label: str | None, dates: Iterable[str] = ()) -> int:
         if label is not None and self.has(label):
             return 0
-        draft, n_rows = self.draft(rows)
+        draft, n_rows = self._draft(rows)
         for date in dates:
             (draft / f"{DATE_FOLDER}={date}").create()
-        self.publish(draft, label)
+        self._publish(draft, self._last_number() + 1, label)
         return n_rows
 
+    def _draft(self, rows: DataFrame, **subfolders: Column) -> tuple[Folder, int]:
+        """Write rows where no reader looks, split by the given values and by date, and count them."""
+        if self.dated_by:
+            subfolders[DATE_FOLDER] = self.row_date
+        rows = conform(rows, self.schema).withColumns(subfolders)
+        if self.dated_by:
+            # Rebalancing merges the thin dates of late pings and splits the crowded current one.
+            rows = rows.hint("rebalance", *subfolders)
+        draft, written = self._drafts.fresh_child(), Observation()
+        unmarked_writer(rows.observe(written, F.count("*").alias("n"))).partitionBy(*subfolders).parquet(draft.path)
+        return draft, written.get["n"]
+
+    def _publish(self, draft: Folder, number: int, label: str | None = None) -> None:
+        draft.move_to(self.writes / f"{number:010d}-{label or uuid.uuid4().hex}")
+
     def _labelled(self, label: str) -> list[Folder]:
         return [write for write in self.writes.children() if write.name.partition("-")[2] == label]
 
@@ -198,6 +197,13 @@ class AppendTable(Table):
         """Add rows, unless a write with this label is there already; count the rows added."""
         return self._write(rows, label)
 
+    def append_waves(self, rows: DataFrame, wave: Column) -> Iterator[int]:
+        """Add rows as one write per ``wave`` number, ascending, and yield after each. They are read once."""
+        draft, _ = self._draft(rows, wave=wave)
+        for number, (wave_no, folder) in enumerate(draft.partitions(int), start=self._last_number() + 1):
+            self._publish(folder, number)
+            yield wave_no
+
     def read_write(self, label: str) -> DataFrame:
         """The rows that the write with this label added."""
         return self._scan(self._labelled(label))

@@ -8,15 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "landing_lines",
-    "bronze_pings",
-    "silver_pings",
-    "gold_truck_positions",
-    "truck_details",
-    "truck_updates",
-    "geofences",
-)
+from tests.builders import TABLE_SCHEMAS
 
 
 def records(frame: DataFrame) -> list[dict]:
@@ -32,7 +24,7 @@ def rows(frame: DataFrame) -> list[tuple]:
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a query over a data set's tables."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in TABLE_SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
@@ -46,11 +38,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> None:
-    """The same columns and rows as a query over a data set's tables."""
+def assert_matches_sql(frame: DataFrame, data_dir: str | Path, sql: str) -> int:
+    """The same columns and rows as a query over a data set's tables; returns how many rows."""
     columns, expected = run_sql(data_dir, sql)
     assert frame.columns == columns, f"{frame.columns} != {columns}"
     assert_same_rows(rows(frame), expected)
+    return len(expected)
 
 
 def _plain(value: object) -> object:
