@@ -13,7 +13,8 @@ from pingtrail.analytics.arrivals import newest_arrival
 from pingtrail.analytics.roster import with_details_as_of
 from pingtrail.analytics.tracks import moving_legs
 from pingtrail.functions.instants import DAY, HOUR, seconds_between, utc_date, utc_hour
-from pingtrail.streaming.enrichment import with_details
+from pingtrail.operators.pings import with_details
+from pingtrail.operators.sequences import Slicing
 
 RECENT_SECONDS = DAY
 SPEED_PERCENTILES = (50, 90, 99)
@@ -89,8 +90,10 @@ def utilization(pings: DataFrame, roster: DataFrame) -> DataFrame:
 def driving_hours(pings: DataFrame, roster: DataFrame, updates: DataFrame) -> DataFrame:
     """Each driver's hours per UTC date and over the trailing seven days, by who had the truck at a leg's start."""
     week = Window.partitionBy("driver").orderBy(F.unix_date("event_date")).rangeBetween(-6, 0)
+    slicing = Slicing.fitting(pings, ["truck_id"], "event_ts")
+    driven = with_details_as_of(pings, roster, updates, "driver", slicing=slicing)
     return (
-        moving_legs(with_details_as_of(pings, roster, updates, "driver"), "driver")
+        moving_legs(driven, "driver", slicing=slicing)
         .where(F.col("driver").isNotNull())
         .groupBy("driver", utc_date("start_ts").alias("event_date"))
         .agg(F.count_distinct("truck_id").alias("n_trucks"), (F.sum("duration_seconds") / HOUR).alias("hours"))

@@ -11,8 +11,8 @@ from pingtrail import schemas
 from pingtrail.functions.instants import utc_date
 from pingtrail.functions.validation import broken_rules, is_valid
 from pingtrail.operators.keyed import absent_from, newest_fix
+from pingtrail.operators.pings import keyed_pings, valid_pings, with_instant
 from pingtrail.schemas import PING_KEY
-from pingtrail.streaming.cleaning import keyed_pings, valid_pings, with_instant
 
 
 def quality_metrics(raw: DataFrame, roster: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.operators.keyed import greatest_per_key
-from pingtrail.operators.sequences import join_as_of
+from pingtrail.operators.sequences import Slicing, join_as_of
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -41,7 +41,9 @@ def details_as_of(pings: DataFrame, roster: DataFrame, updates: DataFrame) -> Da
     return with_details_as_of(pings, roster, updates, "update_id", "driver", "home_depot", "region")
 
 
-def with_details_as_of(pings: DataFrame, roster: DataFrame, updates: DataFrame, *details: str) -> DataFrame:
+def with_details_as_of(
+    pings: DataFrame, roster: DataFrame, updates: DataFrame, *details: str, slicing: Slicing | None = None
+) -> DataFrame:
     """Every ping with the named columns of the roster state in force at its event time."""
     states = roster_states(roster, updates).select("truck_id", "loaded_at", *details)
-    return join_as_of(pings.select(*schemas.FIX.names), states, ["truck_id"], "event_ts", "loaded_at")
+    return join_as_of(pings.select(*schemas.FIX.names), states, ["truck_id"], "event_ts", "loaded_at", slicing)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pingtrail import schemas, settings
 from pingtrail.functions.geo import cell_id, map_cell, point
 from pingtrail.functions.instants import DAY, period_no, period_start, seconds_between, utc_date
-from pingtrail.operators.joins import crowded_keys, with_shares
 from pingtrail.operators.similarity import similar_sets
 from pingtrail.operators.simplify import simplify_lines
+from pingtrail.operators.sizes import crowded_keys, with_shares
 
 ROUTE_CELLS_PER_DEGREE = 20
 MIN_ROUTE_CELLS = 10

@@ -19,7 +19,15 @@ from pingtrail.functions.instants import (
 )
 from pingtrail.operators.keyed import top_per_key
 from pingtrail.operators.ranks import values_at_ranks
-from pingtrail.operators.sequences import SLICE, first_link, last_link, merge_chains, with_neighbours, with_previous
+from pingtrail.operators.sequences import (
+    SLICE,
+    Slicing,
+    first_link,
+    last_link,
+    merge_chains,
+    with_neighbours,
+    with_previous,
+)
 from pingtrail.sources.scratch import materialize
 
 # A longer leg is a gap in reporting: nobody knows what the truck did in it.
@@ -38,14 +46,14 @@ TICK_SECONDS = 5 * MINUTE
 CELLS_PER_DEGREE = 100
 
 
-def legs_into(pings: DataFrame, within: int | None = None, *carried: str) -> DataFrame:
+def legs_into(pings: DataFrame, within: int | None = None, *carried: str, slicing: Slicing | None = None) -> DataFrame:
     """One row per ping, describing the leg that ends at it.
 
     The leg's start and measures are null for a truck's first ping, and where the ping before is more
     than ``within`` seconds earlier. ``carried`` columns are taken from the ping at the leg's start.
     """
     fixes = pings.select(*schemas.FIX.names, *carried)
-    paired = with_previous(fixes, ["truck_id"], "event_ts", [*schemas.POINT.names, *carried], within)
+    paired = with_previous(fixes, ["truck_id"], "event_ts", [*schemas.POINT.names, *carried], within, slicing)
     legs = paired.select(
         "truck_id",
         SLICE,
@@ -65,9 +73,9 @@ def is_moving() -> Column:
     return (F.col("duration_seconds") <= MAX_GAP_SECONDS) & F.col("speed_kph").between(MIN_MOVING_KPH, MAX_PLAUSIBLE_KPH)
 
 
-def moving_legs(pings: DataFrame, *carried: str) -> DataFrame:
+def moving_legs(pings: DataFrame, *carried: str, slicing: Slicing | None = None) -> DataFrame:
     """The legs that are real driving."""
-    return legs_into(pings, MAX_GAP_SECONDS, *carried).where(is_moving())
+    return legs_into(pings, MAX_GAP_SECONDS, *carried, slicing=slicing).where(is_moving())
 
 
 def all_legs(pings: DataFrame) -> DataFrame:

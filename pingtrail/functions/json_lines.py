@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, NumericType
 
+from pingtrail.functions.columns import with_costly
 from pingtrail.schemas import STRING, columns
 
 _STANDARD_JSON = {
@@ -74,9 +75,4 @@ def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
     parsed = F.from_json(wrapped, columns(items=ArrayType(kind), damage=STRING), _STANDARD_JSON)
     items, damage = F.col("_parsed.items"), F.col("_parsed.damage")
     complete = damage.isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
-    # Filters cannot be pushed through the one-item explode, so each line is parsed only once.
-    return (
-        lines.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("record", F.when(complete, F.get(items, 0)))
-        .drop("_parsed")
-    )
+    return with_costly(lines, _parsed=parsed).withColumn("record", F.when(complete, F.get(items, 0))).drop("_parsed")

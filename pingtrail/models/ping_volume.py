@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.functions.instants import HOUR, floor_div, period_no
+from pingtrail.operators.pings import with_details
 from pingtrail.sources.scratch import materialize_measuring
-from pingtrail.streaming.enrichment import with_details
 
 HOURS_PER_DAY = 24
 # The weight of a past day halves with every two weeks of age.

@@ -1,4 +1,4 @@
-"""Equi-joins in which one key may hold a large share of the rows."""
+"""Equi-joins in which one key may hold a large share of the rows, or one side is far larger than the other."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -7,23 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import settings
+from pingtrail.operators.sizes import crowded_keys, fits_broadcast, with_shares
 from pingtrail.sources.tables import Table
 
-# Only this many keys are spread. Each of the others holds under 1/10,000 of the rows and is joined as usual.
-MAX_CROWDED_KEYS = 10_000
 _HASH_BYTES = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows' size, as Spark knows it from their files, is within its broadcast limit."""
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= settings.broadcast_bytes(rows.sparkSession)
-
-
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join facts to a stored or materialized table that has few rows per key.
+    """Join facts to a table that has few rows per key.
 
     A lookup of a checked small size is broadcast, and the facts stay where they are. A larger one is
     joined by :func:`join_spread`.
@@ -35,7 +28,8 @@ def join_lookup(
 
 def join_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Inner join for buckets that can be crowded on both sides, where work grows with the square."""
-    return join_spread(left, right, keys, spread_by, "inner", math.isqrt(settings.rows_per_task(left.sparkSession)))
+    rows_per_share = math.isqrt(settings.rows_per_task(left.sparkSession))
+    return join_spread(left, right, keys, spread_by, "inner", rows_per_share)
 
 
 def join_spread(
@@ -51,29 +45,12 @@ def join_spread(
     crowded = crowded_keys(left, keys, rows_per_share)
     if not crowded:
         return left.join(right, list(keys), how)
-    dealt = with_shares(left, keys, crowded).withColumn("_share", F.pmod(F.xxhash64(*spread_by), F.col("n_shares")))
-    copied = with_shares(right, keys, crowded).withColumn(
-        "_share", F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
-    )
+    n_shares = F.col("n_shares")
+    dealt = with_shares(left, keys, crowded).withColumn("_share", F.pmod(F.xxhash64(*spread_by), n_shares))
+    copied = with_shares(right, keys, crowded).withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
     return dealt.drop("n_shares").join(copied.drop("n_shares"), [*keys, "_share"], how).drop("_share")
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], rows_per_share: int) -> dict[int, int]:
-    """For the hash of each key with more than ``rows_per_share`` rows, the number of shares it needs."""
-    sizes = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > rows_per_share)
-    largest = sizes.orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)
-    return {key_hash: math.ceil(n_rows / rows_per_share) for key_hash, n_rows in largest}
-
-
-def with_shares(rows: DataFrame, keys: Sequence[str], crowded: Mapping[int, int]) -> DataFrame:
-    """Add ``n_shares`` from :func:`crowded_keys`; it is 1 for all other keys."""
-    if not crowded:
-        return rows.withColumn("n_shares", F.lit(1))
-    shares = rows.sparkSession.createDataFrame(list(crowded.items()), "_key_hash long, n_shares long")
-    joined = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(shares), "_key_hash", "left")
-    return joined.select(*rows.columns, F.coalesce("n_shares", F.lit(1)).alias("n_shares"))
-
-
 def rows_sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[Column | str], batch_rows: int) -> DataFrame:
     """Stored rows that may share a key with a batch of ``batch_rows`` rows; all that do are among them.
 
@@ -99,8 +76,9 @@ def stored_candidates(
     for date in sorted(batch_dates, key=batch_dates.get):
         room -= batch_dates[date]
         (thin if room >= 0 else thick).append(date)
-    if not thin:
+    stored_thin = table.read(thin)
+    if not stored_thin.inputFiles():
         return table.read(thick)
     late = batch.where(~table.row_date.isin(thick)) if thick else batch
-    filtered = rows_sharing_keys(table.read(thin), late, keys, sum(batch_dates[date] for date in thin))
+    filtered = rows_sharing_keys(stored_thin, late, keys, sum(batch_dates[date] for date in thin))
     return filtered.unionByName(table.read(thick)) if thick else filtered

@@ -5,25 +5,34 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingtrail.functions.instants import floor_div
 from pingtrail.operators.joins import join_lookup
 from pingtrail.sources.scratch import materialize
 
 # Values are narrowed down by this many bits at a time, which bounds the rows in any one window.
 DIGIT_BITS = 20
 
+# Gives a rank, counted from 1, for a group's size.
+Rank = Callable[[Column], Column]
+
+
+def percentile_rank(percent: int) -> Rank:
+    """The least rank that has ``percent`` of the group at or below it."""
+    return lambda size: floor_div(size * percent + 99, 100)
+
 
 def values_at_ranks(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    ranks: Mapping[str, Callable[[Column], Column]],
+    ranks: Mapping[str, Rank],
     weight: Column | int = 1,
 ) -> DataFrame:
     """Per group, the exact long ``value`` at each of some ascending ranks; nulls are left out.
 
-    ``ranks`` maps a result column to the rank, from 1, as a function of the group's size. Histograms
-    of the values' leading bits locate the bin of each rank; only rows in those bins are looked at
-    again. The rows are scanned twice and never sorted. Each row counts ``weight`` times.
+    ``ranks`` names the result columns. Histograms of the values' leading bits locate the bin of each
+    rank; only rows in those bins are looked at again. The rows are scanned twice and never sorted.
+    Each row counts ``weight`` times.
     """
     values = rows.where(F.col(value).isNotNull()).select(
         F.struct(*keys or [F.lit(0)]).alias("group"), F.col(value).alias("bin"), F.lit(weight).alias("n")

@@ -5,72 +5,130 @@ partition by key and time slice instead. What has to cross a slice boundary is w
 two rows per slice, a number that the calendar bounds however densely a truck reports.
 """
 
+from __future__ import annotations
+
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pingtrail import settings
 from pingtrail.functions.instants import period_no, seconds_between, shifted
+from pingtrail.operators.sizes import crowded_keys
 
 # Results keep this column, so that a following operator can reuse their partitioning.
 SLICE = "time_slice"
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """How timelines are cut: into periods of ``seconds``, and a key's ``crowded`` periods into single seconds.
+
+    Times are unique within a key and counted in microseconds, so a second holds a million rows at most.
+    The operators measure their own input unless they are given a slicing; give them one measured on
+    the stored pings when that input is costly to compute.
+    """
+
+    seconds: int
+    crowded: Sequence[int] = ()
+
+    @classmethod
+    def even(cls, spark: SparkSession) -> Slicing:
+        """For rows that cannot crowd, such as one per truck and ingestion run."""
+        return cls(settings.slice_seconds(spark))
+
+    @classmethod
+    def fitting(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Slicing:
+        """Cut finely wherever one key has more rows in a period than a task should take."""
+        seconds, rows_per_task = settings.slice_seconds(rows.sparkSession), settings.rows_per_task(rows.sparkSession)
+        return cls(seconds, list(crowded_keys(rows, [*keys, period_no(time, seconds)], rows_per_task)))
+
+    def of(self, keys: Sequence[str], time: str) -> Column:
+        """A row's slice, as a number that never falls along its key's timeline."""
+        period = period_no(time, self.seconds)
+        if not self.crowded:
+            return period
+        is_crowded = F.xxhash64(*keys, period).isin(self.crowded)
+        return F.when(is_crowded, period_no(time, 1)).otherwise(period * self.seconds)
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = (), within: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    columns: Sequence[str] = (),
+    within: int | None = None,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add ``previous_<name>`` for ``time`` and ``columns``, from the key's row before in time.
 
     Times must be unique within a key. With ``within``, a row more than that many seconds earlier
-    does not count, and the work takes a single scan and a single shuffle.
+    does not count. Rows that close to the end of a slice are then simply copied into the next one,
+    which takes a single scan and a single shuffle.
     """
-    width = settings.slice_seconds(rows.sparkSession)
-    if within is not None and within <= width:
-        reached = F.sequence(period_no(time, width), period_no(shifted(time, within), width))
+    slicing = slicing or Slicing.fitting(rows, keys, time)
+    own_slice = slicing.of(keys, time)
+    if within is not None and within <= slicing.seconds and not slicing.crowded:
+        reached = F.sequence(own_slice, period_no(shifted(time, within), slicing.seconds))
         padded = rows.withColumn(SLICE, F.explode(reached))
     else:
-        padded = _with_borrowed_ends(rows, keys, time, columns, ["previous"])
-    paired = _look_around(padded, keys, time, columns, ["previous"])
+        padded = _with_borrowed_ends(rows.withColumn(SLICE, own_slice), keys, time, columns, ["previous"])
+    paired = _look_around(padded, keys, time, columns, ["previous"]).where(F.col(SLICE) == own_slice)
     if within is None:
         return paired
     near = seconds_between(f"previous_{time}", time) <= within
-    return paired.withColumns({f"previous_{name}": F.when(near, F.col(f"previous_{name}")) for name in (time, *columns)})
+    added = [f"previous_{name}" for name in (time, *columns)]
+    return paired.withColumns({name: F.when(near, F.col(name)) for name in added})
 
 
-def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = ()) -> DataFrame:
+def with_neighbours(
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = (), slicing: Slicing | None = None
+) -> DataFrame:
     """Add ``previous_<name>`` and ``next_<name>`` for ``time`` and ``columns``, however far away."""
-    sides = ["previous", "next"]
-    return _look_around(_with_borrowed_ends(rows, keys, time, columns, sides), keys, time, columns, sides)
+    own_slice, sides = (slicing or Slicing.fitting(rows, keys, time)).of(keys, time), ["previous", "next"]
+    padded = _with_borrowed_ends(rows.withColumn(SLICE, own_slice), keys, time, columns, sides)
+    return _look_around(padded, keys, time, columns, sides).where(F.col(SLICE) == own_slice)
 
 
 def with_earlier_max(
-    rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str, initial: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    name: str,
+    initial: DataFrame | None = None,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """Add ``name``: the greatest ``value`` among the key's earlier rows and its ``initial`` row.
 
     Times must not be null, and must be unique among a key's rows that have a value. A row without a
     value comes after one of the same time that has one.
     """
-    sliced = rows.withColumn(SLICE, _slice(rows, time))
+    sliced = rows.withColumn(SLICE, (slicing or Slicing.fitting(rows, keys, time)).of(keys, time))
     peaks = sliced.groupBy(*keys, SLICE).agg(F.max(value).alias(value))
     if initial is not None:
         peaks = peaks.unionByName(initial.select(*keys, value), allowMissingColumns=True)
-    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     # These rows have no time, so each sorts first in its slice.
-    carried = peaks.withColumn(value, F.max(value).over(earlier_slices)).where(F.col(value).isNotNull())
-    earlier_rows = (
-        Window.partitionBy(*keys, SLICE).orderBy(time, F.col(value).isNull()).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    carried = peaks.withColumn(value, F.max(value).over(earlier.partitionBy(*keys).orderBy(SLICE)))
+    in_slice = earlier.partitionBy(*keys, SLICE).orderBy(time, F.col(value).isNull())
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, F.max(value).over(earlier_rows))
+        sliced.unionByName(carried.where(F.col(value).isNotNull()), allowMissingColumns=True)
+        .withColumn(name, F.max(value).over(in_slice))
         .where(F.col(time).isNotNull())
         .drop(SLICE)
     )
 
 
-def join_as_of(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, valid_from: str) -> DataFrame:
+def join_as_of(
+    facts: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    valid_from: str,
+    slicing: Slicing | None = None,
+) -> DataFrame:
     """Give each fact the other columns of its key's latest version at or before its ``time``.
 
     A key has one version per ``valid_from``; a null ``valid_from`` means "since ever". Facts and
@@ -78,11 +136,17 @@ def join_as_of(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time:
     """
     payload = [name for name in versions.columns if name not in (*keys, valid_from)]
     packed = versions.select(*keys, F.col(valid_from).alias(time), F.struct(valid_from, *payload).alias("_version"))
-    timeline = facts.unionByName(packed.where(F.col(time).isNotNull()), allowMissingColumns=True)
-    resolved = with_earlier_max(timeline, keys, time, "_version", "_in_force", packed.where(F.col(time).isNull()))
-    return resolved.where(F.col("_version").isNull()).select(
-        *facts.columns, *(F.col("_in_force")[name].alias(name) for name in payload)
+    resolved = with_earlier_max(
+        facts.unionByName(packed.where(F.col(time).isNotNull()), allowMissingColumns=True),
+        keys,
+        time,
+        value="_version",
+        name="_in_force",
+        initial=packed.where(F.col(time).isNull()),
+        slicing=slicing or Slicing.fitting(facts, keys, time),
     )
+    in_force = [F.col("_in_force")[name].alias(name) for name in payload]
+    return resolved.where(F.col("_version").isNull()).select(*facts.columns, *in_force)
 
 
 def first_link(name: str) -> Column:
@@ -119,21 +183,17 @@ def merge_chains(links: DataFrame, keys: Sequence[str], measures: Mapping[str, C
     return merge(edges_together).select(*keys, "start_ts", "end_ts", *measures)
 
 
-def _slice(rows: DataFrame, time: str) -> Column:
-    return period_no(time, settings.slice_seconds(rows.sparkSession))
-
-
 def _with_borrowed_ends(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], sides: Sequence[str]
+    sliced: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], sides: Sequence[str]
 ) -> DataFrame:
-    """Slice the rows, and lend each slice the nearest row of the occupied slice on the given sides."""
-    sliced = rows.withColumn(SLICE, _slice(rows, time))
-    names = (time, *columns)
+    """Lend each slice the nearest row of the occupied slice on each of the given sides."""
     end_row = {"previous": F.max_by, "next": F.min_by}
     borrower = {"previous": F.lead, "next": F.lag}
-    ends = sliced.groupBy(*keys, SLICE).agg(
-        *(F.struct(*(end_row[side](name, time).alias(name) for name in names)).alias(side) for side in sides)
-    )
+
+    def end(side: str) -> Column:
+        return F.struct(*(end_row[side](name, time).alias(name) for name in (time, *columns))).alias(side)
+
+    ends = sliced.groupBy(*keys, SLICE).agg(*map(end, sides))
     slices = Window.partitionBy(*keys).orderBy(SLICE)
     loans = F.array(*(F.col(side).withField(SLICE, borrower[side](SLICE).over(slices)) for side in sides))
     lent = ends.select(*keys, loans.alias("loans")).select(*keys, F.inline("loans"))
@@ -143,8 +203,9 @@ def _with_borrowed_ends(
 def _look_around(
     padded: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], sides: Sequence[str]
 ) -> DataFrame:
-    """Read each row's neighbours within its slice, then drop the rows that were only lent to it."""
+    """Read each row's neighbours within its slice."""
     order = Window.partitionBy(*keys, SLICE).orderBy(time)
     step = {"previous": F.lag, "next": F.lead}
-    neighbours = {f"{side}_{name}": step[side](name).over(order) for side in sides for name in (time, *columns)}
-    return padded.withColumns(neighbours).where(F.col(SLICE) == _slice(padded, time))
+    return padded.withColumns(
+        {f"{side}_{name}": step[side](name).over(order) for side in sides for name in (time, *columns)}
+    )

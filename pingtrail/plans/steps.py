@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pingtrail.operators import pings
 from pingtrail.operators.keyed import absent_from, upsert_newer
 from pingtrail.plans.common_sql import DETAILS, NEWEST_PINGS, PINGS, RAW_PINGS, STORED_POSITIONS
 from pingtrail.schemas import PING_KEY
 from pingtrail.sources.datasets import Dataset
-from pingtrail.streaming import cleaning, positions
 
 PARSED_TIMES_SQL = f"""WITH {RAW_PINGS}
 SELECT truck_id, source_file, event_ts, instant FROM raw"""
@@ -14,7 +14,7 @@ SELECT truck_id, source_file, event_ts, instant FROM raw"""
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw ping's time text with the instant it names, which is null where it is unreadable."""
-    return cleaning.with_instant(Dataset(spark, data_dir).raw).select("truck_id", "source_file", "event_ts", "instant")
+    return pings.with_instant(Dataset(spark, data_dir).raw).select("truck_id", "source_file", "event_ts", "instant")
 
 
 VALID_PINGS_SQL = f"""WITH {RAW_PINGS}
@@ -23,7 +23,7 @@ SELECT * FROM valid_raw"""
 
 def valid_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw pings with an id, a readable time and coordinates on the globe, repeats included."""
-    return cleaning.valid_pings(Dataset(spark, data_dir).raw)
+    return pings.valid_pings(Dataset(spark, data_dir).raw)
 
 
 DISTINCT_PINGS_SQL = f"""WITH {RAW_PINGS}
@@ -32,7 +32,7 @@ SELECT * FROM first_raw"""
 
 def dedupe_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid raw ping of each truck and instant."""
-    return cleaning.distinct_pings(Dataset(spark, data_dir).raw)
+    return pings.distinct_pings(Dataset(spark, data_dir).raw)
 
 
 UNSTORED_PINGS_SQL = f"""WITH {RAW_PINGS}, {PINGS}
@@ -42,7 +42,7 @@ SELECT * FROM first_raw ANTI JOIN pings USING (truck_id, event_ts)"""
 def pings_to_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of cleaning: the rows that it would add to the history."""
     data = Dataset(spark, data_dir)
-    return absent_from(data.pings, cleaning.distinct_pings(data.raw), PING_KEY)
+    return absent_from(data.pings, pings.distinct_pings(data.raw), PING_KEY)
 
 
 CURRENT_POSITIONS_SQL = f"""WITH {NEWEST_PINGS}
@@ -52,7 +52,7 @@ SELECT truck_id, latitude, longitude, event_ts, {DETAILS} FROM newest LEFT JOIN
 def current_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where is each truck now, and who drives it? Answered straight from the history and the roster."""
     data = Dataset(spark, data_dir)
-    return positions.current_positions(data.pings, data.roster)
+    return pings.current_positions(data.pings, data.roster)
 
 
 MERGED_POSITIONS_SQL = f"""WITH {STORED_POSITIONS}, incoming AS ({CURRENT_POSITIONS_SQL})

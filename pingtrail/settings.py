@@ -1,5 +1,7 @@
 """Tuning settings, read from the Spark session. They change how work is split, not results."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 SLICE_SECONDS = "spark.pingtrail.sliceSeconds"
@@ -8,17 +10,24 @@ ROWS_PER_TASK = "spark.pingtrail.rowsPerTask"
 
 def slice_seconds(spark: SparkSession) -> int:
     """Length of the time slices into which one truck's pings are cut for ordered work."""
-    return _positive(spark, SLICE_SECONDS, default=3600)
+    return _positive(spark, SLICE_SECONDS, default=4 * 3600)
 
 
 def rows_per_task(spark: SparkSession) -> int:
     """Rows of one key above which that key is spread over several tasks."""
-    return _positive(spark, ROWS_PER_TASK, default=2_000_000)
+    return _positive(spark, ROWS_PER_TASK, default=1_000_000)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Spark's ``spark.sql.shuffle.partitions``, for work that must not be merged into fewer tasks by size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """Spark's own ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when turned off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Spark's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when it is turned off."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def _positive(spark: SparkSession, name: str, default: int) -> int:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -27,6 +28,11 @@ class _Hadoop:
         self.scala = getattr(spark._jvm, "scala.Predef")
         self.fs = self.path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def paths(self, statuses: Any) -> list[str]:
+        """The paths of a listing. They come over as one string; one by one, each would take three JVM calls."""
+        listing = self.scala.genericWrapArray(self.file_util.stat2Paths(statuses)).mkString("\0")
+        return listing.split("\0") if listing else []
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -67,34 +73,36 @@ class Folder:
         """The entries that Spark would read, in name order; none if the folder is missing."""
         if not self.exists():
             return []
-        paths = self._hadoop.file_util.stat2Paths(self._hadoop.fs.listStatus(self._location))
-        # The listing comes over as one string; asking for each name would take three JVM calls per entry.
-        listing = self._hadoop.scala.genericWrapArray(paths).mkString("\0")
-        names = (path.rpartition("/")[2] for path in listing.split("\0"))
-        return [self / name for name in sorted(names) if name and not name.startswith(("_", "."))]
+        names = (path.rpartition("/")[2] for path in self._hadoop.paths(self._hadoop.fs.listStatus(self._location)))
+        return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
     def partitions[T](self, parse: Callable[[str], T]) -> list[tuple[T, Folder]]:
         """The ``<column>=<value>`` subfolders of a partitioned write with their parsed values, ascending."""
-        by_value = {parse(unquote(child.name.partition("=")[2])): child for child in self.children()}
-        return sorted(by_value.items())
+        return sorted({parse(_partition_value(child.name)): child for child in self.children()}.items())
+
+    def partition_files(self) -> list[tuple[str, list[Folder]]]:
+        """The value of each ``<column>=<value>`` subfolder, ascending, with the data files in it."""
+        files = defaultdict(list)
+        for path in self._hadoop.paths(self._hadoop.fs.globStatus((self / "*" / "part-*")._location)):
+            *_, subfolder, name = path.split("/")
+            files[_partition_value(subfolder)].append(self / subfolder / name)
+        return sorted(files.items())
 
     def usage(self) -> Usage:
         """Files and bytes under the folder."""
         summary = self._hadoop.fs.getContentSummary(self._location)
         return Usage(summary.getFileCount(), summary.getLength())
 
-    def move_to(self, target: Folder) -> None:
-        """Rename in one step. The target must not exist, and its parent must."""
-        destination = target._location
+    def move_to(self, target: Folder, modified_millis: int | None = None) -> None:
+        """Rename in one step, with a new modification time if one is given. The target's parent must exist."""
+        source, destination = self._location, target._location
         if self._hadoop.fs.exists(destination):
             raise FileExistsError(target.path)
-        if not self._hadoop.fs.rename(self._location, destination):
+        if modified_millis is not None:
+            self._hadoop.fs.setTimes(source, modified_millis, -1)
+        if not self._hadoop.fs.rename(source, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set the modification time of a file in the folder."""
-        self._hadoop.fs.setTimes((self / name)._location, epoch_millis, -1)
-
     def read_note(self, name: str) -> str:
         """The text of a small file in the folder."""
         stream = self._hadoop.fs.open((self / name)._location)
@@ -122,3 +130,7 @@ class Folder:
     @property
     def _location(self) -> Any:
         return self._hadoop.path(self.path)
+
+
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])

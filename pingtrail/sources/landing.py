@@ -6,48 +6,51 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail import settings
+from pingtrail.functions.instants import floor_div
 from pingtrail.functions.json_lines import has_content
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.scratch import unmarked_writer
 from pingtrail.sources.tables import file_stream
 
+# A line of JSON is as much work as this many rows of Parquet.
+_ROWS_PER_LINE = 16
+
 
 def stream_lines(landing: Folder, max_files: int | None = None) -> DataFrame:
     """``raw_line`` and ``source_file`` of every non-blank line in new files, oldest file first."""
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = file_stream(landing, max_files).text(landing.path)
-    return lines.select(F.col("value").alias("raw_line"), name.alias("source_file")).where(
-        has_content(F.col("raw_line"))
-    )
+    lines = file_stream(landing, max_files).text(landing.path).where(has_content(F.col("value")))
+    return lines.select(F.col("value").alias("raw_line"), name.alias("source_file"))
 
 
 def restore_files(lines: DataFrame, landing: Folder, workspace: Folder) -> Iterator[int]:
     """Turn archived lines back into landed files, yielding each numbered ``wave`` once it has landed.
 
     Executors write all files in one pass under ``workspace``, which must be on the landing folder's
-    file system; only the file names are handled here. A wave appears at once, as one subfolder, and
-    its files' modification times rise in name order, which is the order a stream takes them in.
+    file system; only the file names are handled here. A file too long for one task comes back in
+    pieces, which share its name and lie in numbered subfolders. A wave appears at once, and its
+    files' modification times rise in name order, which is the order a stream takes them in.
     """
-    written = workspace.temporary_child("_restored-")
-    ordered = lines.repartition(_writers(lines), "source_file").sortWithinPartitions("wave", "source_file", "line_no")
-    writer = unmarked_writer(ordered.select("wave", "source_file", "raw_line"))
-    writer.option("maxRecordsPerFile", 0).partitionBy("wave", "source_file").text((written / "parts").path)
+    spark, written = lines.sparkSession, workspace.temporary_child("_restored-")
+    piece = floor_div(F.col("line_no") - 1, max(1, settings.rows_per_task(spark) // _ROWS_PER_LINE))
+    # Opening files costs more than their bytes suggest, so the tasks must not be merged by size.
+    dealt = lines.repartition(settings.shuffle_partitions(spark), "source_file", piece)
+    ordered = dealt.sortWithinPartitions("wave", "source_file", "line_no").select("wave", "source_file", "raw_line")
+    writer = unmarked_writer(ordered).option("maxRecordsPerFile", 0).partitionBy("wave", "source_file")
+    writer.text((written / "parts").path)
 
     modified = 0
     for wave, files in (written / "parts").partitions(int):
-        delivery = written.fresh_child("delivery-").create()
-        for name, parts in files.partitions(str):
+        delivery = written.fresh_child("delivery-")
+        subfolders: list[Folder] = []
+        for name, pieces in files.partition_files():
             if name.startswith(("_", ".")) or "/" in name:
                 raise ValueError(f"Spark would not read a landed file named {name!r}")
-            (part,) = parts.children()
-            part.move_to(delivery / name)
+            subfolders += [(delivery / str(number)).create() for number in range(len(subfolders), len(pieces))]
             modified = max(modified + 1, time.time_ns() // 1_000_000)
-            delivery.set_modified(name, modified)
+            for file, subfolder in zip(pieces, subfolders):
+                file.move_to(subfolder / name, modified)
         delivery.move_to(landing / delivery.name)
         yield wave
-
-
-def _writers(lines: DataFrame) -> int:
-    # Opening files costs more than their bytes suggest, so the tasks must not be merged by size.
-    return int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from pingtrail import settings
 from pingtrail.functions.instants import utc_date
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.scratch import unmarked_writer
@@ -222,12 +223,16 @@ class AppendTable(Table):
         sources = self._current()
         if not sources:
             return
+        rows, order = self._scan(sources).withColumn(DATE_FOLDER, self.row_date), [DATE_FOLDER, *sort_by]
         n_files = max(1, math.ceil(sum(folder.usage().n_bytes for folder in sources) / file_bytes))
-        order = [DATE_FOLDER, *sort_by]
-        rows = self._scan(sources).withColumn(DATE_FOLDER, self.row_date)
-        arranged = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        date_sizes = self.count_by_date(rows).values()
+        if max(date_sizes, default=0) * n_files <= sum(date_sizes):
+            # No date needs a second file.
+            dealt = rows.repartition(max(n_files, settings.shuffle_partitions(self.folder.spark)), DATE_FOLDER)
+        else:
+            dealt = rows.repartitionByRange(n_files, *order)
         draft = self._drafts.fresh_child()
-        unmarked_writer(arranged).partitionBy(DATE_FOLDER).parquet(draft.path)
+        unmarked_writer(dealt.sortWithinPartitions(*order)).partitionBy(DATE_FOLDER).parquet(draft.path)
         copy_no = max((int(copy.name.partition("-")[2]) for copy in self._compacted.children()), default=0) + 1
         draft.move_to(self._compacted.create() / f"{_number(sources[-1]):010d}-{copy_no:06d}")
 

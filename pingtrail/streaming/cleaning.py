@@ -4,42 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.environment import Environment
-from pingtrail.functions.instants import parse_instant
-from pingtrail.functions.validation import is_valid
 from pingtrail.operators.joins import stored_candidates
 from pingtrail.operators.keyed import absent_from, least_per_key
+from pingtrail.operators.pings import keyed_pings
 from pingtrail.schemas import PING_KEY, PING_PRECEDENCE
 from pingtrail.sources.scratch import cached
 from pingtrail.streaming.stage import Stage
 
 
-def with_instant(raw: DataFrame) -> DataFrame:
-    """Add ``instant``, the parsed ``event_ts``, which is null where the text is unreadable."""
-    # Filters cannot be pushed through the one-item explode, so each time is parsed only once.
-    return raw.withColumn("instant", F.explode(F.array(parse_instant(F.col("event_ts")))))
-
-
-def valid_pings(raw: DataFrame) -> DataFrame:
-    """The pings that meet every rule, with ``event_ts`` parsed."""
-    valid = with_instant(raw).where(is_valid(F.col("instant")))
-    return valid.withColumn("event_ts", F.col("instant")).drop("instant")
-
-
-def keyed_pings(raw: DataFrame) -> DataFrame:
-    """All pings with ``event_ts`` parsed, but with a null truck and time on the invalid ones.
-
-    Grouping by the key then counts the rejected rows in the same pass that handles the valid ones.
-    """
-    valid = is_valid(F.col("instant"))
-    key = {"truck_id": F.when(valid, F.col("truck_id")), "event_ts": F.when(valid, F.col("instant"))}
-    return with_instant(raw).withColumns(key).drop("instant")
-
-
-def distinct_pings(raw: DataFrame) -> DataFrame:
-    """The first valid ping of each truck and instant."""
-    return least_per_key(valid_pings(raw), PING_KEY, PING_PRECEDENCE)
-
-
 def cleaning_stage(env: Environment) -> Stage:
     """Insert the valid raw pings whose truck and instant the history does not have yet.
 

@@ -4,16 +4,11 @@ from pyspark.sql import DataFrame
 
 from pingtrail import schemas
 from pingtrail.environment import Environment
-from pingtrail.operators.joins import join_lookup
+from pingtrail.operators.pings import with_details
 from pingtrail.sources.tables import AppendTable
 from pingtrail.streaming.stage import Stage
 
 
-def with_details(pings: DataFrame, roster: DataFrame, *details: str, time: str = "event_ts") -> DataFrame:
-    """Add the named roster columns to per-ping rows; unlisted trucks stay and get nulls."""
-    return join_lookup(pings, roster.select("truck_id", *details), ["truck_id"], spread_by=[time])
-
-
 def enriched_pings(env: Environment) -> AppendTable:
     """The delivered pings."""
     return AppendTable(env.build.table("enriched_pings")).create(schemas.POSITIONS)

@@ -7,12 +7,10 @@ from pingtrail import schemas
 from pingtrail.environment import Environment
 from pingtrail.operators.joins import rows_sharing_keys
 from pingtrail.operators.keyed import absent_from, least_per_key
+from pingtrail.operators.pings import decode_lines, valid_pings
 from pingtrail.schemas import STRING, columns
-from pingtrail.sources.landing import stream_lines
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import AppendTable
-from pingtrail.streaming.cleaning import valid_pings
-from pingtrail.streaming.ingestion import decode_lines
 from pingtrail.streaming.stage import Stage
 
 EVENTS = columns(columns(event_id=STRING), schemas.FIX, source_file=STRING)
@@ -43,7 +41,7 @@ def event_id_stage(env: Environment, max_files: int | None = None) -> Stage:
                 n_inserted = history.append(absent_from(stored, events, ["identity"]), label)
         return {"n_distinct": n_events, "n_inserted": n_inserted}
 
-    return Stage(env, "event_ids", env.landing, stream_lines(env.landing, max_files), env.base.progress("event_ids"), insert)
+    return Stage.on_landing(env, "event_ids", insert, max_files)
 
 
 def _identified(pings: DataFrame) -> DataFrame:

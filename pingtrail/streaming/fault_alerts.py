@@ -7,10 +7,10 @@ from pingtrail.environment import Environment
 from pingtrail.functions.instants import HOUR, period_start
 from pingtrail.functions.validation import is_valid
 from pingtrail.operators.keyed import add_counts
+from pingtrail.operators.pings import with_instant
 from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import DailyTable
-from pingtrail.streaming.cleaning import with_instant
 from pingtrail.streaming.stage import Stage
 
 WINDOW_SECONDS = 6 * HOUR

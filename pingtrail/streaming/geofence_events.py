@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
-from pingtrail.analytics.arrivals import with_newest_known
+from pingtrail.analytics.arrivals import timely_arrivals
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import upsert
 from pingtrail.operators.polygons import FenceIndex
-from pingtrail.operators.sequences import with_neighbours
+from pingtrail.operators.sequences import Slicing, with_neighbours
 from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import AppendTable, SnapshotTable
@@ -35,9 +35,9 @@ def geofence_stage(env: Environment, fences: FenceIndex) -> Stage:
 
     def emit(pings: DataFrame, label: str) -> dict[str, int]:
         before = whereabouts.read()
-        marked = with_newest_known(pings, before.where(F.col("fence_id").isNull()))
-        accepted = marked.where(F.coalesce(F.col("event_ts") > F.col("newest_known_ts"), F.lit(True)))
-        ordered = with_neighbours(accepted.select(*schemas.FIX.names), ["truck_id"], "event_ts")
+        accepted = timely_arrivals(pings, before.where(F.col("fence_id").isNull())).select(*schemas.FIX.names)
+        slicing = Slicing.fitting(pings, ["truck_id"], "event_ts")
+        ordered = with_neighbours(accepted, ["truck_id"], "event_ts", slicing=slicing)
         with cached(ordered) as track, cached(fences.containing(track, schemas.PING_KEY)) as inside:
             n_events = events.append(_transitions(before, track, inside), label)
             # The state is written last: until it is, a retried batch still starts from the old one.
@@ -52,9 +52,8 @@ def _transitions(before: DataFrame, track: DataFrame, inside: DataFrame) -> Data
     """Being inside counts +1 at a ping and -1 at the next; where the two don't cancel, a fence is crossed."""
     first_pings = track.where(F.col("previous_event_ts").isNull()).select("truck_id", "event_ts")
     remembered = before.where(F.col("fence_id").isNotNull()).drop("event_ts").join(first_pings, "truck_id")
-    steps = inside.select(
-        "truck_id", "fence_id", F.stack(F.lit(2), "event_ts", F.lit(1), "next_event_ts", F.lit(-1)).alias("event_ts", "step")
-    ).unionByName(remembered.withColumn("step", F.lit(-1)))
+    here_and_next = F.stack(F.lit(2), "event_ts", F.lit(1), "next_event_ts", F.lit(-1)).alias("event_ts", "step")
+    steps = inside.select("truck_id", "fence_id", here_and_next).unionByName(remembered.withColumn("step", F.lit(-1)))
     return (
         steps.where(F.col("event_ts").isNotNull())
         .groupBy("truck_id", "fence_id", "event_ts")

@@ -1,14 +1,13 @@
 """Ingestion: landed JSON-lines files into the raw table, with nothing filtered out."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pingtrail import schemas
 from pingtrail.environment import Environment
-from pingtrail.functions.json_lines import typed, with_record
 from pingtrail.operators.keyed import least_per_key
-from pingtrail.sources.landing import stream_lines
+from pingtrail.operators.pings import decode_lines
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import SnapshotTable
 from pingtrail.streaming.stage import Clock, Stage, wall_clock
@@ -16,15 +15,6 @@ from pingtrail.streaming.stage import Clock, Stage, wall_clock
 KNOWN_FIELDS = schemas.columns(field_name=schemas.STRING, first_seen_at=schemas.TIMESTAMP)
 
 
-def decode_lines(lines: DataFrame, payload: StructType, *kept: Column | str) -> DataFrame:
-    """One row per line, with the ``payload`` columns taken from the fields of exactly those names.
-
-    A missing or mistyped field gives null in its own column, and a broken line null in all of them.
-    """
-    values = [typed(F.col("record")[field.name], field.dataType).alias(field.name) for field in payload]
-    return with_record(lines, payload.names).select(*values, *kept)
-
-
 def known_fields(env: Environment) -> SnapshotTable:
     """Every field name that ingestion has met, whether or not the raw table has a column for it."""
     return SnapshotTable(env.base.table("known_fields")).create(KNOWN_FIELDS)
@@ -48,4 +38,4 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
             fields.replace(least_per_key(met, ["field_name"], ["first_seen_at"]), label)
         return {"n_input": n_stored}
 
-    return Stage(env, "ingestion", env.landing, stream_lines(env.landing, max_files), env.base.progress("ingestion"), ingest)
+    return Stage.on_landing(env, "ingestion", ingest, max_files)

@@ -11,14 +11,6 @@ from pingtrail.streaming.stage import Clock, Stage, wall_clock
 STAMP = "position_updated_at"
 
 
-def current_positions(pings: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each truck's newest ping with its details, which are null for a truck that is not listed.
-
-    Reducing before the join leaves one row per truck on both sides, so no truck can skew it.
-    """
-    return newest_fix(pings).join(roster, "truck_id", "left")
-
-
 def position_stage(env: Environment, max_files: int | None = None, clock: Clock = wall_clock) -> Stage:
     """Move each truck to its newest history ping; only a strictly newer ping replaces a position.
 

@@ -8,9 +8,9 @@ from pingtrail.environment import Environment
 from pingtrail.functions.json_lines import has_content, typed, with_record
 from pingtrail.functions.validation import is_valid, rejection_reasons
 from pingtrail.operators.keyed import absent_from
+from pingtrail.operators.pings import with_instant
 from pingtrail.schemas import LONG, STRING, columns
 from pingtrail.sources.tables import AppendTable
-from pingtrail.streaming.cleaning import with_instant
 from pingtrail.streaming.stage import Stage
 
 REJECTED_PINGS = columns(schemas.RAW, reasons=STRING)
@@ -20,7 +20,8 @@ BROKEN_LINES = columns(source_file=STRING, line_no=LONG, raw_line=STRING, proble
 def rejected_pings(raw: DataFrame) -> DataFrame:
     """The raw pings that cleaning drops, unchanged, with every rule they break in ``reasons``."""
     instant = F.col("instant")
-    return with_instant(raw).where(~is_valid(instant)).select(*raw.columns, rejection_reasons(instant).alias("reasons"))
+    rejected = with_instant(raw).where(~is_valid(instant))
+    return rejected.select(*raw.columns, rejection_reasons(instant).alias("reasons"))
 
 
 def rejected_pings_table(env: Environment) -> AppendTable:

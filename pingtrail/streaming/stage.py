@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from pingtrail.environment import Environment
 from pingtrail.sources.folders import Folder
+from pingtrail.sources.landing import stream_lines
 from pingtrail.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
@@ -67,6 +68,11 @@ class Stage:
     progress: Folder
     handle: BatchHandler
 
+    @classmethod
+    def on_landing(cls, env: Environment, name: str, handle: BatchHandler, max_files: int | None = None) -> Stage:
+        """A stage that reads the lines of landed files. A replay leaves its progress alone."""
+        return cls(env, name, env.landing, stream_lines(env.landing, max_files), env.base.progress(name), handle)
+
     @classmethod
     def following(
         cls, env: Environment, name: str, table: AppendTable, handle: BatchHandler, max_files: int | None = None

@@ -13,8 +13,7 @@ from pingtrail.functions.geo import cell_id, cell_of_id, great_circle_km, point
 from pingtrail.functions.instants import floor_div, parse_instant, utc_date, utc_hour
 from pingtrail.functions.json_lines import with_field_types, with_record
 from pingtrail.functions.validation import is_valid, rejection_reasons
-from pingtrail.streaming.cleaning import with_instant
-from pingtrail.streaming.ingestion import decode_lines
+from pingtrail.operators.pings import decode_lines, with_instant
 from tests import brute_force
 from tests.builders import frame
 from tests.comparison import rows

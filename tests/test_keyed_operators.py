@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pingtrail.operators import joins, keyed
+from pingtrail.operators import joins, keyed, sizes
 from pingtrail.sources.scratch import materialize
 from tests.builders import DAY, configured, frame, history, ping
 from tests.comparison import assert_same_rows, rows
@@ -56,7 +56,7 @@ def test_a_crowded_key_is_joined_by_many_tasks(strained):
 def test_only_a_lookup_within_the_limit_is_broadcast(spark):
     small, large = (materialize(spark.range(n).select(F.xxhash64("id").alias("key")).coalesce(1)) for n in (10, 50_000))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        assert joins.fits_broadcast(small) and not joins.fits_broadcast(large)
+        assert sizes.fits_broadcast(small) and not sizes.fits_broadcast(large)
 
 
 @pytest.mark.parametrize(("limit", "n_candidates"), [("10m", 4), ("8", 11), ("-1", 20)])
