@@ -103,12 +103,14 @@ def driving_hours(pings: DataFrame, roster: DataFrame, updates: DataFrame) -> Da
 
 def speed_percentiles(pings: DataFrame, roster: DataFrame, percentiles: Sequence[int] = SPEED_PERCENTILES) -> DataFrame:
     """Estimated speeds of moving legs per region and UTC hour of the day, from mergeable quantile summaries."""
-    estimates = F.percentile_approx("speed_kph", [p / 100 for p in percentiles], SPEED_ACCURACY)
+    estimates = F.percentile_approx("speed_kph", [percent / 100 for percent in percentiles], SPEED_ACCURACY)
+    speeds = [F.col("kph")[index].alias(f"p{percent}_kph") for index, percent in enumerate(percentiles)]
+    slicing = Slicing.fitting(pings, ["truck_id"], "event_ts")
     return (
-        moving_legs(with_details(pings, roster, "region"), "region")
+        moving_legs(with_details(pings, roster, "region"), "region", slicing=slicing)
         .groupBy("region", utc_hour("start_ts").alias("hour_of_day"))
         .agg(F.count("*").alias("n_legs"), estimates.alias("kph"))
-        .select("region", "hour_of_day", "n_legs", *(F.col("kph")[i].alias(f"p{p}_kph") for i, p in enumerate(percentiles)))
+        .select("region", "hour_of_day", "n_legs", *speeds)
     )
 
 

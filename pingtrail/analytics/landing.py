@@ -1,6 +1,6 @@
 """Reports on landed files, given as numbered lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.functions.instants import HOUR, period_no, seconds_between
@@ -21,11 +21,12 @@ def field_usage(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.min("landed_at").alias("first_landed_at"))
     )
     latest_first = F.reverse("fields")
-    last_of_each_name = F.filter(
-        latest_first, lambda field, index: F.array_position(latest_first["field_name"], field["field_name"]) == index + 1
-    )
+
+    def is_last_of_its_name(field: Column, index: Column) -> Column:
+        return F.array_position(latest_first["field_name"], field["field_name"]) == index + 1
+
     return (
-        shapes.select("*", F.inline(last_of_each_name))
+        shapes.select("*", F.inline(F.filter(latest_first, is_last_of_its_name)))
         .groupBy("source_file", "field_name", "json_type")
         .agg(F.sum("n_lines").alias("n_lines"), F.min("first_landed_at").alias("first_landed_at"))
     )
@@ -38,8 +39,8 @@ def throughput(lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"),
         F.sum(F.octet_length("raw_line").cast("long") + 1).alias("n_bytes"),
     )
-    span = lines.agg(*(period_no(bound("landed_at"), HOUR).alias(name) for name, bound in (("first", F.min), ("last", F.max))))
-    hours = span.select(F.explode(F.sequence("first", "last")).alias("hour"))
+    span = lines.agg(F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    hours = span.select(F.explode(F.sequence(period_no("first", HOUR), period_no("last", HOUR))).alias("hour"))
     return (
         hours.join(busy, F.col("hour") == F.col("busy_hour"), "left")
         .select(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"), "n_files", "n_lines", "n_bytes")
@@ -53,8 +54,9 @@ def redeliveries(lines: DataFrame) -> DataFrame:
     A cheap sum of line hashes, which needs no shuffle of the lines, clears the files that have no
     look-alike. Only the others are put in order and fingerprinted with SHA-256.
     """
-    signature = F.struct(F.count("*").alias("n_lines"), F.sum(F.xxhash64("raw_line").cast("decimal(28)")).alias("hashes"))
-    files = materialize(lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), signature.alias("signature")))
+    hashes = F.sum(F.xxhash64("raw_line").cast("decimal(28)"))
+    signature = F.struct(F.count("*").alias("n_lines"), hashes.alias("hashes")).alias("signature")
+    files = materialize(lines.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"), signature))
     shared = files.groupBy("signature").count().where(F.col("count") > 1)
     suspects = materialize(join_lookup(files, shared, ["signature"], ["source_file"], "left_semi"))
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.analytics.tracks import CELLS_PER_DEGREE, MAX_GAP_SECONDS, moving_legs, stops
-from pingtrail.functions.geo import cell_id, cell_of_id, map_cell, on_globe, point
-from pingtrail.functions.instants import MINUTE, floor_div, period_start
+from pingtrail.functions.geo import cell_id, cell_of_id, map_cell, named, on_globe, point, tile_of_cell
+from pingtrail.functions.instants import MINUTE, period_start
 from pingtrail.operators.density import density_clusters
 from pingtrail.operators.graphs import connected_components, shortest_paths
 from pingtrail.operators.joins import join_lookup
@@ -30,13 +30,18 @@ def coverage(pings: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> Data
 
     Pings are reduced per truck at the finest level first, so that only those sums are repeated per level.
     """
-    cells = [F.struct(F.lit(k).alias("cells_per_degree"), *map_cell(point(), k)).alias(f"zoom_{k}") for k in zoom_levels]
+    cells = {f"zoom_{k}": F.struct(F.lit(k).alias("cells_per_degree"), *map_cell(point(), k)) for k in zoom_levels}
     return (
-        pings.groupBy("truck_id", *cells)
+        pings.withColumns(cells)
+        .groupBy("truck_id", *cells)
         .agg(F.count("*").alias("n"), F.max("event_ts").alias("last"))
-        .select("truck_id", "n", "last", F.inline(F.array(*(f"zoom_{k}" for k in zoom_levels))))
+        .select("truck_id", "n", "last", F.inline(F.array(*cells)))
         .groupBy("cells_per_degree", "cell_row", "cell_col")
-        .agg(F.sum("n").alias("n_pings"), F.count_distinct("truck_id").alias("n_trucks"), F.max("last").alias("last_ts"))
+        .agg(
+            F.sum("n").alias("n_pings"),
+            F.count_distinct("truck_id").alias("n_trucks"),
+            F.max("last").alias("last_ts"),
+        )
     )
 
 
@@ -45,8 +50,8 @@ def visits(pings: DataFrame, fences: DataFrame) -> DataFrame:
     track = with_previous(pings.select(*schemas.FIX.names), ["truck_id"], "event_ts", within=MAX_GAP_SECONDS)
     inside = FenceIndex.build(fences).containing(track, schemas.PING_KEY)
     # A ping continues a visit if the truck's ping before it is the one that was last inside.
-    links = inside.withColumns(
-        {"start_ts": F.col("previous_event_ts"), "end_ts": F.col("event_ts"), "enter_ts": F.col("event_ts"), "n_pings": F.lit(1)}
+    links = inside.withColumnsRenamed({"previous_event_ts": "start_ts", "event_ts": "end_ts"}).withColumns(
+        {"enter_ts": F.col("end_ts"), "n_pings": F.lit(1)}
     )
     chains = merge_chains(links, ["truck_id", "fence_id"], {"enter_ts": F.min, "n_pings": F.sum})
     return chains.select("truck_id", "fence_id", "enter_ts", F.col("end_ts").alias("exit_ts"), "n_pings")
@@ -55,8 +60,8 @@ def visits(pings: DataFrame, fences: DataFrame) -> DataFrame:
 def dispatch_candidates(pings: DataFrame, fences: DataFrame, roster: DataFrame, k: int = 3) -> DataFrame:
     """For every customer site, the ``k`` trucks whose newest pings are nearest, with their drivers."""
     ranked = nearest(_sites(fences, "customer"), "fence_id", newest_fix(pings), "truck_id", k)
-    named = join_lookup(ranked, roster.select("truck_id", "driver"), ["truck_id"], ["fence_id"])
-    return named.select("fence_id", "rank_no", "truck_id", "distance_km", "driver")
+    staffed = join_lookup(ranked, roster.select("truck_id", "driver"), ["truck_id"], ["fence_id"])
+    return staffed.select("fence_id", "rank_no", "truck_id", "distance_km", "driver")
 
 
 def encounters(pings: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
@@ -71,7 +76,7 @@ def encounters(pings: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
 
 def stop_points(pings: DataFrame) -> DataFrame:
     """Each stop as a point: the truck, time and coordinates of its first ping."""
-    return stops(pings).select("truck_id", "start_ts", *(F.col(f"start_{name}").alias(name) for name in schemas.POINT.names))
+    return stops(pings).select("truck_id", "start_ts", *named(point("start_")))
 
 
 def hotspots(pings: DataFrame, radius_km: float = NEARBY_KM, min_stops: int = 5) -> DataFrame:
@@ -101,7 +106,8 @@ def areas(pings: DataFrame, min_trucks: int = 3) -> DataFrame:
         .groupBy("component")
         .agg(F.sum("count").alias("n_pings"), F.count_distinct("truck_id").alias("n_trucks"))
     )
-    return sizes.join(traffic, "component").select(*cell_of_id(F.col("component"), "area_"), "n_cells", "n_pings", "n_trucks")
+    least_cell = cell_of_id(F.col("component"), "area_")
+    return sizes.join(traffic, "component").select(*least_cell, "n_cells", "n_pings", "n_trucks")
 
 
 def drive_times(pings: DataFrame, fences: DataFrame) -> DataFrame:
@@ -128,5 +134,4 @@ def _cell(prefix: str) -> Column:
 
 def _tile(cell: Column, step: int) -> Column:
     """Tiles move by a third from step to step, so that no road keeps weaving along a tile's border."""
-    offset = step % 3 * TILE_CELLS // 3
-    return cell_id(*(floor_div(number + offset, TILE_CELLS) for number in cell_of_id(cell)))
+    return tile_of_cell(cell, TILE_CELLS, offset=step % 3 * TILE_CELLS // 3)

@@ -75,18 +75,27 @@ def file_lineage(raw: DataFrame, pings: DataFrame) -> DataFrame:
 
 
 def conflicts(raw: DataFrame, pings: DataFrame) -> DataFrame:
-    """Keys for which the history and the valid raw pings hold different positions, of which only one survives."""
-    stored = pings.select(*schemas.FIX.names, F.lit(True).alias("stored"))
-    arriving = valid_pings(raw).select(*schemas.FIX.names, F.lit(False).alias("stored"))
-    readings = stored.unionByName(arriving).groupBy(*schemas.FIX.names).agg(
-        F.count("*").alias("n"), F.max("stored").alias("stored")
-    )
-    bounds = [
-        bound(name).alias(f"{label}_{name}") for name in schemas.POINT.names for label, bound in (("min", F.min), ("max", F.max))
-    ]
+    """Keys for which the history and the valid raw pings hold different positions, of which only one survives.
+
+    The history has one row per key, so only its rows with a key among the raw pings can be part of a conflict.
+    """
+    arriving = valid_pings(raw).groupBy(*schemas.FIX.names).count()
+    resent = pings.join(arriving.select(*PING_KEY).distinct(), list(PING_KEY), "left_semi")
+    stored = resent.select(*schemas.FIX.names, F.lit(1).alias("count"), F.lit(True).alias("stored"))
     return (
-        readings.groupBy(*PING_KEY)
-        .agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_positions"), *bounds, F.max("stored").alias("in_history"))
+        stored.unionByName(arriving.withColumn("stored", F.lit(False)))
+        .groupBy(*schemas.FIX.names)
+        .agg(F.sum("count").alias("count"), F.max("stored").alias("stored"))
+        .groupBy(*PING_KEY)
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.count("*").alias("n_positions"),
+            F.min("latitude").alias("min_latitude"),
+            F.max("latitude").alias("max_latitude"),
+            F.min("longitude").alias("min_longitude"),
+            F.max("longitude").alias("max_longitude"),
+            F.max("stored").alias("in_history"),
+        )
         .where(F.col("n_positions") > 1)
     )
 

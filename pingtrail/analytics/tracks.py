@@ -3,22 +3,16 @@
 A leg joins two pings of one truck that follow each other in event time.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
-from pingtrail.functions.geo import great_circle_km, map_cell, point
-from pingtrail.functions.instants import (
-    HOUR,
-    MICROS_PER_SECOND,
-    MINUTE,
-    micros_between,
-    period_no,
-    seconds_between,
-    utc_date,
-)
+from pingtrail.functions.geo import great_circle_km, map_cell, named, point, speed_kph
+from pingtrail.functions.instants import MICROS_PER_SECOND, MINUTE, micros_between, period_no, seconds_between, utc_date
 from pingtrail.operators.keyed import top_per_key
-from pingtrail.operators.ranks import values_at_ranks
+from pingtrail.operators.ranks import medians
 from pingtrail.operators.sequences import (
     SLICE,
     Slicing,
@@ -45,6 +39,9 @@ TICK_SECONDS = 5 * MINUTE
 # Cells of about a kilometre, which stand for places.
 CELLS_PER_DEGREE = 100
 
+_ORIGIN = {"start_latitude": first_link, "start_longitude": first_link}
+_DESTINATION = {"end_latitude": last_link, "end_longitude": last_link}
+
 
 def legs_into(pings: DataFrame, within: int | None = None, *carried: str, slicing: Slicing | None = None) -> DataFrame:
     """One row per ping, describing the leg that ends at it.
@@ -59,18 +56,19 @@ def legs_into(pings: DataFrame, within: int | None = None, *carried: str, slicin
         SLICE,
         F.col("previous_event_ts").alias("start_ts"),
         F.col("event_ts").alias("end_ts"),
-        *(F.col(f"previous_{name}").alias(f"start_{name}") for name in schemas.POINT.names),
-        *(F.col(name).alias(f"end_{name}") for name in schemas.POINT.names),
+        *named(point("previous_"), "start_"),
+        *named(point(), "end_"),
         *(F.col(f"previous_{name}").alias(name) for name in carried),
         seconds_between("previous_event_ts", "event_ts").alias("duration_seconds"),
         great_circle_km(point("previous_"), point()).alias("distance_km"),
     )
-    return legs.withColumn("speed_kph", _kph(F.col("distance_km"), F.col("duration_seconds")))
+    return legs.withColumn("speed_kph", speed_kph(F.col("distance_km"), F.col("duration_seconds")))
 
 
 def is_moving() -> Column:
     """Whether a leg is real driving rather than a standstill, a jump or a gap."""
-    return (F.col("duration_seconds") <= MAX_GAP_SECONDS) & F.col("speed_kph").between(MIN_MOVING_KPH, MAX_PLAUSIBLE_KPH)
+    plausible = F.col("speed_kph").between(MIN_MOVING_KPH, MAX_PLAUSIBLE_KPH)
+    return plausible & (F.col("duration_seconds") <= MAX_GAP_SECONDS)
 
 
 def moving_legs(pings: DataFrame, *carried: str, slicing: Slicing | None = None) -> DataFrame:
@@ -94,10 +92,10 @@ def mileage(pings: DataFrame) -> DataFrame:
 
     A leg counts on the date of its start.
     """
-    moving = is_moving()
+    leg_date = F.when(is_moving(), utc_date("start_ts"))
     parts = (
         legs_into(pings, MAX_GAP_SECONDS)
-        .groupBy("truck_id", SLICE, utc_date("end_ts").alias("ping_date"), F.when(moving, utc_date("start_ts")).alias("leg_date"))
+        .groupBy("truck_id", SLICE, utc_date("end_ts").alias("ping_date"), leg_date.alias("leg_date"))
         .agg(
             F.count("*").alias("n"),
             F.sum("distance_km").alias("km"),
@@ -128,18 +126,15 @@ def stops(pings: DataFrame) -> DataFrame:
     ``start_longitude`` those of its first.
     """
     standing = legs_into(pings, MAX_GAP_SECONDS).where(F.col("speed_kph") < MIN_MOVING_KPH)
-    runs = _runs(
-        standing, start_latitude=first_link, start_longitude=first_link, end_latitude=F.sum, end_longitude=F.sum
-    )
+    runs = _runs(standing, **_ORIGIN, end_latitude=F.sum, end_longitude=F.sum)
     means = {name: (F.col(f"start_{name}") + F.col(f"end_{name}")) / F.col("n_pings") for name in schemas.POINT.names}
     return runs.where(_lasts(MIN_STOP_SECONDS)).withColumns(means).drop("end_latitude", "end_longitude")
 
 
 def trips(pings: DataFrame) -> DataFrame:
     """Runs of moving legs, with both ends and the distance driven. A standstill, gap or jump ends a trip."""
-    ends = {"start_latitude": first_link, "start_longitude": first_link, "end_latitude": last_link, "end_longitude": last_link}
-    runs = _runs(moving_legs(pings), **ends, distance_km=F.sum)
-    return runs.select("truck_id", "start_ts", "end_ts", *ends, "n_pings", "distance_km")
+    runs = _runs(moving_legs(pings), **_ORIGIN, **_DESTINATION, distance_km=F.sum)
+    return runs.select("truck_id", "start_ts", "end_ts", *_ORIGIN, *_DESTINATION, "n_pings", "distance_km")
 
 
 def speeding(pings: DataFrame, limit_kph: float = SPEED_LIMIT_KPH) -> DataFrame:
@@ -154,7 +149,7 @@ def frozen_fixes(pings: DataFrame) -> DataFrame:
     (start_latitude, start_longitude), (end_latitude, end_longitude) = point("start_"), point("end_")
     repeated = legs_into(pings).where((start_latitude == end_latitude) & (start_longitude == end_longitude))
     return (
-        _runs(repeated, start_latitude=first_link, start_longitude=first_link)
+        _runs(repeated, **_ORIGIN)
         .where((F.col("n_pings") >= MIN_FROZEN_PINGS) & _lasts(MIN_FROZEN_SECONDS))
         .withColumnsRenamed({"start_latitude": "latitude", "start_longitude": "longitude"})
     )
@@ -164,7 +159,8 @@ def spikes(pings: DataFrame) -> DataFrame:
     """Single pings that are impossibly far from both neighbours, while the neighbours fit each other."""
 
     def kph(start: str, end: str) -> Column:
-        return _kph(great_circle_km(point(start), point(end)), seconds_between(f"{start}event_ts", f"{end}event_ts"))
+        seconds = seconds_between(f"{start}event_ts", f"{end}event_ts")
+        return speed_kph(great_circle_km(point(start), point(end)), seconds)
 
     speed_in, speed_out, direct = kph("previous_", ""), kph("", "next_"), kph("previous_", "next_")
     return (
@@ -186,30 +182,30 @@ def resample(pings: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
         .withColumn("tick_ts", F.timestamp_seconds(F.col("tick_no") * tick_seconds))
     )
     progress = micros_between("start_ts", "tick_ts") / micros_between("start_ts", "end_ts")
-    coordinates = [
-        F.when(F.col("tick_ts") == F.col("end_ts"), end).otherwise(start + (end - start) * progress).alias(name)
-        for name, start, end in zip(schemas.POINT.names, point("start_"), point("end_"))
-    ]
-    return ticks.select("truck_id", "tick_ts", *coordinates)
+    position = (
+        F.when(F.col("tick_ts") == F.col("end_ts"), end).otherwise(start + (end - start) * progress)
+        for start, end in zip(point("start_"), point("end_"))
+    )
+    return ticks.select("truck_id", "tick_ts", *named(position))
 
 
 def flows(pings: DataFrame) -> DataFrame:
     """Per origin and destination cell: trips, trucks, the exact median duration and the mean length."""
-    lane = F.struct(*map_cell(point("start_"), CELLS_PER_DEGREE, "from_"), *map_cell(point("end_"), CELLS_PER_DEGREE, "to_"))
-    driven = materialize(
-        trips(pings).select(lane.alias("lane"), "truck_id", "distance_km", micros_between("start_ts", "end_ts").alias("micros"))
-    )
+    origin = map_cell(point("start_"), CELLS_PER_DEGREE, "from_")
+    destination = map_cell(point("end_"), CELLS_PER_DEGREE, "to_")
+    lane, micros = F.struct(*origin, *destination), micros_between("start_ts", "end_ts")
+    driven = materialize(trips(pings).select(lane.alias("lane"), "truck_id", "distance_km", micros.alias("micros")))
     totals = driven.groupBy("lane").agg(
-        F.count("*").alias("n_trips"), F.count_distinct("truck_id").alias("n_trucks"), F.avg("distance_km").alias("mean_km")
+        F.count("*").alias("n_trips"),
+        F.count_distinct("truck_id").alias("n_trucks"),
+        F.avg("distance_km").alias("mean_km"),
     )
-    middle = {"low": lambda n: F.ceil(n / 2), "high": lambda n: F.floor(n / 2) + 1}
-    median = (F.col("low") + F.col("high")) / (2 * MICROS_PER_SECOND)
-    return totals.join(values_at_ranks(driven, ["lane"], "micros", middle), "lane").select(
-        "lane.*", "n_trips", "n_trucks", median.alias("median_seconds"), "mean_km"
+    return totals.join(medians(driven, ["lane"], "micros"), "lane").select(
+        "lane.*", "n_trips", "n_trucks", (F.col("median") / MICROS_PER_SECOND).alias("median_seconds"), "mean_km"
     )
 
 
-def _runs(legs: DataFrame, **measures) -> DataFrame:
+def _runs(legs: DataFrame, **measures: Callable[[str], Column]) -> DataFrame:
     """Merge consecutive legs into runs, with ``n_pings`` and the given measures."""
     runs = merge_chains(legs.withColumn("n_legs", F.lit(1)), ["truck_id"], {"n_legs": F.sum, **measures})
     return runs.select("truck_id", "start_ts", "end_ts", (F.col("n_legs") + 1).alias("n_pings"), *measures)
@@ -217,7 +213,3 @@ def _runs(legs: DataFrame, **measures) -> DataFrame:
 
 def _lasts(seconds: int) -> Column:
     return seconds_between("start_ts", "end_ts") >= seconds
-
-
-def _kph(km: Column, seconds: Column) -> Column:
-    return F.try_divide(km, seconds / HOUR)

@@ -56,7 +56,8 @@ def box_at(place: Column) -> Column:
 
 def bounding_box(place: Column) -> Column:
     """Aggregate: the smallest box around a group's places."""
-    return F.struct(*(_vector(bound(place[axis]) for axis in AXES).alias(name) for name, bound in (("low", F.min), ("high", F.max))))
+    low, high = _vector(F.min(place[axis]) for axis in AXES), _vector(F.max(place[axis]) for axis in AXES)
+    return F.struct(low.alias("low"), high.alias("high"))
 
 
 def straight_km(a: Column, b: Column) -> Column:
@@ -66,7 +67,8 @@ def straight_km(a: Column, b: Column) -> Column:
 
 def least_km(a: Column, b: Column) -> Column:
     """No two places in these boxes are closer than this."""
-    return _length(F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0)) for axis in AXES)
+    gaps = (F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis]) for axis in AXES)
+    return _length(F.greatest(gap, F.lit(0.0)) for gap in gaps)
 
 
 def greatest_km(a: Column, b: Column) -> Column:

@@ -1,10 +1,13 @@
 """Distances, map cells and coordinate ranges."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pingtrail.functions.instants import HOUR, floor_div
+
 EARTH_RADIUS_KM = 6371.0
 
 # Latitude and longitude, in degrees.
@@ -16,6 +19,12 @@ def point(prefix: str = "") -> Point:
     return F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")
 
 
+def named(place: Iterable[Column], prefix: str = "") -> list[Column]:
+    """Two coordinates as the columns ``<prefix>latitude`` and ``<prefix>longitude``."""
+    latitude, longitude = place
+    return [latitude.alias(f"{prefix}latitude"), longitude.alias(f"{prefix}longitude")]
+
+
 def is_latitude(value: Column) -> Column:
     """True within ±90, bounds included; false for NaN and null for null."""
     return value.between(-90.0, 90.0)
@@ -40,12 +49,24 @@ def great_circle_km(a: Point, b: Point) -> Column:
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
 
 
+def speed_kph(km: Column, seconds: Column) -> Column:
+    """Distance over time; null where no time has passed."""
+    return F.try_divide(km, seconds / HOUR)
+
+
+def closest_on_segment(place: Point, a: Point, b: Point) -> Point:
+    """The point of the short segment from ``a`` to ``b`` that is closest to ``place``, on a locally flat earth."""
+    narrowing = F.cos(F.radians(a[0]))
+    north, east = b[0] - a[0], (b[1] - a[1]) * narrowing
+    projection = (place[0] - a[0]) * north + (place[1] - a[1]) * narrowing * east
+    share = F.least(F.greatest(F.try_divide(projection, north * north + east * east), F.lit(0.0)), F.lit(1.0))
+    return a[0] + share * north, a[1] + share * (b[1] - a[1])
+
+
 def map_cell(place: Point, per_degree: Column | int, prefix: str = "cell_") -> list[Column]:
     """Columns ``<prefix>row`` and ``<prefix>col`` of the grid cell that holds a point."""
-    return [
-        F.floor(degrees * per_degree).cast("int").alias(prefix + axis)
-        for degrees, axis in zip(place, ("row", "col"))
-    ]
+    row, col = (F.floor(degrees * per_degree).cast("int") for degrees in place)
+    return [row.alias(f"{prefix}row"), col.alias(f"{prefix}col")]
 
 
 def cell_id(row: Column, col: Column) -> Column:
@@ -61,6 +82,17 @@ def cell_of_id(identifier: Column, prefix: str = "cell_") -> list[Column]:
     ]
 
 
+def cell_centre(identifier: Column, per_degree: int) -> Point:
+    """The middle of the cell with this :func:`cell_id`."""
+    row, col = cell_of_id(identifier)
+    return (row + 0.5) / per_degree, (col + 0.5) / per_degree
+
+
+def tile_of_cell(identifier: Column, cells_per_side: int, offset: int = 0) -> Column:
+    """One long per square of cells, in a grid that is moved by ``offset`` cells along both axes."""
+    return cell_id(*(floor_div(number + offset, cells_per_side) for number in cell_of_id(identifier)))
+
+
 def earth_centred(place: Point) -> dict[str, Column]:
     """Coordinates x, y and z in km from the earth's centre.
 

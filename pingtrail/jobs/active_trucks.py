@@ -27,7 +27,8 @@ def sketch_days(env: Environment, pings: DataFrame) -> DailyTable:
     visits = pings.groupBy(*map_cell(point(), 1), period_start("event_ts", DAY).alias("day_start"), "truck_id").count()
     # Sketches ignore empty text, but the empty id is a truck; its hash counts like any other.
     trucks = F.hll_sketch_agg(F.xxhash64("truck_id"), SKETCH_BITS).alias("trucks")
-    table.replace_dates(visits.groupBy("cell_row", "cell_col", "day_start").agg(F.sum("count").alias("n_pings"), trucks), [])
+    sketches = visits.groupBy("cell_row", "cell_col", "day_start").agg(F.sum("count").alias("n_pings"), trucks)
+    table.replace_dates(sketches, dates=[])
     return table
 
 

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.functions.instants import HOUR, MINUTE, period_start, utc_date
+from pingtrail.schemas import STRING, TIMESTAMP, columns
 from pingtrail.sources.folders import Folder
 
 _JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ssXXX"}
-_FEATURE = "geometry struct<type: string, coordinates: string>, properties struct<truck_id: string, hour_start: timestamp>"
+_FEATURE = columns(
+    geometry=columns(type=STRING, coordinates=STRING), properties=columns(truck_id=STRING, hour_start=TIMESTAMP)
+)
 
 
 def track_features(pings: DataFrame) -> DataFrame:

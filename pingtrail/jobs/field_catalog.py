@@ -28,7 +28,11 @@ def schema_drift(env: Environment) -> DataFrame:
         _usage_table(env)
         .read()
         .groupBy("field_name", "json_type")
-        .agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_files"), F.min("first_landed_at").alias("first_landed_at"))
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.count("*").alias("n_files"),
+            F.min("first_landed_at").alias("first_landed_at"),
+        )
         .withColumn("is_new", ~F.col("field_name").isin(schemas.PAYLOAD.names))
     )
 

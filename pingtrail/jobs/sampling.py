@@ -22,10 +22,12 @@ def choose_trucks(pings: DataFrame, roster: DataFrame, share: float = 0.1, seed:
         raise ValueError("share must be above 0 and at most 1")
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "truck_id"), 4)
     counted = pings.groupBy("truck_id").agg(F.count("*").alias("n_pings"))
-    trucks = materialize(counted.join(roster.select("truck_id", "region"), "truck_id", "left").withColumn("lot", lot))
+    listed = counted.join(roster.select("truck_id", "region"), "truck_id", "left")
+    # As a struct, the null region is a join key like any other.
+    trucks = materialize(listed.withColumns({"lot": lot, "stratum": F.struct("region")}))
     quota = {"last_lot": lambda n_trucks: F.greatest(F.lit(1), F.round(n_trucks * share))}
-    cuts = values_at_ranks(trucks, ["region"], "lot", quota).withColumnRenamed("region", "cut_region")
-    return trucks.join(cuts, F.col("region").eqNullSafe(F.col("cut_region"))).select(
+    cuts = materialize(values_at_ranks(trucks, ["stratum"], "lot", quota))
+    return join_lookup(trucks, cuts, ["stratum"], ["truck_id"]).select(
         "truck_id", "region", "n_pings", (F.col("lot") <= F.col("last_lot")).alias("chosen")
     )
 

@@ -46,11 +46,11 @@ def unusual_days(pings: DataFrame, roster: DataFrame) -> DataFrame:
     def surprise(measure: str, least_spread: float) -> Column:
         low, median, high = (F.coalesce("own", "peers")[measure][i] for i in range(3))
         spread = F.greatest((high - low) * _QUARTILES_TO_SIGMA, F.lit(least_spread))
-        return F.greatest((F.col(measure) - median) / spread, F.lit(0.0))
+        return F.greatest((F.col(measure) - median) / spread, F.lit(0.0)).alias("surprise")
 
     surprises = {reason: surprise(*signal) for reason, signal in SIGNALS.items()}
     score = F.sqrt(sum(value * value for value in surprises.values()))
-    strongest = F.greatest(*(F.struct(value.alias("size"), F.lit(reason).alias("name")) for reason, value in surprises.items()))
+    strongest = F.greatest(*(F.struct(value, F.lit(reason).alias("name")) for reason, value in surprises.items()))
     scored = compared.select(
         *_DAY,
         "home_depot",
@@ -94,11 +94,13 @@ def measure_days(pings: DataFrame) -> DataFrame:
         .groupBy("truck_id", F.pmod(F.col("hour") + F.col("near"), F.lit(24)).alias("hour"))
         .agg(on_other_dates.alias("usual_time"))
     )
-    marked = join_lookup(activity.join(ground, ["truck_id", "cell_row", "cell_col"]), materialize(times), ["truck_id", "hour"], ["event_date"])
+    on_ground = activity.join(ground, ["truck_id", "cell_row", "cell_col"])
+    marked = join_lookup(on_ground, materialize(times), ["truck_id", "hour"], ["event_date"])
+    on_new_ground = F.when(~F.col("usual_ground"), F.col("n_pings")).otherwise(0)
     days = marked.groupBy(*_DAY).agg(
         F.sum("km").alias("distance_km"),
         F.sum(F.when(~F.col("usual_time"), F.col("hours")).otherwise(0.0)).alias("odd_hours"),
-        (F.sum(F.when(~F.col("usual_ground"), F.col("n_pings")).otherwise(0)) / F.sum("n_pings")).alias("new_ground_share"),
+        (F.sum(on_new_ground) / F.sum("n_pings")).alias("new_ground_share"),
         F.max(F.struct("n_pings", "cell_row", "cell_col")).alias("busiest"),
     )
 

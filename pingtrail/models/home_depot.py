@@ -1,6 +1,6 @@
 """Each truck's home depot, as suggested by the other trucks that use the same ground."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.functions.geo import map_cell, point
@@ -21,34 +21,44 @@ def suggest_depots(pings: DataFrame, roster: DataFrame) -> DataFrame:
     roster entry cannot confirm itself; for that, a cell's two leading depots are all that is needed.
     """
     labels = roster.select("truck_id", "home_depot")
-    cells = [F.struct(F.lit(weight).alias("weight"), *map_cell(point(), k)).alias(f"cell_{k}") for k, weight in SCALES.items()]
-    presence = materialize(
-        pings.groupBy("truck_id", *cells)
-        .count()
-        .select("truck_id", "count", F.explode(F.array(*(f"cell_{k}" for k in SCALES))).alias("cell"))
-        .groupBy("truck_id", "cell")
-        .agg(F.sum("count").alias("n_pings"))
-        .join(labels, "truck_id", "left")
-    )
-    tally = presence.where(F.col("home_depot").isNotNull()).groupBy("cell", "home_depot").count()
-    leaders = materialize(
-        top_per_key(tally, ["cell"], [F.desc("count"), F.desc("home_depot")], 2, "place")
-        .groupBy("cell")
-        .agg(F.collect_list(F.struct("count", "home_depot")).alias("leaders"))
-    )
-    without_own = F.transform(
-        "leaders",
-        lambda leader: leader.withField("count", leader["count"] - leader["home_depot"].eqNullSafe(F.col("home_depot")).cast("long")),
-    )
+    presence = materialize(_presence(pings).join(labels, "truck_id", "left"))
+
+    def without_own_label(leader: Column) -> Column:
+        is_own = leader["home_depot"].eqNullSafe(F.col("home_depot"))
+        return leader.withField("count", leader["count"] - is_own.cast("long"))
+
     # A favourite with one supporter may be that truck's roster error; more supporters count for more.
     support = F.col("favourite.count")
     vote = (F.col("n_pings") * F.col("cell.weight") * support / (support + 1)).cast("decimal(28, 12)")
     scores = (
-        join_lookup(presence, leaders, ["cell"], ["truck_id"], "inner")
-        .withColumn("favourite", F.array_max(without_own))
+        join_lookup(presence, _leaders(presence), ["cell"], ["truck_id"], "inner")
+        .withColumn("favourite", F.array_max(F.transform("leaders", without_own_label)))
         .where(support > 0)
         .groupBy("truck_id", F.col("favourite.home_depot").alias("predicted_depot"))
         .agg(F.sum(vote).alias("score"))
     )
     trucks = presence.where(F.col("cell.weight") == SCALES[0]).select("truck_id", "home_depot")
     return trucks.join(greatest_per_key(scores, ["truck_id"], ["score"]).drop("score"), "truck_id", "left")
+
+
+def _presence(pings: DataFrame) -> DataFrame:
+    """Each truck's pings per ``cell`` at every scale."""
+    cells = {f"cell_{k}": F.struct(F.lit(SCALES[k]).alias("weight"), *map_cell(point(), k)) for k in SCALES}
+    return (
+        pings.withColumns(cells)
+        .groupBy("truck_id", *cells)
+        .count()
+        .withColumn("cell", F.explode(F.array(*cells)))
+        .groupBy("truck_id", "cell")
+        .agg(F.sum("count").alias("n_pings"))
+    )
+
+
+def _leaders(presence: DataFrame) -> DataFrame:
+    """Per cell, the two depots with the most trucks in it."""
+    tally = presence.where(F.col("home_depot").isNotNull()).groupBy("cell", "home_depot").count()
+    return materialize(
+        top_per_key(tally, ["cell"], [F.desc("count"), F.desc("home_depot")], 2, "place")
+        .groupBy("cell")
+        .agg(F.collect_list(F.struct("count", "home_depot")).alias("leaders"))
+    )

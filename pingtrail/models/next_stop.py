@@ -12,7 +12,7 @@ from pingtrail.functions.geo import cell_id, cell_of_id, map_cell, point
 from pingtrail.models.holdout import cutoff
 from pingtrail.operators.joins import join_lookup
 from pingtrail.operators.keyed import greatest_per_key
-from pingtrail.operators.sequences import with_neighbours
+from pingtrail.operators.sequences import Slicing, with_neighbours
 from pingtrail.sources.scratch import materialize
 
 # What is known about a stop when the next one has to be guessed.
@@ -32,7 +32,8 @@ def stop_sequence(pings: DataFrame) -> DataFrame:
     """Each stop with its ``cell``, and the ``previous_cell`` and ``next_cell`` its truck stopped in."""
     cell = cell_id(*map_cell(point("start_"), CELLS_PER_DEGREE)).alias("cell")
     halts = materialize(stops(pings).select(*_STOP_KEY, cell))
-    return with_neighbours(halts, ["truck_id"], "start_ts", ["cell"]).select(*_STOP_KEY, "previous_cell", "cell", "next_cell")
+    sequence = with_neighbours(halts, ["truck_id"], "start_ts", ["cell"], Slicing.even(pings.sparkSession))
+    return sequence.select(*_STOP_KEY, "previous_cell", "cell", "next_cell")
 
 
 @dataclass(frozen=True)

@@ -20,13 +20,15 @@ def backtest_volume(pings: DataFrame, roster: DataFrame) -> DataFrame:
     The forecast is a weighted mean of the same hour on earlier days, hours without pings included.
     Recent days weigh more, and so do days of the same kind, working day or weekend.
     """
-    arrivals = with_details(pings, roster, "region").groupBy(F.struct("region").alias("group"), period_no("ingestion_ts", HOUR).alias("hour"))
-    counts, (first, last) = materialize_measuring(arrivals.count(), F.array(F.min("hour"), F.max("hour")))
-    first, last = (F.lit(hour).cast("long") for hour in (first, last))
+    # As a struct, the null region is a join key like any other.
+    group, hour = F.struct("region").alias("group"), F.col("hour")
+    counts = with_details(pings, roster, "region").groupBy(group, period_no("ingestion_ts", HOUR).alias("hour")).count()
+    counts, span = materialize_measuring(counts, F.array(F.min(hour), F.max(hour)))
+    first, last = (F.lit(bound).cast("long") for bound in span)
 
-    hour = F.col("hour")
     calendar = F.sequence(F.least(first, last - (HOURS_PER_DAY - 1)), last)
-    series = counts.select("group").distinct().withColumn("hour", F.explode(calendar)).join(counts, ["group", "hour"], "left").fillna(0)
+    every_hour = counts.select("group").distinct().withColumn("hour", F.explode(calendar))
+    series = every_hour.join(counts, ["group", "hour"], "left").fillna(0)
     days_before = floor_div(last - hour, HOURS_PER_DAY)
     held_out_hour = hour + days_before * HOURS_PER_DAY
     likeness = F.when(_is_weekend(hour) == _is_weekend(held_out_hour), 1.0).otherwise(OTHER_KIND_OF_DAY)

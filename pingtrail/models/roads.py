@@ -9,13 +9,25 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.analytics.tracks import moving_legs
-from pingtrail.functions.geo import Point, cell_id, cell_of_id, great_circle_km, map_cell, point
-from pingtrail.functions.instants import floor_div
+from pingtrail.functions.columns import with_prefix
+from pingtrail.functions.geo import (
+    Point,
+    cell_centre,
+    cell_id,
+    cell_of_id,
+    closest_on_segment,
+    great_circle_km,
+    map_cell,
+    named,
+    point,
+    tile_of_cell,
+)
 from pingtrail.operators.graphs import connected_components
 from pingtrail.operators.joins import join_lookup
+from pingtrail.operators.keyed import top_per_key
 from pingtrail.operators.proximity import nearest
 from pingtrail.operators.sequences import with_neighbours
-from pingtrail.operators.skeleton import TILE_CELLS, skeleton_links
+from pingtrail.operators.skeleton import BLOCK_SIDE, TILE_CELLS, skeleton_links
 from pingtrail.sources.scratch import materialize
 
 # Cells of about a hundred metres; roads closer together than three of them merge.
@@ -25,13 +37,16 @@ SHORT_LEG_KM = 0.25
 IN_LINE_KM = 0.03
 MIN_PASSES = 2
 ON_ROAD_KM = 0.05
+_LOCATION = schemas.POINT.names
+# How strongly a cell draws the nodes around it, and that pull times the mean place of its passes.
+_PULL = ["pull", "pull_latitude", "pull_longitude"]
 
 
 @dataclass(frozen=True)
 class RoadNetwork:
     """A map made by drawing the fleet's straight legs on a grid and thinning the result to centre lines.
 
-    ``nodes`` are the cells of those lines, placed at the mean of the tracks through them. Cells with
+    ``nodes`` are the cells of those lines, placed among the tracks through them. Cells with
     three or more links form junctions, and each chain of cells between junctions or dead ends is a road.
     ``links`` are the straight pieces between neighbouring nodes, each with its road.
     """
@@ -41,26 +56,26 @@ class RoadNetwork:
 
     @classmethod
     def infer(cls, pings: DataFrame, min_passes: int = MIN_PASSES) -> RoadNetwork:
-        """Learn the network from the cells that tracks pass through at least ``min_passes`` times."""
-        driven = materialize(_draw(_road_legs(pings)).where(F.col("passes") >= min_passes))
-        ends = (cell_id(F.col(f"{end}_row"), F.col(f"{end}_col")) for end in ("cell", "to"))
-        edges = materialize(skeleton_links(driven).select(*ends).toDF("a", "b"))
-        cells = edges.groupBy(F.col("a").alias("node")).agg((F.count("*") >= 3).alias("is_junction"))
-        cells = materialize(cells.join(_centres(driven), "node"))
+        """Learn the network from the ways that tracks take at least ``min_passes`` times."""
+        lines = materialize(skeleton_links(_draw(_road_legs(pings)), min_passes, _PULL))
+        cells = materialize(_nodes(lines))
+        edges = lines.select(_cell("cell_").alias("a_node"), _cell("to_").alias("b_node"))
+        edges = edges.where(F.col("a_node") < F.col("b_node"))
 
         alike = _with_ends(edges, cells).where(F.col("a_is_junction") == F.col("b_is_junction"))
-        tile = cell_id(*(floor_div(number, TILE_CELLS) for number in cell_of_id(F.col("a"))))
-        parts = connected_components(alike, tile)
+        tile = tile_of_cell(F.col("a"), TILE_CELLS)
+        parts = connected_components(alike.select("a_node", "b_node").toDF("a", "b"), tile)
         nodes = materialize(cells.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")))
 
-        def part(is_junction: bool) -> Column:
-            return F.coalesce(*(F.when(F.col(f"{end}_is_junction") == is_junction, F.col(f"{end}_component")) for end in "ab"))
+        def component_of_end(is_junction: bool) -> Column:
+            ends = (F.when(F.col(f"{end}_is_junction") == is_junction, F.col(f"{end}_component")) for end in "ab")
+            return F.coalesce(*ends)
 
         links = _with_ends(edges, nodes).select(
-            "a",
-            "b",
-            part(False).alias("road_id"),
-            part(True).alias("junction_id"),
+            "a_node",
+            "b_node",
+            component_of_end(is_junction=False).alias("road_id"),
+            component_of_end(is_junction=True).alias("junction_id"),
             F.least("a_passes", "b_passes").alias("passes"),
             *point("a_"),
             *point("b_"),
@@ -69,56 +84,51 @@ class RoadNetwork:
 
     def roads(self) -> DataFrame:
         """Per road: the junctions at its ends (null for a dead end), its length, traffic and middle."""
-        second = F.when(F.count("junction_id") > 1, F.max("junction_id"))
         return self.links.groupBy("road_id").agg(
             F.min("junction_id").alias("from_junction_id"),
-            second.alias("to_junction_id"),
+            F.when(F.count("junction_id") > 1, F.max("junction_id")).alias("to_junction_id"),
             F.sum(great_circle_km(point("a_"), point("b_"))).alias("length_km"),
             F.avg("passes").alias("mean_passes"),
-            *(F.avg(middle).alias(name) for name, middle in zip(schemas.POINT.names, _middle())),
+            *named(map(F.avg, _middle())),
         )
 
     def junctions(self) -> DataFrame:
         """Per junction: its place and the number of road ends that meet there."""
-        places = (
-            self.nodes.where("is_junction")
-            .groupBy(F.col("component").alias("junction_id"))
-            .agg(*(F.avg(name).alias(name) for name in schemas.POINT.names))
-        )
+        places = self.nodes.where("is_junction").groupBy(F.col("component").alias("junction_id"))
         arms = self.links.groupBy("junction_id").agg(F.count("*").alias("n_arms"))
-        return places.join(arms, "junction_id")
+        return places.agg(*named(map(F.avg, point()))).join(arms, "junction_id")
 
     def snap(self, pings: DataFrame) -> DataFrame:
         """Every ping with a nearest road, the closest point on it, the distance, and whether that is ``on_road``.
 
-        The search for links runs once per occupied cell, not per ping: links next to the cell if there
-        are any, else those nearest to its centre, however far. Without any road, the results are null.
+        Without any road, the results are null.
         """
-        located = pings.select(*schemas.FIX.names, cell_id(*map_cell(point(), CELLS_PER_DEGREE)).alias("node"))
-        link = F.struct("road_id", *point("a_"), *point("b_")).alias("link")
-        around = F.array_union(*(_block_around(F.col(end)) for end in "ab"))
-        close = materialize(self.links.select(F.explode(around).alias("node"), link).groupBy("node").agg(F.collect_list("link").alias("links")))
-
-        centre = [((number + 0.5) / CELLS_PER_DEGREE).alias(name) for name, number in zip(schemas.POINT.names, cell_of_id(F.col("node")))]
-        remote = located.select("node").distinct().join(close, "node", "left_anti").select("node", *centre)
-        middles = self.links.select(link, *_middle()).toDF("link", *schemas.POINT.names)
-        distant = nearest(remote, "node", middles, "link", k=3).groupBy("node").agg(F.collect_list("link").alias("links"))
-
-        def closest_on(candidate: Column) -> Column:
-            foot = _closest_point(point(), *((candidate[f"{end}_latitude"], candidate[f"{end}_longitude"]) for end in "ab"))
-            return F.struct(candidate["road_id"].alias("road_id"), foot[0].alias("latitude"), foot[1].alias("longitude"))
-
-        def measured(foot: Column) -> Column:
-            return F.struct(great_circle_km(point(), (foot["latitude"], foot["longitude"])).alias("km"), foot.alias("foot"))
-
-        candidates = join_lookup(located, close.unionByName(materialize(distant)), ["node"], schemas.PING_KEY)
-        return candidates.withColumn("best", F.array_min(F.transform(F.transform("links", closest_on), measured))).select(
-            *schemas.FIX.names,
-            "best.foot.road_id",
-            *(F.col(f"best.foot.{name}").alias(f"snapped_{name}") for name in schemas.POINT.names),
-            (F.col("best.km") * 1000).alias("distance_m"),
-            F.coalesce(F.col("best.km") <= ON_ROAD_KM, F.lit(False)).alias("on_road"),
+        cell = cell_id(*map_cell(point(), CELLS_PER_DEGREE))
+        located = pings.select(*schemas.FIX.names, cell.alias("cell"))
+        candidates = materialize(self._links_near(materialize(located.select("cell").distinct())))
+        foot = closest_on_segment(point(), point("a_"), point("b_"))
+        offers = (
+            join_lookup(located, candidates, ["cell"], schemas.PING_KEY)
+            .select("cell", *schemas.FIX.names, "road_id", *named(foot, "snapped_"))
+            .withColumn("distance_m", great_circle_km(point(), point("snapped_")) * 1000)
         )
+        # With the cell among the keys, a shuffle made for the join also serves the ranking.
+        best = top_per_key(offers, ["cell", *schemas.PING_KEY], ["distance_m", "road_id"], 1, "rank_no")
+        on_road = F.coalesce(F.col("distance_m") <= ON_ROAD_KM * 1000, F.lit(False))
+        return best.drop("cell", "rank_no").withColumn("on_road", on_road)
+
+    def _links_near(self, cells: DataFrame) -> DataFrame:
+        """For each ``cell`` the links with an end next to it, or else the three nearest to its centre, however far.
+
+        Searching per occupied cell rather than per ping makes a busy yard as cheap as a single ping.
+        """
+        link = F.struct("road_id", *point("a_"), *point("b_")).alias("link")
+        around = F.array_union(_block_around("a_node"), _block_around("b_node"))
+        close = materialize(self.links.select(F.explode(around).alias("cell"), link).join(cells, "cell", "left_semi"))
+        centre = cell_centre(F.col("cell"), CELLS_PER_DEGREE)
+        remote = cells.join(close, "cell", "left_anti").select("cell", *named(centre))
+        distant = nearest(remote, "cell", self.links.select(link, *named(_middle())), "link", k=3)
+        return close.unionByName(distant.select("cell", "link")).select("cell", "link.*")
 
 
 def snapped_pings(pings: DataFrame) -> DataFrame:
@@ -128,12 +138,12 @@ def snapped_pings(pings: DataFrame) -> DataFrame:
 
 def _road_legs(pings: DataFrame) -> DataFrame:
     """The moving legs, and whether each ``follows_road``. The others cut a corner."""
-    ends = [f"{end}_{name}" for end in ("start", "end") for name in schemas.POINT.names]
+    ends = [f"{end}_{name}" for end in ("start", "end") for name in _LOCATION]
     legs = moving_legs(pings).where(F.abs(F.col("end_longitude") - F.col("start_longitude")) < 180)
     legs = materialize(legs.select("truck_id", "start_ts", "end_ts", "distance_km", *ends))
 
     def in_line(before: Point, middle: Point, after: Point) -> Column:
-        return great_circle_km(middle, _closest_point(middle, before, after)) <= IN_LINE_KM
+        return great_circle_km(middle, closest_on_segment(middle, before, after)) <= IN_LINE_KM
 
     # A short neighbour is in line with anything, so it proves nothing.
     follows = (F.col("previous_end_ts") == F.col("start_ts")) & (F.col("previous_distance_km") > SHORT_LEG_KM)
@@ -147,58 +157,48 @@ def _road_legs(pings: DataFrame) -> DataFrame:
 
 
 def _draw(legs: DataFrame) -> DataFrame:
-    """Per cell: how often legs pass through it, and the mean of the points at which they do.
+    """Per cell: how often legs pass through it, as ``weight``, and its pull on the nodes around it.
+
+    The pull grows faster than the passes, so that a node stays on a busy road or in a corner rather
+    than halfway to the traffic beside it.
 
     Of a leg that cuts a corner only the end is drawn; its line would be a road that does not exist.
     """
     spans = [end - start for start, end in zip(point("start_"), point("end_"))]
     n_cells = F.greatest(*(F.ceil(F.abs(span) * CELLS_PER_DEGREE) for span in spans), F.lit(1))
     along = [start + span * F.col("step") / F.col("n_steps") for start, span in zip(point("start_"), spans)]
+    pull = F.pow(F.count("*"), 2)
     return (
         legs.withColumn("n_steps", F.when(F.col("follows_road"), n_cells).otherwise(1))
         .withColumn("step", F.explode(F.sequence(F.lit(1), "n_steps")))
-        .select(*along)
-        .toDF(*schemas.POINT.names)
+        .select(*named(along))
         .groupBy(*map_cell(point(), CELLS_PER_DEGREE))
-        .agg(F.count("*").alias("passes"), *(F.avg(name).alias(name) for name in schemas.POINT.names))
+        .agg(F.count("*").alias("weight"), pull.alias("pull"), *named((pull * F.avg(n) for n in _LOCATION), "pull_"))
     )
 
 
-def _centres(driven: DataFrame) -> DataFrame:
-    """For every cell in or next to a driven one, the mean of the tracks through its block of nine cells."""
-    passes = F.col("passes")
-    return (
-        driven.withColumn("node", F.explode(_block_around(cell_id(F.col("cell_row"), F.col("cell_col")))))
-        .groupBy("node")
-        .agg(
-            # A track that crosses the block passes three of its cells.
-            (F.sum(passes) / 3).alias("passes"),
-            *((F.sum(passes * F.col(name)) / F.sum(passes)).alias(name) for name in schemas.POINT.names),
-        )
+def _nodes(lines: DataFrame) -> DataFrame:
+    """Each cell of the centre lines, placed among the tracks through its block of nine cells."""
+    return lines.groupBy(_cell("cell_").alias("node")).agg(
+        (F.count("*") >= 3).alias("is_junction"),
+        (F.max("weight") / BLOCK_SIDE).alias("passes"),
+        *named(F.max(degrees) / F.max("pull") for degrees in point("pull_")),
     )
 
 
-def _block_around(cell: Column) -> Column:
-    row, col = cell_of_id(cell)
-    return F.array(*(cell_id(row + north, col + east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
+def _with_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the columns of each edge's two nodes, as ``a_<name>`` and ``b_<name>``."""
+    return edges.join(with_prefix(nodes, "a_"), "a_node").join(with_prefix(nodes, "b_"), "b_node")
 
 
-def _with_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge once, with the columns of its two nodes as ``a_<name>`` and ``b_<name>``."""
-    joined = edges.where(F.col("a") < F.col("b"))
-    for end in "ab":
-        joined = joined.join(nodes.toDF(*(end if name == "node" else f"{end}_{name}" for name in nodes.columns)), end)
-    return joined
+def _cell(prefix: str) -> Column:
+    return cell_id(F.col(f"{prefix}row"), F.col(f"{prefix}col"))
 
 
-def _middle() -> list[Column]:
-    return [(a + b) / 2 for a, b in zip(point("a_"), point("b_"))]
+def _block_around(cell: str) -> Column:
+    row, col = cell_of_id(F.col(cell))
+    return F.array(*(cell_id(row + north, col + east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
 
 
-def _closest_point(place: Point, a: Point, b: Point) -> Point:
-    """The point of the segment from ``a`` to ``b`` that is closest to ``place``, on a locally flat earth."""
-    narrowing = F.cos(F.radians(a[0]))
-    north, east = b[0] - a[0], (b[1] - a[1]) * narrowing
-    projection = (place[0] - a[0]) * north + (place[1] - a[1]) * narrowing * east
-    share = F.least(F.greatest(F.try_divide(projection, north * north + east * east), F.lit(0.0)), F.lit(1.0))
-    return a[0] + share * north, a[1] + share * (b[1] - a[1])
+def _middle() -> list[Column]:
+    return [(a + b) / 2 for a, b in zip(point("a_"), point("b_"))]

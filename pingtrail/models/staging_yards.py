@@ -1,4 +1,8 @@
-"""Staging yards that lie as close as possible to the fleet's stops: k-means, planar in degrees."""
+"""Staging yards that lie as close as possible to the fleet's stops: k-means, planar in degrees.
+
+MLlib's k-means cannot be given a start, and may leave a yard without points. Here the result is never
+worse than a plain split of the map, and every yard serves at least one stop.
+"""
 
 import json
 import math
@@ -6,15 +10,15 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pingtrail import schemas
+from pingtrail import schemas, settings
 from pingtrail.analytics.places import stop_points
-from pingtrail.functions.geo import point
+from pingtrail.functions.geo import named, point
 from pingtrail.operators.keyed import top_per_key
 from pingtrail.operators.ranks import values_at_ranks
-from pingtrail.sources.scratch import cached, materialize
+from pingtrail.sources.scratch import materialize_measuring
 
 # A placement is settled when every yard is this close to the mean of its points.
 SETTLED_DEGREES = 0.01
@@ -46,14 +50,19 @@ def place_yards(points: DataFrame, k: int, random_starts: int = 11) -> DataFrame
     over the data. One start is the plain split into equally full west-to-east strips; since no step
     makes a placement worse, the result is at least as good as that. Only ``k`` sums per start are collected.
     """
-    spots = materialize(points.groupBy(*schemas.POINT.names).agg(F.count("*").alias("weight")))
-    with cached(spots):
-        placements = [start for start in (_strip_means(spots, k), *_random_placements(spots, k, random_starts)) if start]
-        best = _settle(spots, placements, k) if placements else []
+    weight = F.col("weight")
+    spots = points.groupBy(*schemas.POINT.names).agg(F.count("*").alias("weight"))
+    # Every pass measures each spot against all yards of all starts, which is far more work than its bytes suggest.
+    dealt = spots.repartition(settings.shuffle_partitions(points.sparkSession), *schemas.POINT.names)
+    spots, n_points = materialize_measuring(dealt, F.sum(weight))
+    best: Placement = []
+    if n_points:
+        starts = [_strip_means(spots, n_points, k), *_random_placements(spots, k, random_starts)]
+        best = _settle(spots, starts, k)
     return (
         _assign(spots, [best])
         .groupBy((F.col("nearest.yard") + 1).alias("yard_no"), "nearest.latitude", "nearest.longitude")
-        .agg(F.sum("weight").alias("n_points"), F.sum(F.col("weight") * F.col("nearest.error")).alias("squared_error"))
+        .agg(F.sum(weight).alias("n_points"), F.sum(weight * F.col("nearest.error")).alias("squared_error"))
     )
 
 
@@ -70,29 +79,37 @@ def _settle(spots: DataFrame, placements: Sequence[Placement], k: int) -> Placem
 
 
 def _step(spots: DataFrame, placements: Sequence[Placement], k: int) -> list[Step]:
-    """Move each yard to the mean of its points, and put missing or unused yards on the worst-served points."""
-    weight, (latitude, longitude) = F.col("weight"), point()
+    """One k-means step for each placement, in one pass."""
+    weight, error, (latitude, longitude) = F.col("weight"), F.col("nearest.error"), point()
     yards = (
         _assign(spots, placements)
         .groupBy("start", "nearest.yard")
         .agg(
             F.array(F.sum(weight * longitude) / F.sum(weight), F.sum(weight * latitude) / F.sum(weight)).alias("mean"),
-            F.sum(weight * F.col("nearest.error")).alias("error"),
+            F.sum(weight * error).alias("error"),
             F.count("*").alias("n_spots"),
-            F.max("nearest.error").alias("worst_error"),
-            F.array(F.max_by(longitude, "nearest.error"), F.max_by(latitude, "nearest.error")).alias("worst"),
+            F.max(error).alias("worst_error"),
+            F.array(F.max_by(longitude, error), F.max_by(latitude, error)).alias("worst"),
         )
         .collect()
     )
-    steps = []
-    for start, placement in enumerate(placements):
-        used = sorted((yard for yard in yards if yard.start == start), key=lambda yard: -yard.worst_error)
-        added = [tuple(yard.worst) for yard in used if yard.n_spots > 1 and yard.worst_error > 0][: k - len(used)]
-        in_place = all(math.dist(yard.mean, placement[yard.yard]) <= SETTLED_DEGREES for yard in used)
-        settled = in_place and not added and len(used) == len(placement)
-        improved = sorted({*(tuple(yard.mean) for yard in used), *added})
-        steps.append(Step(sum(yard.error for yard in used), settled, placement, improved))
-    return steps
+    return [
+        _improve(placement, [yard for yard in yards if yard.start == start], k)
+        for start, placement in enumerate(placements)
+    ]
+
+
+def _improve(placement: Placement, used: list[Row], k: int) -> Step:
+    """Move each yard to the mean of its points, and put missing or unused yards on the worst-served points."""
+    worst_first = sorted(used, key=lambda yard: -yard.worst_error)
+    added = [tuple(yard.worst) for yard in worst_first if yard.n_spots > 1 and yard.worst_error > 0][: k - len(used)]
+    in_place = all(math.dist(yard.mean, placement[yard.yard]) <= SETTLED_DEGREES for yard in used)
+    return Step(
+        error=sum(yard.error for yard in used),
+        settled=in_place and not added and len(used) == len(placement),
+        placement=placement,
+        improved=sorted({*(tuple(yard.mean) for yard in used), *added}),
+    )
 
 
 def _assign(spots: DataFrame, placements: Sequence[Placement]) -> DataFrame:
@@ -102,7 +119,7 @@ def _assign(spots: DataFrame, placements: Sequence[Placement]) -> DataFrame:
     def offer(yard: int) -> Column:
         at = F.get("yards", yard)
         error = F.coalesce(F.pow(longitude - at[0], 2) + F.pow(latitude - at[1], 2), F.lit(math.inf))
-        return F.struct(error.alias("error"), F.lit(yard).alias("yard"), at[1].alias("latitude"), at[0].alias("longitude"))
+        return F.struct(error.alias("error"), F.lit(yard).alias("yard"), *named((at[1], at[0])))
 
     # The placements are one constant, so every step reuses the same generated code.
     constant = F.from_json(F.lit(json.dumps(placements)), "array<array<array<double>>>")
@@ -118,21 +135,22 @@ def _random_placements(spots: DataFrame, k: int, n: int) -> list[Placement]:
     return [sorted((spot.longitude, spot.latitude) for spot in winners if spot.start == start) for start in range(n)]
 
 
-def _strip_means(spots: DataFrame, k: int) -> Placement:
+def _strip_means(spots: DataFrame, n_points: int, k: int) -> Placement:
     """The means of ``k`` equally large groups of the points, sorted by longitude and latitude."""
-    weight, (latitude, longitude) = F.col("weight"), point()
-    ordered = spots.withColumn("order", F.shiftleft(F.floor((longitude + 180) * 1e7), 31) + F.floor((latitude + 90) * 1e7))
-    (total,) = spots.select(F.sum(weight)).first()
-    ends = sorted({strip * (total // k) + min(strip, total % k) for strip in range(1, k + 1)}) if total else []
-    if not ends:
-        return []
-    cuts = values_at_ranks(ordered, [], "order", {f"cut_{end}": lambda _, end=end: F.lit(end) for end in ends}, weight).first()
-
-    def sum_of_first(end: int, cut: int, coordinate: Column) -> Column:
-        """The points on a cut are shared between the strips on both its sides."""
-        before, on_cut = (F.when(test, weight).otherwise(0) for test in (F.col("order") < cut, F.col("order") == cut))
-        return F.sum(before * coordinate) + (end - F.sum(before)) * F.sum(on_cut * coordinate) / F.sum(on_cut)
-
-    sums = ordered.select(*(F.array(F.lit(end), *(sum_of_first(end, cut, axis) for axis in (longitude, latitude))) for end, cut in zip(ends, cuts))).first()
-    strips = np.diff([[0, 0, 0], *sums], axis=0)
+    weight, order, (latitude, longitude) = F.col("weight"), F.col("order"), point()
+    # Both coordinates, to the centimetre, in one long.
+    packed = F.shiftleft(F.floor((longitude + 180) * 1e7), 31) + F.floor((latitude + 90) * 1e7)
+    ordered = spots.withColumn("order", packed)
+    ends = sorted({strip * (n_points // k) + min(strip, n_points % k) for strip in range(1, k + 1)})
+    ranks = {f"cut_{end}": lambda _, end=end: F.lit(end) for end in ends}
+    cuts = values_at_ranks(ordered, [], "order", ranks, weight).first()
+
+    def sums_of_first(end: int, cut: int) -> Column:
+        """Size and coordinate sums of the first points. Those on a cut are shared between its two strips."""
+        before, on_cut = F.when(order < cut, weight).otherwise(0), F.when(order == cut, weight).otherwise(0)
+        taken = (end - F.sum(before)) / F.sum(on_cut)
+        sums = (F.sum(before * axis) + taken * F.sum(on_cut * axis) for axis in (longitude, latitude))
+        return F.array(F.lit(end), *sums)
+
+    strips = np.diff([[0, 0, 0], *ordered.select(*map(sums_of_first, ends, cuts)).first()], axis=0)
     return sorted({(float(east / size), float(north / size)) for size, east, north in strips})

@@ -24,6 +24,7 @@ _AXIS_BITS = 21
 _TILE_BITS = 10
 # Quartering a cube this often leaves parts of a few micrometres.
 _MAX_SPLITS = 12
+_LOCATION = schemas.POINT.names
 
 
 def density_clusters(points: DataFrame, name: str, radius_km: float, min_points: int, few: int = 32) -> DataFrame:
@@ -37,44 +38,63 @@ def density_clusters(points: DataFrame, name: str, radius_km: float, min_points:
         raise ValueError(f"the radius must be at least {MIN_RADIUS_KM} km")
     reach_km = chord_km(radius_km)
     side_km = (reach_km - boxes.SLACK_KM) / math.sqrt(3)
-    location = schemas.POINT.names
 
-    spots = points.groupBy(*location).agg(F.count("*").alias("weight"), F.min(name).alias("name"))
-    spots = materialize(spots.withColumn("place", boxes.place_of(point())).withColumn("cube", boxes.cube_of(F.col("place"), side_km)))
-    adjacent = materialize(_adjacent_cubes(spots, reach_km))
-
-    sparse = spots.join(adjacent.where(F.col("cube_weight") < min_points), "cube")
-    counted = _neighbours(sparse, spots, reach_km).groupBy("seeker.latitude", "seeker.longitude").agg(F.sum("weight").alias("n"))
-    spots = materialize(
-        spots.join(counted, location, "left").withColumn("is_core", F.coalesce(F.col("n") >= min_points, F.lit(True))).drop("n")
+    spots = _spots(points, name, side_km)
+    adjacent = _adjacent_cubes(spots, reach_km)
+    spots = _with_is_core(spots, adjacent, reach_km, min_points)
+    cores, others = spots.where("is_core"), spots.where(~F.col("is_core"))
+
+    links = _linked_cubes(cores, adjacent, side_km, reach_km, few)
+    clustered = join_lookup(cores, _name_clusters(cores, links), ["cube"], _LOCATION)
+    fringe = (
+        _neighbours(others.join(adjacent, "cube"), clustered, reach_km)
+        .groupBy("seeker.latitude", "seeker.longitude")
+        .agg(F.min("cluster").alias("cluster"))
     )
+    members = clustered.select(*_LOCATION, "cluster", "is_core").unionByName(fringe, allowMissingColumns=True)
+    return join_lookup(points, materialize(members), _LOCATION, [name]).fillna(False, ["is_core"])
 
-    cores = spots.where("is_core")
-    links = _linked_cubes(cores, adjacent.where(F.col("cube") < F.col("other")), side_km, reach_km, few)
-    clustered = join_lookup(cores, _name_clusters(cores, links), ["cube"], location)
-    fringe = _neighbours(spots.where(~F.col("is_core")).join(adjacent, "cube"), clustered, reach_km)
-    joined = fringe.groupBy("seeker.latitude", "seeker.longitude").agg(F.min("cluster").alias("cluster"))
-    members = clustered.select(*location, "cluster", "is_core").unionByName(joined, allowMissingColumns=True)
-    return join_lookup(points, materialize(members), location, [name]).fillna(False, ["is_core"])
+
+def _spots(points: DataFrame, name: str, side_km: float) -> DataFrame:
+    """The distinct locations, each with its number of points as ``weight``, their least name and its cube."""
+    return materialize(
+        points.groupBy(*_LOCATION)
+        .agg(F.count("*").alias("weight"), F.min(name).alias("name"))
+        .withColumn("place", boxes.place_of(point()))
+        .withColumn("cube", boxes.cube_of(F.col("place"), side_km))
+    )
 
 
 def _adjacent_cubes(spots: DataFrame, reach_km: float) -> DataFrame:
     """Each occupied ``cube`` with its weight and every ``other`` within reach, itself included: 125 at most."""
-    cubes = spots.groupBy("cube").agg(F.sum("weight").alias("cube_weight"), boxes.bounding_box(F.col("place")).alias("box"))
-    block_km = 4 * reach_km
+    box, block_km = F.col("box"), 4 * reach_km
+    cubes = spots.groupBy("cube").agg(
+        F.sum("weight").alias("cube_weight"), boxes.bounding_box(F.col("place")).alias("box")
+    )
     others = cubes.select(
-        F.col("cube").alias("other"), F.col("box").alias("other_box"), boxes.cube_of(F.col("box.low"), block_km).alias("block")
+        F.col("cube").alias("other"), box.alias("other_box"), boxes.cube_of(box["low"], block_km).alias("block")
     )
     # The other cube is filed under its low corner, which may lie one more side away.
-    blocks = boxes.cubes_near(F.col("box"), reach_km * (1 + 1 / math.sqrt(3)), block_km)
-    return (
+    blocks = boxes.cubes_near(box, reach_km * (1 + 1 / math.sqrt(3)), block_km)
+    return materialize(
         cubes.withColumn("block", F.explode(blocks))
         .join(others, "block")
-        .where(boxes.least_km(F.col("box"), F.col("other_box")) <= reach_km + boxes.SLACK_KM)
+        .where(boxes.least_km(box, F.col("other_box")) <= reach_km + boxes.SLACK_KM)
         .select("cube", "cube_weight", "other")
     )
 
 
+def _with_is_core(spots: DataFrame, adjacent: DataFrame, reach_km: float, min_points: int) -> DataFrame:
+    """Only the spots of cubes that hold too few points by themselves have to count their neighbours."""
+    sparse = spots.join(adjacent.where(F.col("cube_weight") < min_points), "cube")
+    counted = (
+        _neighbours(sparse, spots, reach_km)
+        .groupBy("seeker.latitude", "seeker.longitude")
+        .agg((F.sum("weight") >= min_points).alias("is_core"))
+    )
+    return materialize(spots.join(counted, _LOCATION, "left").fillna(True, ["is_core"]))
+
+
 def _neighbours(seekers: DataFrame, spots: DataFrame, reach_km: float) -> DataFrame:
     """The spots of each seeker's ``other`` cube that are within its reach, with its row as ``seeker``."""
     asking = materialize(seekers.select(F.col("other").alias("cube"), F.struct("*").alias("seeker")))
@@ -88,40 +108,61 @@ def _linked_cubes(cores: DataFrame, adjacent: DataFrame, side_km: float, reach_k
     One sample point on each side settles most pairs. For the rest, a side with ``few`` points is
     measured against the other; two crowds are split into parts, and the close parts are tried again.
     """
-    place = F.col("place")
-    undecided = adjacent.select(_cube_id(F.col("cube")).alias("a"), _cube_id(F.col("other")).alias("b"), "cube", "other")
-    links = []
+    cube, other, place = F.col("cube"), F.col("other"), F.col("place")
+    undecided = adjacent.where(cube < other).select(_cube_id(cube).alias("a"), _cube_id(other).alias("b"), cube, other)
+    links, outer_km = [], side_km
     for splits in range(_MAX_SPLITS + 1):
-        outer, part = (boxes.cube_of(place, side_km / 4**times) for times in (max(splits - 1, 0), splits))
-        parts = materialize(
-            cores.groupBy(outer.alias("outer"), part.alias("cube"))
-            .agg(F.count("*").alias("n"), boxes.bounding_box(place).alias("box"), F.min(place).alias("sample"))
-            .select("outer", F.struct("n", "cube", "box", "sample").alias("part"))
-        )
-        small, large = F.col("small"), F.col("large")
-        pairs = (
-            undecided.join(parts.toDF("cube", "one"), "cube")
-            .join(parts.toDF("other", "two"), "other")
-            .select("a", "b", F.least("one", "two").alias("small"), F.greatest("one", "two").alias("large"))
-            .where(boxes.least_km(small["box"], large["box"]) <= reach_km + boxes.SLACK_KM)
-            .withColumn("linked", F.max(boxes.straight_km(small["sample"], large["sample"]) <= reach_km).over(Window.partitionBy("a", "b")))
-            .select("a", "b", "linked", small["cube"].alias("cube"), large["cube"].alias("other"), small["n"].alias("n"))
-        )
+        part_km = side_km / 4**splits
         two_crowds = ~F.col("linked") & (F.col("n") > few) & F.lit(splits < _MAX_SPLITS)
+        pairs = _close_parts(undecided, _parts(cores, outer_km, part_km), reach_km)
         pairs, n_undecided = materialize_measuring(pairs, F.count_if(two_crowds))
-        in_parts = cores.select(part.alias("cube"), "place")
+
+        in_parts = cores.select(boxes.cube_of(place, part_km).alias("cube"), place)
         seekers = pairs.where(~F.col("linked") & ~two_crowds).join(in_parts, "cube")
-        links += [pairs.where("linked").select("a", "b"), _neighbours(seekers, in_parts, reach_km).select("seeker.a", "seeker.b")]
+        links.append(pairs.where("linked").select("a", "b"))
+        links.append(_neighbours(seekers, in_parts, reach_km).select("seeker.a", "seeker.b"))
         if not n_undecided:
             break
-        undecided = pairs.where(two_crowds).select("a", "b", "cube", "other")
+        undecided, outer_km = pairs.where(two_crowds).select("a", "b", cube, other), part_km
     return reduce(DataFrame.unionByName, links).distinct()
 
 
+def _parts(cores: DataFrame, outer_km: float, part_km: float) -> DataFrame:
+    """Each ``outer`` cube with each occupied ``part``: its size, its own cube, its box and a sample point."""
+    place = F.col("place")
+    return materialize(
+        cores.groupBy(boxes.cube_of(place, outer_km).alias("outer"), boxes.cube_of(place, part_km).alias("cube"))
+        .agg(F.count("*").alias("n"), boxes.bounding_box(place).alias("box"), F.min(place).alias("sample"))
+        .select("outer", F.struct("n", "cube", "box", "sample").alias("part"))
+    )
+
+
+def _close_parts(undecided: DataFrame, parts: DataFrame, reach_km: float) -> DataFrame:
+    """The parts of each pair of cubes whose boxes are within reach; ``cube`` is the one with fewer points, ``n``.
+
+    ``linked`` says whether the samples of any two parts already connect ``a`` and ``b``.
+    """
+    small, large = F.least("one", "two"), F.greatest("one", "two")
+    samples_meet = boxes.straight_km(F.col("one.sample"), F.col("two.sample")) <= reach_km
+    return (
+        undecided.join(parts.toDF("cube", "one"), "cube")
+        .join(parts.toDF("other", "two"), "other")
+        .where(boxes.least_km(F.col("one.box"), F.col("two.box")) <= reach_km + boxes.SLACK_KM)
+        .select(
+            "a",
+            "b",
+            F.max(samples_meet).over(Window.partitionBy("a", "b")).alias("linked"),
+            small["cube"].alias("cube"),
+            large["cube"].alias("other"),
+            small["n"].alias("n"),
+        )
+    )
+
+
 def _name_clusters(cores: DataFrame, links: DataFrame) -> DataFrame:
     """For each ``cube`` with core points, the least name in its connected set of cubes, as ``cluster``."""
-    tile_bits = sum(((1 << _AXIS_BITS) - (1 << _TILE_BITS)) << (axis * _AXIS_BITS) for axis in range(3))
-    components = connected_components(links, F.col("a").bitwiseAND(tile_bits))
+    tile_mask = sum(((1 << _AXIS_BITS) - (1 << _TILE_BITS)) << (axis * _AXIS_BITS) for axis in range(3))
+    components = connected_components(links, F.col("a").bitwiseAND(tile_mask))
     cubes = materialize(
         cores.groupBy("cube")
         .agg(F.min("name").alias("name"))

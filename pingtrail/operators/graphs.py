@@ -23,9 +23,10 @@ _UNREACHED = np.iinfo(np.int64).max
 
 
 def connected_components(edges: DataFrame, tile: Column) -> DataFrame:
-    """``node`` and ``component``, the least node connected to it, for undirected edges between the longs ``a`` and ``b``.
+    """Each ``node`` with its ``component``, the least node connected to it.
 
-    ``tile`` says which edges lie near each other. It affects only the speed.
+    ``edges`` are undirected and join the longs ``a`` and ``b``. ``tile`` says which edges lie near each
+    other; it affects only the speed.
     """
     contract = partial(_contract_chunks, chunk_rows=settings.rows_per_task(edges.sparkSession))
     tiled = edges.select("a", "b", tile.alias("tile")).repartition("tile").sortWithinPartitions("tile").drop("tile")
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame, tile: Column) -> DataFrame:
     )
     if not n_shared:
         return roots.select("node", F.col("least_root").alias("component"))
-    seams = local.join(roots.where("shared"), "node").select(F.col("root").alias("a"), F.col("least_root").alias("b"))
+    seams = local.join(roots.where("shared"), "node").select("root", "least_root").toDF("a", "b")
     centres = _stars(seams.where(F.col("a") > F.col("b"))).toDF("least_root", "centre")
     merged = join_lookup(roots, centres, ["least_root"], ["node"])
     return merged.select("node", F.coalesce("centre", "least_root").alias("component"))
@@ -49,11 +50,14 @@ def shortest_paths(links: DataFrame, sources: DataFrame, tile_of: Callable[[Colu
     ``tile_of`` gives a node's tile in the numbered step, as a long; one tile's links must fit a task.
     """
     links = materialize(links.select("node", "target", "cost"))
-    best = least_per_key(sources, ["node"], ["source"]).select("node", F.lit(0).cast("long").alias("cost"), "source", F.lit(True).alias("pending"))
+    best = least_per_key(sources, ["node"], ["source"]).select(
+        "node", F.lit(0).cast("long").alias("cost"), "source", F.lit(True).alias("pending")
+    )
     for step in count():
         tile = tile_of(F.col("node"), step)
         active = best.where("pending").select(tile.alias("tile")).distinct()
-        known, roads = (rows.withColumn("tile", tile).join(active, "tile", "left_semi").groupBy("tile") for rows in (best, links))
+        known = best.withColumn("tile", tile).join(active, "tile", "left_semi").groupBy("tile")
+        roads = links.withColumn("tile", tile).join(active, "tile", "left_semi").groupBy("tile")
         offers = known.cogroup(roads).applyInArrow(_relax_tile, "node long, cost long, source long, tile long")
         # An offer to a node in another tile has yet to be passed on along that node's links.
         candidates = best.withColumn("pending", F.lit(False)).unionByName(
@@ -82,7 +86,8 @@ def _stars(edges: DataFrame) -> DataFrame:
         lowest, n_unsettled = materialize_measuring(degrees, F.count_if((least < a) & (F.col("degree") > 1)))
         if not n_unsettled:
             return edges
-        large = materialize(join_lookup(both_ways.where(b > a), lowest, ["a"], ["b"]).select(b, least).toDF("a", "b").distinct())
+        large = join_lookup(both_ways.where(b > a), lowest, ["a"], ["b"]).select(b, least)
+        large = materialize(large.toDF("a", "b").distinct())
         lowest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = join_lookup(large, lowest, ["a"], ["b"]).where(b != least).select(b, least)
         edges = small.union(lowest).toDF("a", "b")
@@ -116,7 +121,9 @@ def _relax_tile(known: pa.Table, links: pa.Table) -> pa.Table:
     nodes, (labelled, tail, head) = _renumber(known["node"], links["node"], links["target"])
     cost, source = np.full((2, len(nodes)), _UNREACHED)
     moved, improved = np.zeros((2, len(nodes)), dtype=bool)
-    cost[labelled], source[labelled], moved[labelled] = (known[name].to_numpy() for name in ("cost", "source", "pending"))
+    cost[labelled] = known["cost"].to_numpy()
+    source[labelled] = known["source"].to_numpy()
+    moved[labelled] = known["pending"].to_numpy()
     length = links["cost"].to_numpy()
     while moved.any():
         live = moved[tail]

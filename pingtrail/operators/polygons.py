@@ -5,12 +5,14 @@ Polygons are planar in degrees and follow the even-odd rule, with the border ins
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail import settings
 from pingtrail.functions.geo import map_cell, point
 from pingtrail.operators.joins import join_lookup
 from pingtrail.sources.scratch import materialize_measuring
@@ -34,8 +36,11 @@ class FenceIndex:
 
     @classmethod
     def build(cls, fences: DataFrame) -> FenceIndex:
-        """Index ``fence_id`` and ``outline``. Outlines with under three corners or a bad corner hold nothing."""
-        cells, grids = materialize_measuring(_cells(_polygons(fences)), F.collect_set("per_degree"))
+        """Index the ``outline`` of each ``fence_id``. One with an :func:`outline_fault` holds nothing."""
+        usable = fences.where(outline_fault().isNull()).select("fence_id", "outline")
+        # Cutting up an outline is far more work than its bytes suggest.
+        dealt = usable.repartition(settings.shuffle_partitions(fences.sparkSession), "fence_id")
+        cells, grids = materialize_measuring(_cells(_polygons(dealt)), F.collect_set("per_degree"))
         return cls(cells, sorted(grids))
 
     def containing(self, points: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -46,33 +51,45 @@ class FenceIndex:
         return candidates.where((F.size("edges") == 0) | _is_inside(*point())).select(*points.columns, "fence_id")
 
 
-def _polygons(fences: DataFrame) -> DataFrame:
-    """Usable fences with their ``corners``, each knowing its two neighbours, their bounds and their grid."""
+def outline_fault() -> Column:
+    """Why a fence's ``outline`` is no polygon: ``no_outline``, ``bad_corner`` or ``too_few_corners``; else null."""
     outline = F.col("outline")
-    finite = F.forall(
-        outline, lambda corner: (F.abs(corner["latitude"]) < float("inf")) & (F.abs(corner["longitude"]) < float("inf"))
-    )
-    closed = F.get(outline, 0) == F.get(outline, F.size(outline) - 1)
-    usable = fences.where(finite & (F.size(outline) - closed.cast("int") >= 3))
 
-    def neighbour(index: Column) -> Column:
-        return F.get(outline, F.pmod(index, F.size(outline)))
+    def is_finite(corner: Column) -> Column:
+        return (F.abs(corner["latitude"]) < math.inf) & (F.abs(corner["longitude"]) < math.inf)
 
-    corners = F.transform(
-        outline, lambda at, i: F.struct(neighbour(i - 1).alias("before"), at.alias("at"), neighbour(i + 1).alias("after"))
+    closed = F.get(outline, 0).eqNullSafe(F.get(outline, F.size(outline) - 1))
+    return (
+        F.when(outline.isNull(), "no_outline")
+        .when(~F.coalesce(F.forall(outline, is_finite), F.lit(False)), "bad_corner")
+        .when(F.size(outline) - closed.cast("int") < 3, "too_few_corners")
     )
-    bounded = usable.select(
+
+
+def _polygons(fences: DataFrame) -> DataFrame:
+    """Fences with their ``corners``, each knowing its two neighbours, their bounds and their grid."""
+    outline = F.col("outline")
+
+    def with_neighbours(at: Column, index: Column) -> Column:
+        before, after = (F.get(outline, F.pmod(index + step, F.size(outline))) for step in (-1, 1))
+        return F.struct(before.alias("before"), at.alias("at"), after.alias("after"))
+
+    bounded = fences.select(
         "fence_id",
-        corners.alias("corners"),
+        F.transform(outline, with_neighbours).alias("corners"),
         F.greatest(F.array_min(outline["latitude"]), F.lit(-90.0)).alias("south"),
         F.least(F.array_max(outline["latitude"]), F.lit(90.0)).alias("north"),
         F.greatest(F.array_min(outline["longitude"]), F.lit(-180.0)).alias("west"),
         F.least(F.array_max(outline["longitude"]), F.lit(180.0)).alias("east"),
     ).where((F.col("south") <= F.col("north")) & (F.col("west") <= F.col("east")))
     extent = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"), F.lit(1e-9))
-    most_cells_across = F.least(F.greatest(F.size("corners") / 4, F.lit(4)), F.lit(64))
-    level = F.floor(F.log(float(_GRID_FACTOR), most_cells_across / extent))
-    return bounded.withColumn("per_degree", F.pow(F.lit(_GRID_FACTOR), F.least(F.greatest(level, F.lit(_COARSEST)), F.lit(_FINEST))))
+    most_cells_across = _clamp(F.size("corners") / 4, 4, 64)
+    level = _clamp(F.floor(F.log(float(_GRID_FACTOR), most_cells_across / extent)), _COARSEST, _FINEST)
+    return bounded.withColumn("per_degree", F.pow(F.lit(_GRID_FACTOR), level))
+
+
+def _clamp(value: Column, low: int, high: int) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
 def _cells(polygons: DataFrame) -> DataFrame:
@@ -125,9 +142,8 @@ def _is_inside(latitude: Column, longitude: Column) -> Column:
     def side(edge: Column) -> Column:
         """Positive if the point is west of the edge's line, zero on it."""
         low, high = edge["low"], edge["high"]
-        return (high["longitude"] - low["longitude"]) * (latitude - low["latitude"]) - (
-            high["latitude"] - low["latitude"]
-        ) * (longitude - low["longitude"])
+        north, east = high["latitude"] - low["latitude"], high["longitude"] - low["longitude"]
+        return east * (latitude - low["latitude"]) - north * (longitude - low["longitude"])
 
     def crosses(edge: Column) -> Column:
         return (edge["low"]["latitude"] <= latitude) & (latitude < edge["high"]["latitude"]) & (side(edge) > 0)

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.functions import boxes
+from pingtrail.functions.columns import with_prefix
 from pingtrail.functions.geo import great_circle_km, point
 from pingtrail.operators.joins import join_lookup, join_pairs
 from pingtrail.operators.keyed import top_per_key
@@ -23,18 +25,23 @@ def pairs_within(points: DataFrame, keys: Sequence[str], point_id: str, radius_k
     Each pair comes once, the lesser id first. A point is compared only with the cubes next to it, so
     the candidates stay within a constant factor of the result. A crowded cube is spread over tasks.
     """
-    side_km = 4 * radius_km
-    placed = materialize(points.select(*keys, point_id, *schemas.POINT.names, boxes.place_of(point()).alias("place")))
-    home = boxes.cube_of(F.col("place"), side_km)
-    hosts = placed.select(*keys, home.alias("cube"), *(F.col(name).alias(f"host_{name}") for name in (point_id, *schemas.POINT.names)))
-    reached = F.explode(boxes.cubes_near(boxes.box_at(F.col("place")), radius_km, side_km))
-    # Of two cubes, only the lesser one's points visit the other.
-    visitors = placed.withColumn("home", home).withColumn("cube", reached).where(F.col("cube") >= F.col("home"))
-    visitor, host = F.col(point_id), F.col(f"host_{point_id}")
+    side_km, place = 4 * radius_km, boxes.place_of(point())
+    located = materialize(points.select(*keys, F.col(point_id).alias("id"), *schemas.POINT.names))
+    home = boxes.cube_of(place, side_km)
+    hosts = with_prefix(located.withColumn("cube", home), "host_", *keys, "cube")
+    visitors = (
+        located.withColumn("place", place)
+        .withColumn("home", boxes.cube_of(F.col("place"), side_km))
+        .withColumn("cube", F.explode(boxes.cubes_near(boxes.box_at(F.col("place")), radius_km, side_km)))
+        # Of two cubes, only the lesser one's points visit the other.
+        .where(F.col("cube") >= F.col("home"))
+        .withColumn("away", F.col("cube") != F.col("home"))
+    )
     return (
-        join_pairs(visitors.withColumn("away", F.col("cube") != F.col("home")), hosts, [*keys, "cube"], [point_id])
-        .where((F.col("away") | (visitor < host)) & (great_circle_km(point(), point("host_")) <= radius_km))
-        .select(*keys, F.least(visitor, host).alias("id_a"), F.greatest(visitor, host).alias("id_b"))
+        join_pairs(visitors, hosts, [*keys, "cube"], spread_by=["id"])
+        .where(F.col("away") | (F.col("id") < F.col("host_id")))
+        .where(great_circle_km(point(), point("host_")) <= radius_km)
+        .select(*keys, F.least("id", "host_id").alias("id_a"), F.greatest("id", "host_id").alias("id_b"))
     )
 
 
@@ -45,45 +52,55 @@ def nearest(sites: DataFrame, site_id: str, targets: DataFrame, target_id: str,
     is farther away than ``k`` targets it is already sure of, and measures the targets of a cube once
     they are ``few``. So it never meets all of a crowd, not even one that is its nearest neighbour.
     """
-    rivals = top_per_key(targets.select(target_id, *schemas.POINT.names), schemas.POINT.names, [target_id], k, "tie")
-    spots = materialize(rivals.select(target_id, boxes.place_of(point()).alias("spot"), *(F.col(name).alias(f"target_{name}") for name in schemas.POINT.names)))
-    searching = sites.select(site_id, *schemas.POINT.names, boxes.place_of(point()).alias("place")).withColumns(
-        {"cube": boxes.cube_of(F.col("place"), _SEARCH_SIDES_KM[0]), "sure_km": F.lit(float("inf"))}
+    location = schemas.POINT.names
+    # Of the targets on one spot, only the first k can ever be chosen.
+    rivals = top_per_key(targets.select(target_id, *location), location, [target_id], k, "tie").drop("tie")
+    spots = materialize(with_prefix(rivals.withColumn("place", boxes.place_of(point())), "target_", target_id))
+    searching = (
+        sites.select(site_id, *location, boxes.place_of(point()).alias("place"))
+        .withColumn("cube", boxes.cube_of(F.col("place"), _SEARCH_SIDES_KM[0]))
+        .withColumn("sure_km", F.lit(float("inf")))
     )
 
-    measured = []
-    for outer_km, side_km in zip(_SEARCH_SIDES_KM, _SEARCH_SIDES_KM[1:]):
+    met = []
+    for outer_km, side_km in pairwise(_SEARCH_SIDES_KM):
         is_crowd = (F.col("n_targets") > few) & F.lit(side_km != _SEARCH_SIDES_KM[-1])
-        narrowed, n_crowds = materialize_measuring(_narrow(searching, site_id, spots, outer_km, side_km, k), F.count_if(is_crowd))
-        in_cubes = spots.withColumn("cube", boxes.cube_of(F.col("spot"), side_km))
-        measured.append(join_lookup(narrowed.where(~is_crowd), in_cubes, ["cube"], [site_id], "inner"))
+        narrowed = _narrow(searching, site_id, _parts(spots, outer_km, side_km), k)
+        narrowed, n_crowds = materialize_measuring(narrowed, F.count_if(is_crowd))
+        in_cubes = spots.withColumn("cube", boxes.cube_of(F.col("target_place"), side_km))
+        met.append(join_lookup(narrowed.where(~is_crowd), in_cubes, ["cube"], [site_id], "inner"))
         if not n_crowds:
             break
         searching = narrowed.where(is_crowd).drop("n_targets")
 
-    distances = reduce(DataFrame.unionByName, measured).select(
-        site_id, target_id, great_circle_km(point(), point("target_")).alias("distance_km")
+    distances = (
+        reduce(DataFrame.unionByName, met)
+        .where(boxes.straight_km(F.col("place"), F.col("target_place")) <= F.col("sure_km") + boxes.SLACK_KM)
+        .select(site_id, target_id, great_circle_km(point(), point("target_")).alias("distance_km"))
     )
     return top_per_key(distances, [site_id], ["distance_km", target_id], k, "rank_no")
 
 
-def _narrow(searching: DataFrame, site_id: str, spots: DataFrame, outer_km: float, side_km: float, k: int) -> DataFrame:
+def _parts(spots: DataFrame, outer_km: float, side_km: float) -> DataFrame:
+    """Each occupied ``part`` of each outer ``cube``, with the number of its targets and the box around them."""
+    place = F.col("target_place")
+    nested = spots.groupBy(boxes.cube_of(place, outer_km).alias("cube"), boxes.cube_of(place, side_km).alias("part"))
+    return materialize(nested.agg(F.count("*").alias("n_targets"), boxes.bounding_box(place).alias("box")))
+
+
+def _narrow(searching: DataFrame, site_id: str, parts: DataFrame, k: int) -> DataFrame:
     """Replace each site's cubes by those of their parts that can still hold one of its ``k`` nearest."""
-    spot = F.col("spot")
-    parts = materialize(
-        spots.groupBy(boxes.cube_of(spot, outer_km).alias("cube"), boxes.cube_of(spot, side_km).alias("part")).agg(
-            F.count("*").alias("n_targets"), boxes.bounding_box(spot).alias("box")
-        )
-    )
     site, per_site = boxes.box_at(F.col("place")), Window.partitionBy(site_id)
     enough = F.sum("n_targets").over(per_site.orderBy("farthest_km")) >= k
+    within_reach = F.col("closest_km") <= F.col("sure_km") + boxes.SLACK_KM
     return (
         join_lookup(searching, parts, ["cube"], [site_id], "inner")
-        .withColumns({"closest_km": boxes.least_km(site, F.col("box")), "farthest_km": boxes.greatest_km(site, F.col("box"))})
-        .where(F.col("closest_km") <= F.col("sure_km") + boxes.SLACK_KM)
+        .withColumn("closest_km", boxes.least_km(site, F.col("box")))
+        .withColumn("farthest_km", boxes.greatest_km(site, F.col("box")))
+        .where(within_reach)
         .withColumn("enough_km", F.when(enough, F.col("farthest_km")))
         .withColumn("sure_km", F.least("sure_km", F.min("enough_km").over(per_site)))
-        .where(F.col("closest_km") <= F.col("sure_km") + boxes.SLACK_KM)
+        .where(within_reach)
         .withColumn("cube", F.col("part"))
         .select(*searching.columns, "n_targets")
     )

@@ -54,6 +54,13 @@ def values_at_ranks(
     return found.groupBy("group").agg(*picked).select(*(f"group.{key}" for key in keys), *ranks)
 
 
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the exact ``median`` of a long: the mean of the middle two for an even count."""
+    middle = {"low": lambda size: floor_div(size + 1, 2), "high": lambda size: floor_div(size, 2) + 1}
+    found = values_at_ranks(rows, keys, value, middle)
+    return found.select(*keys, ((F.col("low") + F.col("high")) / 2).alias("median"))
+
+
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Number each key's rows from 1 by the long column ``order``, which is unique within a key.
 

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingtrail.functions.columns import with_prefix
 from pingtrail.functions.instants import floor_div
 from pingtrail.operators.joins import join_lookup, join_pairs
 from pingtrail.sources.scratch import materialize
@@ -20,58 +21,57 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         raise ValueError("threshold must be above 0 and at most 1")
     sets = materialize(sets.where(F.size("members") > 0))
     distinct = materialize(sets.groupBy("members").count().withColumn("set", F.monotonically_increasing_id()))
-
-    pairs = materialize(_candidates(distinct, threshold))
-    for side, other in ("ab", "ba"):
-        pairs = join_lookup(pairs, _suffixed(distinct.select("set", "members"), side), [f"set_{side}"], [f"set_{other}"], "inner")
-    n_shared, n_union = F.col("n_shared"), F.col("n_union")
-    unequal = (
-        pairs.withColumn("n_shared", F.size(F.array_intersect("members_a", "members_b")).cast("long"))
-        .select("set_a", "set_b", n_shared, (F.size("members_a") + F.size("members_b") - n_shared).alias("n_union"))
-        .where(n_shared >= _share_of(n_union, threshold))
-    )
     equal = distinct.where(F.col("count") > 1).select("set", "set", F.size("members"), F.size("members"))
-    matches = materialize(unequal.union(equal))
+    matches = materialize(_verified(_candidates(distinct, threshold), distinct, threshold).union(equal))
 
     owners = materialize(join_lookup(sets, distinct, ["members"], ["owner"], "inner").select("set", "owner"))
-    for side in "ab":
-        matches = join_pairs(_suffixed(owners, side), matches, [f"set_{side}"], [f"owner_{side}"])
-    a, b = F.col("owner_a"), F.col("owner_b")
-    return matches.where((F.col("set_a") != F.col("set_b")) | (a < b)).select(
-        F.least(a, b).alias("owner_a"), F.greatest(a, b).alias("owner_b"), n_shared, n_union
+    matches = join_pairs(with_prefix(owners, "a_"), matches, ["a_set"], ["a_owner"])
+    matches = join_pairs(with_prefix(owners, "b_"), matches, ["b_set"], ["b_owner"])
+    a, b = F.col("a_owner"), F.col("b_owner")
+    return matches.where((F.col("a_set") != F.col("b_set")) | (a < b)).select(
+        F.least(a, b).alias("owner_a"), F.greatest(a, b).alias("owner_b"), "n_shared", "n_union"
     )
 
 
 def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a larger ``set_a`` and a smaller ``set_b`` that may match; no matching pair is missed.
+    """Pairs of a larger ``a_set`` and a smaller ``b_set`` that may match; no matching pair is missed.
 
     With members ordered from rare to common, two similar sets must share one of their few rarest
     (Xiao et al., 2008). Common members, which would pair everything with everything, are not joined on.
     """
+    size, left = F.col("size"), F.col("left")
     members = distinct.select("set", F.size("members").cast("long").alias("size"), F.explode("members").alias("member"))
     frequencies = materialize(members.groupBy("member").count())
-    rarer = F.row_number().over(Window.partitionBy("set").orderBy("count", "member")) - 1
+    n_rarer = F.row_number().over(Window.partitionBy("set").orderBy("count", "member")) - 1
     # If this member is the rarest that two sets share, they cannot share more than are left from it on.
-    ranked = join_lookup(members, frequencies, ["member"], ["set"]).withColumn("left", F.col("size") - rarer)
-    rare = materialize(ranked.where(F.col("left") >= _share_of(F.col("size"), threshold)).select("member", "set", "size", "left"))
+    ranked = join_lookup(members, frequencies, ["member"], ["set"]).withColumn("left", size - n_rarer)
+    rare = materialize(ranked.where(left >= _share_of(size, threshold)).drop("count"))
 
+    # Two matching sets share this part of their summed sizes.
     of_both = threshold / (1 + threshold)
-    rarest = rare.where(F.col("left") >= _share_of(2 * F.col("size"), of_both))
-    larger, smaller = (_suffixed(rows, side).withColumnRenamed(f"member_{side}", "member") for rows, side in ((rare, "a"), (rarest, "b")))
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+    rarest = rare.where(left >= _share_of(2 * size, of_both))
     return (
-        join_pairs(larger, smaller, ["member"], ["set_a"])
-        .where((size_a > size_b) | ((size_a == size_b) & (F.col("set_a") > F.col("set_b"))))
-        .where(F.least("left_a", "left_b") >= _share_of(size_a + size_b, of_both))
-        .select("set_a", "set_b")
+        join_pairs(with_prefix(rare, "a_", "member"), with_prefix(rarest, "b_", "member"), ["member"], ["a_set"])
+        .where(F.struct("a_size", "a_set") > F.struct("b_size", "b_set"))
+        .where(F.least("a_left", "b_left") >= _share_of(F.col("a_size") + F.col("b_size"), of_both))
+        .select("a_set", "b_set")
         .distinct()
     )
 
 
+def _verified(candidates: DataFrame, distinct: DataFrame, threshold: Fraction) -> DataFrame:
+    """The candidates that really match, with ``n_shared`` and ``n_union``."""
+    pairs, members = materialize(candidates), distinct.select("set", "members")
+    pairs = join_lookup(pairs, with_prefix(members, "a_"), ["a_set"], ["b_set"], "inner")
+    pairs = join_lookup(pairs, with_prefix(members, "b_"), ["b_set"], ["a_set"], "inner")
+    return (
+        pairs.withColumn("n_shared", F.size(F.array_intersect("a_members", "b_members")).cast("long"))
+        .withColumn("n_union", F.size("a_members") + F.size("b_members") - F.col("n_shared"))
+        .where(F.col("n_shared") >= _share_of(F.col("n_union"), threshold))
+        .select("a_set", "b_set", "n_shared", "n_union")
+    )
+
+
 def _share_of(size: Column, share: Fraction) -> Column:
     """The least whole number that is at least this share of the size, without float error."""
     return floor_div(size * share.numerator + share.denominator - 1, share.denominator)
-
-
-def _suffixed(rows: DataFrame, side: str) -> DataFrame:
-    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))

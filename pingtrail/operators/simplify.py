@@ -25,7 +25,9 @@ def simplify_lines(points: DataFrame, keys: Sequence[str], order: str, tolerance
     return points.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(thin, points.schema)
 
 
-def _thin(batches: Iterator[pa.RecordBatch], keys: list[str], tolerance: float, max_rows: int) -> Iterator[pa.RecordBatch]:
+def _thin(
+    batches: Iterator[pa.RecordBatch], keys: list[str], tolerance: float, max_rows: int
+) -> Iterator[pa.RecordBatch]:
     for lines in _whole_lines(batches, keys, max_rows):
         points = lines["longitude"].to_numpy() + 1j * lines["latitude"].to_numpy()
         yield from lines.filter(_kept(points, _line_starts(lines, keys), tolerance)).to_batches()

@@ -1,53 +1,83 @@
 """Thinning a set of map cells to lines that are one cell wide."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail import settings
 from pingtrail.functions.instants import floor_div
+from pingtrail.schemas import DOUBLE, LONG, columns
 
 TILE_CELLS = 512
 # Each pass peels one layer of cells off both sides, so bands of up to twice this width become lines.
 PASSES = 6
-# A cell's fate depends on cells this far away: one for the closing, two per pass, one for its links.
-_MARGIN = 2 * PASSES + 2
+# A line that crosses a cell's block passes this many of its cells.
+BLOCK_SIDE = 3
+# A cell's fate depends on cells this far away: one each for its block, the closing and its links, and two per pass.
+_MARGIN = 2 * PASSES + 3
 # The eight neighbours as (row, col) steps, clockwise from north.
 _AROUND = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
 _LINKS = ("cell_row", "cell_col", "to_row", "to_col")
 
 
-def skeleton_links(cells: DataFrame) -> DataFrame:
+def skeleton_links(cells: DataFrame, min_weight: float = 1, summed: Sequence[str] = ()) -> DataFrame:
     """Links, in both directions, between neighbouring cells on the centre lines of a set of distinct cells.
 
+    A cell counts if its ``weight`` reaches ``min_weight``, or if its block of nine cells holds as much as
+    a line of that weight would put there; a line along a cell border spreads its weight over both sides.
+    Each link has the totals of ``weight`` and the ``summed`` columns over the block around its start.
+
     Gaps of up to two cells are bridged. The map is cut into tiles with an overlap wide enough that each
     tile gets exactly the answer that thinning the whole map at once would give it.
     """
-    tiled = cells.select("cell_row", "cell_col")
+    measures = ["weight", *summed]
+    tiled = cells.select("cell_row", "cell_col", *measures)
     for axis in ("row", "col"):
         reached = (floor_div(F.col(f"cell_{axis}") + margin, TILE_CELLS) for margin in (-_MARGIN, _MARGIN))
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*reached)))
-    schema = ", ".join(f"{name} long" for name in _LINKS)
-    return tiled.groupBy("tile_row", "tile_col").applyInArrow(_tile_links, schema)
+    schema = columns(**dict.fromkeys(_LINKS, LONG), **dict.fromkeys(measures, DOUBLE))
+
+    def thin_tile(tile: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        return _tile_links([number.as_py() for number in tile], members, min_weight, measures)
+
+    # A tile is far more work than its bytes suggest, so the tasks must not be merged by size.
+    dealt = tiled.repartition(settings.shuffle_partitions(cells.sparkSession), "tile_row", "tile_col")
+    return dealt.groupBy("tile_row", "tile_col").applyInArrow(thin_tile, schema)
+
+
+def _tile_links(tile: Sequence[int], cells: pa.Table, min_weight: float, measures: Sequence[str]) -> pa.Table:
+    places = np.column_stack([cells["cell_row"].to_numpy(), cells["cell_col"].to_numpy()])
+    corner = places.min(axis=0) - 3
+    # For each pixel, the number of the cell on it, or -1.
+    cell_no = np.full(places.max(axis=0) + 4 - corner, -1)
+    cell_no[*(places - corner).T] = np.arange(len(places))
+
+    def block_totals(centres: np.ndarray, name: str) -> np.ndarray:
+        block = np.array([cell_no[*(centres - corner + step).T] for step in ((0, 0), *_AROUND)])
+        return np.where(block >= 0, cells[name].to_numpy()[block], 0.0).sum(axis=0)
 
+    counted = (cells["weight"].to_numpy() >= min_weight) | (block_totals(places, "weight") >= BLOCK_SIDE * min_weight)
+    image = np.zeros(cell_no.shape, dtype=bool)
+    image[*(places[counted] - corner).T] = True
+    links = _links(_thin(np.logical_or.reduce([image, *_neighbours(image)]))) + np.tile(corner, 2)
+    links = links[(links[:, :2] // TILE_CELLS == tile).all(axis=1)]
+    return pa.table({**dict(zip(_LINKS, links.T)), **{name: block_totals(links[:, :2], name) for name in measures}})
 
-def _tile_links(tile: tuple[pa.Scalar, ...], cells: pa.Table) -> pa.Table:
-    occupied = np.column_stack([cells["cell_row"].to_numpy(), cells["cell_col"].to_numpy()])
-    corner = occupied.min(axis=0) - 2
-    image = np.zeros(occupied.max(axis=0) + 3 - corner, dtype=bool)
-    image[*(occupied - corner).T] = True
-    lines = _thin(np.logical_or.reduce([image, *_neighbours(image)]))
 
+def _links(lines: np.ndarray) -> np.ndarray:
+    """Row and column of both ends of each link between neighbouring pixels."""
     links, around = [], _neighbours(lines)
     for direction, step in enumerate(_AROUND):
         linked = lines & around[direction]
         if direction % 2:
             # A diagonal link would only cut the corner of a way that two straight links already make.
             linked &= ~around[direction - 1] & ~around[(direction + 1) % 8]
-        starts = np.argwhere(linked) + corner
-        starts = starts[(starts // TILE_CELLS == [number.as_py() for number in tile]).all(axis=1)]
+        starts = np.argwhere(linked)
         links.append(np.hstack([starts, starts + step]))
-    return pa.table(dict(zip(_LINKS, np.vstack(links).T)))
+    return np.vstack(links)
 
 
 def _neighbours(image: np.ndarray) -> list[np.ndarray]:

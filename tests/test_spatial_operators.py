@@ -21,6 +21,7 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows, rows
 
 METRE = 1 / 111_195
+WEIGHTED_CELLS = "cell_row int, cell_col int, weight int"
 
 
 def scatter(rng, centre, metres, n):
@@ -179,10 +180,18 @@ def test_a_thick_cross_thins_to_one_junction_wherever_the_tile_borders_fall(spar
     cross -= {(20, across) for across in range(-2, 3)}
     shapes = []
     for offset in (0, TILE_CELLS // 2):
-        cells = frame(spark, [(row + offset, col + offset) for row, col in cross], "cell_row int, cell_col int")
-        shapes.append(sorted(tuple(number - offset for number in link) for link in rows(skeleton_links(cells))))
+        cells = frame(spark, [(row + offset, col + offset, 1) for row, col in cross], WEIGHTED_CELLS)
+        links = rows(skeleton_links(cells).drop("weight"))
+        shapes.append(sorted(tuple(number - offset for number in link) for link in links))
     assert shapes[0] == shapes[1]
     links = [(link[:2], link[2:]) for link in shapes[0]]
     degrees = sorted(sum(a == cell for a, _ in links) for cell in {a for a, _ in links})
     assert len(set(brute_force.components(links).values())) == 1
     assert (degrees.count(1), degrees[-2:]) == (4, [2, 4])
+
+
+def test_a_line_counts_when_its_weight_is_split_between_two_rows_of_cells(spark):
+    split, faint = [(row, col, 1) for row in (0, 1) for col in range(20)], [(50, col, 1) for col in range(20)]
+    links = rows(skeleton_links(frame(spark, split + faint, WEIGHTED_CELLS), min_weight=2))
+    assert {link[0] for link in links} <= {0, 1} and {link[1] for link in links} >= set(range(3, 17))
+    assert max(weight for *_, weight in links) == 6
