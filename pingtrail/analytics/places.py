@@ -1,4 +1,4 @@
-"""Trucks and places: coverage, visits, neighbours, hotspots and drive times."""
+"""Trucks and places: coverage, neighbours, hotspots and drive times."""
 
 from collections.abc import Sequence
 
@@ -6,21 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
-from pingtrail.analytics.tracks import CELLS_PER_DEGREE, MAX_GAP_SECONDS, moving_legs, stops
+from pingtrail.analytics.tracks import CELLS_PER_DEGREE, moving_legs, stops
 from pingtrail.functions.geo import cell_id, cell_of_id, map_cell, named, on_globe, point, tile_of_cell
 from pingtrail.functions.instants import MINUTE, period_start
 from pingtrail.operators.density import density_clusters
 from pingtrail.operators.graphs import connected_components, shortest_paths
 from pingtrail.operators.joins import join_lookup
 from pingtrail.operators.keyed import newest_fix
-from pingtrail.operators.polygons import FenceIndex
 from pingtrail.operators.proximity import nearest, pairs_within
-from pingtrail.operators.sequences import merge_chains, with_previous
 from pingtrail.sources.scratch import materialize
 
 ZOOM_LEVELS = (1, 10, 100)
-ENCOUNTER_SLOT_SECONDS = 5 * MINUTE
+SLOT_SECONDS = 5 * MINUTE
 NEARBY_KM = 0.1
+MIN_HOTSPOT_STOPS = 5
 # Cells per side of the tiles that the graph operators hand to one task.
 TILE_CELLS = 96
 
@@ -45,18 +44,6 @@ def coverage(pings: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> Data
     )
 
 
-def visits(pings: DataFrame, fences: DataFrame) -> DataFrame:
-    """Each run of a truck's consecutive pings inside one fence; a ping outside or a gap ends the visit."""
-    track = with_previous(pings.select(*schemas.FIX.names), ["truck_id"], "event_ts", within=MAX_GAP_SECONDS)
-    inside = FenceIndex.build(fences).containing(track, schemas.PING_KEY)
-    # A ping continues a visit if the truck's ping before it is the one that was last inside.
-    links = inside.withColumnsRenamed({"previous_event_ts": "start_ts", "event_ts": "end_ts"}).withColumns(
-        {"enter_ts": F.col("end_ts"), "n_pings": F.lit(1)}
-    )
-    chains = merge_chains(links, ["truck_id", "fence_id"], {"enter_ts": F.min, "n_pings": F.sum})
-    return chains.select("truck_id", "fence_id", "enter_ts", F.col("end_ts").alias("exit_ts"), "n_pings")
-
-
 def dispatch_candidates(pings: DataFrame, fences: DataFrame, roster: DataFrame, k: int = 3) -> DataFrame:
     """For every customer site, the ``k`` trucks whose newest pings are nearest, with their drivers."""
     ranked = nearest(_sites(fences, "customer"), "fence_id", newest_fix(pings), "truck_id", k)
@@ -64,11 +51,15 @@ def dispatch_candidates(pings: DataFrame, fences: DataFrame, roster: DataFrame,
     return staffed.select("fence_id", "rank_no", "truck_id", "distance_km", "driver")
 
 
+def slot_positions(pings: DataFrame) -> DataFrame:
+    """Each truck's last ping in every five-minute ``slot``, which stands for its place at that time."""
+    return newest_fix(pings, ["truck_id", period_start("event_ts", SLOT_SECONDS).alias("slot")])
+
+
 def encounters(pings: DataFrame, radius_km: float = NEARBY_KM) -> DataFrame:
     """Pairs of trucks whose last pings of a five-minute slot lie close together, and how often and when."""
-    places = newest_fix(pings, ["truck_id", period_start("event_ts", ENCOUNTER_SLOT_SECONDS).alias("slot")])
     return (
-        pairs_within(places, ["slot"], "truck_id", radius_km)
+        pairs_within(slot_positions(pings), ["slot"], "truck_id", radius_km)
         .groupBy(F.col("id_a").alias("truck_a"), F.col("id_b").alias("truck_b"))
         .agg(F.count("*").alias("n_slots"), F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot"))
     )
@@ -79,7 +70,7 @@ def stop_points(pings: DataFrame) -> DataFrame:
     return stops(pings).select("truck_id", "start_ts", *named(point("start_")))
 
 
-def hotspots(pings: DataFrame, radius_km: float = NEARBY_KM, min_stops: int = 5) -> DataFrame:
+def hotspots(pings: DataFrame, radius_km: float = NEARBY_KM, min_stops: int = MIN_HOTSPOT_STOPS) -> DataFrame:
     """Every stop with the dense cluster of stops it belongs to, if any, named by that cluster's first core stop."""
     points = materialize(stop_points(pings)).withColumn("stop", F.struct("start_ts", "truck_id"))
     return density_clusters(points, "stop", radius_km, min_stops).select(

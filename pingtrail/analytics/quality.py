@@ -4,7 +4,9 @@ Raw rows are counted per key before any join, so a ping that was sent a million
 than any other.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
@@ -124,3 +126,30 @@ def reconcile(raw: DataFrame, pings: DataFrame, positions: DataFrame) -> DataFra
         .select("truck_id", "n_history", "n_missing", history_ts, position_ts, status.alias("status"))
         .fillna(0, ["n_history", "n_missing"])
     )
+
+
+def invariants(raw: DataFrame, pings: DataFrame, positions: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each rule that the stored tables keep once all stages have caught up, with ``n_broken``, its violations."""
+
+    def counted(rows: DataFrame, **rules: Column) -> DataFrame:
+        totals = rows.agg(*(F.coalesce(F.sum(n.cast("long")), F.lit(0)).alias(rule) for rule, n in rules.items()))
+        return totals.unpivot([], list(rules), "rule", "n_broken")
+
+    def surplus(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg((F.count("*") - 1).alias("surplus"))
+
+    invalid, status = ~is_valid(F.col("event_ts")), F.col("status")
+    checks = [
+        counted(pings, history_rows_are_valid=invalid),
+        counted(surplus(pings, *PING_KEY), history_keys_are_unique=F.col("surplus")),
+        counted(positions, positions_are_valid=invalid),
+        counted(surplus(positions, "truck_id"), one_position_per_truck=F.col("surplus")),
+        counted(surplus(roster, "truck_id"), one_roster_row_per_truck=F.col("surplus")),
+        counted(
+            reconcile(raw, pings, positions),
+            valid_raw_pings_are_in_history=F.col("n_missing"),
+            trucks_with_history_have_a_position=(status == "no_position") & (F.col("n_history") > 0),
+            positions_are_the_newest_ping=~status.isin("no_position", "current"),
+        ),
+    ]
+    return reduce(DataFrame.unionByName, checks)

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.functions.geo import great_circle_km, map_cell, named, point, speed_kph
-from pingtrail.functions.instants import MICROS_PER_SECOND, MINUTE, micros_between, period_no, seconds_between, utc_date
+from pingtrail.functions.instants import (
+    HOUR,
+    MICROS_PER_SECOND,
+    MINUTE,
+    micros_between,
+    period_no,
+    seconds_between,
+    utc_date,
+)
 from pingtrail.operators.keyed import top_per_key
 from pingtrail.operators.ranks import medians
 from pingtrail.operators.sequences import (
@@ -19,6 +27,8 @@ from pingtrail.operators.sequences import (
     first_link,
     last_link,
     merge_chains,
+    merge_spans,
+    thin_spans,
     with_neighbours,
     with_previous,
 )
@@ -33,6 +43,8 @@ MAX_PLAUSIBLE_KPH = 200
 MIN_STOP_SECONDS = 5 * MINUTE
 SPEED_LIMIT_KPH = 110
 MIN_SPEEDING_SECONDS = 2 * MINUTE
+BREAK_SECONDS = 30 * MINUTE
+MAX_HOURS_WITHOUT_BREAK = 4
 MIN_FROZEN_PINGS = 5
 MIN_FROZEN_SECONDS = 10 * MINUTE
 TICK_SECONDS = 5 * MINUTE
@@ -144,6 +156,20 @@ def speeding(pings: DataFrame, limit_kph: float = SPEED_LIMIT_KPH) -> DataFrame:
     return runs.select("truck_id", "start_ts", "end_ts", "distance_km", F.col("speed_kph").alias("max_speed_kph"))
 
 
+def long_spells(
+    pings: DataFrame, max_hours: float = MAX_HOURS_WITHOUT_BREAK, break_seconds: int = BREAK_SECONDS
+) -> DataFrame:
+    """Spells with over ``max_hours`` of driving, in which the truck never rested for over ``break_seconds``."""
+    legs = moving_legs(pings).withColumn("micros", micros_between("start_ts", "end_ts"))
+    spans = thin_spans(legs, ["truck_id"], break_seconds, ["micros", "distance_km"])
+    return (
+        merge_spans(spans, ["truck_id"], break_seconds, ["micros", "distance_km"])
+        .withColumn("moving_hours", F.col("micros") / (HOUR * MICROS_PER_SECOND))
+        .where(F.col("moving_hours") > max_hours)
+        .select("truck_id", "start_ts", "end_ts", "moving_hours", "distance_km")
+    )
+
+
 def frozen_fixes(pings: DataFrame) -> DataFrame:
     """Long runs of pings with exactly equal coordinates; a working tracker jitters even when parked."""
     (start_latitude, start_longitude), (end_latitude, end_longitude) = point("start_"), point("end_")

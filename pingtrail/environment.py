@@ -107,6 +107,11 @@ class Environment:
         """Where each run of a stage leaves its record."""
         return self.folder / "runs"
 
+    def register_views(self) -> None:
+        """Let Spark SQL use the core tables by name, with the rows that they hold now."""
+        for table in self.core_tables:
+            table.read().createOrReplaceTempView(table.folder.name)
+
     def next_build(self) -> Environment:
         """This environment with the next build in place of the current one, which others still see."""
         return replace(self, pinned_build=self.build_no + 1)

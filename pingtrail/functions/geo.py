@@ -107,6 +107,12 @@ def earth_centred(place: Point) -> dict[str, Column]:
     }
 
 
+def mean_place(place: Point) -> Point:
+    """Aggregate: the middle of a group's points, also where they lie on both sides of longitude 180."""
+    x, y, z = map(F.avg, earth_centred(place).values())
+    return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+
+
 def chord_km(arc_km: float) -> float:
     """Straight distance between two points that are ``arc_km`` apart along the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(arc_km / (2 * EARTH_RADIUS_KM))

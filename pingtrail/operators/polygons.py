@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import settings
-from pingtrail.functions.geo import map_cell, point
+from pingtrail.functions.geo import Point, map_cell, point
 from pingtrail.operators.joins import join_lookup
 from pingtrail.sources.scratch import materialize_measuring
 
@@ -48,7 +48,8 @@ class FenceIndex:
         probes = points.withColumn("per_degree", F.explode(F.lit(self.grids).cast("array<double>")))
         located = probes.select("*", *map_cell(point(), F.col("per_degree")))
         candidates = join_lookup(located, self.cells, _CELL, spread_by, "inner")
-        return candidates.where((F.size("edges") == 0) | _is_inside(*point())).select(*points.columns, "fence_id")
+        inside = (F.size("edges") == 0) | _is_inside(point(), F.col("edges"), _steps_below(F.col("latitude")))
+        return candidates.where(inside).select(*points.columns, "fence_id")
 
 
 def outline_fault() -> Column:
@@ -66,17 +67,34 @@ def outline_fault() -> Column:
     )
 
 
-def _polygons(fences: DataFrame) -> DataFrame:
-    """Fences with their ``corners``, each knowing its two neighbours, their bounds and their grid."""
+def outline_holds(place: Point) -> Column:
+    """Whether the ``outline`` in the same row holds a point. For many points, use a :class:`FenceIndex`."""
+    return _is_inside(place, F.transform(_corners(), _upward_edge), F.lit(0))
+
+
+def _corners() -> Column:
+    """The corners of ``outline``, each ``at`` its place and knowing the ones ``before`` and ``after`` it."""
     outline = F.col("outline")
 
     def with_neighbours(at: Column, index: Column) -> Column:
         before, after = (F.get(outline, F.pmod(index + step, F.size(outline))) for step in (-1, 1))
         return F.struct(before.alias("before"), at.alias("at"), after.alias("after"))
 
+    return F.transform(outline, with_neighbours)
+
+
+def _upward_edge(corner: Column) -> Column:
+    """The edge that leaves a corner, from its ``low`` end to its ``high`` one, whichever way the outline runs."""
+    ends = corner["at"], corner["after"]
+    return F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+
+
+def _polygons(fences: DataFrame) -> DataFrame:
+    """Fences with their ``corners``, their bounds and their grid."""
+    outline = F.col("outline")
     bounded = fences.select(
         "fence_id",
-        F.transform(outline, with_neighbours).alias("corners"),
+        _corners().alias("corners"),
         F.greatest(F.array_min(outline["latitude"]), F.lit(-90.0)).alias("south"),
         F.least(F.array_max(outline["latitude"]), F.lit(90.0)).alias("north"),
         F.greatest(F.array_min(outline["longitude"]), F.lit(-180.0)).alias("west"),
@@ -112,17 +130,13 @@ def _cells(polygons: DataFrame) -> DataFrame:
         ends = corner["at"]["longitude"], corner["after"]["longitude"]
         return (F.least(*ends) <= east) & (F.greatest(*ends) >= west)
 
-    def upwards(corner: Column) -> Column:
-        ends = corner["at"], corner["after"]
-        return F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-
     def ends_stretch(corner: Column) -> Column:
         before, at, after = (corner[name]["longitude"] > east for name in ("before", "at", "after"))
         return at & (before != after)
 
     by_column = polygons.withColumn("cell_col", span("west", "east")).withColumns(
         {
-            "edges": F.transform(F.filter("corners", in_column), upwards),
+            "edges": F.transform(F.filter("corners", in_column), _upward_edge),
             "steps": F.filter("corners", ends_stretch)["at"]["latitude"],
         }
     )
@@ -138,7 +152,10 @@ def _steps_below(latitude: Column) -> Column:
     return F.size(F.filter("steps", lambda step: step <= latitude))
 
 
-def _is_inside(latitude: Column, longitude: Column) -> Column:
+def _is_inside(place: Point, edges: Column, other_crossings: Column) -> Column:
+    """Whether a point is on an edge, or a ray going east from it crosses the outline an odd number of times."""
+    latitude, longitude = place
+
     def side(edge: Column) -> Column:
         """Positive if the point is west of the edge's line, zero on it."""
         low, high = edge["low"], edge["high"]
@@ -153,5 +170,5 @@ def _is_inside(latitude: Column, longitude: Column) -> Column:
         level = latitude.between(edge["low"]["latitude"], edge["high"]["latitude"])
         return level & longitude.between(F.least(*ends), F.greatest(*ends)) & (side(edge) == 0)
 
-    n_crossings = _steps_below(latitude) + F.size(F.filter("edges", crosses))
-    return (n_crossings % 2 == 1) | F.exists("edges", touches)
+    n_crossings = other_crossings + F.size(F.filter(edges, crosses))
+    return (n_crossings % 2 == 1) | F.exists(edges, touches)

@@ -183,6 +183,32 @@ def merge_chains(links: DataFrame, keys: Sequence[str], measures: Mapping[str, C
     return merge(edges_together).select(*keys, "start_ts", "end_ts", *measures)
 
 
+def merge_spans(spans: DataFrame, keys: Sequence[str], gap_seconds: int, summed: Sequence[str]) -> DataFrame:
+    """Merge each key's spans from ``start_ts`` to ``end_ts`` that overlap or lie at most ``gap_seconds`` apart.
+
+    All spans of a key meet in one window, so pass them through :func:`thin_spans` first.
+    """
+    order = Window.partitionBy(*keys).orderBy("start_ts")
+    reach = F.max("end_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(seconds_between(reach, "start_ts") <= gap_seconds, 0).otherwise(1)
+    numbered = spans.withColumn("_opens", opens).withColumn("_span", F.sum("_opens").over(order))
+    return _combine_spans(numbered, keys, F.col("_span"), summed)
+
+
+def thin_spans(spans: DataFrame, keys: Sequence[str], gap_seconds: int, summed: Sequence[str]) -> DataFrame:
+    """Combine the spans that start in the same period of ``gap_seconds``, which would be merged anyway.
+
+    This is a plain aggregate, and leaves each key no more spans than the calendar has periods.
+    """
+    return _combine_spans(spans, keys, period_no("start_ts", gap_seconds), summed)
+
+
+def _combine_spans(spans: DataFrame, keys: Sequence[str], together: Column, summed: Sequence[str]) -> DataFrame:
+    totals = {"start_ts": F.min, "end_ts": F.max, **dict.fromkeys(summed, F.sum)}
+    combined = spans.groupBy(*keys, together).agg(*(total(name).alias(name) for name, total in totals.items()))
+    return combined.select(*keys, *totals)
+
+
 def _with_borrowed_ends(
     sliced: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], sides: Sequence[str]
 ) -> DataFrame:

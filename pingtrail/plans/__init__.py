@@ -6,3 +6,18 @@ filled from the data set, so they can be tried on real data without touching a d
 Where SQL can state a query's result, a constant beside it does so in DuckDB's dialect, over the data
 set's tables. That is a second, much plainer definition, which the tests hold the query to.
 """
+
+# The modules whose public functions are the queries.
+TOPICS = (
+    "tracking",
+    "steps",
+    "administration",
+    "monitoring",
+    "repairs",
+    "live",
+    "fleet",
+    "tracks",
+    "places",
+    "sites",
+    "learning",
+)

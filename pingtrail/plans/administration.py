@@ -136,7 +136,7 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_test_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every truck, whether it is in the tenth of its region that was copied to a test environment, and its pings there."""
+    """Every truck, whether it is in the tenth of its region that was copied for testing, and its copied pings."""
     data = Dataset(spark, data_dir)
     return sampling.copy_sample(data.pings, data.roster, Environment.open(spark, scratch_folder(spark).path, "test"))
 

@@ -39,7 +39,8 @@ INSTANT = r"""CASE WHEN regexp_full_match(
         event_ts, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?')
         AND event_ts NOT LIKE '0000%'
     THEN make_timestamp(epoch_us(TRY_CAST(
-        event_ts || CASE WHEN regexp_matches(event_ts, '(Z|[+-]\d\d:\d\d)$') THEN '' ELSE 'Z' END AS TIMESTAMPTZ))) END"""
+        event_ts || CASE WHEN regexp_matches(event_ts, '(Z|[+-]\d\d:\d\d)$') THEN '' ELSE 'Z' END
+        AS TIMESTAMPTZ))) END"""
 
 IS_VALID = """coalesce(truck_id IS NOT NULL AND instant IS NOT NULL
     AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false)"""
@@ -107,18 +108,28 @@ STOPS = f"""{LEGS},
 {runs_of("standstills", "duration_seconds <= 900 AND speed_kph < 3")},
 stops AS (SELECT * FROM standstills WHERE seconds >= 300)"""
 
-PINGS_IN_FENCES = """corners AS (
+SLOT_POSITIONS = """places AS (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS slot FROM pings
+    QUALIFY row_number() OVER (PARTITION BY truck_id, slot ORDER BY event_ts DESC) = 1)"""
+
+POLYGON_EDGES = """corners AS (
     SELECT fence_id, outline, unnest(generate_series(1, len(outline))) AS i FROM geofences),
 edges AS (
     SELECT fence_id, outline[i].latitude AS y1, outline[i].longitude AS x1,
            outline[i % len(outline) + 1].latitude AS y2, outline[i % len(outline) + 1].longitude AS x2
     FROM corners WHERE len(outline) - CAST(outline[1] = outline[-1] AS INTEGER) >= 3
-    QUALIFY bool_and(coalesce(isfinite(y1) AND isfinite(x1), false)) OVER (PARTITION BY fence_id)),
+    QUALIFY bool_and(coalesce(isfinite(y1) AND isfinite(x1), false)) OVER (PARTITION BY fence_id))"""
+
+# Over a point's rows with the edges of one fence: whether the fence holds it.
+RAY_TEST = """(
+    count(*) FILTER (
+        CASE WHEN (y1 > latitude) <> (y2 > latitude) THEN longitude < x1 + (x2 - x1) * (latitude - y1) / (y2 - y1) END
+    ) % 2 = 1
+    OR bool_or((x2 - x1) * (latitude - y1) = (y2 - y1) * (longitude - x1)
+        AND latitude BETWEEN least(y1, y2) AND greatest(y1, y2)
+        AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2)))"""
+
+PINGS_IN_FENCES = f"""{POLYGON_EDGES},
 inside AS (
     SELECT truck_id, event_ts, fence_id FROM pings JOIN edges ON latitude BETWEEN least(y1, y2) AND greatest(y1, y2)
-    GROUP BY ALL
-    HAVING count(*) FILTER (
-               CASE WHEN (y1 > latitude) <> (y2 > latitude) THEN longitude < x1 + (x2 - x1) * (latitude - y1) / (y2 - y1) END
-           ) % 2 = 1
-        OR bool_or((x2 - x1) * (latitude - y1) = (y2 - y1) * (longitude - x1)
-                   AND longitude BETWEEN least(x1, x2) AND greatest(x1, x2)))"""
+    GROUP BY ALL HAVING {RAY_TEST})"""

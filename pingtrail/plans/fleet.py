@@ -104,7 +104,8 @@ days AS (
            sum(duration_seconds) / 3600 AS hours
     FROM legs l JOIN spans s ON s.truck_id = l.truck_id AND since <= start_ts AND start_ts < until
     WHERE moving AND driver IS NOT NULL GROUP BY ALL)
-SELECT *, sum(hours) OVER (PARTITION BY driver ORDER BY event_date RANGE INTERVAL 6 DAY PRECEDING) AS hours_7d FROM days"""
+SELECT *, sum(hours) OVER (PARTITION BY driver ORDER BY event_date RANGE INTERVAL 6 DAY PRECEDING) AS hours_7d
+FROM days"""
 
 
 def driver_rolling_hours(spark: SparkSession, data_dir: str) -> DataFrame:

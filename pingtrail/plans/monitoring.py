@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.analytics import arrivals, health, landing, quality
 from pingtrail.jobs.field_catalog import catalog_fields, schema_drift
-from pingtrail.plans.common_sql import LANDED_PINGS, NEWEST_PINGS, PINGS, RAW_PINGS, STORED_POSITIONS, utc
+from pingtrail.plans.common_sql import IS_VALID, LANDED_PINGS, NEWEST_PINGS, PINGS, RAW_PINGS, STORED_POSITIONS, utc
 from pingtrail.plans.trial import follow_arrivals, land_by_date, trial_environment
 from pingtrail.sources.datasets import Dataset
 from pingtrail.streaming.quarantine import quarantine_lines, quarantine_stage, rejected_pings_table
@@ -149,7 +149,8 @@ def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAYER_STATUS_SQL = f"""WITH {RAW_PINGS}, {NEWEST_PINGS}, {STORED_POSITIONS},
 sizes AS (SELECT truck_id, count(*) AS n_history FROM pings GROUP BY ALL),
-missing AS (SELECT truck_id, count(*) AS n_missing FROM first_raw ANTI JOIN pings USING (truck_id, event_ts) GROUP BY ALL)
+missing AS (
+    SELECT truck_id, count(*) AS n_missing FROM first_raw ANTI JOIN pings USING (truck_id, event_ts) GROUP BY ALL)
 SELECT truck_id, coalesce(n_history, 0) AS n_history, coalesce(n_missing, 0) AS n_missing,
        n.event_ts AS history_ts, s.event_ts AS position_ts,
        CASE WHEN position_ts IS NULL THEN 'no_position' WHEN history_ts IS NULL THEN 'no_history'
@@ -166,6 +167,25 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reconcile(data.raw, data.pings, data.positions)
 
 
+INVARIANTS_SQL = f"""WITH layers AS ({LAYER_STATUS_SQL})
+SELECT 'history_rows_are_valid' AS rule, count(*) FILTER (NOT {IS_VALID}) AS n_broken
+FROM (SELECT *, event_ts AS instant FROM silver_pings)
+UNION ALL SELECT 'history_keys_are_unique', count(*) - count(DISTINCT (truck_id, event_ts)) FROM silver_pings
+UNION ALL SELECT 'positions_are_valid', count(*) FILTER (NOT {IS_VALID})
+FROM (SELECT *, event_ts AS instant FROM gold_truck_positions)
+UNION ALL SELECT 'one_position_per_truck', count(*) - count(DISTINCT [truck_id]) FROM gold_truck_positions
+UNION ALL SELECT 'one_roster_row_per_truck', count(*) - count(DISTINCT [truck_id]) FROM truck_details
+UNION ALL SELECT 'valid_raw_pings_are_in_history', CAST(coalesce(sum(n_missing), 0) AS BIGINT) FROM layers
+UNION ALL SELECT 'trucks_with_history_have_a_position', count(*) FROM layers WHERE n_history > 0 AND position_ts IS NULL
+UNION ALL SELECT 'positions_are_the_newest_ping', count(position_ts) FROM layers WHERE status <> 'current'"""
+
+
+def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stored tables break each of the rules that the stages are meant to keep."""
+    data = Dataset(spark, data_dir)
+    return quality.invariants(data.raw, data.pings, data.positions, data.roster)
+
+
 POSITION_BATCHES_SQL = f"""WITH {PINGS}, {STORED_POSITIONS},
 batches AS (SELECT truck_id, ingestion_ts, count(*) AS n, max(event_ts) AS newest FROM pings GROUP BY ALL),
 compared AS (

@@ -1,9 +1,9 @@
-"""Trucks and places: heat maps, geofences, neighbours, hotspots, service areas and drive times."""
+"""Trucks and places: heat maps, neighbours, hotspots, service areas and drive times."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.analytics import places
-from pingtrail.plans.common_sql import NEWEST_PINGS, PINGS, PINGS_IN_FENCES, great_circle
+from pingtrail.plans.common_sql import NEWEST_PINGS, PINGS, SLOT_POSITIONS, great_circle
 from pingtrail.sources.datasets import Dataset
 
 COVERAGE_SQL = f"""WITH {PINGS}
@@ -18,31 +18,13 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.coverage(Dataset(spark, data_dir).pings)
 
 
-VISITS_SQL = f"""WITH {PINGS}, {PINGS_IN_FENCES},
-gaps AS (
-    SELECT *, event_ts > lag(event_ts) OVER (PARTITION BY truck_id ORDER BY event_ts) + INTERVAL 900 SECOND AS after_gap
-    FROM pings),
-numbered AS (
-    SELECT *, count(*) OVER track + count(*) FILTER (after_gap) OVER track AS step
-    FROM gaps WINDOW track AS (PARTITION BY truck_id ORDER BY event_ts))
-SELECT truck_id, fence_id, min(event_ts) AS enter_ts, max(event_ts) AS exit_ts, count(*) AS n_pings
-FROM (SELECT *, step - row_number() OVER (PARTITION BY truck_id, fence_id ORDER BY event_ts) AS visit
-      FROM numbered JOIN inside USING (truck_id, event_ts))
-GROUP BY truck_id, fence_id, visit"""
-
-
-def geofence_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit of a truck to a depot, site or zone."""
-    data = Dataset(spark, data_dir)
-    return places.visits(data.pings, data.fences)
-
-
 DISPATCH_CANDIDATES_SQL = f"""WITH {NEWEST_PINGS}
 SELECT fence_id, CAST(row_number() OVER (PARTITION BY fence_id ORDER BY distance_km, truck_id) AS INTEGER) AS rank_no,
        truck_id, distance_km, driver
 FROM geofences g
 JOIN LATERAL (
-    SELECT truck_id, {great_circle("g.", "n.")} AS distance_km FROM newest n ORDER BY distance_km, truck_id LIMIT 3) ON true
+    SELECT truck_id, {great_circle("g.", "n.")} AS distance_km FROM newest n
+    ORDER BY distance_km, truck_id LIMIT 3) ON true
 LEFT JOIN truck_details USING (truck_id)
 WHERE kind = 'customer' AND abs(g.latitude) <= 90 AND abs(g.longitude) <= 180"""
 
@@ -53,11 +35,9 @@ def nearest_trucks(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.dispatch_candidates(data.pings, data.fences, data.roster)
 
 
-ENCOUNTERS_SQL = f"""WITH {PINGS},
-places AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, event_ts) AS slot FROM pings
-    QUALIFY row_number() OVER (PARTITION BY truck_id, slot ORDER BY event_ts DESC) = 1)
-SELECT a.truck_id AS truck_a, b.truck_id AS truck_b, count(*) AS n_slots, min(slot) AS first_slot, max(slot) AS last_slot
+ENCOUNTERS_SQL = f"""WITH {PINGS}, {SLOT_POSITIONS}
+SELECT a.truck_id AS truck_a, b.truck_id AS truck_b, count(*) AS n_slots,
+       min(slot) AS first_slot, max(slot) AS last_slot
 FROM places a JOIN places b USING (slot)
 WHERE a.truck_id < b.truck_id AND {great_circle("a.", "b.")} <= 0.1 GROUP BY ALL"""
 

@@ -63,4 +63,5 @@ SELECT * FROM incoming i WHERE NOT EXISTS (FROM stored s WHERE i.truck_id = s.tr
 
 def positions_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the position update: the stored positions after newer pings have replaced them."""
-    return upsert_newer(Dataset(spark, data_dir).positions, current_positions(spark, data_dir), ["truck_id"], ["event_ts"])
+    data = Dataset(spark, data_dir)
+    return upsert_newer(data.positions, pings.current_positions(data.pings, data.roster), ["truck_id"], ["event_ts"])

@@ -27,8 +27,9 @@ def ping_legs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MILEAGE_SQL = f"""WITH {LEGS}
-SELECT p.truck_id, CAST(event_ts AS DATE) AS event_date, count(*) AS n_pings, coalesce(sum(distance_km), 0) AS distance_km,
-       coalesce(sum(duration_seconds), 0) AS moving_seconds, max(speed_kph) AS max_speed_kph
+SELECT p.truck_id, CAST(event_ts AS DATE) AS event_date, count(*) AS n_pings,
+       coalesce(sum(distance_km), 0) AS distance_km, coalesce(sum(duration_seconds), 0) AS moving_seconds,
+       max(speed_kph) AS max_speed_kph
 FROM pings p LEFT JOIN (FROM legs WHERE moving) l ON l.truck_id = p.truck_id AND start_ts = event_ts GROUP BY ALL"""
 
 
@@ -83,7 +84,8 @@ def truck_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FLOWS_SQL = f"""WITH {TRIPS}
-SELECT CAST(floor(start_latitude * 100) AS INTEGER) AS from_row, CAST(floor(start_longitude * 100) AS INTEGER) AS from_col,
+SELECT CAST(floor(start_latitude * 100) AS INTEGER) AS from_row,
+       CAST(floor(start_longitude * 100) AS INTEGER) AS from_col,
        CAST(floor(end_latitude * 100) AS INTEGER) AS to_row, CAST(floor(end_longitude * 100) AS INTEGER) AS to_col,
        count(*) AS n_trips, count(DISTINCT truck_id) AS n_trucks, median(seconds) AS median_seconds,
        avg(distance_km) AS mean_km
@@ -105,6 +107,21 @@ def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.speeding(Dataset(spark, data_dir).pings)
 
 
+LONG_SPELLS_SQL = f"""WITH {LEGS},
+driving AS (
+    SELECT *, start_ts > lag(end_ts) OVER (PARTITION BY truck_id ORDER BY start_ts) + INTERVAL 30 MINUTE AS rested
+    FROM legs WHERE moving)
+SELECT truck_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts,
+       sum(epoch_us(end_ts) - epoch_us(start_ts)) / 3.6e9 AS moving_hours, sum(distance_km) AS distance_km
+FROM (SELECT *, count(*) FILTER (rested) OVER (PARTITION BY truck_id ORDER BY start_ts) AS spell FROM driving)
+GROUP BY truck_id, spell HAVING moving_hours > 4"""
+
+
+def driving_without_break(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a truck drove for over four hours without resting for half an hour."""
+    return tracks.long_spells(Dataset(spark, data_dir).pings)
+
+
 RESAMPLED_TRACKS_SQL = f"""WITH {LEGS},
 ticks AS (
     SELECT *, unnest(generate_series(time_bucket(INTERVAL 5 MINUTE, start_ts), end_ts, INTERVAL 5 MINUTE)) AS tick_ts

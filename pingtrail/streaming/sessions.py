@@ -1,13 +1,12 @@
 """Each truck's periods of unbroken reporting, which late pings can extend or join."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.analytics.tracks import MAX_GAP_SECONDS
 from pingtrail.environment import Environment
-from pingtrail.functions.instants import period_no, seconds_between, utc_date
+from pingtrail.functions.instants import seconds_between
+from pingtrail.operators.sequences import merge_spans, thin_spans
 from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import DailyTable
@@ -26,7 +25,7 @@ def reporting_sessions(env: Environment) -> DataFrame:
 
     Sessions lie more than a quarter of an hour apart, so no truck has over 96 of them in a day.
     """
-    sessions = _merge_close(daily_sessions(env).read(), [])
+    sessions = merge_spans(daily_sessions(env).read(), ["truck_id"], MAX_GAP_SECONDS, ["n_pings"])
     previous_end = F.lag("end_ts").over(Window.partitionBy("truck_id").orderBy("start_ts"))
     return sessions.withColumn("gap_seconds", seconds_between(previous_end, "start_ts"))
 
@@ -36,29 +35,11 @@ def session_stage(env: Environment, max_files: int | None = None) -> Stage:
     sessions = daily_sessions(env)
 
     def merge(pings: DataFrame, label: str) -> dict[str, int]:
-        # Pings in one period as long as the allowed gap always share a session.
-        bursts = pings.groupBy("truck_id", period_no("event_ts", MAX_GAP_SECONDS)).agg(
-            F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"), F.count("*").alias("n_pings")
-        )
-        with cached(bursts.select(*SESSIONS.names)) as arrived:
+        instants = pings.select("truck_id", "event_ts", "event_ts", F.lit(1)).toDF(*SESSIONS.names)
+        with cached(thin_spans(instants, ["truck_id"], MAX_GAP_SECONDS, ["n_pings"])) as arrived:
             dates = sessions.count_by_date(arrived)
-            merged = _merge_close(sessions.read(dates).unionByName(arrived), [utc_date("start_ts").alias("date")])
+            spans = sessions.read(dates).unionByName(arrived).withColumn("date", sessions.row_date)
+            merged = merge_spans(spans, ["truck_id", "date"], MAX_GAP_SECONDS, ["n_pings"])
             return {"n_sessions": sessions.replace_dates(merged, dates, label)}
 
     return Stage.following(env, "sessions", env.history, merge, max_files)
-
-
-def _merge_close(spans: DataFrame, apart_by: Sequence[Column]) -> DataFrame:
-    """Merge each truck's spans that overlap or lie within the allowed gap of each other."""
-    keyed = spans.select("*", *apart_by)
-    keys = ["truck_id", *keyed.columns[len(spans.columns) :]]
-    order = Window.partitionBy(*keys).orderBy("start_ts")
-    reach = F.max("end_ts").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(seconds_between(reach, "start_ts") <= MAX_GAP_SECONDS, 0).otherwise(1)
-    return (
-        keyed.withColumn("opens", opens)
-        .withColumn("session_no", F.sum("opens").over(order))
-        .groupBy(*keys, "session_no")
-        .agg(F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("n_pings").alias("n_pings"))
-        .select(*SESSIONS.names)
-    )
