@@ -12,6 +12,7 @@ def run_health(runs: DataFrame, slow_factor: float = SLOW_FACTOR) -> DataFrame:
     Waiting input is what the stage's source gained since its last successful run began, so it keeps
     growing while runs fail. A run is ``failed``, ``idle`` without a batch, ``slow`` if it took over
     ``slow_factor`` times its stage's usual duration at under that fraction of the usual rate, or ``ok``.
+    For a stage that does not count its input rows, that rate is in bytes.
     """
     succeeded = F.col("error").isNull()
     worked = succeeded & (F.col("n_batches") > 0)
@@ -27,19 +28,19 @@ def run_health(runs: DataFrame, slow_factor: float = SLOW_FACTOR) -> DataFrame:
 
     duration = F.col("duration_seconds")
     n_rows = F.when(F.col("n_batches") == 0, 0).otherwise(F.col("counts")["n_input"])
-    rate = F.try_divide(n_rows, duration)
-    slow = (duration > slow_factor * usual(duration)) & (rate * slow_factor < usual(rate))
+    pace = F.try_divide(F.coalesce(n_rows, "waiting_bytes"), duration)
+    slow = (duration > slow_factor * usual(duration)) & (pace * slow_factor < usual(pace))
     status = F.when(~succeeded, "failed").when(~worked, "idle").when(slow, "slow").otherwise("ok")
-    return runs.select(
+    waiting = {"waiting_files": gained("source_files"), "waiting_bytes": gained("source_bytes")}
+    return runs.withColumns(waiting).select(
         "stage",
         F.row_number().over(stage.orderBy("started_at")).alias("run_no"),
         "started_at",
         duration,
-        gained("source_files").alias("waiting_files"),
-        gained("source_bytes").alias("waiting_bytes"),
+        *waiting,
         "n_batches",
         n_rows.alias("n_rows"),
-        rate.alias("rows_per_second"),
+        F.try_divide(n_rows, duration).alias("rows_per_second"),
         status.alias("status"),
         "error",
     )

@@ -1,4 +1,4 @@
-"""Trucks and places: coverage, neighbours, hotspots and drive times."""
+"""Trucks and places: coverage, dead zones, neighbours, hotspots and drive times."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
-from pingtrail.analytics.tracks import CELLS_PER_DEGREE, moving_legs, stops
-from pingtrail.functions.geo import cell_id, cell_of_id, map_cell, named, on_globe, point, tile_of_cell
+from pingtrail.analytics.tracks import CELLS_PER_DEGREE, dropouts, moving_legs, stops
+from pingtrail.functions.geo import cell_id, cell_of_id, cell_step, map_cell, named, on_globe, point, tile_of_cell
 from pingtrail.functions.instants import MINUTE, period_start
 from pingtrail.operators.density import density_clusters
 from pingtrail.operators.graphs import connected_components, shortest_paths
@@ -17,6 +17,7 @@ from pingtrail.operators.proximity import nearest, pairs_within
 from pingtrail.sources.scratch import materialize
 
 ZOOM_LEVELS = (1, 10, 100)
+DEAD_ZONE_CELLS_PER_DEGREE = 10
 SLOT_SECONDS = 5 * MINUTE
 NEARBY_KM = 0.1
 MIN_HOTSPOT_STOPS = 5
@@ -44,6 +45,23 @@ def coverage(pings: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> Data
     )
 
 
+def dead_zones(pings: DataFrame, per_degree: int = DEAD_ZONE_CELLS_PER_DEGREE) -> DataFrame:
+    """Per map cell, how often trackers fell silent in it while their trucks drove on, and what went unseen.
+
+    Many trucks point to a hole in the mobile network; a single one points to its tracker.
+    """
+    return (
+        dropouts(pings)
+        .groupBy(*map_cell(point("start_"), per_degree))
+        .agg(
+            F.count("*").alias("n_dropouts"),
+            F.count_distinct("truck_id").alias("n_trucks"),
+            F.sum("duration_seconds").alias("unseen_seconds"),
+            F.sum("distance_km").alias("unseen_km"),
+        )
+    )
+
+
 def dispatch_candidates(pings: DataFrame, fences: DataFrame, roster: DataFrame, k: int = 3) -> DataFrame:
     """For every customer site, the ``k`` trucks whose newest pings are nearest, with their drivers."""
     ranked = nearest(_sites(fences, "customer"), "fence_id", newest_fix(pings), "truck_id", k)
@@ -87,8 +105,7 @@ def areas(pings: DataFrame, min_trucks: int = 3) -> DataFrame:
     usage = materialize(pings.groupBy(_cell("").alias("node"), "truck_id").count())
     busy = materialize(usage.groupBy("node").count().where(F.col("count") >= min_trucks).select("node"))
     # The cell itself and the four touching cells after it; the other four reach it in turn.
-    row, col = cell_of_id(F.col("a"))
-    touching = F.array(*(cell_id(row + north, col + east) for north, east in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))))
+    touching = F.array(*(F.col("a") + cell_step(*step) for step in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))))
     edges = busy.toDF("a").withColumn("b", F.explode(touching)).join(busy.toDF("b"), "b", "left_semi")
     members = connected_components(edges, _tile(F.col("a"), 0))
     sizes = members.groupBy("component").agg(F.count("*").alias("n_cells"))

@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.analytics.places import MIN_HOTSPOT_STOPS, NEARBY_KM, slot_positions, stop_points
-from pingtrail.analytics.tracks import MAX_GAP_SECONDS
+from pingtrail.analytics.tracks import MAX_GAP_SECONDS, is_moving, legs_into
 from pingtrail.functions.geo import mean_place, named, on_globe, point
 from pingtrail.functions.instants import MICROS_PER_SECOND, micros_between, utc_date
 from pingtrail.operators.density import density_clusters
 from pingtrail.operators.keyed import absent_from, least_per_key
-from pingtrail.operators.polygons import FenceIndex, outline_fault, outline_holds
+from pingtrail.operators.polygons import FenceIndex, outline_fault, outline_holds_point
 from pingtrail.operators.ranks import medians
-from pingtrail.operators.sequences import merge_chains, with_previous
+from pingtrail.operators.sequences import Slicing, merge_chains, with_previous
 from pingtrail.sources.scratch import materialize
 
 # Fences of this kind cover whole districts rather than a place to stop at.
 AREA_KIND = "zone"
+DEPOT_KIND = "depot"
+# A shorter drive is shunting in the yard.
+MIN_TOUR_KM = 1.0
 
 
 def visits(pings: DataFrame, fences: DataFrame) -> DataFrame:
@@ -48,6 +51,35 @@ def dwell_times(pings: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
+def tours(pings: DataFrame, fences: DataFrame, min_km: float = MIN_TOUR_KM) -> DataFrame:
+    """Each drive of at least ``min_km`` from a truck's last ping in a depot to its next one in any depot.
+
+    Where depots overlap, the least id counts. A tour that has not ended yet is left out.
+    """
+    fixes, key = pings.select(*schemas.FIX.names), list(schemas.PING_KEY)
+    depots = FenceIndex.build(fences.where(F.col("kind") == DEPOT_KIND))
+    at_depot = materialize(depots.containing(fixes, key).groupBy(*key).agg(F.min("fence_id").alias("fence_id")))
+    slicing = Slicing.fitting(pings, ["truck_id"], "event_ts")
+    legs = legs_into(fixes.join(at_depot, key, "left"), None, "fence_id", slicing=slicing)
+    links = legs.withColumns(
+        {
+            "departure_ts": F.col("start_ts"),
+            # A leg out of a depot continues no chain.
+            "start_ts": F.when(F.col("fence_id").isNull(), F.col("start_ts")),
+            "from_fence_id": F.col("fence_id"),
+            "distance_km": F.when(is_moving(), F.col("distance_km")).otherwise(0.0),
+            "moving_seconds": F.when(is_moving(), F.col("duration_seconds")).otherwise(0.0),
+        }
+    )
+    measures = {"departure_ts": F.min, "from_fence_id": F.min, "distance_km": F.sum, "moving_seconds": F.sum}
+    driven = merge_chains(links, ["truck_id"], measures).withColumnRenamed("end_ts", "arrival_ts")
+    return (
+        driven.where(F.col("from_fence_id").isNotNull() & (F.col("distance_km") >= min_km))
+        .join(at_depot.toDF("truck_id", "arrival_ts", "to_fence_id"), ["truck_id", "arrival_ts"])
+        .select("truck_id", *measures, "arrival_ts", "to_fence_id")
+    )
+
+
 def peak_occupancy(pings: DataFrame, fences: DataFrame) -> DataFrame:
     """Per fence and UTC date, the most trucks inside in one five-minute slot, and the first such slot."""
     slots = (
@@ -90,7 +122,7 @@ def fence_problems(fences: DataFrame) -> DataFrame:
     """
     is_polygon = F.col("outline_problem").isNull()
     has_point = F.coalesce(on_globe(point()), F.lit(False))
-    point_problem = F.when(~has_point, "no_point").when(is_polygon & ~outline_holds(point()), "outside")
+    point_problem = F.when(~has_point, "no_point").when(is_polygon & ~outline_holds_point(), "outside")
     return (
         fences.withColumn("outline_problem", outline_fault())
         .select("fence_id", "fence_name", "kind", "outline_problem", point_problem.alias("point_problem"))

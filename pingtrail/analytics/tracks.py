@@ -79,8 +79,7 @@ def legs_into(pings: DataFrame, within: int | None = None, *carried: str, slicin
 
 def is_moving() -> Column:
     """Whether a leg is real driving rather than a standstill, a jump or a gap."""
-    plausible = F.col("speed_kph").between(MIN_MOVING_KPH, MAX_PLAUSIBLE_KPH)
-    return plausible & (F.col("duration_seconds") <= MAX_GAP_SECONDS)
+    return _has_driving_speed() & (F.col("duration_seconds") <= MAX_GAP_SECONDS)
 
 
 def moving_legs(pings: DataFrame, *carried: str, slicing: Slicing | None = None) -> DataFrame:
@@ -94,6 +93,11 @@ def all_legs(pings: DataFrame) -> DataFrame:
     return legs.select("truck_id", "start_ts", "end_ts", "duration_seconds", "distance_km", "speed_kph")
 
 
+def dropouts(pings: DataFrame) -> DataFrame:
+    """The gaps in reporting during which a truck kept driving."""
+    return legs_into(pings).where(_has_driving_speed() & (F.col("duration_seconds") > MAX_GAP_SECONDS))
+
+
 def recent_pings(pings: DataFrame, k: int = 10) -> DataFrame:
     """Each truck's ``k`` newest pings, with ``recency`` 1 for the newest."""
     return top_per_key(pings.select(*schemas.FIX.names), ["truck_id"], [F.desc("event_ts")], k, "recency")
@@ -237,5 +241,9 @@ def _runs(legs: DataFrame, **measures: Callable[[str], Column]) -> DataFrame:
     return runs.select("truck_id", "start_ts", "end_ts", (F.col("n_legs") + 1).alias("n_pings"), *measures)
 
 
+def _has_driving_speed() -> Column:
+    return F.col("speed_kph").between(MIN_MOVING_KPH, MAX_PLAUSIBLE_KPH)
+
+
 def _lasts(seconds: int) -> Column:
     return seconds_between("start_ts", "end_ts") >= seconds

@@ -5,9 +5,9 @@ A place is a struct of x, y and z in km, and a box a struct of the places ``low`
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, and_
+from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.functions.geo import Point, earth_centred
@@ -34,19 +34,16 @@ def cube_no(coordinate: Column, side_km: float) -> Column:
     return F.floor((coordinate + ORIGIN_KM) / side_km)
 
 
-def cubes_near(box: Column, reach_km: float, side_km: float) -> Column:
-    """The cubes that can hold a place within ``reach_km`` of a box, as an array with null gaps.
+def with_cubes_near(rows: DataFrame, box: Column, reach_km: float, side_km: float, name: str) -> DataFrame:
+    """Each row once per cube, in the column ``name``, that can hold a place within ``reach_km`` of its box.
 
-    The box and the reach on both its sides must fit into one cube, so that there are eight at most.
+    That is eight at most if the box and the reach on both its sides fit into one cube.
     """
-    low = [cube_no(box["low"][axis] - (reach_km + SLACK_KM), side_km) for axis in AXES]
-    high = [cube_no(box["high"][axis] + (reach_km + SLACK_KM), side_km) for axis in AXES]
-    cubes = []
-    for corner in range(8):
-        upper = [i for i in range(3) if corner >> i & 1]
-        is_new = reduce(and_, (high[i] > low[i] for i in upper), F.lit(True))
-        cubes.append(F.when(is_new, _vector(high[i] if i in upper else low[i] for i in range(3))))
-    return F.array(*cubes)
+    margin_km, spread = reach_km + SLACK_KM, rows
+    for axis in AXES:
+        ends = cube_no(box["low"][axis] - margin_km, side_km), cube_no(box["high"][axis] + margin_km, side_km)
+        spread = spread.withColumn(f"_{axis}", F.explode(F.sequence(*ends)))
+    return spread.select(*rows.columns, _vector(F.col(f"_{axis}") for axis in AXES).alias(name))
 
 
 def box_at(place: Column) -> Column:

@@ -45,8 +45,8 @@ def great_circle_km(a: Point, b: Point) -> Column:
     north = F.sin(F.radians(b[0] - a[0]) / 2)
     east = F.sin(F.radians(b[1] - a[1]) / 2)
     haversine = F.pow(north, 2) + F.cos(F.radians(a[0])) * F.cos(F.radians(b[0])) * F.pow(east, 2)
-    # Float error can take the value just past 1 for antipodes, hence the absolute value.
-    return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine)))
+    # For antipodes, float error can take the value just past 1, where the arcsine is NaN.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
 def speed_kph(km: Column, seconds: Column) -> Column:
@@ -74,6 +74,11 @@ def cell_id(row: Column, col: Column) -> Column:
     return F.shiftleft(row.cast("long"), 32) + col + 2**31
 
 
+def cell_step(north: int, east: int) -> int:
+    """What to add to a :func:`cell_id` to move by so many rows and columns."""
+    return (north << 32) + east
+
+
 def cell_of_id(identifier: Column, prefix: str = "cell_") -> list[Column]:
     """Columns ``<prefix>row`` and ``<prefix>col`` of a :func:`cell_id`."""
     return [

@@ -8,8 +8,7 @@ MINUTE = 60
 HOUR = 3600
 DAY = 86400
 
-_ISO_LOCAL = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ISO_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
 
 
 def parse_instant(text: Column) -> Column:
@@ -18,10 +17,9 @@ def parse_instant(text: Column) -> Column:
     A time without an offset is UTC. The shape is checked first because Spark's cast also takes a
     bare year, date or time of day, which would turn a tracker's garbage into a plausible ping.
     """
-    zoned = F.when(text.rlike(_ISO_LOCAL + _ISO_OFFSET + r"\z"), text).when(
-        text.rlike(_ISO_LOCAL + r"\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+    has_offset = text.endswith("Z") | F.substring(text, -len("+hh:mm"), 1).isin("+", "-")
+    zoned = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(text.rlike(_ISO_TIME), zoned).try_cast("timestamp")
 
 
 def floor_div(value: Column, divisor: int) -> Column:

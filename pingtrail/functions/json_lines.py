@@ -34,13 +34,20 @@ def typed(text: Column, kind: DataType) -> Column:
 
 
 def with_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``record``: the text of the named top-level fields of ``raw_line``.
+    """Add ``record``, the text of the named top-level fields of ``raw_line``, and all its ``field_names``.
 
-    ``record`` is null unless the line is exactly one JSON object. Strings come unescaped and
-    other values as JSON text; of repeated names the last counts.
+    Both are null unless the line is exactly one JSON object. Strings come unescaped and other values
+    as JSON text; of repeated names the last counts.
     """
-    kind = columns(**dict.fromkeys([*fields, _END_MARK], STRING))
-    return _with_object(lines, F.col("raw_line"), kind)
+    members = F.col("_members")
+
+    def last_value(name: str) -> Column:
+        from_end = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
+        return F.get(F.map_values(members), F.size(members) - from_end).alias(name)
+
+    record = F.when(members.isNotNull(), F.struct(*map(last_value, fields)))
+    parsed = _with_members(lines, F.col("raw_line"))
+    return with_costly(parsed, record=record, field_names=F.map_keys(members)).drop("_members")
 
 
 def with_field_types(lines: DataFrame) -> DataFrame:
@@ -63,16 +70,17 @@ def with_field_types(lines: DataFrame) -> DataFrame:
         )
         return F.struct(F.substr(member["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
 
-    objects = _with_object(lines, tagged, MapType(STRING, STRING))
-    return objects.withColumn("fields", F.transform(F.map_entries("record"), describe)).drop("record")
+    parsed = _with_members(lines, tagged)
+    return parsed.withColumn("fields", F.transform(F.map_entries("_members"), describe)).drop("_members")
 
 
-def _with_object(lines: DataFrame, text: Column, kind: DataType) -> DataFrame:
+def _with_members(lines: DataFrame, text: Column) -> DataFrame:
+    """Add ``_members``, a map with an entry for every member of the object in ``text``, repeated names included."""
     # from_json stops after the first value and ignores what follows, such as a second ping glued
     # to the first. As the first item of an array, the line must be followed by our own end mark.
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
     # It also picks itself up again after some syntax errors, which only the damage column tells.
-    parsed = F.from_json(wrapped, columns(items=ArrayType(kind), damage=STRING), _STANDARD_JSON)
+    parsed = F.from_json(wrapped, columns(items=ArrayType(MapType(STRING, STRING)), damage=STRING), _STANDARD_JSON)
     items, damage = F.col("_parsed.items"), F.col("_parsed.damage")
     complete = damage.isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
-    return with_costly(lines, _parsed=parsed).withColumn("record", F.when(complete, F.get(items, 0))).drop("_parsed")
+    return with_costly(lines, _parsed=parsed).withColumn("_members", F.when(complete, F.get(items, 0))).drop("_parsed")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail.functions.instants import HOUR, MINUTE, period_start, utc_date
+from pingtrail.functions.instants import HOUR, period_start, utc_date
+from pingtrail.operators.sequences import Slicing
 from pingtrail.schemas import STRING, TIMESTAMP, columns
 from pingtrail.sources.folders import Folder
 
@@ -16,17 +17,22 @@ _FEATURE = columns(
 def track_features(pings: DataFrame) -> DataFrame:
     """One GeoJSON ``feature`` per truck and UTC hour: a LineString, or a Point for a lone ping.
 
-    A feature is one line of text, so an hour of one truck has to meet in one row. Its positions are
-    sorted and rendered per minute first, which spreads that work for a truck that reports densely.
+    A feature is one line of text, so an hour of one truck has to meet in one row. A crowded hour is
+    sorted and rendered second by second first, so that only finished text meets.
     """
+    part = Slicing.fitting(pings, ["truck_id"], "event_ts", HOUR).of(["truck_id"], "event_ts")
     positions = F.sort_array(F.collect_list(F.struct("event_ts", F.array("longitude", "latitude").alias("position"))))
-    minutes = pings.groupBy("truck_id", period_start("event_ts", MINUTE).alias("minute")).agg(
-        F.count("*").alias("n_points"), F.to_json(positions["position"]).alias("json")
+    # Lists do not shrink when they are combined, so collecting them before the shuffle would save nothing.
+    parts = (
+        pings.withColumns({"hour_start": period_start("event_ts", HOUR), "part": part})
+        .repartition("truck_id", "part")
+        .groupBy("truck_id", "hour_start", "part")
+        .agg(F.count("*").alias("n_points"), F.to_json(positions["position"]).alias("json"))
     )
     unbracketed = F.substr("json", F.lit(2), F.length("json") - 2).alias("text")
-    hours = minutes.groupBy("truck_id", period_start("minute", HOUR).alias("hour_start")).agg(
+    hours = parts.groupBy("truck_id", "hour_start").agg(
         F.sum("n_points").alias("n_points"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("minute", unbracketed)))["text"], ",").alias("text"),
+        F.array_join(F.sort_array(F.collect_list(F.struct("part", unbracketed)))["text"], ",").alias("text"),
     )
     geometry = F.when(F.col("n_points") == 1, F.format_string('{"type":"Point","coordinates":%s}', "text")).otherwise(
         F.format_string('{"type":"LineString","coordinates":[%s]}', "text")

@@ -13,12 +13,13 @@ from pingtrail.sources.tables import Table
 DEFAULT_FILE_BYTES = 256 * 2**20
 
 
-def compact(env: Environment, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+def compact(env: Environment, file_bytes: int = DEFAULT_FILE_BYTES, all_dates: bool = False) -> None:
     """Rewrite the history's many small files as few, each of one event date and sorted by truck and time.
 
-    No row changes, and the old files stay in use until the new ones are complete.
+    Only the dates that have gained pings since the last time are rewritten, unless ``all_dates`` is
+    set. No row changes, and the old files stay in use until the new ones are complete.
     """
-    env.history.compact(file_bytes, sort_by=PING_KEY)
+    env.history.compact(file_bytes, sort_by=PING_KEY, all_dates=all_dates)
 
 
 def history_layout(env: Environment) -> DataFrame:

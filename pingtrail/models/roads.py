@@ -14,7 +14,7 @@ from pingtrail.functions.geo import (
     Point,
     cell_centre,
     cell_id,
-    cell_of_id,
+    cell_step,
     closest_on_segment,
     great_circle_km,
     map_cell,
@@ -196,8 +196,7 @@ def _cell(prefix: str) -> Column:
 
 
 def _block_around(cell: str) -> Column:
-    row, col = cell_of_id(F.col(cell))
-    return F.array(*(cell_id(row + north, col + east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
+    return F.array(*(F.col(cell) + cell_step(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
 
 
 def _middle() -> list[Column]:

@@ -7,6 +7,7 @@ worse than a plain split of the map, and every yard serves at least one stop.
 import json
 import math
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -114,6 +115,14 @@ def _improve(placement: Placement, used: list[Row], k: int) -> Step:
 
 def _assign(spots: DataFrame, placements: Sequence[Placement]) -> DataFrame:
     """Each spot once per ``start``, with the ``nearest`` yard of that placement."""
+    # The placements are one constant, so every step reuses the same expression and generated code.
+    constant = F.from_json(F.lit(json.dumps(placements)), "array<array<array<double>>>")
+    nearest = _nearest_yard(max(2, *map(len, placements)))
+    return spots.select("*", F.posexplode(constant).alias("start", "yards")).withColumn("nearest", nearest)
+
+
+@cache
+def _nearest_yard(n_yards: int) -> Column:
     latitude, longitude = point()
 
     def offer(yard: int) -> Column:
@@ -121,10 +130,7 @@ def _assign(spots: DataFrame, placements: Sequence[Placement]) -> DataFrame:
         error = F.coalesce(F.pow(longitude - at[0], 2) + F.pow(latitude - at[1], 2), F.lit(math.inf))
         return F.struct(error.alias("error"), F.lit(yard).alias("yard"), *named((at[1], at[0])))
 
-    # The placements are one constant, so every step reuses the same generated code.
-    constant = F.from_json(F.lit(json.dumps(placements)), "array<array<array<double>>>")
-    offers = [offer(yard) for yard in range(max(2, *map(len, placements)))]
-    return spots.select("*", F.posexplode(constant).alias("start", "yards")).withColumn("nearest", F.least(*offers))
+    return F.least(*map(offer, range(n_yards)))
 
 
 def _random_placements(spots: DataFrame, k: int, n: int) -> list[Placement]:

@@ -75,9 +75,8 @@ def _adjacent_cubes(spots: DataFrame, reach_km: float) -> DataFrame:
         F.col("cube").alias("other"), box.alias("other_box"), boxes.cube_of(box["low"], block_km).alias("block")
     )
     # The other cube is filed under its low corner, which may lie one more side away.
-    blocks = boxes.cubes_near(box, reach_km * (1 + 1 / math.sqrt(3)), block_km)
     return materialize(
-        cubes.withColumn("block", F.explode(blocks))
+        boxes.with_cubes_near(cubes, box, reach_km * (1 + 1 / math.sqrt(3)), block_km, "block")
         .join(others, "block")
         .where(boxes.least_km(box, F.col("other_box")) <= reach_km + boxes.SLACK_KM)
         .select("cube", "cube_weight", "other")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pingtrail import settings
 from pingtrail.operators.sizes import crowded_keys, fits_broadcast, with_shares
-from pingtrail.sources.tables import Table
+from pingtrail.sources.tables import Hour, Table
 
 _HASH_BYTES = 8
 
@@ -57,28 +57,32 @@ def rows_sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[Column
     If the batch's key hashes fit the broadcast limit, they filter the stored rows during the scan, so
     that a large table is not shuffled for the sake of a small batch.
     """
-    if batch_rows * _HASH_BYTES > settings.broadcast_bytes(batch.sparkSession):
-        return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("_key_hash"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+    return stored.where(_hash_is_in(batch, keys)) if batch_rows <= _room_for_hashes(batch) else stored
 
 
 def stored_candidates(
-    table: Table, batch: DataFrame, keys: Sequence[Column | str], batch_dates: Mapping[str, int]
+    table: Table, batch: DataFrame, keys: Sequence[Column | str], batch_hours: Mapping[Hour, int]
 ) -> DataFrame:
-    """:func:`rows_sharing_keys` for a dated table, given the batch's rows per date.
+    """:func:`rows_sharing_keys` for a dated table, given the batch's rows per hour.
 
-    Only the batch's dates are read. Most of those are touched by a few late rows only, so they can be
-    filtered even when the batch as a whole is far too large to broadcast.
+    Only the batch's dates are read. A batch is thick in its own few hours and thin in all those that
+    late rows reach, so most stored rows can be filtered even when the batch is far too large to broadcast.
     """
-    room = settings.broadcast_bytes(batch.sparkSession) // _HASH_BYTES
-    thin, thick = [], []
-    for date in sorted(batch_dates, key=batch_dates.get):
-        room -= batch_dates[date]
-        (thin if room >= 0 else thick).append(date)
-    stored_thin = table.read(thin)
-    if not stored_thin.inputFiles():
-        return table.read(thick)
-    late = batch.where(~table.row_date.isin(thick)) if thick else batch
-    filtered = rows_sharing_keys(stored_thin, late, keys, sum(batch_dates[date] for date in thin))
-    return filtered.unionByName(table.read(thick)) if thick else filtered
+    stored = table.read({hour.date for hour in batch_hours})
+    room, thick = _room_for_hashes(batch), []
+    for hour in sorted(batch_hours, key=batch_hours.get):
+        room -= batch_hours[hour]
+        if room < 0:
+            thick.append(hour.number)
+    if len(thick) == len(batch_hours) or not stored.inputFiles():
+        return stored
+    is_thick = table.row_hour.isin(thick) if thick else F.lit(False)
+    return stored.where(is_thick | _hash_is_in(batch.where(~is_thick), keys))
+
+
+def _room_for_hashes(batch: DataFrame) -> int:
+    return settings.broadcast_bytes(batch.sparkSession) // _HASH_BYTES
+
+
+def _hash_is_in(batch: DataFrame, keys: Sequence[Column | str]) -> Column:
+    return F.xxhash64(*keys).isin(F.broadcast(batch.select(F.xxhash64(*keys))))

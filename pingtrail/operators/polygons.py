@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import settings
-from pingtrail.functions.geo import Point, map_cell, point
+from pingtrail.functions.columns import with_costly
+from pingtrail.functions.geo import Point, map_cell, named, point
 from pingtrail.operators.joins import join_lookup
 from pingtrail.sources.scratch import materialize_measuring
 
@@ -21,6 +22,9 @@ from pingtrail.sources.scratch import materialize_measuring
 _GRID_FACTOR = 16
 _COARSEST, _FINEST = -1, 3
 _CELL = ["per_degree", "cell_row", "cell_col"]
+_BOUNDS = ["south", "north", "west", "east"]
+# A coordinate that is north and east of every point.
+_BEYOND = 1000.0
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,11 @@ class FenceIndex:
         probes = points.withColumn("per_degree", F.explode(F.lit(self.grids).cast("array<double>")))
         located = probes.select("*", *map_cell(point(), F.col("per_degree")))
         candidates = join_lookup(located, self.cells, _CELL, spread_by, "inner")
-        inside = (F.size("edges") == 0) | _is_inside(point(), F.col("edges"), _steps_below(F.col("latitude")))
-        return candidates.where(inside).select(*points.columns, "fence_id")
+        latitude, longitude = point()
+        bounded = latitude.between(F.col("south"), F.col("north")) & longitude.between(F.col("west"), F.col("east"))
+        # As part of the join's condition, the loop over edges would keep Spark from compiling the join.
+        tested = with_costly(candidates.where(bounded), _inside=_is_inside(F.col("edges"), F.col("n_crossed")))
+        return tested.where("_inside").select(*points.columns, "fence_id")
 
 
 def outline_fault() -> Column:
@@ -67,9 +74,9 @@ def outline_fault() -> Column:
     )
 
 
-def outline_holds(place: Point) -> Column:
-    """Whether the ``outline`` in the same row holds a point. For many points, use a :class:`FenceIndex`."""
-    return _is_inside(place, F.transform(_corners(), _upward_edge), F.lit(0))
+def outline_holds_point() -> Column:
+    """Whether a row's ``outline`` holds its own point. For many points, use a :class:`FenceIndex`."""
+    return _is_inside(F.transform(_corners(), _upward_edge), F.lit(0))
 
 
 def _corners() -> Column:
@@ -84,9 +91,13 @@ def _corners() -> Column:
 
 
 def _upward_edge(corner: Column) -> Column:
-    """The edge that leaves a corner, from its ``low`` end to its ``high`` one, whichever way the outline runs."""
-    ends = corner["at"], corner["after"]
-    return F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    """The edge that leaves a corner, from its low end to its high one, whichever way the outline runs."""
+    low, high = (pick(corner["at"], corner["after"]) for pick in (F.least, F.greatest))
+    return _edge((low["latitude"], low["longitude"]), (high["latitude"], high["longitude"]))
+
+
+def _edge(low: Point, high: Point) -> Column:
+    return F.struct(*named(low, "low_"), *named(high, "high_"))
 
 
 def _polygons(fences: DataFrame) -> DataFrame:
@@ -115,7 +126,8 @@ def _cells(polygons: DataFrame) -> DataFrame:
 
     That is the ``edges`` through the cell, and the stretches of outline wholly east of its column.
     A ray crosses such a stretch an odd number of times exactly if it passes between the stretch's two
-    ends, so their latitudes, ``steps``, stand in for it. A cell without edges lies wholly inside.
+    ends, so a line going north from each end stands in for it. The lines that pass the whole cell are
+    only counted, in ``n_crossed``. A cell without edges lies wholly inside.
     """
 
     def span(low: str, high: str) -> Column:
@@ -137,38 +149,35 @@ def _cells(polygons: DataFrame) -> DataFrame:
     by_column = polygons.withColumn("cell_col", span("west", "east")).withColumns(
         {
             "edges": F.transform(F.filter("corners", in_column), _upward_edge),
-            "steps": F.filter("corners", ends_stretch)["at"]["latitude"],
+            "line_starts": F.filter("corners", ends_stretch)["at"]["latitude"],
         }
     )
-    in_cell = F.filter("edges", lambda edge: (edge["low"]["latitude"] <= north) & (edge["high"]["latitude"] >= south))
+    beyond = F.lit(_BEYOND)
+    in_cell = F.filter("edges", lambda edge: (edge["low_latitude"] <= north) & (edge["high_latitude"] >= south))
+    beside_cell = F.filter("line_starts", lambda start: (start > south) & (start <= north))
+    edges = F.concat(in_cell, F.transform(beside_cell, lambda start: _edge((start, beyond), (beyond, beyond))))
+    n_crossed = F.size(F.filter("line_starts", lambda start: start <= south))
     return (
         by_column.withColumn("cell_row", span("south", "north"))
-        .select(*_CELL, "fence_id", in_cell.alias("edges"), "steps")
-        .where((F.size("edges") > 0) | (_steps_below(south) % 2 == 1))
+        .select(*_CELL, "fence_id", *_BOUNDS, edges.alias("edges"), n_crossed.alias("n_crossed"))
+        .where((F.size("edges") > 0) | (F.col("n_crossed") % 2 == 1))
     )
 
 
-def _steps_below(latitude: Column) -> Column:
-    return F.size(F.filter("steps", lambda step: step <= latitude))
-
-
-def _is_inside(place: Point, edges: Column, other_crossings: Column) -> Column:
-    """Whether a point is on an edge, or a ray going east from it crosses the outline an odd number of times."""
-    latitude, longitude = place
-
-    def side(edge: Column) -> Column:
-        """Positive if the point is west of the edge's line, zero on it."""
-        low, high = edge["low"], edge["high"]
-        north, east = high["latitude"] - low["latitude"], high["longitude"] - low["longitude"]
-        return east * (latitude - low["latitude"]) - north * (longitude - low["longitude"])
-
-    def crosses(edge: Column) -> Column:
-        return (edge["low"]["latitude"] <= latitude) & (latitude < edge["high"]["latitude"]) & (side(edge) > 0)
+def _is_inside(edges: Column, other_crossings: Column) -> Column:
+    """Whether a row's point is on an edge, or a ray going east from it crosses the outline an odd number of times."""
+    latitude, longitude = point()
 
-    def touches(edge: Column) -> Column:
-        ends = edge["low"]["longitude"], edge["high"]["longitude"]
-        level = latitude.between(edge["low"]["latitude"], edge["high"]["latitude"])
-        return level & longitude.between(F.least(*ends), F.greatest(*ends)) & (side(edge) == 0)
+    def count_crossing(n_crossed: Column, edge: Column) -> Column:
+        """On an edge the count turns null, and stays so."""
+        south, north = edge["low_latitude"], edge["high_latitude"]
+        ends = edge["low_longitude"], edge["high_longitude"]
+        # Positive if the point is west of the edge's line, zero on it.
+        side = (ends[1] - ends[0]) * (latitude - south) - (north - south) * (longitude - ends[0])
+        return (
+            F.when(~latitude.between(south, north) | (side < 0), n_crossed)
+            .when(side > 0, n_crossed + (latitude < north).cast("int"))
+            .when(~longitude.between(F.least(*ends), F.greatest(*ends)), n_crossed)
+        )
 
-    n_crossings = other_crossings + F.size(F.filter(edges, crosses))
-    return (n_crossings % 2 == 1) | F.exists(edges, touches)
+    return F.coalesce(F.aggregate(edges, other_crossings, count_crossing) % 2 == 1, F.lit(True))

@@ -25,20 +25,18 @@ def pairs_within(points: DataFrame, keys: Sequence[str], point_id: str, radius_k
     Each pair comes once, the lesser id first. A point is compared only with the cubes next to it, so
     the candidates stay within a constant factor of the result. A crowded cube is spread over tasks.
     """
-    side_km, place = 4 * radius_km, boxes.place_of(point())
-    located = materialize(points.select(*keys, F.col(point_id).alias("id"), *schemas.POINT.names))
-    home = boxes.cube_of(place, side_km)
-    hosts = with_prefix(located.withColumn("cube", home), "host_", *keys, "cube")
+    side_km, place, cube, home = 4 * radius_km, F.col("place"), F.col("cube"), F.col("home")
+    stored = materialize(points.select(*keys, F.col(point_id).alias("id"), *schemas.POINT.names))
+    located = stored.withColumn("place", boxes.place_of(point())).withColumn("home", boxes.cube_of(place, side_km))
+    hosts = with_prefix(located.select(*stored.columns, "home.*"), "host_", *keys, *boxes.AXES)
     visitors = (
-        located.withColumn("place", place)
-        .withColumn("home", boxes.cube_of(F.col("place"), side_km))
-        .withColumn("cube", F.explode(boxes.cubes_near(boxes.box_at(F.col("place")), radius_km, side_km)))
+        boxes.with_cubes_near(located, boxes.box_at(place), radius_km, side_km, "cube")
         # Of two cubes, only the lesser one's points visit the other.
-        .where(F.col("cube") >= F.col("home"))
-        .withColumn("away", F.col("cube") != F.col("home"))
+        .where(cube >= home)
+        .select(*stored.columns, "cube.*", (cube != home).alias("away"))
     )
     return (
-        join_pairs(visitors, hosts, [*keys, "cube"], spread_by=["id"])
+        join_pairs(visitors, hosts, [*keys, *boxes.AXES], spread_by=["id"])
         .where(F.col("away") | (F.col("id") < F.col("host_id")))
         .where(great_circle_km(point(), point("host_")) <= radius_km)
         .select(*keys, F.least("id", "host_id").alias("id_a"), F.greatest("id", "host_id").alias("id_b"))

@@ -39,10 +39,11 @@ class Slicing:
         return cls(settings.slice_seconds(spark))
 
     @classmethod
-    def fitting(cls, rows: DataFrame, keys: Sequence[str], time: str) -> Slicing:
+    def fitting(cls, rows: DataFrame, keys: Sequence[str], time: str, seconds: int | None = None) -> Slicing:
         """Cut finely wherever one key has more rows in a period than a task should take."""
-        seconds, rows_per_task = settings.slice_seconds(rows.sparkSession), settings.rows_per_task(rows.sparkSession)
-        return cls(seconds, list(crowded_keys(rows, [*keys, period_no(time, seconds)], rows_per_task)))
+        spark = rows.sparkSession
+        seconds = seconds or settings.slice_seconds(spark)
+        return cls(seconds, list(crowded_keys(rows, [*keys, period_no(time, seconds)], settings.rows_per_task(spark))))
 
     def of(self, keys: Sequence[str], time: str) -> Column:
         """A row's slice, as a number that never falls along its key's timeline."""

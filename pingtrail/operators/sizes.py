@@ -10,8 +10,8 @@ from pingtrail import settings
 
 # Only this many keys are spread. Each of the others holds under 1/10,000 of the rows.
 MAX_CROWDED_KEYS = 10_000
-# A key's size is estimated from about this many of its rows per share, which is good to a few percent.
-_ROWS_TO_ESTIMATE_FROM = 1000
+# A key's size is estimated from about this many of its rows per share, which is good to about a tenth.
+_ROWS_TO_ESTIMATE_FROM = 100
 # Fewer bytes than any ping takes in a Parquet file.
 _LEAST_ROW_BYTES = 8
 

@@ -5,12 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pingtrail.analytics import arrivals, health, landing, quality
 from pingtrail.jobs.field_catalog import catalog_fields, schema_drift
 from pingtrail.plans.common_sql import IS_VALID, LANDED_PINGS, NEWEST_PINGS, PINGS, RAW_PINGS, STORED_POSITIONS, utc
-from pingtrail.plans.trial import follow_arrivals, land_by_date, trial_environment
+from pingtrail.plans.trial import follow_arrivals, land_at_once, land_by_date, trial_environment
 from pingtrail.sources.datasets import Dataset
+from pingtrail.streaming.line_archive import archived_lines, line_archive_stage
 from pingtrail.streaming.quarantine import quarantine_lines, quarantine_stage, rejected_pings_table
 from pingtrail.streaming.stage import recorded_runs
 from pingtrail.streaming.tracking import run_tracking
 
+NUMBERED_LINES_SQL = """
+SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS line_no, raw_line
+FROM landing_lines"""
+
+
+def archive_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of the landed files: every line, with its number in its file."""
+    env = trial_environment(spark)
+    land_at_once(env, Dataset(spark, data_dir).lines)
+    line_archive_stage(env).run()
+    return archived_lines(env).read().drop("landed_at")
+
+
 FIELD_TYPES_SQL = f"""WITH {LANDED_PINGS},
 members AS (SELECT *, unnest(list_distinct(json_keys(record))) AS field_name FROM lines),
 typed AS (SELECT *, json_type(record, '/' || replace(replace(field_name, '~', '~0'), '/', '~1')) AS kind FROM members)

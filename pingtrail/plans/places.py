@@ -1,9 +1,9 @@
-"""Trucks and places: heat maps, neighbours, hotspots, service areas and drive times."""
+"""Trucks and places: heat maps, dead zones, neighbours, hotspots, service areas and drive times."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.analytics import places
-from pingtrail.plans.common_sql import NEWEST_PINGS, PINGS, SLOT_POSITIONS, great_circle
+from pingtrail.plans.common_sql import LEGS, NEWEST_PINGS, PINGS, SLOT_POSITIONS, great_circle
 from pingtrail.sources.datasets import Dataset
 
 COVERAGE_SQL = f"""WITH {PINGS}
@@ -18,6 +18,19 @@ def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.coverage(Dataset(spark, data_dir).pings)
 
 
+DEAD_ZONES_SQL = f"""WITH {LEGS}
+SELECT CAST(floor(start_latitude * 10) AS INTEGER) AS cell_row,
+       CAST(floor(start_longitude * 10) AS INTEGER) AS cell_col,
+       count(*) AS n_dropouts, count(DISTINCT truck_id) AS n_trucks,
+       sum(duration_seconds) AS unseen_seconds, sum(distance_km) AS unseen_km
+FROM legs WHERE duration_seconds > 900 AND speed_kph BETWEEN 3 AND 200 GROUP BY ALL"""
+
+
+def signal_dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells in which trackers fall silent while their trucks keep driving."""
+    return places.dead_zones(Dataset(spark, data_dir).pings)
+
+
 DISPATCH_CANDIDATES_SQL = f"""WITH {NEWEST_PINGS}
 SELECT fence_id, CAST(row_number() OVER (PARTITION BY fence_id ORDER BY distance_km, truck_id) AS INTEGER) AS rank_no,
        truck_id, distance_km, driver

@@ -1,9 +1,9 @@
-"""Depots, customer sites and zones: visits, time spent, crowding, and fences that are missing or broken."""
+"""Depots, customer sites and zones: visits, tours, time spent, crowding, and fences that are missing or broken."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.analytics import sites
-from pingtrail.plans.common_sql import PINGS, PINGS_IN_FENCES, POLYGON_EDGES, RAY_TEST, SLOT_POSITIONS
+from pingtrail.plans.common_sql import LEGS, PINGS, PINGS_IN_FENCES, POLYGON_EDGES, RAY_TEST, SLOT_POSITIONS
 from pingtrail.sources.datasets import Dataset
 
 VISITS_SQL = f"""WITH {PINGS}, {PINGS_IN_FENCES},
@@ -37,6 +37,26 @@ def site_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.dwell_times(data.pings, data.fences)
 
 
+TOURS_SQL = f"""WITH {LEGS}, {PINGS_IN_FENCES},
+at_depot AS (
+    SELECT truck_id, event_ts, min(fence_id) AS depot FROM inside JOIN geofences USING (fence_id)
+    WHERE kind = 'depot' GROUP BY ALL),
+away AS (
+    SELECT truck_id, event_ts AS departure_ts, depot AS from_fence_id,
+           lead(event_ts) OVER calls AS arrival_ts, lead(depot) OVER calls AS to_fence_id
+    FROM at_depot WINDOW calls AS (PARTITION BY truck_id ORDER BY event_ts))
+SELECT a.truck_id, departure_ts, from_fence_id, sum(distance_km) AS distance_km,
+       sum(duration_seconds) AS moving_seconds, arrival_ts, to_fence_id
+FROM legs l ASOF JOIN away a ON a.truck_id = l.truck_id AND start_ts >= departure_ts
+WHERE moving AND arrival_ts IS NOT NULL GROUP BY ALL HAVING sum(distance_km) >= 1"""
+
+
+def depot_tours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drive from a depot back to a depot, with its length and driving time."""
+    data = Dataset(spark, data_dir)
+    return sites.tours(data.pings, data.fences)
+
+
 PEAK_OCCUPANCY_SQL = f"""WITH {PINGS}, {PINGS_IN_FENCES}, {SLOT_POSITIONS}
 SELECT fence_id, CAST(slot AS DATE) AS event_date, count(*) AS peak_trucks, slot AS peak_slot
 FROM places JOIN inside USING (truck_id, event_ts) GROUP BY fence_id, slot

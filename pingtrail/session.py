@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 encoding has no min/max statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Spark's default takes each small landed file for 4 MB, and then leaves the large ones in too few tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Micro-batches and iterations repeat the same plans; keep their compiled code around.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression triples the time to build a plan.
@@ -30,5 +32,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # With a class loader per stream, every run would compile the same plans again.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     }
     return build_session(settings={**local, **(settings or {})})

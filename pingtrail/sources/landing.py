@@ -2,8 +2,10 @@
 
 import time
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtrail import settings
@@ -19,10 +21,21 @@ _ROWS_PER_LINE = 16
 
 def stream_lines(landing: Folder, max_files: int | None = None) -> DataFrame:
     """``raw_line`` and ``source_file`` of every non-blank line in new files, oldest file first."""
+    return stream_splits(landing, max_files).where(has_content(F.col("raw_line"))).select("raw_line", "source_file")
+
+
+def stream_splits(landing: Folder, max_files: int | None = None) -> DataFrame:
+    """Every line in new files, with its file's name and ``landed_at`` time and the ``split`` it was read from."""
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    lines = file_stream(landing, max_files).text(landing.path).where(has_content(F.col("value")))
-    return lines.select(F.col("value").alias("raw_line"), name.alias("source_file"))
+    name = F.col("_metadata.file_name")
+    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+    lines = file_stream(landing, max_files).text(landing.path)
+    return lines.select(
+        F.col("value").alias("raw_line"),
+        decoded.alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+    )
 
 
 def restore_files(lines: DataFrame, landing: Folder, workspace: Folder) -> Iterator[int]:
@@ -33,24 +46,35 @@ def restore_files(lines: DataFrame, landing: Folder, workspace: Folder) -> Itera
     pieces, which share its name and lie in numbered subfolders. A wave appears at once, and its
     files' modification times rise in name order, which is the order a stream takes them in.
     """
-    spark, written = lines.sparkSession, workspace.temporary_child("_restored-")
-    piece = floor_div(F.col("line_no") - 1, max(1, settings.rows_per_task(spark) // _ROWS_PER_LINE))
-    # Opening files costs more than their bytes suggest, so the tasks must not be merged by size.
-    dealt = lines.repartition(settings.shuffle_partitions(spark), "source_file", piece)
-    ordered = dealt.sortWithinPartitions("wave", "source_file", "line_no").select("wave", "source_file", "raw_line")
-    writer = unmarked_writer(ordered).option("maxRecordsPerFile", 0).partitionBy("wave", "source_file")
-    writer.text((written / "parts").path)
-
-    modified = 0
-    for wave, files in (written / "parts").partitions(int):
-        delivery = written.fresh_child("delivery-")
-        subfolders: list[Folder] = []
-        for name, pieces in files.partition_files():
-            if name.startswith(("_", ".")) or "/" in name:
-                raise ValueError(f"Spark would not read a landed file named {name!r}")
-            subfolders += [(delivery / str(number)).create() for number in range(len(subfolders), len(pieces))]
+    written, modified = workspace.temporary_child("_restored-"), 0
+    _write_pieces(lines, written / "parcels")
+    parcels = (written / "parcels").partitions(lambda name: tuple(map(int, name.split("_"))))
+    for wave, pieces in groupby(parcels, key=lambda parcel: parcel[0][0]):
+        delivery, moves = written.fresh_child("delivery-"), []
+        for (_, piece_no), files in pieces:
+            subfolder = (delivery / f"{piece_no:020d}").create()
+            moves += [(_readable(name), part, subfolder) for name, (part,) in files.partition_files()]
+        for name, part, subfolder in sorted(moves, key=itemgetter(0)):
             modified = max(modified + 1, time.time_ns() // 1_000_000)
-            for file, subfolder in zip(pieces, subfolders):
-                file.move_to(subfolder / name, modified)
+            part.move_to(subfolder / name, modified)
         delivery.move_to(landing / delivery.name)
         yield wave
+
+
+def _write_pieces(lines: DataFrame, target: Folder) -> None:
+    """Write one text file to each ``parcel=<wave>_<piece number>/source_file=<name>``."""
+    spark, file = lines.sparkSession, ["parcel", "source_file"]
+    lines_per_piece = max(1, settings.rows_per_task(spark) // _ROWS_PER_LINE)
+    piece_no = floor_div(F.greatest("line_no", F.lit(1)) - 1, lines_per_piece)
+    # The wave gets no folder level of its own: given a constant partition column, Spark discards the sort.
+    parcelled = lines.withColumn("parcel", F.concat_ws("_", "wave", piece_no))
+    # Opening files costs more than their bytes suggest, so the tasks must not be merged by size.
+    ordered = parcelled.repartition(settings.shuffle_partitions(spark), *file).sortWithinPartitions(*file, "line_no")
+    writer = unmarked_writer(ordered.select(*file, "raw_line")).option("maxRecordsPerFile", 0)
+    writer.partitionBy(*file).text(target.path)
+
+
+def _readable(name: str) -> str:
+    if name.startswith(("_", ".")) or "/" in name:
+        raise ValueError(f"Spark would not read a landed file named {name!r}")
+    return name

@@ -11,9 +11,10 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,13 +22,24 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pingtrail import settings
-from pingtrail.functions.instants import utc_date
+from pingtrail.functions.instants import HOUR, period_no, utc_date
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.scratch import unmarked_writer
 
 DATE_FOLDER = "utc_date"
 
 
+class Hour(NamedTuple):
+    """An hour's ISO date and its number since the epoch."""
+
+    date: str
+    number: int
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to a table while this one was writing; nothing of this write was stored."""
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types."""
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
@@ -41,7 +53,7 @@ def file_stream(folder: Folder, max_files: int | None) -> DataStreamReader:
 
 
 @dataclass(frozen=True)
-class Table:
+class Table(ABC):
     """A typed table. With ``dated_by``, each write has a subfolder per UTC date of that column."""
 
     folder: Folder
@@ -65,6 +77,11 @@ class Table:
         """The date under which a row is stored, as ISO text."""
         return utc_date(self.dated_by).cast("string")
 
+    @property
+    def row_hour(self) -> Column:
+        """The number of a row's hour."""
+        return period_no(self.dated_by, HOUR)
+
     def create(self, schema: StructType) -> Self:
         """Create the table empty; an existing table keeps its columns and rows."""
         if not self._schemas.children():
@@ -96,18 +113,23 @@ class Table:
             if self.dated_by is None:
                 raise ValueError(f"{self.folder.name} is not laid out by date")
             wanted = {f"{DATE_FOLDER}={date}" for date in dates}
-            folders = [folder for folder in self._date_folders(folders) if folder.name in wanted]
+            folders = [day for day in _days(folders) if day.name in wanted]
         return self._scan(folders)
 
     def superseded(self) -> list[str]:
         """Paths that :meth:`read` no longer uses, for a retention policy to expire."""
         current = {folder.path for folder in self._current()}
-        return [folder.path for folder in self._all() if folder.path not in current]
+        return [folder.path for folder in self._versions() if folder.path not in current]
 
     def count_by_date(self, rows: DataFrame) -> dict[str, int]:
         """How many of ``rows`` belong under each date; one entry per calendar day at most."""
         return dict(rows.groupBy(self.row_date).count().collect())
 
+    def count_by_hour(self, rows: DataFrame) -> dict[Hour, int]:
+        """Like :meth:`count_by_date`, for each hour."""
+        counts = rows.groupBy(self.row_date, self.row_hour).count().collect()
+        return {Hour(date, number): n_rows for date, number, n_rows in counts}
+
     @property
     def _schemas(self) -> Folder:
         return self.folder / "schema"
@@ -120,12 +142,15 @@ class Table:
         self._schemas.write_note(f"{len(self._schemas.children()) + 1:04d}.json", schema.json())
 
     def _write(self, rows: DataFrame, label: str | None, dates: Iterable[str] = ()) -> int:
-        if label is not None and self.has(label):
+        earlier = self.writes.children()
+        if label in map(_label, earlier):
             return 0
         draft, n_rows = self._draft(rows)
         for date in dates:
             (draft / f"{DATE_FOLDER}={date}").create()
-        self._publish(draft, self._last_number() + 1, label)
+        if self.writes.children()[-1:] != earlier[-1:]:
+            raise ConcurrentWriteError(f"{self.folder.name} was changed by another job; run this one again")
+        self._publish(draft, _last_number(earlier) + 1, label)
         return n_rows
 
     def _draft(self, rows: DataFrame, **subfolders: Column) -> tuple[Folder, int]:
@@ -144,19 +169,15 @@ class Table:
         draft.move_to(self.writes / f"{number:010d}-{label or uuid.uuid4().hex}")
 
     def _labelled(self, label: str) -> list[Folder]:
-        return [write for write in self.writes.children() if write.name.partition("-")[2] == label]
-
-    def _last_number(self) -> int:
-        return max(map(_number, self.writes.children()), default=0)
+        return [write for write in self.writes.children() if _label(write) == label]
 
-    def _all(self) -> list[Folder]:
+    def _versions(self) -> list[Folder]:
+        """The folders that a later one can supersede."""
         return self.writes.children()
 
+    @abstractmethod
     def _current(self) -> list[Folder]:
-        return self._all()
-
-    def _date_folders(self, folders: list[Folder]) -> list[Folder]:
-        return [child for folder in folders for child in folder.children()]
+        """The folders that hold the table's rows now."""
 
     def _scan(self, folders: list[Folder]) -> DataFrame:
         reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -171,7 +192,7 @@ class SnapshotTable(Table):
         return self._write(rows, label)
 
     def _current(self) -> list[Folder]:
-        return self._all()[-1:]
+        return self._versions()[-1:]
 
 
 class DailyTable(Table):
@@ -181,14 +202,11 @@ class DailyTable(Table):
         """Make ``rows`` the content of their dates, empty the other ``dates``, and count the rows."""
         return self._write(rows, label, dates)
 
-    def _all(self) -> list[Folder]:
-        return super()._date_folders(self.writes.children())
+    def _versions(self) -> list[Folder]:
+        return _days(self.writes.children())
 
     def _current(self) -> list[Folder]:
-        return list({folder.name: folder for folder in self._all()}.values())
-
-    def _date_folders(self, folders: list[Folder]) -> list[Folder]:
-        return folders
+        return _newest_of_each(self._versions())
 
 
 class AppendTable(Table):
@@ -201,7 +219,8 @@ class AppendTable(Table):
     def append_waves(self, rows: DataFrame, wave: Column) -> Iterator[int]:
         """Add rows as one write per ``wave`` number, ascending, and yield after each. They are read once."""
         draft, _ = self._draft(rows, wave=wave)
-        for number, (wave_no, folder) in enumerate(draft.partitions(int), start=self._last_number() + 1):
+        first = _last_number(self.writes.children()) + 1
+        for number, (wave_no, folder) in enumerate(draft.partitions(int), start=first):
             self._publish(folder, number)
             yield wave_no
 
@@ -213,44 +232,69 @@ class AppendTable(Table):
         """The appended rows as a stream. Without ``max_files``, no batch splits a write."""
         return file_stream(self.writes, max_files).schema(self.schema).parquet(self.writes.path)
 
-    def compact(self, file_bytes: int, sort_by: Iterable[str]) -> None:
-        """Copy a dated table into files of about ``file_bytes``, and read those from now on.
+    def compact(self, file_bytes: int, sort_by: Iterable[str], all_dates: bool = False) -> None:
+        """Copy the dates with new writes, or ``all_dates``, into files of about ``file_bytes`` that replace them.
 
-        The copy lies outside ``writes``, so streams that follow the table do not see its rows again.
+        The copy lies outside ``writes``, which stays as the log that streams follow, so they do not see
+        its rows again.
         """
         if file_bytes < 1:
             raise ValueError("file_bytes must be positive")
-        sources = self._current()
-        if not sources:
+        copies = self._compacted.children()
+        pending = self._writes_after(copies)
+        touched = {day.name for day in _days(pending)}
+        outdated = [day for day in _newest_of_each(_days(copies)) if all_dates or day.name in touched]
+        if not touched and not outdated:
             return
-        rows, order = self._scan(sources).withColumn(DATE_FOLDER, self.row_date), [DATE_FOLDER, *sort_by]
-        n_files = max(1, math.ceil(sum(folder.usage().n_bytes for folder in sources) / file_bytes))
-        date_sizes = self.count_by_date(rows).values()
-        if max(date_sizes, default=0) * n_files <= sum(date_sizes):
-            # No date needs a second file.
-            dealt = rows.repartition(max(n_files, settings.shuffle_partitions(self.folder.spark)), DATE_FOLDER)
-        else:
-            dealt = rows.repartitionByRange(n_files, *order)
-        draft = self._drafts.fresh_child()
+        draft, order = self._drafts.fresh_child(), [DATE_FOLDER, *sort_by]
+        dealt = self._deal_into_files(outdated + pending, file_bytes, order)
         unmarked_writer(dealt.sortWithinPartitions(*order)).partitionBy(DATE_FOLDER).parquet(draft.path)
-        copy_no = max((int(copy.name.partition("-")[2]) for copy in self._compacted.children()), default=0) + 1
-        draft.move_to(self._compacted.create() / f"{_number(sources[-1]):010d}-{copy_no:06d}")
+        copy_no = int(_label(copies[-1])) + 1 if copies else 1
+        draft.move_to(self._compacted.create() / f"{_last_number(copies + pending):010d}-{copy_no:06d}")
 
     @property
     def _compacted(self) -> Folder:
+        """Holds one folder per compaction, numbered like the last write that it covers."""
         return self.folder / "compacted"
 
-    def _last_number(self) -> int:
-        return max(map(_number, self._all()), default=0)
+    def _deal_into_files(self, sources: list[Folder], file_bytes: int, order: list[str]) -> DataFrame:
+        rows = self._scan(sources).withColumn(DATE_FOLDER, self.row_date)
+        n_files = max(1, math.ceil(sum(folder.usage().n_bytes for folder in sources) / file_bytes))
+        date_sizes = self.count_by_date(rows).values() if n_files > 1 else []
+        if max(date_sizes, default=0) * n_files > sum(date_sizes):
+            return rows.repartitionByRange(n_files, *order)
+        # No date needs a second file.
+        return rows.repartition(max(n_files, settings.shuffle_partitions(self.folder.spark)), DATE_FOLDER)
+
+    def _writes_after(self, copies: list[Folder]) -> list[Folder]:
+        covered = _last_number(copies)
+        return [write for write in self.writes.children() if _number(write) > covered]
 
-    def _all(self) -> list[Folder]:
-        return self._compacted.children() + self.writes.children()
+    def _versions(self) -> list[Folder]:
+        return _days(self._compacted.children())
 
     def _current(self) -> list[Folder]:
-        base = self._compacted.children()[-1:]
-        covered = _number(base[0]) if base else 0
-        return base + [write for write in self.writes.children() if _number(write) > covered]
+        copies = self._compacted.children()
+        return _newest_of_each(_days(copies)) + self._writes_after(copies)
 
 
 def _number(write: Folder) -> int:
     return int(write.name.partition("-")[0])
+
+
+def _label(write: Folder) -> str:
+    return write.name.partition("-")[2]
+
+
+def _last_number(writes: Iterable[Folder]) -> int:
+    return max(map(_number, writes), default=0)
+
+
+def _days(folders: Iterable[Folder]) -> list[Folder]:
+    """The date folders among these, and those inside the others."""
+    nested = ([folder] if folder.name.startswith(DATE_FOLDER) else folder.children() for folder in folders)
+    return [day for days in nested for day in days]
+
+
+def _newest_of_each(days: Iterable[Folder]) -> list[Folder]:
+    return list({day.name: day for day in days}.values())

@@ -7,8 +7,9 @@ from pingtrail.environment import Environment
 from pingtrail.operators.joins import stored_candidates
 from pingtrail.operators.keyed import absent_from, least_per_key
 from pingtrail.operators.pings import keyed_pings
-from pingtrail.schemas import PING_KEY, PING_PRECEDENCE
+from pingtrail.schemas import PING_KEY, PING_PRECEDENCE, RAW
 from pingtrail.sources.scratch import cached
+from pingtrail.sources.tables import Hour
 from pingtrail.streaming.stage import Stage
 
 
@@ -24,18 +25,18 @@ def cleaning_stage(env: Environment) -> Stage:
     def clean(raw: DataFrame, label: str) -> dict[str, int]:
         copies = F.count("*").alias("n_copies")
         with cached(least_per_key(keyed_pings(raw), PING_KEY, PING_PRECEDENCE, copies)) as firsts:
-            days = firsts.groupBy(history.row_date).agg(F.count("*"), F.sum("n_copies")).collect()
-            distinct = {date: n_keys for date, n_keys, _ in days if date}
+            hours = firsts.groupBy(history.row_date, history.row_hour).agg(F.count("*"), F.sum("n_copies")).collect()
+            distinct = {Hour(date, number): n_keys for date, number, n_keys, _ in hours if date}
             n_inserted = 0
             if distinct:
                 pings = firsts.where(F.col("event_ts").isNotNull())
                 stored = stored_candidates(history, pings, PING_KEY, distinct)
                 n_inserted = history.append(absent_from(stored, pings, PING_KEY), label)
         return {
-            "n_input": sum(n_rows for _, _, n_rows in days),
-            "n_valid": sum(n_rows for date, _, n_rows in days if date),
+            "n_input": sum(n_rows for *_, n_rows in hours),
+            "n_valid": sum(n_rows for date, *_, n_rows in hours if date),
             "n_distinct": sum(distinct.values()),
             "n_inserted": n_inserted,
         }
 
-    return Stage.following(env, "cleaning", env.raw, clean)
+    return Stage.following(env, "cleaning", env.raw, clean).reading(*RAW.names)

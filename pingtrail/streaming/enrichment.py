@@ -21,4 +21,4 @@ def enrichment_stage(env: Environment, max_files: int | None = None) -> Stage:
     def deliver(pings: DataFrame, label: str) -> dict[str, int]:
         return {"n_input": enriched.append(with_details(pings, roster, *schemas.DETAILS.names), label)}
 
-    return Stage.following(env, "enrichment", env.history, deliver, max_files)
+    return Stage.following(env, "enrichment", env.history, deliver, max_files).reading(*schemas.FIX.names)

@@ -8,7 +8,7 @@ from pingtrail.functions.instants import HOUR, period_start
 from pingtrail.functions.validation import is_valid
 from pingtrail.operators.keyed import add_counts
 from pingtrail.operators.pings import with_instant
-from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
+from pingtrail.schemas import LONG, PAYLOAD, STRING, TIMESTAMP, columns
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import DailyTable
 from pingtrail.streaming.stage import Stage
@@ -45,4 +45,5 @@ def fault_alert_stage(env: Environment, max_files: int | None = None) -> Stage:
             counts.replace_dates(add_counts(counts.read(dates), arrived, ["truck_id", "window_start"]), dates, label)
         return {"n_alerts": alerts.replace_dates(counts.read(dates).where(faulty), dates, label)}
 
-    return Stage.following(env, "fault_alerts", env.raw, watch, max_files)
+    stage = Stage.following(env, "fault_alerts", env.raw, watch, max_files)
+    return stage.reading(*PAYLOAD.names, "ingestion_ts")

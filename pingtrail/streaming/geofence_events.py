@@ -45,7 +45,7 @@ def geofence_stage(env: Environment, fences: FenceIndex) -> Stage:
             whereabouts.replace(upsert(before, last, ["truck_id"]), label)
         return {"n_events": n_events}
 
-    return Stage.following(env, "geofence_events", env.history, emit)
+    return Stage.following(env, "geofence_events", env.history, emit).reading(*schemas.FIX.names, "ingestion_ts")
 
 
 def _transitions(before: DataFrame, track: DataFrame, inside: DataFrame) -> DataFrame:

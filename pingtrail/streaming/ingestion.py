@@ -27,13 +27,12 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
     """
     raw, fields = env.raw, known_fields(env)
     payload = StructType([field for field in raw.schema if field.name not in schemas.LINEAGE.names])
-    field_names = F.when(F.col("record").isNotNull(), F.json_object_keys("raw_line")).alias("_field_names")
 
     def ingest(lines: DataFrame, label: str) -> dict[str, int]:
         now = F.lit(clock())
-        with cached(decode_lines(lines, payload, "source_file", field_names)) as pings:
+        with cached(decode_lines(lines, payload, "source_file", "field_names")) as pings:
             n_stored = raw.append(pings.withColumn("ingestion_ts", now), label)
-            names = pings.select("_field_names").distinct().select(F.explode("_field_names").alias("field_name"))
+            names = pings.select("field_names").distinct().select(F.explode("field_names").alias("field_name"))
             met = fields.read().unionByName(names.withColumn("first_seen_at", now))
             fields.replace(least_per_key(met, ["field_name"], ["first_seen_at"]), label)
         return {"n_input": n_stored}

@@ -30,8 +30,8 @@ def live_position_stage(env: Environment, max_files: int | None = None) -> Stage
     truck's first ping wait in a row without a position.
     """
     trucks = _live_trucks(env)
-    listed = trucks.read().limit(0).unionByName(env.roster.read(), allowMissingColumns=True)
-    trucks.replace(listed, label="start")
+    unknown = {name: F.lit(None) for name in LIVE_TRUCKS.names if name not in schemas.ROSTER.names}
+    trucks.replace(env.roster.read().withColumns(unknown), label="start")
     pings = env.history.stream(max_files).select(*schemas.FIX.names)
     both = pings.unionByName(roster_changes(env).stream(max_files), allowMissingColumns=True)
 

@@ -8,7 +8,7 @@ from pingtrail.analytics.tracks import MAX_GAP_SECONDS, is_moving, legs_into
 from pingtrail.environment import Environment
 from pingtrail.functions.instants import period_start, shifted
 from pingtrail.operators.joins import stored_candidates
-from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
+from pingtrail.schemas import LONG, PING_KEY, STRING, TIMESTAMP, columns
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import AppendTable, SnapshotTable
 from pingtrail.streaming.stage import Stage
@@ -37,14 +37,14 @@ def odometer_stage(env: Environment, max_files: int | None = None) -> Stage:
 
     def correct(pings: DataFrame, label: str) -> dict[str, int]:
         with cached(_periods_around(pings)) as periods:
-            dates = ledger.count_by_date(periods)
+            hours = ledger.count_by_hour(periods)
             nearby = stored_candidates(
                 history,
                 periods.withColumn("event_ts", F.col("period")),
                 ["truck_id", period_start("event_ts", MAX_GAP_SECONDS)],
-                dates,
+                hours,
             )
-            booked = stored_candidates(ledger, periods, _PERIOD_KEY, dates)
+            booked = stored_candidates(ledger, periods, _PERIOD_KEY, hours)
             taken_back = booked.withColumns({"n_pings": -F.col("n_pings"), "distance_km": -F.col("distance_km")})
             differences = _add_up(_measure(nearby).unionByName(taken_back), _PERIOD_KEY)
             changed = (F.col("n_pings") != 0) | (F.col("distance_km") != 0)
@@ -54,7 +54,7 @@ def odometer_stage(env: Environment, max_files: int | None = None) -> Stage:
         totals.replace(_add_up(totals.read().unionByName(entries), ["truck_id"]), label)
         return {"n_corrections": n_corrections}
 
-    return Stage.following(env, "odometer", history, correct, max_files)
+    return Stage.following(env, "odometer", history, correct, max_files).reading(*PING_KEY)
 
 
 def _totals(env: Environment) -> SnapshotTable:

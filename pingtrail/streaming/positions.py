@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail import schemas
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import newest_fix, upsert_newer
 from pingtrail.sources.scratch import cached
@@ -28,4 +29,4 @@ def position_stage(env: Environment, max_files: int | None = None, clock: Clock
                 positions.replace(upsert_newer(positions.read(), incoming, ["truck_id"], ["event_ts"]), label)
         return {"n_input": n_pings or 0, "n_trucks": n_trucks}
 
-    return Stage.following(env, "positions", env.history, update, max_files)
+    return Stage.following(env, "positions", env.history, update, max_files).reading(*schemas.FIX.names)

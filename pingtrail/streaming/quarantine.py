@@ -9,7 +9,7 @@ from pingtrail.functions.json_lines import has_content, typed, with_record
 from pingtrail.functions.validation import is_valid, rejection_reasons
 from pingtrail.operators.keyed import absent_from
 from pingtrail.operators.pings import with_instant
-from pingtrail.schemas import LONG, STRING, columns
+from pingtrail.schemas import DOUBLE, LONG, STRING, columns
 from pingtrail.sources.tables import AppendTable
 from pingtrail.streaming.stage import Stage
 
@@ -36,7 +36,7 @@ def quarantine_stage(env: Environment, max_files: int | None = None) -> Stage:
     def keep(raw: DataFrame, label: str) -> dict[str, int]:
         return {"n_rejected": quarantine.append(rejected_pings(raw), label)}
 
-    return Stage.following(env, "quarantine", env.raw, keep, max_files)
+    return Stage.following(env, "quarantine", env.raw, keep, max_files).reading(*schemas.RAW.names)
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
@@ -45,11 +45,9 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     ``problem`` is ``not_object`` for anything but one complete JSON object, and ``bad_coordinate``
     where a latitude or longitude is given but is neither a number nor a quoted number.
     """
-    record = F.col("record")
-    latitude, longitude = (
-        record[field.name].isNotNull() & typed(record[field.name], field.dataType).isNull() for field in schemas.POINT
-    )
-    problem = F.when(record.isNull(), "not_object").when(latitude | longitude, "bad_coordinate")
+    texts = [F.col("record")[name] for name in schemas.POINT.names]
+    bad_latitude, bad_longitude = (text.isNotNull() & typed(text, DOUBLE).isNull() for text in texts)
+    problem = F.when(F.col("record").isNull(), "not_object").when(bad_latitude | bad_longitude, "bad_coordinate")
     parsed = with_record(lines.where(has_content(F.col("raw_line"))), schemas.POINT.names)
     return parsed.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(*BROKEN_LINES.names)
 

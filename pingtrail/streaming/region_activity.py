@@ -7,7 +7,7 @@ from pingtrail.environment import Environment
 from pingtrail.functions.instants import HOUR, MINUTE, period_start, shifted
 from pingtrail.operators.joins import stored_candidates
 from pingtrail.operators.keyed import absent_from, add_counts
-from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
+from pingtrail.schemas import LONG, PING_KEY, STRING, TIMESTAMP, columns
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import AppendTable, DailyTable
 from pingtrail.streaming.stage import Stage
@@ -36,15 +36,16 @@ def region_activity_stage(env: Environment, max_files: int | None = None) -> Sta
 
     def count(pings: DataFrame, label: str) -> dict[str, int]:
         with cached(_pings_per_window(pings)) as heard:
-            dates = activity.count_by_date(heard)
-            known = stored_candidates(counted, heard, truck_window, dates)
+            hours = counted.count_by_hour(heard)
+            dates = {hour.date for hour in hours}
+            known = stored_candidates(counted, heard, truck_window, hours)
             counted.append(absent_from(known, heard, truck_window), label)
             newcomers = counted.read_write(label).withColumns({"n_pings": F.lit(0), "n_trucks": F.lit(1)})
             increments = heard.withColumn("n_trucks", F.lit(0)).unionByName(newcomers).join(roster, "truck_id", "left")
             totals = add_counts(activity.read(dates), increments.drop("truck_id"), region_window)
             return {"n_windows": activity.replace_dates(totals, dates, label)}
 
-    return Stage.following(env, "region_activity", env.history, count, max_files)
+    return Stage.following(env, "region_activity", env.history, count, max_files).reading(*PING_KEY)
 
 
 def _pings_per_window(pings: DataFrame) -> DataFrame:

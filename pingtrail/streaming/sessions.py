@@ -7,7 +7,7 @@ from pingtrail.analytics.tracks import MAX_GAP_SECONDS
 from pingtrail.environment import Environment
 from pingtrail.functions.instants import seconds_between
 from pingtrail.operators.sequences import merge_spans, thin_spans
-from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
+from pingtrail.schemas import LONG, PING_KEY, STRING, TIMESTAMP, columns
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import DailyTable
 from pingtrail.streaming.stage import Stage
@@ -42,4 +42,4 @@ def session_stage(env: Environment, max_files: int | None = None) -> Stage:
             merged = merge_spans(spans, ["truck_id", "date"], MAX_GAP_SECONDS, ["n_pings"])
             return {"n_sessions": sessions.replace_dates(merged, dates, label)}
 
-    return Stage.following(env, "sessions", env.history, merge, max_files)
+    return Stage.following(env, "sessions", env.history, merge, max_files).reading(*PING_KEY)

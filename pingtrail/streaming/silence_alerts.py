@@ -47,7 +47,7 @@ def silence_stage(env: Environment) -> Stage:
             last_heard.replace(pauses.where(is_open), label)
         return {"n_alerts_changed": sum(dates.values())}
 
-    return Stage.following(env, "silence_alerts", env.history, watch)
+    return Stage.following(env, "silence_alerts", env.history, watch).reading("truck_id", "ingestion_ts")
 
 
 def _pauses(heard: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -19,8 +19,8 @@ from pingtrail.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
-# Applies one micro-batch and returns counts to report, among them its size as "n_input". The label
-# is the same when a batch is retried; writes that carry it happen once.
+# Applies one micro-batch and returns counts to report; "n_input" is its size, where that takes no extra
+# pass. The label is the same when a batch is retried; writes that carry it happen once.
 BatchHandler = Callable[[DataFrame, str], Mapping[str, int]]
 # Gives the processing time, with a time zone.
 Clock = Callable[[], datetime]
@@ -80,6 +80,10 @@ class Stage:
         """A stage of the current build that reads the rows appended to a table."""
         return cls(env, name, table.writes, table.stream(max_files), env.build.progress(name), handle)
 
+    def reading(self, *columns: str) -> Stage:
+        """This stage with only these columns of its stream. Spark cannot prune the scan from inside a batch."""
+        return replace(self, stream=self.stream.select(*columns))
+
     def run(self) -> RunRecord:
         """Process all input that is available now, then stop."""
         return Run(self, {"availableNow": True}).wait()

@@ -15,6 +15,12 @@ from pingtrail.session import local_session
 from tests.builders import configured
 from tests.odd_fleet import write_odd_fleet
 
+SESSION = {
+    "spark.driver.memory": "6g",
+    # Thousands of tiny jobs never win back the time that the optimising compiler spends on them.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.shuffle.partitions": "8",
+}
 # Makes a handful of rows take the paths meant for crowded keys and tables too large to broadcast,
 # in a session whose time zone is far from UTC.
 STRAINED = {
@@ -29,7 +35,7 @@ STRAINED = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(os.cpu_count() or 2, {"spark.driver.memory": "4g", "spark.sql.shuffle.partitions": "8"})
+    session = local_session(os.cpu_count() or 2, SESSION)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -4,6 +4,7 @@ import math
 import random
 from collections.abc import Iterator
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 from tests.builders import DAY, HOUR, Ping, at, ping, ping_line, truck, write_dataset
@@ -84,6 +85,10 @@ def _special_pings() -> Iterator[Ping]:
     for number, corner in enumerate(corners):
         for minute in (0, 5, 10):
             yield ping(f"corner {number}", DAY + minute * 60, *corner)
+    # Five hours of driving, halved by a rest that is just too short for a break, or just long enough.
+    for truck_id, rest in (("tired", 1800), ("rested", 1801)):
+        for half, step in product(range(2), range(11)):
+            yield ping(truck_id, half * (9000 + rest) + step * 900, 30 + half + step / 10, -80.0)
     for number, n_cells in enumerate((12, 12, 12, 15, 16)):
         for cell in range(n_cells):
             yield ping(f"convoy {number % 4}", (1 + number // 4) * DAY + cell * 240, 40.001, -89.999 + cell / 20)
@@ -101,6 +106,10 @@ def _raw_pings(rng: random.Random, stored: list[Ping]) -> list[tuple]:
         spellings = [instant.isoformat(" "), f"{instant.isoformat()}Z", f"{(instant + timedelta(hours=5.5)).isoformat()}+05:30"]
         text = rng.choice(UNREADABLE_TIMES if rng.random() < 0.1 else spellings)
         rows.append((truck_id, latitude, longitude, text, at(6 * DAY + rng.randrange(5) * 11 * HOUR), rng.choice("xyz")))
+    # A valid ping, and swapped ones: before it, at its instant, close by, impossibly far, and after a gap.
+    swapped = [(60, 10.0, 120.0), (0, 120.0, 10.0), (60, 120.0, 10.0), (120, 120.01, 10.0), (180, 150.0, 10.0)]
+    for seconds, *place in [*swapped, (961, 120.0, 10.0)]:
+        rows.append(("swapped", *place, at(seconds).isoformat(), at(6 * DAY), "x"))
     return [*rows, *[rows[0]] * 200, (None, None, None, None, at(9 * DAY), "nothing valid")]
 
 

@@ -103,15 +103,16 @@ def test_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
     kinds = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
     lines = frame(spark, zip(damaged_lines(4000)), "raw_line string")
     n_objects = 0
-    for line, fields, record in rows(with_record(with_field_types(lines), ["id"])):
+    for line, fields, record, names in rows(with_record(with_field_types(lines), ["id"])):
         try:
             parsed = json.loads(line)
         except json.JSONDecodeError:
             parsed = None
         if not isinstance(parsed, dict):
-            assert (record, fields) == (None, None), line
+            assert (record, names, fields) == (None, None, None), line
             continue
         n_objects += 1
         assert record["id"] == parsed.get("id") or not isinstance(parsed["id"], str), line
+        assert set(names) == set(parsed), line
         assert dict(field.values() for field in fields) == {name: kinds[type(value)] for name, value in parsed.items()}, line
     assert 400 < n_objects < 3600

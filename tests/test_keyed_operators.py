@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pingtrail.operators import joins, keyed, sizes
+from pingtrail.schemas import PING_KEY
 from pingtrail.sources.scratch import materialize
-from tests.builders import DAY, configured, frame, history, ping
+from tests.builders import DAY, HOUR, configured, frame, history, ping
 from tests.comparison import assert_same_rows, rows
 
 VERSIONED = "id string, version int, a string, b string"
@@ -59,12 +60,13 @@ def test_only_a_lookup_within_the_limit_is_broadcast(spark):
         assert sizes.fits_broadcast(small) and not sizes.fits_broadcast(large)
 
 
-@pytest.mark.parametrize(("limit", "n_candidates"), [("10m", 4), ("8", 11), ("-1", 20)])
+@pytest.mark.parametrize(("limit", "n_candidates"), [("10m", 4), ("8", 11), ("-1", 40)])
 def test_stored_rows_are_narrowed_to_the_dates_and_keys_of_a_batch(spark, env, limit, n_candidates):
-    env.history.append(history(spark, [ping("A", day * DAY + second) for day in range(3) for second in range(10)]))
+    times = [day * DAY + hour * HOUR + second for day in range(3) for hour in range(2) for second in range(10)]
+    env.history.append(history(spark, [ping("A", seconds) for seconds in times]))
     batch = history(spark, [ping("A", 0), *(ping("A", 2 * DAY + second) for second in range(3))])
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        candidates = joins.stored_candidates(env.history, batch, ["truck_id", "event_ts"], env.history.count_by_date(batch))
+        candidates = joins.stored_candidates(env.history, batch, PING_KEY, env.history.count_by_hour(batch))
         assert set(rows(batch)) <= set(rows(candidates))
         assert candidates.count() == n_candidates
     assert not any("2024-03-02" in file for file in candidates.inputFiles())

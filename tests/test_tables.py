@@ -1,5 +1,7 @@
 """Stored tables, scratch space and the landing folder."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -7,12 +9,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
+from pingtrail.plans.trial import land_at_once
 from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.landing import restore_files
 from pingtrail.sources.scratch import SHARED_FOLDER_SETTING, materialize
-from pingtrail.sources.tables import AppendTable, DailyTable, SnapshotTable
-from tests.builders import DAY, START, at, frame
+from pingtrail.sources.tables import AppendTable, ConcurrentWriteError, DailyTable, SnapshotTable
+from pingtrail.streaming.line_archive import archived_lines, line_archive_stage
+from tests.builders import DAY, START, at, configured, frame, land
 from tests.comparison import assert_same_rows, rows
 
 SCHEMA = columns(id=LONG, ts=TIMESTAMP)
@@ -63,6 +67,20 @@ def test_a_snapshot_can_be_derived_from_itself_while_it_is_being_read(spark, fol
     assert len(table.superseded()) == 1
 
 
+def test_a_write_that_another_one_overtook_is_refused(spark, folder, monkeypatch):
+    table, draft = SnapshotTable(folder).create(SCHEMA), SnapshotTable._draft
+
+    def slow_draft(*args):
+        monkeypatch.undo()
+        table.replace(days(spark, 2))
+        return draft(*args)
+
+    monkeypatch.setattr(SnapshotTable, "_draft", slow_draft)
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(days(spark, 1))
+    assert ids(table) == [2]
+
+
 def test_days_are_replaced_and_emptied_one_by_one(spark, folder):
     table = DailyTable(folder, dated_by="ts").create(SCHEMA)
     table.replace_dates(days(spark, 1, 11, 21), [])
@@ -94,6 +112,24 @@ def test_compaction_changes_files_but_no_row(spark, folder):
     assert ids(table) == sorted([*before, 5])
 
 
+def test_compaction_rewrites_only_the_dates_with_new_rows(spark, folder):
+    table = AppendTable(folder, dated_by="ts").create(SCHEMA)
+
+    def compacted_files(**options):
+        table.compact(2**20, ["id"], **options)
+        return set(table.read().inputFiles())
+
+    assert compacted_files() == set()
+    table.append(days(spark, 1, 11, 21))
+    first = compacted_files()
+    table.append(days(spark, 12, 31))
+    second = compacted_files()
+    assert (len(first), len(second), len(first & second)) == (3, 4, 2)
+    assert [path.rpartition("=")[2] for path in table.superseded()] == ["2024-03-02"]
+    assert compacted_files() == second and not compacted_files(all_dates=True) & second
+    assert ids(table) == [1, 11, 12, 21, 31] and ids(table, ["2024-03-02"]) == [11, 12]
+
+
 def test_compaction_follows_the_file_size_within_one_date(spark, folder):
     table = AppendTable(folder, dated_by="ts").create(SCHEMA)
     table.append(spark.range(100_000).select(F.xxhash64("id").alias("id"), F.timestamp_seconds(F.lit(0)).alias("ts")))
@@ -131,3 +167,23 @@ def test_archived_lines_become_the_files_they_were(spark, env):
         landed.append((wave, [(file.name, file.read_text(encoding="utf-8")) for file in files]))
     first = [("a.json", " x \n"), ("b=1 %.json", "\né last\n")]
     assert landed == [(9, first), (10, [*first, ("c.json", "later\n")])]
+
+
+def test_restored_lines_are_in_order_when_all_files_land_at_once(spark, env):
+    lines = [("a.json", line_no, START, str(line_no)) for line_no in (3, -1, 2, 0, 1)]
+    land_at_once(env, materialize(frame(spark, lines, schemas.LANDED_LINES)))
+    (file,) = Path(env.landing.path).rglob("*.json")
+    assert file.read_text().split() == ["-1", "0", "1", "2", "3"]
+
+
+def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, env):
+    texts = ["x" * (number % 7) for number in range(500)]
+    land(env, "long.json", *texts)
+    os.utime(Path(env.landing.path, "long.json"), (0, DAY))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        for _ in range(2):
+            line_archive_stage(env).run()
+    archive = archived_lines(env).read()
+    assert len(archive.inputFiles()) > 10
+    expected = [("long.json", line_no, datetime(1970, 1, 2), text) for line_no, text in enumerate(texts, start=1)]
+    assert_same_rows(rows(archive), expected)
