@@ -9,6 +9,8 @@ from pingtrail.environment import Environment
 from pingtrail.functions.instants import utc_date
 from pingtrail.schemas import PING_KEY
 from pingtrail.sources.tables import Table
+from pingtrail.streaming.odometer import odometer_ledger
+from pingtrail.streaming.region_activity import counted_trucks
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 
@@ -22,6 +24,12 @@ def compact(env: Environment, file_bytes: int = DEFAULT_FILE_BYTES, all_dates: b
     env.history.compact(file_bytes, sort_by=PING_KEY, all_dates=all_dates)
 
 
+def compact_ledgers(env: Environment, file_bytes: int = DEFAULT_FILE_BYTES, all_dates: bool = False) -> None:
+    """Like :func:`compact`, for the tables in which streams look up what they have already counted."""
+    for ledger in (odometer_ledger(env), counted_trucks(env)):
+        ledger.compact(file_bytes, sort_by=["truck_id", ledger.dated_by], all_dates=all_dates)
+
+
 def history_layout(env: Environment) -> DataFrame:
     """Per event date of the stored history: its pings, trucks, first and last time, and files."""
     per_truck_and_file = (

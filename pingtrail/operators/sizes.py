@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import settings
+from pingtrail.sources.scratch import materialize
 
 # Only this many keys are spread. Each of the others holds under 1/10,000 of the rows.
 MAX_CROWDED_KEYS = 10_000
@@ -22,6 +23,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(size) <= settings.broadcast_bytes(rows.sparkSession)
 
 
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """Rows that may be far fewer than their input suggests, stored unless they are already known to be small."""
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[Column | str], rows_per_share: int) -> dict[int, int]:
     """For the hash of each key with more than about ``rows_per_share`` rows, the number of shares it needs.
 

@@ -1,4 +1,4 @@
-"""A data set: a folder with one Parquet table per kind of fleet data."""
+"""Fleet data from outside an environment: single tables, and data sets with one table of each kind."""
 
 from dataclasses import dataclass
 
@@ -8,6 +8,19 @@ from pyspark.sql.types import StructType
 from pingtrail import schemas
 
 
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A file or folder as typed rows: CSV with a header or JSON lines if its name ends so, else Parquet.
+
+    A malformed record fails the read, since storing it as nulls would wipe out good values.
+    """
+    reader, suffix = spark.read.schema(schema), path.rstrip("/").rpartition(".")[2].lower()
+    if suffix == "csv":
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    if suffix in ("json", "jsonl"):
+        return reader.json(path, mode="FAILFAST")
+    return reader.parquet(path)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The tables ``<path>/<name>.parquet``, each a file or a folder, read with declared schemas."""
@@ -51,4 +64,4 @@ class Dataset:
         return self._read("geofences", schemas.GEOFENCES)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
+        return read_records(self.spark, f"{self.path}/{name}.parquet", schema)

@@ -12,7 +12,7 @@ import json
 import math
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -27,6 +27,7 @@ from pingtrail.sources.folders import Folder
 from pingtrail.sources.scratch import unmarked_writer
 
 DATE_FOLDER = "utc_date"
+_KEPT_DAYS = "_kept_days"
 
 
 class Hour(NamedTuple):
@@ -141,13 +142,13 @@ class Table(ABC):
     def _store_schema(self, schema: StructType) -> None:
         self._schemas.write_note(f"{len(self._schemas.children()) + 1:04d}.json", schema.json())
 
-    def _write(self, rows: DataFrame, label: str | None, dates: Iterable[str] = ()) -> int:
+    def _write(self, rows: DataFrame, label: str | None, finish: Callable[[Folder], None] | None = None) -> int:
         earlier = self.writes.children()
         if label in map(_label, earlier):
             return 0
         draft, n_rows = self._draft(rows)
-        for date in dates:
-            (draft / f"{DATE_FOLDER}={date}").create()
+        if finish:
+            finish(draft)
         if self.writes.children()[-1:] != earlier[-1:]:
             raise ConcurrentWriteError(f"{self.folder.name} was changed by another job; run this one again")
         self._publish(draft, _last_number(earlier) + 1, label)
@@ -196,17 +197,25 @@ class SnapshotTable(Table):
 
 
 class DailyTable(Table):
-    """A dated table whose days are replaced one by one; each day comes from its newest write."""
+    """A dated table whose days are replaced one by one; each write notes where the days that it keeps are."""
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[str], label: str | None = None) -> int:
         """Make ``rows`` the content of their dates, empty the other ``dates``, and count the rows."""
-        return self._write(rows, label, dates)
+
+        def note_kept_days(draft: Folder) -> None:
+            replaced = {f"{DATE_FOLDER}={date}" for date in dates} | {day.name for day in draft.children()}
+            kept = [day.path for day in self._current() if day.name not in replaced]
+            draft.write_note(_KEPT_DAYS, "\n".join(path.removeprefix(f"{self.writes.path}/") for path in kept))
+
+        return self._write(rows, label, note_kept_days)
 
     def _versions(self) -> list[Folder]:
         return _days(self.writes.children())
 
     def _current(self) -> list[Folder]:
-        return _newest_of_each(self._versions())
+        newest = self.writes.children()[-1:]
+        kept = [self.writes / path for write in newest for path in write.read_note(_KEPT_DAYS).splitlines()]
+        return kept + _days(newest)
 
 
 class AppendTable(Table):

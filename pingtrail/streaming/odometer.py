@@ -25,6 +25,11 @@ def odometer_readings(env: Environment) -> DataFrame:
     return _totals(env).read().withColumn("distance_km", F.col("distance_km").cast("double"))
 
 
+def odometer_ledger(env: Environment) -> AppendTable:
+    """What has been booked for each truck and quarter hour, corrections included."""
+    return AppendTable(env.build.table("odometer_ledger"), dated_by="period").create(LEDGER)
+
+
 def odometer_stage(env: Environment, max_files: int | None = None) -> Stage:
     """Follow the history and correct the totals for the quarter hours that each batch touches.
 
@@ -32,8 +37,7 @@ def odometer_stage(env: Environment, max_files: int | None = None) -> Stage:
     measured again from the history, and the difference from what a ledger has booked for them so far
     is booked as well and added to the totals. No truck's whole track is ever read again.
     """
-    history, totals = env.history, _totals(env)
-    ledger = AppendTable(env.build.table("odometer_ledger"), dated_by="period").create(LEDGER)
+    history, totals, ledger = env.history, _totals(env), odometer_ledger(env)
 
     def correct(pings: DataFrame, label: str) -> dict[str, int]:
         with cached(_periods_around(pings)) as periods:

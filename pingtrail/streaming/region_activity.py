@@ -24,6 +24,11 @@ def region_activity(env: Environment) -> DailyTable:
     return DailyTable(env.build.table("region_activity"), dated_by="window_start").create(ACTIVITY)
 
 
+def counted_trucks(env: Environment) -> AppendTable:
+    """Which truck has been counted in which window."""
+    return AppendTable(env.build.table("region_activity_trucks"), dated_by="window_start").create(COUNTED_TRUCKS)
+
+
 def region_activity_stage(env: Environment, max_files: int | None = None) -> Stage:
     """Follow the history and add each batch to the windows it touches; no window ever closes.
 
@@ -31,7 +36,7 @@ def region_activity_stage(env: Environment, max_files: int | None = None) -> Sta
     which window. A batch reads and rewrites only the dates it has pings for.
     """
     activity, roster = region_activity(env), env.roster.read().select("truck_id", "region")
-    counted = AppendTable(env.build.table("region_activity_trucks"), dated_by="window_start").create(COUNTED_TRUCKS)
+    counted = counted_trucks(env)
     truck_window, region_window = COUNTED_TRUCKS.names, ["window_start", "region"]
 
     def count(pings: DataFrame, label: str) -> dict[str, int]:

@@ -20,6 +20,8 @@ SESSION = {
     # Thousands of tiny jobs never win back the time that the optimising compiler spends on them.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.shuffle.partitions": "8",
+    # A join that loses its keys fails the test that runs it.
+    "spark.sql.crossJoin.enabled": "false",
 }
 # Makes a handful of rows take the paths meant for crowded keys and tables too large to broadcast,
 # in a session whose time zone is far from UTC.

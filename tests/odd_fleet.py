@@ -85,6 +85,8 @@ def _special_pings() -> Iterator[Ping]:
     for number, corner in enumerate(corners):
         for minute in (0, 5, 10):
             yield ping(f"corner {number}", DAY + minute * 60, *corner)
+    for day, minute in product(range(5), (0, 5)):
+        yield ping("regular", day * DAY + minute * 60, -30 + day / 10_000, 20.0)
     # Five hours of driving, halved by a rest that is just too short for a break, or just long enough.
     for truck_id, rest in (("tired", 1800), ("rested", 1801)):
         for half, step in product(range(2), range(11)):
@@ -156,6 +158,7 @@ def _fences() -> list[tuple]:
         for corner in range(120)
         for angle, radius in [(corner * math.tau / 120, 0.6 if corner % 6 < 3 else 0.1)]
     ]
+    whole_world = [(-90.0, -180.0), (-90.0, 180.0), (90.0, 180.0), (90.0, -180.0)]
     outlines = [
         square,
         [*square[::-1], square[-1]],
@@ -163,7 +166,7 @@ def _fences() -> list[tuple]:
         [(39.999, -90.001), (39.999, -89.999), (40.0015, -90.0)],
         [(40.5, -89.5), (41.0, -89.0), (41.0, -89.5)],
         [(39.5, -90.5), (40.5, -89.25), (39.5, -89.25), (40.5, -90.5)],
-        [(-90.0, -180.0), (-90.0, 180.0), (90.0, 180.0), (90.0, -180.0)],
+        [(0.0, -180.0), (0.0, 180.0), *whole_world[2:]],
         [(-1.0, -500.0), (-1.0, 500.0), (1.0, 0.0)],
         None,
         [],
@@ -175,7 +178,8 @@ def _fences() -> list[tuple]:
     ]
     points = [(40.0, -90.0), (40.001, -89.999), (None, 1.0), (math.nan, 1.0), (10.0, 179.9), (91.0, 0.0), (-41.0, 88.0)]
     kinds = ["customer", "depot", "customer", "depot", "Customer", None]
-    return [
+    fences = [
         (number, "Made-up place", kinds[number % len(kinds)], *points[number % len(points)], outline)
         for number, outline in enumerate(outlines)
     ]
+    return [*fences, (len(fences), "Whole world", "zone", 0.0, 0.0, whole_world)]

@@ -191,3 +191,13 @@ def test_roads_learned_from_earlier_days_carry_the_later_pings(spark, sample_dat
     is_later = F.col("ingestion_ts") > pings.select(F.max("ingestion_ts") - F.expr("INTERVAL 2 DAYS")).scalar()
     snapped = records(RoadNetwork.infer(pings.where(~is_later)).snap(pings.where(is_later)))
     assert median(row["distance_m"] for row in snapped) < 10 and fmean(row["on_road"] for row in snapped) > 0.6
+
+
+def test_roads_and_junctions_fit_together_on_odd_rows(spark, odd_data):
+    roads = records(learning.road_segments(spark, odd_data))
+    arms = Counter(road[end] for road in roads for end in ("from_junction_id", "to_junction_id"))
+    junctions = records(learning.road_junctions(spark, odd_data))
+    assert junctions and all(junction["n_arms"] == arms[junction["junction_id"]] for junction in junctions)
+    snapped = rows(learning.infer_road_network(spark, odd_data).select(*schemas.FIX.names, "road_id"))
+    assert_same_rows([row[:4] for row in snapped], rows(Dataset(spark, odd_data).pings.select(*schemas.FIX.names)))
+    assert {row[4] for row in snapped} <= {road["road_id"] for road in roads}

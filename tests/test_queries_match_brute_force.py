@@ -4,17 +4,19 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import pairwise, product
+from itertools import chain, pairwise, product
 from statistics import fmean
 
 import pytest
 
-from pingtrail.plans import administration, fleet, learning, places, tracks
-from pingtrail.plans.common_sql import LEGS, PINGS, RAW_PINGS, STOPS
+from pingtrail.plans import administration, fleet, learning, monitoring, places, sites, tracks
+from pingtrail.plans.common_sql import LANDED_PINGS, LEGS, PINGS, PINGS_IN_FENCES, RAW_PINGS, STOPS
 from tests import brute_force
 from tests.builders import Ping
 from tests.comparison import assert_same_rows, records, rows, run_sql
 
+STAGES = ("ingestion", "cleaning", "positions")
+
 
 @pytest.fixture(params=["sample", "odd"])
 def case(request):
@@ -54,6 +56,36 @@ def test_stop_hotspots(case):
     assert_same_rows(rows(places.stop_hotspots(*case)), expected)
 
 
+def test_unfenced_stop_places(case):
+    sql = f"""WITH {PINGS}, {PINGS_IN_FENCES}
+        SELECT event_ts, truck_id FROM inside JOIN geofences USING (fence_id) WHERE kind IS DISTINCT FROM 'zone'"""
+    fenced = set(select(case, sql))
+    stops = {stop: place for stop, place in stop_places(case).items() if stop not in fenced}
+    cluster_of = {stop: name for stop, (_, name) in brute_force.dbscan(stops, 0.1, 5).items() if name}
+    expected = {}
+    for members in grouped(cluster_of, cluster_of.get).values():
+        times, trucks = zip(*members)
+        expected[len(members), len(set(trucks)), min(times), max(times)] = mean(map(stops.get, members))
+    found = rows(sites.unfenced_stop_places(*case))
+    assert expected
+    assert_same_rows([place[2:] for place in found], expected)
+    assert all(brute_force.km(place[:2], expected[place[2:]]) < 0.001 for place in found)
+
+
+def test_the_health_report_accounts_for_each_days_files_and_lines(case):
+    sql = f"""WITH {LANDED_PINGS}
+        SELECT row_number() OVER (ORDER BY wave), count(*) FILTER (trim(raw_line, ' ' || chr(9)) <> ''),
+               sum(strlen(raw_line) + 1)
+        FROM lines GROUP BY wave"""
+    days = {run_no: sizes for run_no, *sizes in select(case, sql)}
+    runs = grouped(records(monitoring.job_health_report(*case)), lambda run: run["stage"])
+    assert {stage: len(of_stage) for stage, of_stage in runs.items()} == dict.fromkeys(STAGES, len(days))
+    for run in chain(*runs.values()):
+        assert run["status"] in (("ok", "slow") if run["n_rows"] else ("idle",))
+    for run in runs["ingestion"]:
+        assert [run["n_rows"], run["waiting_bytes"]] == days[run["run_no"]]
+
+
 def test_service_areas(case):
     cells = grouped(all_pings(case), lambda ping: cell(ping.latitude, ping.longitude))
     busy = {key for key, pings in cells.items() if len({ping.truck_id for ping in pings}) >= 3}
