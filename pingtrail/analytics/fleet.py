@@ -5,6 +5,7 @@ allows it. That leaves nothing for a busy truck to skew.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pingtrail.operators.pings import with_details
 from pingtrail.operators.sequences import Slicing
 
 RECENT_SECONDS = DAY
+ROLLUP_LEVELS = {"depot": ["region", "home_depot"], "region": ["region"], "fleet": []}
 SPEED_PERCENTILES = (50, 90, 99)
 # Ranks are off by at most one in this many.
 SPEED_ACCURACY = 2000
@@ -47,21 +49,25 @@ def reporting_status(pings: DataFrame, roster: DataFrame) -> DataFrame:
 def rollup(pings: DataFrame, roster: DataFrame) -> DataFrame:
     """Trucks with pings, their capacity and how many reported lately, per depot, region and whole fleet."""
     recent = seconds_between("event_ts", newest_arrival(pings)).between(0, RECENT_SECONDS)
-    level = F.when(F.grouping("region") == 1, "fleet").when(F.grouping("home_depot") == 1, "region").otherwise("depot")
-    return (
+    depots = (
         pings.groupBy("truck_id")
         .agg(F.max("event_ts").alias("event_ts"))
         .withColumn("recent", recent)
         .join(roster, "truck_id", "left")
-        .rollup("region", "home_depot")
+        .groupBy("region", "home_depot")
         .agg(
-            level.alias("rollup_level"),
             F.count("*").alias("n_trucks"),
-            F.sum(F.coalesce("capacity_lbs", F.lit(0))).alias("total_capacity_lbs"),
+            F.sum("capacity_lbs").alias("total_capacity_lbs"),
             F.count_if("recent").alias("n_recent"),
         )
-        .select("rollup_level", "region", "home_depot", "n_trucks", "total_capacity_lbs", "n_recent")
     )
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in depots.columns[2:]]
+    # Unlike Spark's own rollup, this gives the fleet its row even when there is no truck.
+    levels = (
+        depots.groupBy(*keys).agg(*totals).select(F.lit(level).alias("rollup_level"), "*")
+        for level, keys in ROLLUP_LEVELS.items()
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), levels)
 
 
 def utilization(pings: DataFrame, roster: DataFrame) -> DataFrame:

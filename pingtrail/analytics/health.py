@@ -10,11 +10,12 @@ def run_health(runs: DataFrame, slow_factor: float = SLOW_FACTOR) -> DataFrame:
     """One row per run of a stage, with its speed, the input that waited for it, and a ``status``.
 
     Waiting input is what the stage's source gained since its last successful run began, so it keeps
-    growing while runs fail. A run is ``failed``, ``idle`` without a batch, ``slow`` if it took over
-    ``slow_factor`` times its stage's usual duration at under that fraction of the usual rate, or ``ok``.
-    For a stage that does not count its input rows, that rate is in bytes.
+    growing while runs fail. A run is ``unfinished`` if it is still going or was killed, ``failed``,
+    ``idle`` without a batch, ``slow`` if it took over ``slow_factor`` times its stage's usual duration at
+    under that fraction of the usual rate, or ``ok``. Where a stage does not count its rows, the rate is in bytes.
     """
-    succeeded = F.col("error").isNull()
+    duration = F.col("duration_seconds")
+    succeeded = duration.isNotNull() & F.col("error").isNull()
     worked = succeeded & (F.col("n_batches") > 0)
     earlier = Window.partitionBy("stream_id").orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
     stage = Window.partitionBy("stage")
@@ -26,11 +27,11 @@ def run_health(runs: DataFrame, slow_factor: float = SLOW_FACTOR) -> DataFrame:
     def usual(measure: Column) -> Column:
         return F.percentile_approx(F.when(worked, measure), 0.5).over(stage)
 
-    duration = F.col("duration_seconds")
-    n_rows = F.when(F.col("n_batches") == 0, 0).otherwise(F.col("counts")["n_input"])
+    n_rows = F.when(F.col("n_batches") > 0, F.col("counts")["n_input"]).when(duration.isNotNull(), 0)
     pace = F.try_divide(F.coalesce(n_rows, "waiting_bytes"), duration)
     slow = (duration > slow_factor * usual(duration)) & (pace * slow_factor < usual(pace))
-    status = F.when(~succeeded, "failed").when(~worked, "idle").when(slow, "slow").otherwise("ok")
+    trouble = F.when(duration.isNull(), "unfinished").when(~succeeded, "failed")
+    status = trouble.when(~worked, "idle").when(slow, "slow").otherwise("ok")
     waiting = {"waiting_files": gained("source_files"), "waiting_bytes": gained("source_bytes")}
     return runs.withColumns(waiting).select(
         "stage",

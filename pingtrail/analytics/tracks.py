@@ -141,12 +141,19 @@ def stops(pings: DataFrame) -> DataFrame:
     ``latitude`` and ``longitude`` are the means over a stop's pings, ``start_latitude`` and
     ``start_longitude`` those of its first.
     """
-    standing = legs_into(pings, MAX_GAP_SECONDS).where(F.col("speed_kph") < MIN_MOVING_KPH)
-    runs = _runs(standing, **_ORIGIN, end_latitude=F.sum, end_longitude=F.sum)
+    runs = _runs(_standing_legs(pings), **_ORIGIN, end_latitude=F.sum, end_longitude=F.sum)
     means = {name: (F.col(f"start_{name}") + F.col(f"end_{name}")) / F.col("n_pings") for name in schemas.POINT.names}
     return runs.where(_lasts(MIN_STOP_SECONDS)).withColumns(means).drop("end_latitude", "end_longitude")
 
 
+def stops_known_before(pings: DataFrame, instant: Column) -> DataFrame:
+    """The starts of all :func:`stops`, and whether the pings before ``instant`` alone make each ``known``."""
+    legs = _standing_legs(pings).withColumn("seen_until", F.when(F.col("end_ts") < instant, F.col("end_ts")))
+    runs = _runs(legs, **_ORIGIN, seen_until=F.max).where(_lasts(MIN_STOP_SECONDS))
+    known = seconds_between("start_ts", F.coalesce("seen_until", "start_ts")) >= MIN_STOP_SECONDS
+    return runs.select("truck_id", "start_ts", *_ORIGIN, known.alias("known"))
+
+
 def trips(pings: DataFrame) -> DataFrame:
     """Runs of moving legs, with both ends and the distance driven. A standstill, gap or jump ends a trip."""
     runs = _runs(moving_legs(pings), **_ORIGIN, **_DESTINATION, distance_km=F.sum)
@@ -241,6 +248,10 @@ def _runs(legs: DataFrame, **measures: Callable[[str], Column]) -> DataFrame:
     return runs.select("truck_id", "start_ts", "end_ts", (F.col("n_legs") + 1).alias("n_pings"), *measures)
 
 
+def _standing_legs(pings: DataFrame) -> DataFrame:
+    return legs_into(pings, MAX_GAP_SECONDS).where(F.col("speed_kph") < MIN_MOVING_KPH)
+
+
 def _has_driving_speed() -> Column:
     return F.col("speed_kph").between(MIN_MOVING_KPH, MAX_PLAUSIBLE_KPH)
 

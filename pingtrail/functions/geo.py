@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ EARTH_RADIUS_KM = 6371.0
 Point = tuple[Column, Column]
 
 
+@cache
 def point(prefix: str = "") -> Point:
     """The point in the columns ``<prefix>latitude`` and ``<prefix>longitude``."""
     return F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude")

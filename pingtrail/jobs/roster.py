@@ -7,7 +7,6 @@ from pingtrail import schemas
 from pingtrail.analytics.roster import latest_updates
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import greatest_per_key, upsert
-from pingtrail.sources.tables import conform
 
 
 def seed_roster(env: Environment, trucks: DataFrame) -> None:
@@ -16,14 +15,14 @@ def seed_roster(env: Environment, trucks: DataFrame) -> None:
     Nothing says which of two records of one truck is right, so a repeated or null id fails the job
     and leaves the roster as it was.
     """
-    records = greatest_per_key(conform(trucks, schemas.ROSTER), ["truck_id"], [], F.count("truck_id").alias("n"))
+    records = greatest_per_key(trucks.to(schemas.ROSTER), ["truck_id"], [], F.count("truck_id").alias("n"))
     complaint = F.concat(F.lit("null or repeated truck_id in the roster: "), F.coalesce("truck_id", F.lit("null")))
     _store(env, records.where(F.assert_true(F.col("n") == 1, complaint).isNull()))
 
 
 def load_roster(env: Environment, updates: DataFrame) -> None:
     """Apply roster loads: each truck's latest update overwrites or adds its record, and no truck is deleted."""
-    _store(env, latest_updates(conform(updates, schemas.ROSTER_UPDATES)))
+    _store(env, latest_updates(updates.to(schemas.ROSTER_UPDATES)))
 
 
 def refresh_details(env: Environment) -> DataFrame:

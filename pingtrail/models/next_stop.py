@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail.analytics.tracks import CELLS_PER_DEGREE, stops
+from pingtrail.analytics.tracks import CELLS_PER_DEGREE, stops_known_before
 from pingtrail.functions.geo import cell_id, cell_of_id, map_cell, point
 from pingtrail.models.holdout import cutoff
 from pingtrail.operators.joins import join_lookup
@@ -28,11 +28,10 @@ UNSEEN_MOVES = 2
 _STOP_KEY = ["truck_id", "start_ts"]
 
 
-def stop_sequence(pings: DataFrame) -> DataFrame:
+def stop_sequence(stops: DataFrame) -> DataFrame:
     """Each stop with its ``cell``, and the ``previous_cell`` and ``next_cell`` its truck stopped in."""
-    cell = cell_id(*map_cell(point("start_"), CELLS_PER_DEGREE)).alias("cell")
-    halts = materialize(stops(pings).select(*_STOP_KEY, cell))
-    sequence = with_neighbours(halts, ["truck_id"], "start_ts", ["cell"], Slicing.even(pings.sparkSession))
+    located = stops.select(*_STOP_KEY, cell_id(*map_cell(point("start_"), CELLS_PER_DEGREE)).alias("cell"))
+    sequence = with_neighbours(located, ["truck_id"], "start_ts", ["cell"], Slicing.even(stops.sparkSession))
     return sequence.select(*_STOP_KEY, "previous_cell", "cell", "next_cell")
 
 
@@ -76,8 +75,9 @@ class NextStopModel:
 def backtest_next_stops(pings: DataFrame) -> DataFrame:
     """Actual and predicted next cell of the last two days' stops, by a model of the earlier pings."""
     split = cutoff(pings)
-    model = NextStopModel.fit(stop_sequence(pings.where(F.col("event_ts") < split)))
-    held_out = stop_sequence(pings).where((F.col("start_ts") >= split) & F.col("next_cell").isNotNull())
+    stops = materialize(stops_known_before(pings, split))
+    model = NextStopModel.fit(stop_sequence(stops.where("known")))
+    held_out = stop_sequence(stops).where((F.col("start_ts") >= split) & F.col("next_cell").isNotNull())
     return model.predict(materialize(held_out)).select(
         *_STOP_KEY, *cell_of_id(F.col("next_cell"), "next_"), *cell_of_id(F.col("predicted_cell"), "predicted_")
     )

@@ -79,5 +79,4 @@ def _pick(
 ) -> DataFrame:
     rest = [name for name in rows.columns if name not in (*keys, *order)]
     picked = rows.groupBy(*keys).agg(choose(F.struct(*order, *rest)).alias("_row"), *extra)
-    unpacked = [F.col(name) if name in keys else F.col("_row")[name].alias(name) for name in rows.columns]
-    return picked.select(*unpacked, *picked.columns[len(keys) + 1 :])
+    return picked.selectExpr("*", "_row.*").select(*rows.columns, *picked.columns[len(keys) + 1 :])

@@ -1,10 +1,10 @@
 """Exact distance joins on the whole globe, poles and longitude 180 included."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache, reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
@@ -88,13 +88,12 @@ def _parts(spots: DataFrame, outer_km: float, side_km: float) -> DataFrame:
 
 def _narrow(searching: DataFrame, site_id: str, parts: DataFrame, k: int) -> DataFrame:
     """Replace each site's cubes by those of their parts that can still hold one of its ``k`` nearest."""
-    site, per_site = boxes.box_at(F.col("place")), Window.partitionBy(site_id)
+    per_site = Window.partitionBy(site_id)
     enough = F.sum("n_targets").over(per_site.orderBy("farthest_km")) >= k
     within_reach = F.col("closest_km") <= F.col("sure_km") + boxes.SLACK_KM
     return (
         join_lookup(searching, parts, ["cube"], [site_id], "inner")
-        .withColumn("closest_km", boxes.least_km(site, F.col("box")))
-        .withColumn("farthest_km", boxes.greatest_km(site, F.col("box")))
+        .withColumns(_distances_to_box())
         .where(within_reach)
         .withColumn("enough_km", F.when(enough, F.col("farthest_km")))
         .withColumn("sure_km", F.least("sure_km", F.min("enough_km").over(per_site)))
@@ -102,3 +101,9 @@ def _narrow(searching: DataFrame, site_id: str, parts: DataFrame, k: int) -> Dat
         .withColumn("cube", F.col("part"))
         .select(*searching.columns, "n_targets")
     )
+
+
+@cache
+def _distances_to_box() -> dict[str, Column]:
+    site, box = boxes.box_at(F.col("place")), F.col("box")
+    return {"closest_km": boxes.least_km(site, box), "farthest_km": boxes.greatest_km(site, box)}

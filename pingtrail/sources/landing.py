@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import settings
@@ -75,6 +75,6 @@ def _write_pieces(lines: DataFrame, target: Folder) -> None:
 
 
 def _readable(name: str) -> str:
-    if name.startswith(("_", ".")) or "/" in name:
+    if name.startswith(("_", ".")) or "/" in name or ":" in name:
         raise ValueError(f"Spark would not read a landed file named {name!r}")
     return name

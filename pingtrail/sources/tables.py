@@ -41,11 +41,6 @@ class ConcurrentWriteError(RuntimeError):
     """Another job wrote to a table while this one was writing; nothing of this write was stored."""
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns, in its order and types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-
-
 def file_stream(folder: Folder, max_files: int | None) -> DataStreamReader:
     """A reader of the files under a folder that it has not seen, however old they are."""
     # By default Spark silently ignores files that are a week older than the newest it has seen.
@@ -158,7 +153,7 @@ class Table(ABC):
         """Write rows where no reader looks, split by the given values and by date, and count them."""
         if self.dated_by:
             subfolders[DATE_FOLDER] = self.row_date
-        rows = conform(rows, self.schema).withColumns(subfolders)
+        rows = rows.to(self.schema).withColumns(subfolders)
         if self.dated_by:
             # Rebalancing merges the thin dates of late pings and splits the crowded current one.
             rows = rows.hint("rebalance", *subfolders)

@@ -7,12 +7,13 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from pingtrail.environment import Environment
+from pingtrail.operators.keyed import top_per_key
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.landing import stream_lines
 from pingtrail.sources.tables import AppendTable
@@ -38,17 +39,20 @@ def fixed_clock(now: datetime) -> Clock:
 
 @dataclass(frozen=True)
 class RunRecord:
-    """What one run of a stage did. The ``source_`` figures cover all input present at its start."""
+    """What one run of a stage did; it has no duration until it ends.
+
+    The ``source_`` figures cover all input present at its start.
+    """
 
     stage: str
     stream_id: str
     started_at: str
-    duration_seconds: float
+    duration_seconds: float | None
     source_files: int
     source_bytes: int
-    n_batches: int
-    counts: dict[str, int]
-    error: str | None
+    n_batches: int = 0
+    counts: dict[str, int] = field(default_factory=dict)
+    error: str | None = None
 
 
 RUN_RECORD_SCHEMA = """
@@ -94,18 +98,18 @@ class Stage:
 
 
 class Run:
-    """A started stage."""
+    """A started stage. It is recorded at its start as well as at its end, so that being killed leaves a trace."""
 
     def __init__(self, stage: Stage, trigger: Mapping[str, bool | str]) -> None:
         self.stage = stage
-        self._started_at = wall_clock()
         self._start_tick = time.monotonic()
-        self._source = stage.source.usage()
         self._counts: Counter[str] = Counter()
         self._n_batches = 0
-        self._record: RunRecord | None = None
+        started_at, source = wall_clock().isoformat(), stage.source.usage()
         writer = stage.stream.writeStream.option("checkpointLocation", stage.progress.path)
         self.query = writer.foreachBatch(self._on_batch).trigger(**trigger).start()
+        self._record = RunRecord(stage.name, self.query.id, started_at, None, source.n_files, source.n_bytes)
+        self._log("started")
 
     def wait(self) -> RunRecord:
         """Block until the stage ends. A failure is recorded and then raised."""
@@ -117,23 +121,22 @@ class Run:
 
     def stop(self) -> RunRecord:
         """Stop the stage and record the run. A batch that is cut short is repeated by the next run."""
-        if self._record is None:
+        if self._record.duration_seconds is None:
             self.query.stop()
             failure = self.query.exception()
-            self._record = RunRecord(
-                stage=self.stage.name,
-                stream_id=self.query.id,
-                started_at=self._started_at.isoformat(),
+            self._record = replace(
+                self._record,
                 duration_seconds=time.monotonic() - self._start_tick,
-                source_files=self._source.n_files,
-                source_bytes=self._source.n_bytes,
                 n_batches=self._n_batches,
                 counts=dict(self._counts),
                 error=None if failure is None else str(failure),
             )
-            self.stage.env.run_log.write_note(f"{self.query.runId}.json", json.dumps(asdict(self._record)))
+            self._log("ended")
         return self._record
 
+    def _log(self, moment: str) -> None:
+        self.stage.env.run_log.write_note(f"{self.query.runId}-{moment}.json", json.dumps(asdict(self._record)))
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, so the label includes the stream's id.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -144,5 +147,6 @@ class Run:
 
 
 def recorded_runs(env: Environment) -> DataFrame:
-    """All run records of an environment."""
-    return env.spark.read.schema(RUN_RECORD_SCHEMA).json(env.run_log.create().path)
+    """The latest record of each run in an environment."""
+    notes = env.spark.read.schema(RUN_RECORD_SCHEMA).json(env.run_log.create().path)
+    return top_per_key(notes, ["stream_id", "started_at"], [F.desc("duration_seconds")], 1, "rank").drop("rank")

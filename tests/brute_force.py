@@ -12,7 +12,8 @@ Point = tuple[float, float]
 def km(a: Point, b: Point) -> float:
     """Great-circle distance between two (latitude, longitude) points."""
     (lat_a, lon_a), (lat_b, lon_b) = map(math.radians, a), map(math.radians, b)
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2), math.sin((lon_b - lon_a) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return 2 * 6371 * math.asin(math.sqrt(min(1.0, haversine)))
 
 
@@ -49,10 +50,15 @@ def dijkstra[T](links: Iterable[tuple[T, T, int]], sources: Iterable[tuple[T, in
 
 def dbscan[T](points: Mapping[T, Point], radius_km: float, min_points: int) -> dict[T, tuple[bool, T | None]]:
     """Whether each named point is core, and its cluster."""
-    near = {name: [other for other in points if km(place, points[other]) <= radius_km] for name, place in points.items()}
+    near = {
+        name: [other for other in points if km(place, points[other]) <= radius_km] for name, place in points.items()
+    }
     cores = {name for name in points if len(near[name]) >= min_points}
     cluster = components((core, other) for core in cores for other in near[core] if other in cores)
-    return {name: (name in cores, min((cluster[other] for other in near[name] if other in cores), default=None)) for name in points}
+    return {
+        name: (name in cores, min((cluster[other] for other in near[name] if other in cores), default=None))
+        for name in points
+    }
 
 
 def in_polygon(point: Point, outline: Sequence[Point]) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pingtrail import schemas
+from pingtrail import schemas, settings
 from pingtrail.environment import Environment
 from pingtrail.streaming.stage import Clock
 
@@ -22,6 +22,17 @@ START = datetime(2024, 3, 1)
 HOUR = 3600
 DAY = 86400
 
+# Makes a handful of rows take the paths meant for crowded keys and tables too large to broadcast,
+# in a session whose time zone is far from UTC.
+STRAINED = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Pacific/Chatham",
+    settings.ROWS_PER_TASK: "16",
+    settings.SLICE_SECONDS: "1000",
+}
+
 TABLE_SCHEMAS = {
     "landing_lines": schemas.LANDED_LINES,
     "bronze_pings": schemas.RAW,
@@ -54,14 +65,20 @@ def ping(truck_id: str, seconds: float, latitude: float = 40.0, longitude: float
     return Ping(truck_id, latitude, longitude, at(seconds), at(seconds + delay), "made-up.json")
 
 
-def truck(truck_id: str | None, driver: str | None = "Ada", depot: str | None = "North", region: str | None = "Lakes") -> tuple:
+def truck(
+    truck_id: str | None, driver: str | None = "Ada", depot: str | None = "North", region: str | None = "Lakes"
+) -> tuple:
     """A roster record; all names are made up."""
     return truck_id, "Make", "Model", 20000, depot, region, driver
 
 
-def ping_line(truck_id: str | None, event_ts: str, latitude: object = 40.0, longitude: object = -90.0, **extra: object) -> str:
+def ping_line(
+    truck_id: str | None, event_ts: str, latitude: object = 40.0, longitude: object = -90.0, **extra: object
+) -> str:
     """A ping as a tracker sends it."""
-    return json.dumps({"truck_id": truck_id, "latitude": latitude, "longitude": longitude, "event_ts": event_ts, **extra})
+    return json.dumps(
+        {"truck_id": truck_id, "latitude": latitude, "longitude": longitude, "event_ts": event_ts, **extra}
+    )
 
 
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:

@@ -7,12 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from pingtrail import settings
 from pingtrail.environment import Environment
 from pingtrail.jobs.migrations import migrate
 from pingtrail.jobs.setup import set_up
 from pingtrail.session import local_session
-from tests.builders import configured
+from tests.builders import STRAINED, configured
 from tests.odd_fleet import write_odd_fleet
 
 SESSION = {
@@ -23,16 +22,6 @@ SESSION = {
     # A join that loses its keys fails the test that runs it.
     "spark.sql.crossJoin.enabled": "false",
 }
-# Makes a handful of rows take the paths meant for crowded keys and tables too large to broadcast,
-# in a session whose time zone is far from UTC.
-STRAINED = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "Pacific/Chatham",
-    settings.ROWS_PER_TASK: "16",
-    settings.SLICE_SECONDS: "1000",
-}
 
 
 @pytest.fixture(scope="session")

@@ -11,7 +11,9 @@ from tests.builders import DAY, HOUR, Ping, at, ping, ping_line, truck, write_da
 
 TRUCKS = ("A", "a", "A ", "", "A‑", "\U0001f69a", "Ａ", "unlisted")
 WEEKS_1024 = 1024 * 7 * DAY
-UNREADABLE_TIMES = (None, "", "no fix", "07/03/2024 10:00", "2024-02-30T10:00:00Z", "2024-03-01T24:00:00", "2024", "12:30:00")
+UNREADABLE_TIMES = (
+    None, "", "no fix", "07/03/2024 10:00", "2024-02-30T10:00:00Z", "2024-03-01T24:00:00", "2024", "12:30:00"
+)
 BROKEN_LINES = (
     "",
     " \t",
@@ -51,7 +53,11 @@ def write_odd_fleet(folder: Path, seed: int = 7) -> str:
             ("Ａ", None, None, None, None, None, None),
         ],
         truck_updates=[
-            (number, at(rng.randrange(-1, 5) * DAY), *truck(rng.choice([*TRUCKS[:5], None, "new"]), rng.choice(["Ada", "Bo", None])))
+            (
+                number,
+                at(rng.randrange(-1, 5) * DAY),
+                *truck(rng.choice([*TRUCKS[:5], None, "new"]), rng.choice(["Ada", "Bo", None])),
+            )
             for number in rng.sample(range(100), 40)
         ],
         geofences=_fences(),
@@ -67,9 +73,13 @@ def _tours(rng: random.Random) -> Iterator[Ping]:
             kph = rng.choice([0, 0.02, 0.02, 50, 70, 130])
             north, east = rng.choice([(1, 0), (0, 1), (-1, 0), (0, -1)])
             for _ in range(rng.randint(1, 6)):
-                step = rng.choice([30, 60, 60] if truck_id == "busy" else [60, 60, 120, 150, 300, 900, 900.000001, 0.25])
+                step = rng.choice(
+                    [30, 60, 60] if truck_id == "busy" else [60, 60, 120, 150, 300, 900, 900.000001, 0.25]
+                )
                 seconds += step
-                latitude, longitude = (degrees + sign * kph * step / HOUR / 111 for degrees, sign in ((latitude, north), (longitude, east)))
+                latitude, longitude = (
+                    degrees + sign * kph * step / HOUR / 111 for degrees, sign in ((latitude, north), (longitude, east))
+                )
                 place = (0.0, 0.0) if rng.random() < 0.02 else (latitude, longitude)
                 arrival = at((seconds // HOUR + rng.choice([1] * 8 + [0, 30])) * HOUR)
                 yield ping(truck_id, seconds, *place)._replace(ingestion_ts=arrival)
@@ -81,7 +91,9 @@ def _special_pings() -> Iterator[Ping]:
     yield ping("only future", WEEKS_1024, delay=DAY - WEEKS_1024)
     for minute in range(-4, 4):
         yield ping("epoch", -1709251200 + minute * 60, -0.0 if minute % 2 else 0.0, 0.0, delay=1709251200 + DAY)
-    corners = [(90.0, 180.0), (90.0, -37.0), (-90.0, -180.0), (10.0, 180.0), (10.0, -179.9995), (40.25, -90.0), (40.5, -89.5)]
+    corners = [
+        (90.0, 180.0), (90.0, -37.0), (-90.0, -180.0), (10.0, 180.0), (10.0, -179.9995), (40.25, -90.0), (40.5, -89.5)
+    ]
     for number, corner in enumerate(corners):
         for minute in (0, 5, 10):
             yield ping(f"corner {number}", DAY + minute * 60, *corner)
@@ -105,9 +117,13 @@ def _raw_pings(rng: random.Random, stored: list[Ping]) -> list[tuple]:
             truck_id, instant = rng.choice(["A", "A", "A", "", "raw only", None]), at(6 * DAY + rng.randrange(40) * 0.5)
             latitude = rng.choice([40.0] * 9 + [41.0, 90.0, 0.0, -0.0, 90.000001, math.nan, -math.inf, None])
             longitude = rng.choice([-90.0] * 12 + [-180.0, 180.5, math.nan, None])
-        spellings = [instant.isoformat(" "), f"{instant.isoformat()}Z", f"{(instant + timedelta(hours=5.5)).isoformat()}+05:30"]
+        spellings = [
+            instant.isoformat(" "), f"{instant.isoformat()}Z", f"{(instant + timedelta(hours=5.5)).isoformat()}+05:30"
+        ]
         text = rng.choice(UNREADABLE_TIMES if rng.random() < 0.1 else spellings)
-        rows.append((truck_id, latitude, longitude, text, at(6 * DAY + rng.randrange(5) * 11 * HOUR), rng.choice("xyz")))
+        rows.append(
+            (truck_id, latitude, longitude, text, at(6 * DAY + rng.randrange(5) * 11 * HOUR), rng.choice("xyz"))
+        )
     # A valid ping, and swapped ones: before it, at its instant, close by, impossibly far, and after a gap.
     swapped = [(60, 10.0, 120.0), (0, 120.0, 10.0), (60, 120.0, 10.0), (120, 120.01, 10.0), (180, 150.0, 10.0)]
     for seconds, *place in [*swapped, (961, 120.0, 10.0)]:
@@ -117,9 +133,13 @@ def _raw_pings(rng: random.Random, stored: list[Ping]) -> list[tuple]:
 
 def _lines(rng: random.Random) -> list[tuple]:
     def line() -> str:
-        extra = rng.choice([{}, {"event_id": None}, {"event_id": f"e{rng.randrange(9)}", "speed_kph": rng.choice([5, "6.5", "n/a"])}])
+        extra = rng.choice(
+            [{}, {"event_id": None}, {"event_id": f"e{rng.randrange(9)}", "speed_kph": rng.choice([5, "6.5", "n/a"])}]
+        )
         event_ts = at(6 * DAY + rng.randrange(15, 25)).isoformat()
-        return ping_line(rng.choice([*TRUCKS[:4], None]), event_ts, rng.choice([40, "41.5", 42.25, "n/a", None, 91]), **extra)
+        return ping_line(
+            rng.choice([*TRUCKS[:4], None]), event_ts, rng.choice([40, "41.5", 42.25, "n/a", None, 91]), **extra
+        )
 
     shared = [line() for _ in range(20)]
     files = {

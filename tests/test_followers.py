@@ -25,7 +25,9 @@ ORDER_FREE = [
     live.enrich_ping_stream,
     monitoring.quarantine_rejected_pings,
 ]
-IN_ARRIVAL_ORDER = [live.position_change_feed, live.stream_geofence_events, live.stream_silence_alerts, tracking.dedupe_by_event_id]
+IN_ARRIVAL_ORDER = [
+    live.position_change_feed, live.stream_geofence_events, live.stream_silence_alerts, tracking.dedupe_by_event_id
+]
 
 
 @pytest.fixture
@@ -101,7 +103,9 @@ def test_a_silence_alert_opens_on_other_trucks_pings_and_closes_on_a_late_one(en
 
 
 def test_a_fault_alert_is_withdrawn_when_valid_pings_dilute_it(spark, env):
-    valid, invalid = (("A", latitude, 0.0, "2024-03-01T00:00:00Z", at(HOUR), "made-up.json") for latitude in (0.0, None))
+    valid, invalid = (
+        ("A", latitude, 0.0, "2024-03-01T00:00:00Z", at(HOUR), "made-up.json") for latitude in (0.0, None)
+    )
     for arriving, expected in (([valid] * 16 + [invalid] * 4, [("A", at(0), 20, 4)]), ([valid], [])):
         env.raw.append(frame(spark, arriving, schemas.RAW))
         fault_alert_stage(env).run()

@@ -38,7 +38,9 @@ def test_only_whole_iso_times_are_readable(any_spark):
 
 
 def test_dates_and_hours_are_utc_also_before_1970(strained):
-    times = frame(strained, [(datetime(2024, 3, 7, 23, 59),), (datetime(1969, 12, 31, 23, 59, 59, 999999),)], "ts timestamp")
+    times = frame(
+        strained, [(datetime(2024, 3, 7, 23, 59),), (datetime(1969, 12, 31, 23, 59, 59, 999999),)], "ts timestamp"
+    )
     assert rows(times.select(utc_date("ts"), utc_hour("ts"))) == [(date(2024, 3, 7), 23), (date(1969, 12, 31), 23)]
 
 
@@ -49,7 +51,9 @@ def test_floor_division_is_exact_beyond_float_precision(spark):
 
 def test_great_circle_distance(spark):
     pairs = [(40, -90, 40, -90), (0, 0, 0, 180), (10, 179.9, 10, -179.9), (90, 0, 90, 77), (41.9, -87.6, -41.9, 92.4)]
-    places = frame(spark, [*pairs, (None, 0, 0, 0)], "a_latitude double, a_longitude double, b_latitude double, b_longitude double")
+    places = frame(
+        spark, [*pairs, (None, 0, 0, 0)], "a_latitude double, a_longitude double, b_latitude double, b_longitude double"
+    )
     *distances, unknown = (km for (km,) in rows(places.select(great_circle_km(point("a_"), point("b_")))))
     assert distances[0] == 0 and unknown is None
     assert distances == pytest.approx([brute_force.km(pair[:2], pair[2:]) for pair in pairs], abs=1e-3)
@@ -95,12 +99,23 @@ def damaged_lines(n: int) -> list[str]:
     """A line with all kinds of values, cut and spliced at random."""
     rng = random.Random(1)
     whole = r'{"id": "a\"b\\", "n": -1.5e3, "o": {"id": [1, {}], "id": 2}, "t": true, "z": null, "n": "5", "éé": []}'
-    cuts = (sorted((start := rng.randrange(len(whole) + 1), min(len(whole), start + rng.choice([0, 1, 2, 9, 99])))) for _ in range(n))
+    cuts = (
+        sorted((start := rng.randrange(len(whole) + 1), min(len(whole), start + rng.choice([0, 1, 2, 9, 99]))))
+        for _ in range(n)
+    )
     return [whole[:start] + rng.choice(["", "", *'{}[]",:\\ x1']) + whole[end:] for start, end in cuts]
 
 
 def test_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
-    kinds = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array", type(None): "null"}
+    kinds = {
+        str: "string",
+        int: "number",
+        float: "number",
+        bool: "boolean",
+        dict: "object",
+        list: "array",
+        type(None): "null",
+    }
     lines = frame(spark, zip(damaged_lines(4000)), "raw_line string")
     n_objects = 0
     for line, fields, record, names in rows(with_record(with_field_types(lines), ["id"])):
@@ -114,5 +129,7 @@ def test_damaged_lines_are_read_as_a_strict_parser_reads_them(spark):
         n_objects += 1
         assert record["id"] == parsed.get("id") or not isinstance(parsed["id"], str), line
         assert set(names) == set(parsed), line
-        assert dict(field.values() for field in fields) == {name: kinds[type(value)] for name, value in parsed.items()}, line
+        assert dict(field.values() for field in fields) == {
+            name: kinds[type(value)] for name, value in parsed.items()
+        }, line
     assert 400 < n_objects < 3600

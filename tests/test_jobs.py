@@ -22,15 +22,22 @@ def test_a_repeated_export_replaces_the_earlier_one(spark, tmp_path):
     target = Folder.at(spark, str(tmp_path))
     export_tracks(history(spark, [ping("A", 0), ping("A", DAY)]), target)
     current = export_tracks(history(spark, [ping('B "quoted"', DAY), ping('B "quoted"', 2 * DAY)]), target)
-    assert sorted(folder.name for folder in Path(current.path).glob("event_date=*")) == ["event_date=2024-03-02", "event_date=2024-03-03"]
-    assert_same_rows(rows(read_tracks(current).select("truck_id", "hour_start")), [('B "quoted"', at(DAY)), ('B "quoted"', at(2 * DAY))])
+    assert sorted(folder.name for folder in Path(current.path).glob("event_date=*")) == [
+        "event_date=2024-03-02", "event_date=2024-03-03"
+    ]
+    assert_same_rows(
+        rows(read_tracks(current).select("truck_id", "hour_start")),
+        [('B "quoted"', at(DAY)), ('B "quoted"', at(2 * DAY))],
+    )
 
 
 def test_the_field_catalog_grows_and_counts_each_file_once(spark, env):
     first, second = ("1.json", 1, at(0), '{"old": 1, "old": "x"}'), ("2.json", 1, at(9), '{"truck_id": null}')
     for lines in ([first], [first, second], [second]):
         catalog_fields(env, frame(spark, lines, schemas.LANDED_LINES))
-    assert_same_rows(rows(schema_drift(env)), [("old", "string", 1, 1, at(0), True), ("truck_id", "null", 1, 1, at(9), False)])
+    assert_same_rows(
+        rows(schema_drift(env)), [("old", "string", 1, 1, at(0), True), ("truck_id", "null", 1, 1, at(9), False)]
+    )
 
 
 def test_a_broken_line_is_quarantined_once(spark, env):
@@ -71,7 +78,8 @@ def test_a_new_days_sketch_combines_with_the_stored_ones(spark, env):
 
 def test_chatty_trucks_stand_out_from_more_trucks_than_the_sketch_can_hold(spark):
     lot = F.col("id") % 1000
-    truck_id = F.when(lot < 10, "").when(lot < 17, "nearly").when(lot < 350, "flood").otherwise(F.col("id").cast("string"))
+    frequent = F.when(lot < 10, "").when(lot < 17, "nearly").when(lot < 350, "flood")
+    truck_id = frequent.otherwise(F.col("id").cast("string"))
     raw = spark.range(200_000).select(truck_id.alias("truck_id"), F.timestamp_seconds(F.lit(0)).alias("ingestion_ts"))
     estimates = {truck_id: estimate for _, truck_id, _, estimate in rows(chatty_trucks(raw))}
     assert estimates.keys() == {"", "flood"}

@@ -24,25 +24,34 @@ def test_whole_rows_are_picked_and_ties_are_repeatable(spark):
 def test_upsert_overwrites_with_nulls_and_deletes_nothing(spark):
     stored = frame(spark, [("x", 1, "a", "b"), ("y", 1, "a", "b")], VERSIONED)
     incoming = frame(spark, [("x", 0, None, "c"), ("X", 0, "d", "e")], VERSIONED)
-    assert_same_rows(rows(keyed.upsert(stored, incoming, ["id"])), [("x", 0, None, "c"), ("X", 0, "d", "e"), ("y", 1, "a", "b")])
+    assert_same_rows(
+        rows(keyed.upsert(stored, incoming, ["id"])), [("x", 0, None, "c"), ("X", 0, "d", "e"), ("y", 1, "a", "b")]
+    )
     assert rows(keyed.absent_from(stored, incoming, ["id"])) == [("X", 0, "d", "e")]
 
 
-versions = st.dictionaries(st.sampled_from(["", "a", "A", "a "]), st.tuples(st.integers(0, 2), st.sampled_from(["p", "q", None])))
+versions = st.dictionaries(
+    st.sampled_from(["", "a", "A", "a "]), st.tuples(st.integers(0, 2), st.sampled_from(["p", "q", None]))
+)
 
 
 @settings(max_examples=15, deadline=None, derandomize=True)
 @given(stored=versions, incoming=versions)
 def test_only_a_strictly_newer_version_replaces_a_row(spark, stored, incoming):
     expected = stored | {key: row for key, row in incoming.items() if key not in stored or row[0] > stored[key][0]}
-    old, new = (frame(spark, [(key, *row) for key, row in side.items()], "id string, version int, a string") for side in (stored, incoming))
+    old, new = (
+        frame(spark, [(key, *row) for key, row in side.items()], "id string, version int, a string")
+        for side in (stored, incoming)
+    )
     merged = keyed.upsert_newer(old, new, ["id"], ["version"])
     assert_same_rows(rows(merged), [(key, *row) for key, row in expected.items()])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_a_plain_one(strained, how):
-    left = frame(strained, [(["hot", "hot", "unmatched", None, f"k{n}"][n % 5], n) for n in range(200)], "key string, n int")
+    left = frame(
+        strained, [(["hot", "hot", "unmatched", None, f"k{n}"][n % 5], n) for n in range(200)], "key string, n int"
+    )
     right = frame(strained, [("hot", 1), ("hot", 2), ("k4", 3), (None, 4), ("unused", 5)], "key string, m int")
     assert_same_rows(rows(joins.join_lookup(left, right, ["key"], ["n"], how)), rows(left.join(right, "key", how)))
 

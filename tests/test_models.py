@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from datetime import UTC
 from statistics import fmean, median
 
 import pytest
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
+from pingtrail.analytics.tracks import stops, stops_known_before
 from pingtrail.models.anomalies import unusual_days
 from pingtrail.models.home_depot import suggest_depots
 from pingtrail.models.next_stop import backtest_next_stops
@@ -35,11 +37,14 @@ def drive(truck_id, start, origin, destination, minutes):
 
 
 def test_trip_durations_beat_the_median(spark, sample_data):
-    _, held_out = run_sql(sample_data, f"WITH {TRIPS} SELECT truck_id, start_ts, seconds FROM trips WHERE start_ts >= {CUTOFF}")
+    _, held_out = run_sql(
+        sample_data, f"WITH {TRIPS} SELECT truck_id, start_ts, seconds FROM trips WHERE start_ts >= {CUTOFF}"
+    )
     _, [(usual,)] = run_sql(sample_data, f"WITH {TRIPS} SELECT median(seconds) FROM trips WHERE end_ts < {CUTOFF}")
     result = rows(learning.predict_trip_duration(spark, sample_data))
     assert_same_rows([row[:3] for row in result], held_out)
-    assert fmean(abs(actual - guess) for *_, actual, guess in result) <= 0.6 * fmean(abs(row[2] - usual) for row in result)
+    flat_error = fmean(abs(actual - usual) for *_, actual, _ in result)
+    assert fmean(abs(actual - guess) for *_, actual, guess in result) <= 0.6 * flat_error
 
 
 def test_a_trips_own_duration_does_not_inform_its_prediction(spark):
@@ -71,17 +76,34 @@ def test_next_stops_are_often_exactly_right(spark, sample_data):
 
 def test_next_stops_follow_the_past_even_when_the_present_differs(any_spark):
     def halts(truck_id, day, *latitudes):
-        return [row for hour, y in enumerate(latitudes) for row in drive(truck_id, day * DAY + hour * HOUR, (y, 5), (y, 5), 6)]
+        return [
+            row
+            for hour, y in enumerate(latitudes)
+            for row in drive(truck_id, day * DAY + hour * HOUR, (y, 5), (y, 5), 6)
+        ]
 
     pings = [*halts("A", 0, 1, 2, 1, 2), *halts("A", 9, 1, 3, 1, 3, 1, 3), *halts("new", 9, 1, 7, 8)]
-    guesses = {(row["truck_id"], row["start_ts"].hour): row["predicted_row"] for row in records(backtest_next_stops(history(any_spark, pings)))}
+    guesses = {
+        (row["truck_id"], row["start_ts"].hour): row["predicted_row"]
+        for row in records(backtest_next_stops(history(any_spark, pings)))
+    }
     assert [guesses["A", hour] for hour in (0, 2, 4)] == [200, 200, 200]
     assert (guesses["new", 0], guesses["new", 1]) == (200, 700)
 
 
+@pytest.mark.parametrize("seconds", [0, 300, 301, 9000])
+def test_a_stop_is_known_exactly_if_the_earlier_pings_show_it(spark, seconds):
+    pings = history(spark, drive("A", 0, (40, -90), (40, -90), 20))
+    instant = F.lit(at(seconds).replace(tzinfo=UTC))
+    known = stops_known_before(pings, instant).where("known")
+    assert known.count() == stops(pings.where(F.col("event_ts") < instant)).count() == (seconds > 300)
+
+
 def test_home_depots_mostly_agree_with_the_roster(spark, sample_data):
     result = rows(learning.infer_home_depot(spark, sample_data))
-    _, labels = run_sql(sample_data, "SELECT DISTINCT truck_id, home_depot FROM silver_pings LEFT JOIN truck_details USING (truck_id)")
+    _, labels = run_sql(
+        sample_data, "SELECT DISTINCT truck_id, home_depot FROM silver_pings LEFT JOIN truck_details USING (truck_id)"
+    )
     assert_same_rows([row[:2] for row in result], labels)
     assert all(guess is not None for *_, guess in result)
     assert fmean(listed == guess for _, listed, guess in result if listed is not None) >= 0.85
@@ -104,7 +126,8 @@ def test_a_trucks_own_label_never_informs_its_depot(spark, depots, expected):
 
 
 def test_the_volume_forecast_beats_each_regions_mean(spark, sample_data):
-    sql = f"WITH {PINGS} SELECT region, date_trunc('hour', ingestion_ts) FROM pings LEFT JOIN truck_details USING (truck_id)"
+    sql = f"""WITH {PINGS}
+        SELECT region, date_trunc('hour', ingestion_ts) FROM pings LEFT JOIN truck_details USING (truck_id)"""
     arrived = Counter(run_sql(sample_data, sql)[1])
     result = rows(learning.forecast_ping_volume(spark, sample_data))
     regions, first_held_out = {region for region, _ in arrived}, min(hour for _, hour, _, _ in result)
@@ -117,10 +140,19 @@ def test_the_volume_forecast_beats_each_regions_mean(spark, sample_data):
 
 
 def test_the_volume_forecast_does_not_see_the_last_day(spark):
-    pings = history(spark, [ping("A", 3 * DAY), ping("A", 4 * DAY), *(ping(truck_id, 5 * DAY + second) for truck_id in "AB" for second in range(50))])
+    pings = history(
+        spark,
+        [
+            ping("A", 3 * DAY),
+            ping("A", 4 * DAY),
+            *(ping(truck_id, 5 * DAY + second) for truck_id in "AB" for second in range(50)),
+        ],
+    )
     result = rows(backtest_volume(pings, frame(spark, [truck("A")], schemas.ROSTER)))
     assert len(result) == 48
-    assert_same_rows([row for row in result if any(row[2:])], [("Lakes", at(5 * DAY), 50, 1.0), (None, at(5 * DAY), 50, 0.0)])
+    assert_same_rows(
+        [row for row in result if any(row[2:])], [("Lakes", at(5 * DAY), 50, 1.0), (None, at(5 * DAY), 50, 0.0)]
+    )
 
 
 @pytest.mark.parametrize("n_spots", [0, 1, 3, 8, 9])
@@ -178,7 +210,9 @@ def test_a_known_road_map_is_recovered_from_noisy_sparse_tracks(spark):
     assert found["n_arms"] == 3 and brute_force.km((found["latitude"], found["longitude"]), junction) < 0.25
     roads = records(network.roads())
     assert {(road["from_junction_id"], road["to_junction_id"]) for road in roads} == {(found["junction_id"], None)}
-    assert sorted(road["length_km"] for road in roads) == pytest.approx(sorted(brute_force.km(junction, arm) for arm in arms), rel=0.08)
+    assert sorted(road["length_km"] for road in roads) == pytest.approx(
+        sorted(brute_force.km(junction, arm) for arm in arms), rel=0.08
+    )
 
     snapped = records(network.snap(table))
     assert len(snapped) == len(pings) and all(row["road_id"] is not None for row in snapped)

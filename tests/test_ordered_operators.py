@@ -44,7 +44,9 @@ def test_previous_rows_are_found_across_slices(sliced, timelines, within):
 
 def test_both_neighbours_are_found_across_slices(sliced, timelines):
     padded = [[(None, None, None), *timeline, (None, None, None)] for timeline in timelines]
-    expected = [(*row, *before[1:], *after[1:]) for line in padded for before, row, after in zip(line, line[1:], line[2:])]
+    expected = [
+        (*row, *before[1:], *after[1:]) for line in padded for before, row, after in zip(line, line[1:], line[2:])
+    ]
     found = sequences.with_neighbours(as_frame(sliced, timelines), ["key"], "ts", ["value"])
     assert_same_rows(rows(found.drop(sequences.SLICE)), expected)
 
@@ -57,12 +59,25 @@ def test_the_earlier_maximum_starts_from_the_initial_value(sliced, timelines):
         for index, row in enumerate(timeline)
     ]
     starts = frame(sliced, [(key, value) for key, (value,) in initial.items()], "key string, value int")
-    assert_same_rows(rows(sequences.with_earlier_max(as_frame(sliced, timelines), ["key"], "ts", "value", "peak", starts)), expected)
+    assert_same_rows(
+        rows(sequences.with_earlier_max(as_frame(sliced, timelines), ["key"], "ts", "value", "peak", starts)), expected
+    )
 
 
 def test_facts_get_the_version_in_force_at_their_time(sliced):
-    versions = frame(sliced, [("a", None, 0), ("a", at(100), None), ("a", at(500), 2), ("b", at(100), 3)], "key string, since timestamp, v int")
-    expected = [("a", at(99), 0), ("a", at(100), None), ("a", at(500), 2), ("a", at(9000), 2), ("b", at(0), None), ("c", at(0), None)]
+    versions = frame(
+        sliced,
+        [("a", None, 0), ("a", at(100), None), ("a", at(500), 2), ("b", at(100), 3)],
+        "key string, since timestamp, v int",
+    )
+    expected = [
+        ("a", at(99), 0),
+        ("a", at(100), None),
+        ("a", at(500), 2),
+        ("a", at(9000), 2),
+        ("b", at(0), None),
+        ("c", at(0), None),
+    ]
     facts = frame(sliced, [row[:2] for row in expected], "key string, ts timestamp")
     assert_same_rows(rows(sequences.join_as_of(facts, versions, ["key"], "ts", "since")), expected)
 
@@ -75,7 +90,9 @@ def test_chains_are_merged_across_slices(sliced, timelines):
             if linked:
                 expected.append((timeline[0][0], links[0][0][1], links[-1][1][1], sum(end[2] for _, end in links)))
     paired = sequences.with_previous(as_frame(sliced, timelines), ["key"], "ts")
-    links = paired.withColumnsRenamed({"previous_ts": "start_ts", "ts": "end_ts"}).where("start_ts IS NOT NULL AND value >= 10")
+    links = paired.withColumnsRenamed({"previous_ts": "start_ts", "ts": "end_ts"}).where(
+        "start_ts IS NOT NULL AND value >= 10"
+    )
     assert_same_rows(rows(sequences.merge_chains(links, ["key"], {"value": F.sum})), expected)
 
 
@@ -87,9 +104,15 @@ def test_values_at_ranks_are_exact_over_the_whole_range(any_spark):
         "mixed": [rng.randrange(2 ** rng.randrange(1, 50)) for _ in range(301)],
         None: [7],
     }
-    table = frame(any_spark, [*((key, value) for key, values in groups.items() for value in values), ("empty", None)], "key string, value long")
+    table = frame(
+        any_spark,
+        [*((key, value) for key, values in groups.items() for value in values), ("empty", None)],
+        "key string, value long",
+    )
     wanted = {"least": lambda n: F.lit(1), "middle": lambda n: F.ceil(n / 2), "greatest": lambda n: n}
-    expected = [(key, min(values), sorted(values)[(len(values) - 1) // 2], max(values)) for key, values in groups.items()]
+    expected = [
+        (key, min(values), sorted(values)[(len(values) - 1) // 2], max(values)) for key, values in groups.items()
+    ]
     assert_same_rows(rows(ranks.values_at_ranks(table, ["key"], "value", wanted)), expected)
 
 

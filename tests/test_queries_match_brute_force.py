@@ -51,7 +51,9 @@ def grouped(items, key):
 
 def test_stop_hotspots(case):
     clusters = brute_force.dbscan(stop_places(case), 0.1, 5)
-    expected = [(truck_id, start_ts, core, *(name or (None, None))) for (start_ts, truck_id), (core, name) in clusters.items()]
+    expected = [
+        (truck_id, start_ts, core, *(name or (None, None))) for (start_ts, truck_id), (core, name) in clusters.items()
+    ]
     assert any(core for core, _ in clusters.values())
     assert_same_rows(rows(places.stop_hotspots(*case)), expected)
 
@@ -89,7 +91,9 @@ def test_the_health_report_accounts_for_each_days_files_and_lines(case):
 def test_service_areas(case):
     cells = grouped(all_pings(case), lambda ping: cell(ping.latitude, ping.longitude))
     busy = {key for key, pings in cells.items() if len({ping.truck_id for ping in pings}) >= 3}
-    touching = (((row, col), (row + north, col + east)) for row, col in busy for north, east in product((-1, 0, 1), repeat=2))
+    touching = (
+        ((row, col), (row + north, col + east)) for row, col in busy for north, east in product((-1, 0, 1), repeat=2)
+    )
     area_of = brute_force.components(edge for edge in touching if edge[1] in busy)
     expected = []
     for area, members in grouped(busy, area_of.get).items():
@@ -99,10 +103,14 @@ def test_service_areas(case):
 
 
 def test_depot_drive_times(case):
-    legs = select(case, f"WITH {LEGS} SELECT start_latitude, start_longitude, end_latitude, end_longitude, duration_seconds FROM legs WHERE moving")
-    depots = select(case, "SELECT latitude, longitude, fence_id FROM geofences WHERE kind = 'depot' AND abs(latitude) <= 90 AND abs(longitude) <= 180")
+    legs_sql = f"""WITH {LEGS}
+        SELECT start_latitude, start_longitude, end_latitude, end_longitude, duration_seconds FROM legs WHERE moving"""
+    depots_sql = """SELECT latitude, longitude, fence_id FROM geofences
+        WHERE kind = 'depot' AND abs(latitude) <= 90 AND abs(longitude) <= 180"""
+    legs, depots = select(case, legs_sql), select(case, depots_sql)
     best = brute_force.dijkstra(
-        [(cell(*leg[:2]), cell(*leg[2:4]), math.ceil(leg[4])) for leg in legs], [(cell(*depot[:2]), depot[2]) for depot in depots]
+        [(cell(*leg[:2]), cell(*leg[2:4]), math.ceil(leg[4])) for leg in legs],
+        [(cell(*depot[:2]), depot[2]) for depot in depots],
     )
     assert len(best) > 10 * len(depots)
     assert_same_rows(rows(places.depot_drive_times(*case)), [(*key, *value) for key, value in best.items()])
@@ -118,7 +126,9 @@ def check_simplified(case):
         indexes = [index for index, ping in enumerate(track) if ping[:4] in kept]
         assert (indexes[0], indexes[-1]) == (0, len(track) - 1)
         for a, b in pairwise(indexes):
-            assert all(brute_force.distance_to_segment(point, line[a], line[b]) <= 0.0005 + 1e-12 for point in line[a:b])
+            assert all(
+                brute_force.distance_to_segment(point, line[a], line[b]) <= 0.0005 + 1e-12 for point in line[a:b]
+            )
         textbook += brute_force.douglas_peucker_size(line, 0.0005)
     return len(kept), textbook
 
@@ -139,7 +149,9 @@ def test_active_trucks_are_estimated_within_five_percent(case):
     assert_same_rows([row[:4] for row in result], [(*key, len(pings)) for key, pings in days.items()])
     for row, col, date, _, *estimates in result:
         for span, estimate in zip((1, 7), estimates):
-            window = [pings for key, pings in days.items() if key[:2] == (row, col) and 0 <= (date - key[2]).days < span]
+            window = [
+                pings for key, pings in days.items() if key[:2] == (row, col) and 0 <= (date - key[2]).days < span
+            ]
             assert estimate == pytest.approx(len({ping.truck_id for pings in window for ping in pings}), rel=0.05)
 
 
@@ -157,7 +169,11 @@ def test_speed_percentiles_are_within_half_a_percent_of_their_rank(case):
 
 
 def test_chatty_trucks_are_all_found_and_no_quiet_ones(case):
-    sent = Counter(select(case, f"WITH {RAW_PINGS} SELECT CAST(ingestion_ts AS DATE), truck_id FROM raw WHERE truck_id IS NOT NULL"))
+    sent = Counter(
+        select(
+            case, f"WITH {RAW_PINGS} SELECT CAST(ingestion_ts AS DATE), truck_id FROM raw WHERE truck_id IS NOT NULL"
+        )
+    )
     day_rows = Counter(date for date, _ in sent.elements())
     reported = {row[:2]: row[2:] for row in rows(fleet.approx_chatty_trucks(*case))}
     assert {key for key, n in sent.items() if n >= 0.01 * day_rows[key[0]]} <= set(reported)
@@ -167,7 +183,10 @@ def test_chatty_trucks_are_all_found_and_no_quiet_ones(case):
 
 def test_a_tenth_of_each_region_is_copied_whole(case):
     trucks = records(administration.sample_test_fleet(*case))
-    counted = select(case, "SELECT truck_id, region, count(*) FROM silver_pings LEFT JOIN truck_details USING (truck_id) GROUP BY ALL")
+    counted = select(
+        case,
+        "SELECT truck_id, region, count(*) FROM silver_pings LEFT JOIN truck_details USING (truck_id) GROUP BY ALL",
+    )
     assert_same_rows([(truck["truck_id"], truck["region"], truck["n_pings"]) for truck in trucks], counted)
     assert all(truck["n_copied"] == truck["n_pings"] * truck["chosen"] for truck in trucks)
     for region in grouped(trucks, lambda truck: truck["region"]).values():
@@ -176,12 +195,16 @@ def test_a_tenth_of_each_region_is_copied_whole(case):
 
 
 def test_exported_features_give_back_every_ping_exactly(case):
-    hours = grouped(all_pings(case), lambda ping: (ping.truck_id, ping.event_ts.replace(minute=0, second=0, microsecond=0)))
+    hours = grouped(
+        all_pings(case), lambda ping: (ping.truck_id, ping.event_ts.replace(minute=0, second=0, microsecond=0))
+    )
     for row in records(administration.export_hourly_tracks(*case)):
         feature = json.loads(row["feature"])
         hour_start = datetime.strptime(feature["properties"]["hour_start"], "%Y-%m-%dT%H:%M:%SZ")
         line = [[ping.longitude, ping.latitude] for ping in hours.pop((feature["properties"]["truck_id"], hour_start))]
-        geometry = {"type": "LineString", "coordinates": line} if len(line) > 1 else {"type": "Point", "coordinates": line[0]}
+        geometry = {"type": "LineString", "coordinates": line} if len(line) > 1 else {
+            "type": "Point", "coordinates": line[0]
+        }
         assert (feature["type"], feature["geometry"]) == ("Feature", geometry)
     assert not hours
 

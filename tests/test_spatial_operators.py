@@ -49,14 +49,20 @@ def awkward_points(seed):
 
 
 def numbered(spark, points, name="id"):
-    return frame(spark, [(number, *point) for number, point in enumerate(points)], f"{name} long, latitude double, longitude double")
+    return frame(
+        spark,
+        [(number, *point) for number, point in enumerate(points)],
+        f"{name} long, latitude double, longitude double",
+    )
 
 
 def test_pairs_within_a_radius(any_spark):
     points = awkward_points(1)
     table = numbered(any_spark, points).withColumn("slot", F.col("id") % 2)
     expected = [
-        (a % 2, a, b) for a, b in combinations(range(len(points)), 2) if a % 2 == b % 2 and brute_force.km(points[a], points[b]) <= 0.1
+        (a % 2, a, b)
+        for a, b in combinations(range(len(points)), 2)
+        if a % 2 == b % 2 and brute_force.km(points[a], points[b]) <= 0.1
     ]
     assert_same_rows(rows(pairs_within(table, ["slot"], "id", 0.1)), expected)
 
@@ -68,7 +74,9 @@ def test_nearest_targets_at_any_distance(spark, n_targets, few):
     expected = [
         (number, target, distance, rank)
         for number, site in enumerate(sites)
-        for rank, (distance, target) in enumerate(sorted((brute_force.km(site, place), i) for i, place in enumerate(targets))[:3], start=1)
+        for rank, (distance, target) in enumerate(
+            sorted((brute_force.km(site, place), i) for i, place in enumerate(targets))[:3], start=1
+        )
     ]
     assert_same_rows(rows(found), expected)
 
@@ -93,17 +101,32 @@ def test_density_clusters(any_spark):
 @pytest.mark.parametrize(("metres_apart", "n_clusters"), [(99.5, 1), (100.5, 2)])
 def test_two_crowds_right_at_the_radius(spark, metres_apart, n_clusters):
     rng, shift = random.Random(6), metres_apart * METRE / math.sqrt(2)
-    kerbs = [(along + side * shift, 30 - along + side * shift) for side in (0, 1) for along in (rng.uniform(0, 40 * METRE) for _ in range(60))]
+    kerbs = [
+        (along + side * shift, 30 - along + side * shift)
+        for side in (0, 1)
+        for along in (rng.uniform(0, 40 * METRE) for _ in range(60))
+    ]
     assert len(check_clusters(spark, kerbs, few=2)) == n_clusters
 
 
 def test_points_in_polygons_with_borders_and_corners(any_spark):
     rng = random.Random(8)
-    outlines = [[(rng.randint(-8, 8) / 8, rng.randint(-8, 8) / 8) for _ in range(rng.choice([4, 5, 9, 150]))] for _ in range(10)]
+    outlines = [
+        [(rng.randint(-8, 8) / 8, rng.randint(-8, 8) / 8) for _ in range(rng.choice([4, 5, 9, 150]))] for _ in range(10)
+    ]
     points = [(row / 16, col / 16) for row in range(-18, 19, 1) for col in range(-18, 19, 3)]
-    fences = frame(any_spark, [(number, None, None, None, None, outline) for number, outline in enumerate(outlines)], schemas.GEOFENCES)
+    fences = frame(
+        any_spark,
+        [(number, None, None, None, None, outline) for number, outline in enumerate(outlines)],
+        schemas.GEOFENCES,
+    )
     inside = FenceIndex.build(fences).containing(numbered(any_spark, points), ["id"]).select("id", "fence_id")
-    expected = [(i, j) for j, outline in enumerate(outlines) for i, point in enumerate(points) if brute_force.in_polygon(point, outline)]
+    expected = [
+        (i, j)
+        for j, outline in enumerate(outlines)
+        for i, point in enumerate(points)
+        if brute_force.in_polygon(point, outline)
+    ]
     assert_same_rows(rows(inside), expected)
 
 
@@ -115,14 +138,21 @@ def test_a_two_corner_outline_holds_nothing_even_if_it_is_closed(spark):
 def test_connected_components_of_a_long_chain_a_star_and_noise(any_spark):
     rng = random.Random(9)
     chain = list(pairwise(rng.sample(range(-150, 150), 300)))
-    edges = [*chain, *((1100, leaf) for leaf in range(1000, 1100)), (5000, 5000), *(rng.choices(range(2000, 2200), k=2) for _ in range(120))]
+    edges = [
+        *chain,
+        *((1100, leaf) for leaf in range(1000, 1100)),
+        (5000, 5000),
+        *(rng.choices(range(2000, 2200), k=2) for _ in range(120)),
+    ]
     found = connected_components(frame(any_spark, rng.sample(edges, len(edges)), "a long, b long"), F.col("a") % 5)
     assert_same_rows(rows(found), brute_force.components(edges).items())
 
 
 def test_shortest_paths_across_tiles_with_ties_and_one_way_links(any_spark):
     rng = random.Random(10)
-    links = [(node, node + step, rng.randint(0, 2)) for node in range(120) for step in (-7, -1, 1, 5) if rng.random() < 0.6]
+    links = [
+        (node, node + step, rng.randint(0, 2)) for node in range(120) for step in (-7, -1, 1, 5) if rng.random() < 0.6
+    ]
     sources = [(3, 9), (3, 4), (60, 2), (64, 1), (999, 5)]
     found = shortest_paths(
         frame(any_spark, [*links, (500, 3, 1)], "node long, target long, cost long"),
@@ -137,7 +167,9 @@ def test_similar_sets_are_all_found(any_spark, threshold):
     rng = random.Random(11)
     bases = [set(rng.sample(range(40), rng.randint(3, 20))) for _ in range(6)]
     sets = [rng.choice(bases) ^ set(rng.sample(range(40), rng.choice([0, 0, 1, 2, 4]))) | {-1} for _ in range(90)]
-    table = frame(any_spark, [(owner, sorted(members)) for owner, members in enumerate(sets)], "owner int, members array<long>")
+    table = frame(
+        any_spark, [(owner, sorted(members)) for owner, members in enumerate(sets)], "owner int, members array<long>"
+    )
     overlaps = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2))
     assert_same_rows(rows(similar_sets(table, threshold)), [row for row in overlaps if row[2] >= threshold * row[3]])
 
@@ -168,7 +200,9 @@ LINES = {
 
 def test_simplifying_keeps_as_few_points_as_douglas_peucker(spark):
     kept = simplify(spark, LINES, 0.05)
-    assert {key: len(points) for key, points in kept.items()} == {key: brute_force.douglas_peucker_size(line, 0.05) for key, line in LINES.items()}
+    assert {key: len(points) for key, points in kept.items()} == {
+        key: brute_force.douglas_peucker_size(line, 0.05) for key, line in LINES.items()
+    }
 
 
 def test_a_line_beyond_the_row_limit_is_simplified_in_stretches(strained):

@@ -159,8 +159,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_archived_lines_become_the_files_they_were(spark, env):
-    lines = [("b=1 %.json", 7, START, "é last"), ("b=1 %.json", 2, START, ""), ("a.json", 1, START, " x "), ("c.json", 1, START, "later")]
-    waves = frame(spark, lines, schemas.LANDED_LINES).withColumn("wave", F.when(F.col("source_file") == "c.json", 10).otherwise(9))
+    lines = [
+        ("b=1 %.json", 7, START, "é last"),
+        ("b=1 %.json", 2, START, ""),
+        ("a.json", 1, START, " x "),
+        ("c.json", 1, START, "later"),
+    ]
+    waves = frame(spark, lines, schemas.LANDED_LINES).withColumn(
+        "wave", F.when(F.col("source_file") == "c.json", 10).otherwise(9)
+    )
     landed = []
     for wave in restore_files(waves, env.landing, env.folder):
         files = sorted(Path(env.landing.path).rglob("*.json"), key=lambda file: file.stat().st_mtime_ns)

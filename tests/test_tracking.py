@@ -73,11 +73,19 @@ def test_three_runs_with_repeats_rejects_a_late_ping_and_a_roster_change(spark,
     stamps = positions(env, "position_updated_at")
 
     seed_roster(env, frame(spark, [truck("T1", "Di"), truck("T2", None)], schemas.ROSTER))
-    land(env, "2.json", ping_line("T1", "2024-01-01T10:05:00.25Z", 10.0), ping_line("T1", "2023-12-01T00:00:00Z"), ping_line("T2", ELEVEN, 42.0))
+    land(
+        env,
+        "2.json",
+        ping_line("T1", "2024-01-01T10:05:00.25Z", 10.0),
+        ping_line("T1", "2023-12-01T00:00:00Z"),
+        ping_line("T2", ELEVEN, 42.0),
+    )
     run_tracking(env, clock=clock)
     assert (env.raw.read().count(), env.history.read().count()) == (15, 6)
     assert positions(env, "latitude", "driver") == {"T1": (41.8, "Ada"), "T2": (42.0, None), "T9": (0.0, None)}
-    assert [truck_id for truck_id, stamp in positions(env, "position_updated_at").items() if stamp != stamps[truck_id]] == ["T2"]
+    assert [
+        truck_id for truck_id, stamp in positions(env, "position_updated_at").items() if stamp != stamps[truck_id]
+    ] == ["T2"]
 
     before = contents(env)
     assert [record.n_batches for record in run_tracking(env, clock=clock)] == [0, 0, 0]
@@ -163,9 +171,19 @@ def test_a_failed_stage_stops_the_later_ones_and_shows_in_the_health_report(env,
     assert recovered["rows_per_second"] == pytest.approx(2 / recovered["duration_seconds"])
 
 
+def test_a_run_that_never_reports_its_end_shows_as_unfinished(env):
+    cleaning_stage(env).start(interval_seconds=60).query.stop()
+    cleaning_stage(env).run()
+    health = run_health(recorded_runs(env)).select("run_no", "status", "n_rows")
+    assert_same_rows(rows(health), [(1, "unfinished", None), (2, "idle", 0)])
+
+
 def test_a_run_is_slow_only_if_its_input_does_not_explain_the_time(spark):
     loads = [(10.0, 1000)] * 5 + [(100.0, 10_000), (100.0, 1000), (9.0, 1)]
-    runs = [("cleaning", "id", at(n), seconds, n, n, 1, {"n_input": n_rows}, None) for n, (seconds, n_rows) in enumerate(loads)]
+    runs = [
+        ("cleaning", "id", at(n), seconds, n, n, 1, {"n_input": n_rows}, None)
+        for n, (seconds, n_rows) in enumerate(loads)
+    ]
     health = run_health(frame(spark, runs, RUN_RECORD_SCHEMA)).orderBy("run_no")
     assert [run["status"] for run in records(health)] == ["ok"] * 6 + ["slow", "ok"]
 
@@ -224,7 +242,10 @@ def test_refreshing_details_keeps_positions_and_stamps_and_can_be_repeated(spark
     kept = positions(env, "latitude", "event_ts", "position_updated_at")
     seed_roster(env, frame(spark, [truck("A", "Bo"), truck("C")], schemas.ROSTER))
     for changed in (True, False):
-        assert_same_rows(rows(refresh_details(env).select("truck_id", "driver", "changed")), [("A", "Bo", changed), ("B", None, False)])
+        assert_same_rows(
+            rows(refresh_details(env).select("truck_id", "driver", "changed")),
+            [("A", "Bo", changed), ("B", None, False)],
+        )
     assert positions(env, "latitude", "event_ts", "position_updated_at") == kept
 
 
@@ -251,7 +272,9 @@ def test_the_position_update_asks_for_the_migration(spark, tmp_path):
         run_tracking(env)
 
 
-@pytest.mark.parametrize(("root", "name"), [("/data", ""), ("/data", " "), ("/data", "../prod"), ("/data", "a/b"), (" ", "dev")])
+@pytest.mark.parametrize(
+    ("root", "name"), [("/data", ""), ("/data", " "), ("/data", "../prod"), ("/data", "a/b"), (" ", "dev")]
+)
 def test_empty_and_escaping_names_are_refused(spark, root, name):
     with pytest.raises(ValueError):
         Environment.open(spark, root, name)
