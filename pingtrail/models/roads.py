@@ -38,6 +38,7 @@ IN_LINE_KM = 0.03
 MIN_PASSES = 2
 ON_ROAD_KM = 0.05
 _LOCATION = schemas.POINT.names
+_ROAD_AND_ENDS = ["road_id", "from_junction_id", "to_junction_id"]
 # How strongly a cell draws the nodes around it, and that pull times the mean place of its passes.
 _PULL = ["pull", "pull_latitude", "pull_longitude"]
 
@@ -99,17 +100,18 @@ class RoadNetwork:
         return places.agg(*named(map(F.avg, point()))).join(arms, "junction_id")
 
     def snap(self, pings: DataFrame) -> DataFrame:
-        """Every ping with a nearest road, the closest point on it, the distance, and whether that is ``on_road``.
+        """Every ping with a nearest road, that road's junctions, the closest point on it and the distance.
 
-        Without any road, the results are null.
+        ``on_road`` says whether the distance is within GPS error. Without any road, the results are null.
         """
         cell = cell_id(*map_cell(point(), CELLS_PER_DEGREE))
         located = pings.select(*schemas.FIX.names, cell.alias("cell"))
-        candidates = materialize(self._links_near(materialize(located.select("cell").distinct())))
+        near = self._links_near(materialize(located.select("cell").distinct()))
+        candidates = materialize(near.join(self.roads().select(*_ROAD_AND_ENDS), "road_id"))
         foot = closest_on_segment(point(), point("a_"), point("b_"))
         offers = (
             join_lookup(located, candidates, ["cell"], schemas.PING_KEY)
-            .select("cell", *schemas.FIX.names, "road_id", *named(foot, "snapped_"))
+            .select("cell", *schemas.FIX.names, *_ROAD_AND_ENDS, *named(foot, "snapped_"))
             .withColumn("distance_m", great_circle_km(point(), point("snapped_")) * 1000)
         )
         # With the cell among the keys, a shuffle made for the join also serves the ranking.
@@ -131,6 +133,16 @@ class RoadNetwork:
         return close.unionByName(distant.select("cell", "link")).select("cell", "link.*")
 
 
+def inferred_roads(pings: DataFrame) -> DataFrame:
+    """The roads of the network that is inferred from the pings."""
+    return RoadNetwork.infer(pings).roads()
+
+
+def inferred_junctions(pings: DataFrame) -> DataFrame:
+    """The junctions of the network that is inferred from the pings."""
+    return RoadNetwork.infer(pings).junctions()
+
+
 def snapped_pings(pings: DataFrame) -> DataFrame:
     """Every ping, snapped to the network that is inferred from all of them."""
     return RoadNetwork.infer(pings).snap(pings)

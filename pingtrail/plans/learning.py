@@ -6,7 +6,7 @@ from pingtrail.models.anomalies import unusual_days
 from pingtrail.models.home_depot import suggest_depots
 from pingtrail.models.next_stop import backtest_next_stops
 from pingtrail.models.ping_volume import backtest_volume
-from pingtrail.models.roads import RoadNetwork, snapped_pings
+from pingtrail.models.roads import inferred_junctions, inferred_roads, snapped_pings
 from pingtrail.models.staging_yards import staging_yards
 from pingtrail.models.trip_duration import backtest_durations
 from pingtrail.sources.datasets import Dataset
@@ -52,9 +52,9 @@ def infer_road_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred roads, with their junctions, length and traffic."""
-    return RoadNetwork.infer(Dataset(spark, data_dir).pings).roads()
+    return inferred_roads(Dataset(spark, data_dir).pings)
 
 
 def road_junctions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred junctions, with their place and number of arms."""
-    return RoadNetwork.infer(Dataset(spark, data_dir).pings).junctions()
+    return inferred_junctions(Dataset(spark, data_dir).pings)

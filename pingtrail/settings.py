@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 SLICE_SECONDS = "spark.pingtrail.sliceSeconds"
 ROWS_PER_TASK = "spark.pingtrail.rowsPerTask"
+INGESTION_BATCH_BYTES = "spark.pingtrail.ingestionBatchBytes"
 
 
 def slice_seconds(spark: SparkSession) -> int:
@@ -18,6 +19,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return _positive(spark, ROWS_PER_TASK, default=1_000_000)
 
 
+def ingestion_batch_bytes(spark: SparkSession) -> int:
+    """Bytes of landed files per batch, so that a long backlog is stored and recorded in steps."""
+    return _positive(spark, INGESTION_BATCH_BYTES, default=256 * 2**30)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Spark's ``spark.sql.shuffle.partitions``, for work that must not be merged into fewer tasks by size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

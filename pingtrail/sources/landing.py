@@ -19,17 +19,18 @@ from pingtrail.sources.tables import file_stream
 _ROWS_PER_LINE = 16
 
 
-def stream_lines(landing: Folder, max_files: int | None = None) -> DataFrame:
+def stream_lines(landing: Folder, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """``raw_line`` and ``source_file`` of every non-blank line in new files, oldest file first."""
-    return stream_splits(landing, max_files).where(has_content(F.col("raw_line"))).select("raw_line", "source_file")
+    lines = stream_splits(landing, max_files, max_bytes)
+    return lines.where(has_content(F.col("raw_line"))).select("raw_line", "source_file")
 
 
-def stream_splits(landing: Folder, max_files: int | None = None) -> DataFrame:
+def stream_splits(landing: Folder, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """Every line in new files, with its file's name and ``landed_at`` time and the ``split`` it was read from."""
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     name = F.col("_metadata.file_name")
     decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    lines = file_stream(landing, max_files).text(landing.path)
+    lines = file_stream(landing, max_files, max_bytes).text(landing.path)
     return lines.select(
         F.col("value").alias("raw_line"),
         decoded.alias("source_file"),

@@ -41,11 +41,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another job wrote to a table while this one was writing; nothing of this write was stored."""
 
 
-def file_stream(folder: Folder, max_files: int | None) -> DataStreamReader:
-    """A reader of the files under a folder that it has not seen, however old they are."""
+def file_stream(folder: Folder, max_files: int | None, max_bytes: int | None = None) -> DataStreamReader:
+    """A reader of the unseen files under a folder, however old, in batches of ``max_files`` or else ``max_bytes``."""
     # By default Spark silently ignores files that are a week older than the newest it has seen.
     reader = folder.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    if max_files is not None:
+        return reader.option("maxFilesPerTrigger", max_files)
+    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
 
 
 @dataclass(frozen=True)
@@ -146,7 +148,7 @@ class Table(ABC):
             finish(draft)
         if self.writes.children()[-1:] != earlier[-1:]:
             raise ConcurrentWriteError(f"{self.folder.name} was changed by another job; run this one again")
-        self._publish(draft, _last_number(earlier) + 1, label)
+        self._publish(draft, self._next_number(earlier), label)
         return n_rows
 
     def _draft(self, rows: DataFrame, **subfolders: Column) -> tuple[Folder, int]:
@@ -164,6 +166,9 @@ class Table(ABC):
     def _publish(self, draft: Folder, number: int, label: str | None = None) -> None:
         draft.move_to(self.writes / f"{number:010d}-{label or uuid.uuid4().hex}")
 
+    def _next_number(self, writes: list[Folder]) -> int:
+        return _last_number(writes) + 1
+
     def _labelled(self, label: str) -> list[Folder]:
         return [write for write in self.writes.children() if _label(write) == label]
 
@@ -223,7 +228,7 @@ class AppendTable(Table):
     def append_waves(self, rows: DataFrame, wave: Column) -> Iterator[int]:
         """Add rows as one write per ``wave`` number, ascending, and yield after each. They are read once."""
         draft, _ = self._draft(rows, wave=wave)
-        first = _last_number(self.writes.children()) + 1
+        first = self._next_number(self.writes.children())
         for number, (wave_no, folder) in enumerate(draft.partitions(int), start=first):
             self._publish(folder, number)
             yield wave_no
@@ -261,6 +266,10 @@ class AppendTable(Table):
         """Holds one folder per compaction, numbered like the last write that it covers."""
         return self.folder / "compacted"
 
+    def _next_number(self, writes: list[Folder]) -> int:
+        # The writes that a compaction covers may have been expired since.
+        return super()._next_number(writes + self._compacted.children())
+
     def _deal_into_files(self, sources: list[Folder], file_bytes: int, order: list[str]) -> DataFrame:
         rows = self._scan(sources).withColumn(DATE_FOLDER, self.row_date)
         n_files = max(1, math.ceil(sum(folder.usage().n_bytes for folder in sources) / file_bytes))

@@ -9,6 +9,7 @@ from pingtrail.operators.joins import rows_sharing_keys
 from pingtrail.operators.keyed import absent_from, least_per_key
 from pingtrail.operators.pings import decode_lines, valid_pings
 from pingtrail.schemas import STRING, columns
+from pingtrail.sources.landing import stream_lines
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import AppendTable
 from pingtrail.streaming.stage import Stage
@@ -41,7 +42,7 @@ def event_id_stage(env: Environment, max_files: int | None = None) -> Stage:
                 n_inserted = history.append(absent_from(stored, events, ["identity"]), label)
         return {"n_distinct": n_events, "n_inserted": n_inserted}
 
-    return Stage.on_landing(env, "event_ids", insert, max_files)
+    return Stage.on_landing(env, "event_ids", stream_lines(env.landing, max_files), insert)
 
 
 def _identified(pings: DataFrame) -> DataFrame:

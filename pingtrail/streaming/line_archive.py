@@ -19,12 +19,12 @@ def archived_lines(env: Environment) -> AppendTable:
 
 def line_archive_stage(env: Environment, max_files: int | None = None) -> Stage:
     """Append the lines of the files not seen before, each with its file, its number and the file's time."""
-    archive, lines = archived_lines(env), stream_splits(env.landing, max_files)
+    archive = archived_lines(env)
 
-    def keep(batch: DataFrame, label: str) -> dict[str, int]:
-        return {"n_input": archive.append(_number_lines(batch), label)}
+    def keep(lines: DataFrame, label: str) -> dict[str, int]:
+        return {"n_input": archive.append(_number_lines(lines), label)}
 
-    return Stage(env, "line_archive", env.landing, lines, env.base.progress("line_archive"), keep)
+    return Stage.on_landing(env, "line_archive", stream_splits(env.landing, max_files), keep)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import top_per_key
 from pingtrail.sources.folders import Folder
-from pingtrail.sources.landing import stream_lines
 from pingtrail.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
@@ -73,9 +73,9 @@ class Stage:
     handle: BatchHandler
 
     @classmethod
-    def on_landing(cls, env: Environment, name: str, handle: BatchHandler, max_files: int | None = None) -> Stage:
-        """A stage that reads the lines of landed files. A replay leaves its progress alone."""
-        return cls(env, name, env.landing, stream_lines(env.landing, max_files), env.base.progress(name), handle)
+    def on_landing(cls, env: Environment, name: str, lines: DataFrame, handle: BatchHandler) -> Stage:
+        """A stage that reads a stream of landed lines. A replay leaves its progress alone."""
+        return cls(env, name, env.landing, lines, env.base.progress(name), handle)
 
     @classmethod
     def following(

@@ -5,10 +5,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
+from pingtrail.jobs.maintenance import compact_ledgers
 from pingtrail.plans import live, monitoring, tracking, trial
 from pingtrail.sources.folders import Folder
 from pingtrail.streaming.fault_alerts import fault_alert_stage, fault_alerts
 from pingtrail.streaming.odometer import odometer_readings, odometer_stage
+from pingtrail.streaming.region_activity import region_activity, region_activity_stage
 from pingtrail.streaming.sessions import daily_sessions, reporting_sessions, session_stage
 from pingtrail.streaming.silence_alerts import silence_alerts, silence_stage
 from pingtrail.streaming.stage import Stage
@@ -26,7 +28,10 @@ ORDER_FREE = [
     monitoring.quarantine_rejected_pings,
 ]
 IN_ARRIVAL_ORDER = [
-    live.position_change_feed, live.stream_geofence_events, live.stream_silence_alerts, tracking.dedupe_by_event_id
+    live.position_change_feed,
+    live.stream_geofence_events,
+    live.stream_silence_alerts,
+    tracking.dedupe_by_event_id,
 ]
 
 
@@ -93,6 +98,15 @@ def test_the_odometer_is_right_when_the_history_is_ahead_of_its_batch(spark, env
     assert_same_rows(rows(odometer_readings(env)), [("A", 4, 11.119492664455889, at(1200))])
 
 
+def test_streams_stay_right_after_their_ledgers_are_compacted(env):
+    for seconds, latitude in ((0, 40.0), (600, 40.1), (300, 40.05)):
+        arrive(env, odometer_stage, ping("A", seconds, latitude))
+        region_activity_stage(env).run()
+        compact_ledgers(env)
+    assert_same_rows(rows(odometer_readings(env)), [("A", 3, 11.119492664455889, at(600))])
+    assert [row[2:] for row in rows(region_activity(env).read())] == [(3, 1)] * 4
+
+
 def test_a_silence_alert_opens_on_other_trucks_pings_and_closes_on_a_late_one(env):
     arrive(env, silence_stage, ping("A", 0, delay=0), ping("B", DAY, delay=0))
     assert rows(silence_alerts(env).read()) == []

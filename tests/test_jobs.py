@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
-from pingtrail.analytics.fleet import chatty_trucks
+from pingtrail.analytics.fleet import chatty_trucks, rollup
 from pingtrail.environment import Environment
 from pingtrail.jobs.active_trucks import active_trucks, sketch_days
 from pingtrail.jobs.export import export_tracks, read_tracks
@@ -84,3 +84,7 @@ def test_chatty_trucks_stand_out_from_more_trucks_than_the_sketch_can_hold(spark
     estimates = {truck_id: estimate for _, truck_id, _, estimate in rows(chatty_trucks(raw))}
     assert estimates.keys() == {"", "flood"}
     assert abs(estimates[""] - 2000) <= 400 and abs(estimates["flood"] - 66_600) <= 400
+
+
+def test_an_empty_fleet_still_has_its_total(spark):
+    assert rows(rollup(history(spark, []), frame(spark, [], schemas.ROSTER))) == [("fleet", None, None, 0, 0, 0)]

@@ -1,6 +1,7 @@
 """Stored tables, scratch space and the landing folder."""
 
 import os
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -130,6 +131,16 @@ def test_compaction_rewrites_only_the_dates_with_new_rows(spark, folder):
     assert ids(table) == [1, 11, 12, 21, 31] and ids(table, ["2024-03-02"]) == [11, 12]
 
 
+def test_a_compacted_table_goes_on_after_its_old_writes_have_expired(spark, folder):
+    table = AppendTable(folder, dated_by="ts").create(SCHEMA)
+    table.append(days(spark, 1))
+    table.compact(2**20, ["id"])
+    (covered,) = table.writes.children()
+    shutil.rmtree(covered.path)
+    table.append(days(spark, 2))
+    assert ids(table) == [1, 2]
+
+
 def test_compaction_follows_the_file_size_within_one_date(spark, folder):
     table = AppendTable(folder, dated_by="ts").create(SCHEMA)
     table.append(spark.range(100_000).select(F.xxhash64("id").alias("id"), F.timestamp_seconds(F.lit(0)).alias("ts")))

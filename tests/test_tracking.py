@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from pingtrail import schemas
+from pingtrail import schemas, settings
 from pingtrail.analytics.health import run_health
 from pingtrail.environment import Environment
 from pingtrail.jobs import migrations, recovery
@@ -23,7 +23,7 @@ from pingtrail.streaming.ingestion import ingestion_stage, known_fields
 from pingtrail.streaming.positions import position_stage
 from pingtrail.streaming.stage import RUN_RECORD_SCHEMA, recorded_runs
 from pingtrail.streaming.tracking import ContinuousTracking, run_tracking
-from tests.builders import at, frame, land, ping_line, ticking_clock, truck
+from tests.builders import at, configured, frame, land, ping_line, ticking_clock, truck
 from tests.comparison import assert_same_rows, records, rows
 
 TEN, ELEVEN = "2024-01-01T10:00:00Z", "2024-01-01T11:00:00Z"
@@ -107,6 +107,15 @@ def test_the_first_file_wins_whatever_the_batch_size(env, max_files):
     assert rows(env.history.read().select("latitude", "source_file")) == [(3.0, "0.json")]
 
 
+def test_a_long_backlog_is_ingested_in_steps(spark, env):
+    line = ping_line("A", TEN)
+    for number in range(4):
+        land(env, f"{number}.json", line)
+    with configured(spark, {settings.INGESTION_BATCH_BYTES: str(2 * len(line) + 2)}):
+        record = ingestion_stage(env).run()
+    assert (record.n_batches, record.counts) == (2, {"n_input": 4})
+
+
 def test_old_and_compressed_files_are_ingested_but_hidden_ones_are_not(env):
     land(env, "new.json", ping_line("A", TEN))
     ingestion_stage(env).run()
