@@ -34,6 +34,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.showConsoleProgress": "false",
         # With a class loader per stream, every run would compile the same plans again.
         "spark.sql.artifact.isolation.enabled": "false",
+        # Batch work needs throughput from the garbage collector, not short pauses.
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
     }
     return build_session(settings={**local, **(settings or {})})
