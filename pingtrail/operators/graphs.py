@@ -100,13 +100,14 @@ def _contract_chunks(batches: Iterator[pa.RecordBatch], chunk_rows: int) -> Iter
         for start in range(0, batch.num_rows, chunk_rows):
             held.append(batch.slice(start, chunk_rows))
             if sum(map(len, held)) >= chunk_rows:
-                yield _least_connected(pa.Table.from_batches(held))
+                yield least_connected(pa.Table.from_batches(held))
                 held = []
     if held:
-        yield _least_connected(pa.Table.from_batches(held))
+        yield least_connected(pa.Table.from_batches(held))
 
 
-def _least_connected(edges: pa.Table) -> pa.RecordBatch:
+def least_connected(edges: pa.Table) -> pa.RecordBatch:
+    """Each ``node`` of a few edges (a, b) with its ``root``, the least node that they connect it to."""
     nodes, (a, b) = _renumber(edges["a"], edges["b"])
     root = np.arange(len(nodes))
     while (root[a] != root[b]).any():

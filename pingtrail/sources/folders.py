@@ -55,6 +55,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system's scheme."""
+        return self._hadoop.fs.makeQualified(self._location).toString()
+
     def fresh_child(self, prefix: str = "") -> Folder:
         """A subfolder with a name that nobody has used."""
         return self / f"{prefix}{uuid.uuid4().hex}"
@@ -121,16 +126,25 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
-    def temporary_child(self, prefix: str) -> Folder:
-        """Make a new subfolder that goes away again when the Spark application ends."""
+    def temporary_child(self, prefix: str) -> TemporaryFolder:
+        """Make a new subfolder that goes away again, at the latest when the Spark application ends."""
         child = self.fresh_child(prefix).create()
         self._hadoop.fs.deleteOnExit(child._location)
-        return child
+        return TemporaryFolder(self.spark, child.path, self._hadoop)
 
     @property
     def _location(self) -> Any:
         return self._hadoop.path(self.path)
 
 
+class TemporaryFolder(Folder):
+    """A folder that :meth:`Folder.temporary_child` made in this run. No other kind can be removed."""
+
+    def remove(self) -> None:
+        """Delete the folder with all that it holds."""
+        self._hadoop.fs.delete(self._location, True)
+        self._hadoop.fs.cancelDeleteOnExit(self._location)
+
+
 def _partition_value(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])

@@ -3,17 +3,29 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
-from pingtrail.sources.folders import Folder
+from pingtrail import settings
+from pingtrail.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once rows are stored, nothing reads the shuffles behind them again. Spark would keep their files
+# until its garbage collector next happens to run.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+_folder_of_table: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+_folders_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder in the cluster's shared checkpoint folder; it lasts as long as the application."""
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder in the cluster's shared checkpoint folder.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else as long as the application.
+    """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -21,7 +33,22 @@ def scratch_folder(spark: SparkSession) -> Folder:
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="pingtrail-"))
         shared = context.getCheckpointDir()
-    return Folder.at(spark, shared).temporary_child("pingtrail-")
+    folder = Folder.at(spark, shared).temporary_child("pingtrail-")
+    _folders_in_scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. Its results must be stored elsewhere by then."""
+    folders: list[TemporaryFolder] = []
+    token = _folders_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _folders_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
@@ -35,9 +62,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets several readers share one computation, and gives the rows a
     measured size, on which the choice to broadcast them can rest.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    unmarked_writer(rows).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark)
+    with settings.configured(spark, _FREE_SHUFFLES):
+        unmarked_writer(rows).parquet((folder / "rows").path)
+    table = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _folder_of_table[table] = folder
+    return table
 
 
 def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -47,6 +78,13 @@ def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame,
     return stored, observation.get["measure"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block; lost parts are recomputed."""
