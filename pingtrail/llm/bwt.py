@@ -24,7 +24,8 @@ from pingtrail.llm.texts import Texts
 BLOCK_RECORDS = 1 << 16
 # A record is a suffix's common prefix length with the suffix before it, then the byte that precedes it.
 _SYMBOL_BITS = 8
-_SYMBOLS = np.arange(1 << _SYMBOL_BITS, dtype=np.uint8)
+_SYMBOLS = np.arange(1 << _SYMBOL_BITS, dtype=np.uint32)
+_PLACE_BITS = 32 - _SYMBOL_BITS
 _NO_STRING = -1
 
 
@@ -135,31 +136,33 @@ class _Scan:
         self._found: list[tuple[np.ndarray, ...]] = []
 
     def take_in(self, block: np.ndarray, new_places: np.ndarray, new_strings: np.ndarray) -> None:
-        symbols = block.astype(np.uint8)
-        by_symbol = np.argsort(symbols, kind="stable")
-        edges = np.append(np.searchsorted(symbols, _SYMBOLS, sorter=by_symbol), len(block))
+        # Symbol, place and a flag for new records in one number, since sorting is much faster than argsort.
+        keys = block.astype(np.uint32)
+        keys <<= _PLACE_BITS
+        keys |= np.arange(0, 2 * len(block), 2, dtype=np.uint32)
+        keys[new_places] |= 1
+        new_by_symbol = new_strings[np.argsort(keys[new_places])]
+        keys.sort()
+        edges = np.append(np.searchsorted(keys, _SYMBOLS << _PLACE_BITS), len(block))
         present = np.flatnonzero(np.diff(edges))
         heads, tails = edges[present], edges[present + 1] - 1
 
-        is_new = np.zeros(len(block), np.bool_)
-        is_new[new_places] = True
-        is_new = is_new.take(by_symbol)
+        is_new = (keys.astype(np.uint8) & 1).view(np.bool_)
         follows_new = np.roll(is_new, 1)
         follows_new[heads] = self._last_was_new[present]
         slots = np.flatnonzero(is_new | follows_new)
-        places = by_symbol[slots]
-        symbol = symbols[places]
+        symbol = (keys[slots] >> _PLACE_BITS).astype(np.uint8)
         n_before = slots - edges[symbol]
         padded = np.append(block, block.dtype.type(self._lcp_limit << _SYMBOL_BITS))
-        least = _least_lcps(padded, np.where(n_before > 0, by_symbol[slots - 1] + 1, 0), places + 1)
+        least = _least_lcps(padded, np.where(n_before > 0, _after(keys[slots - 1]), 0), _after(keys[slots]))
         least = np.where(n_before > 0, least, np.minimum(least, self._least_since[symbol]))
         strings = np.full(len(slots), _NO_STRING)
-        strings[is_new[slots]] = new_strings[np.argsort(symbols[new_places], kind="stable")]
+        strings[is_new[slots]] = new_by_symbol
         self._found.append((symbol, self._n_seen[symbol] + n_before, np.minimum(least + 1, self._lcp_limit), strings))
 
         self._n_seen += np.diff(edges)
         self._least_since = np.minimum(self._least_since, int(block.min()) >> _SYMBOL_BITS)
-        self._least_since[present] = _least_lcps(padded, by_symbol[tails] + 1, np.full(len(tails), len(block)))
+        self._least_since[present] = _least_lcps(padded, _after(keys[tails]), np.full(len(tails), len(block)))
         self._last_was_new[present] = is_new[tails]
 
     def next_changes(self) -> _Changes:
@@ -170,6 +173,11 @@ class _Scan:
         return _Changes(ranks[ascending], lcps[ascending], strings[ascending])
 
 
+def _after(keys: np.ndarray) -> np.ndarray:
+    """The places that follow the records with these sort keys."""
+    return (keys % (1 << _PLACE_BITS) >> 1) + 1
+
+
 def _least_lcps(records: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     least = np.minimum.reduceat(records, np.column_stack([starts, ends]).ravel())[::2]
     return least.astype(np.int64) >> _SYMBOL_BITS

@@ -1,7 +1,7 @@
 """The cutting-stock problem, solved by the column generation of Gilmore and Gomory (1961).
 
 A *pattern* says how many items of each size share one bin. A linear program chooses how often to use each
-pattern. It starts with one pattern per size, and a knapsack over its dual prices finds the patterns that are
+pattern. It starts with one greedy pattern per size, and a knapsack over its dual prices finds the patterns that are
 worth adding. Time and memory depend on the capacity, never on the number of items.
 """
 
@@ -10,8 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The program counts as solved when it is provably within this share of the optimum.
-_GAP = 1e-4
+# The program counts as solved when it is provably within this share of the optimum, or within half a bin.
+_GAP = 2e-4
 _EPSILON = 1e-9
 
 
@@ -51,15 +51,14 @@ def plan_patterns(demand: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 def _solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The revised simplex method. Returns the patterns of the final basis, one per row, and their fractional amounts."""
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
     # Slightly uneven demands keep the method from circling among equally good bases.
-    amounts = inverse @ (demand + np.random.default_rng(0).uniform(0, 1e-5, len(sizes)))
+    basis, amounts = _first_basis(sizes, demand + np.random.default_rng(0).uniform(0, 1e-5, len(sizes)), capacity)
+    inverse = np.linalg.inv(basis.T)
     while True:
         prices = inverse.sum(axis=0)
         offers = _price_patterns(sizes, prices, capacity)
         lower_bound = max(amounts.sum() / (offers @ prices).max(), sizes @ demand / capacity)
-        if amounts.sum() <= lower_bound * (1 + _GAP):
+        if amounts.sum() - lower_bound <= max(_GAP * lower_bound, 0.5):
             return basis, amounts
         while (gains := offers @ prices - 1).max() > _GAP / 2:
             entering = offers[gains.argmax()]
@@ -74,6 +73,20 @@ def _solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> t
             basis[leaving], inverse[leaving], amounts[leaving] = entering, pivot_row, step
 
 
+def _first_basis(sizes: np.ndarray, left: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Greedy patterns, each used until one of its sizes runs out. That makes them independent of each other."""
+    basis, amounts = [], []
+    available = np.full(len(sizes), capacity)
+    while available.any():
+        counts = np.fromiter(_fill_greedily(sizes, available, capacity), int)
+        lasts = np.divide(left, counts, out=np.full(len(sizes), np.inf), where=counts > 0)
+        available[lasts.argmin()] = 0
+        left = np.maximum(left - lasts.min() * counts, 0)
+        basis.append(counts)
+        amounts.append(lasts.min())
+    return np.array(basis), np.array(amounts)
+
+
 def _price_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each size, the most valuable pattern that holds it: an unbounded knapsack, by dynamic programming."""
     values = np.zeros(capacity + 1)

@@ -82,12 +82,12 @@ def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) ->
 
 def _cut(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int, capacity: int) -> Iterator[Columns]:
     end, id_bytes = np.array(end_id, ID_TYPE).tobytes(), ID_TYPE.itemsize
-    for batch in batches:
-        documents = [ids + end for ids in encoder.encode(Texts.of(batch["text"]))]
+    for doc_ids, encoded in encoder.encode((batch["doc_id"].to_pylist(), Texts.of(batch["text"])) for batch in batches):
+        documents = [ids + end for ids in encoded]
         cuts = [(row, start) for row, ids in enumerate(documents) for start in range(0, len(ids), capacity * id_bytes)]
         pieces = [documents[row][start : start + capacity * id_bytes] for row, start in cuts]
         yield {
-            "doc_id": batch["doc_id"].take([row for row, _ in cuts]),
+            "doc_id": [doc_ids[row] for row, _ in cuts],
             "start": [start // id_bytes for _, start in cuts],
             "length": [len(piece) // id_bytes for piece in pieces],
             "doc_tokens": [len(documents[row]) // id_bytes for row, _ in cuts],

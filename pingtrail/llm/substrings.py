@@ -19,6 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,41 +189,47 @@ def _doublings(width: int) -> Iterator[int]:
 
 
 def _index(batches: Iterator[pa.RecordBatch], min_bytes: int, collection_bytes: int, folder: str) -> Iterator[Columns]:
-    """Index each collection, and report the earliest window of every run of equal ones."""
-    for collection in _collections(batches, collection_bytes):
-        collection = collection.sort_by([(name, "ascending") for name in (*KEY, "start")])
-        fragments = Texts.of(collection["bytes"].combine_chunks())
-        index = build_index(fragments, min_bytes, folder)
-        n_windows = np.diff(fragments.bounds) - min_bytes + 1
-        kinds = np.cumsum(index.lcp < min_bytes)[index.leading_ranks(n_windows)]
-        windows = np.arange(len(kinds))
-        earliest = np.full(kinds.max() + 1, len(kinds))
-        np.minimum.at(earliest, kinds, windows)
-        firsts = np.flatnonzero(earliest[kinds] == windows)
-
-        bounds = np.append(0, np.cumsum(n_windows))
-        rows = owners(bounds)[firsts]
-        heads = np.flatnonzero(np.append(True, (np.diff(firsts) > 1) | (np.diff(rows) > 0)))
-        starts = collection["start"].to_numpy()[rows[heads]] + firsts[heads] - bounds[rows[heads]]
-        keys = {part: collection[part].to_numpy()[rows[heads]] for part in KEY}
-        yield {**keys, "start": starts, "end": starts + np.diff(heads, append=len(firsts))}
-
-
-def _collections(batches: Iterator[pa.RecordBatch], collection_bytes: int) -> Iterator[pa.Table]:
-    """Cut fragments that are sorted by anchor into tables of whole anchors."""
+    """Cut fragments that are sorted by anchor into collections of whole anchors, and find each one's first windows."""
     held = None
     for batch in batches:
-        arrived = pa.Table.from_batches([batch])
-        held = arrived if held is None else pa.concat_tables([held, arrived])
-        while held.nbytes > collection_bytes:
+        # Equal windows have their anchor at the same offset, so they never lie in one fragment. A fragment that is
+        # alone with its anchor therefore has only first windows.
+        differs = np.concatenate([[False], np.diff(batch["anchor"].to_numpy()) != 0, [False]])
+        is_alone = differs[:-1] & differs[1:]
+        alone, others = batch.filter(is_alone), pa.Table.from_batches([batch.filter(~is_alone)])
+        ends = alone["start"].to_numpy() + pc.binary_length(alone["bytes"]).to_numpy() - min_bytes + 1
+        yield {**{name: alone[name] for name in (*KEY, "start")}, "end": ends}
+
+        held = others if held is None else pa.concat_tables([held, others])
+        while held.nbytes > collection_bytes and len(held):
             anchors = held["anchor"].to_numpy()
             end = np.searchsorted(anchors, anchors[len(held) * collection_bytes // held.nbytes], side="right")
             if end == len(held):
                 break
-            yield held[:end]
+            yield _first_in_collection(held[:end], min_bytes, folder)
             held = held[end:]
     if held:
-        yield held
+        yield _first_in_collection(held, min_bytes, folder)
+
+
+def _first_in_collection(collection: pa.Table, min_bytes: int, folder: str) -> Columns:
+    """Index some fragments, and report the earliest window of every run of equal ones in the index."""
+    collection = collection.sort_by([(name, "ascending") for name in (*KEY, "start")])
+    fragments = Texts.of(collection["bytes"].combine_chunks())
+    index = build_index(fragments, min_bytes, folder)
+    n_windows = np.diff(fragments.bounds) - min_bytes + 1
+    kinds = np.cumsum(index.lcp < min_bytes)[index.leading_ranks(n_windows)]
+    windows = np.arange(len(kinds))
+    earliest = np.full(kinds.max() + 1, len(kinds))
+    np.minimum.at(earliest, kinds, windows)
+    firsts = np.flatnonzero(earliest[kinds] == windows)
+
+    bounds = np.append(0, np.cumsum(n_windows))
+    rows = owners(bounds)[firsts]
+    heads = np.flatnonzero(np.append(True, (np.diff(firsts) > 1) | (np.diff(rows) > 0)))
+    starts = collection["start"].to_numpy()[rows[heads]] + firsts[heads] - bounds[rows[heads]]
+    keys = {part: collection[part].to_numpy()[rows[heads]] for part in KEY}
+    return {**keys, "start": starts, "end": starts + np.diff(heads, append=len(firsts))}
 
 
 def _removed_bytes(suspects: pa.Array, firsts: pa.Array, min_bytes: int) -> Columns:

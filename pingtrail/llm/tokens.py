@@ -1,46 +1,46 @@
-"""Token ids for batches of texts, from a ``tokenizers`` file."""
+"""Token ids for a stream of text batches, from a ``tokenizers`` file."""
 
+import codecs
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from pingtrail.llm.texts import Texts
 
 ID_TYPE = np.dtype("<u4")
-# A task forgets the words that it has encoded when there are more than this many.
-_MAX_KNOWN_WORDS = 600_000
+# Batches are held back until they have this many words, so that a word is encoded once for all of them.
+_WORDS_PER_GROUP = 3_000_000
 _WORDS_PER_CALL = 500
-# A tokenizer that gives this text the ids of its separate words is one that ignores white space.
-_SPACING_PROBE = "  Two words,\tthen\n\n3 's  MORE !\x0b\x0c\r\n"
+# A word whose letters need no Unicode normalisation, and end where its punctuation begins.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[!#$%&*,.:;?]*)$"
+# Byte-level vocabularies spell the bytes that are no printable Latin-1 as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+_PROBE = "  Two words,\tthen\n\n34 it's  MORE!? Über straße, ÉTÉ: à día; ÿ#$%&* x-ray\x0b\x0c\r\n"
 
 
 class Encoder:
     """Encodes texts as little-endian 32-bit ids, without special tokens, truncation or padding.
 
-    It carries the tokenizer's definition, so executors need no copy of the file. If the tokenizer ignores
-    white space, a task encodes each distinct word only once, which is several times faster.
+    It carries the tokenizer's definition, so executors need no copy of the file. For a tokenizer that lower-cases,
+    ignores white space and marks word ends, each distinct word is encoded only once, which is several times
+    faster. A probe text shows whether that gives the same ids; any other tokenizer gets the texts whole.
     """
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
             self._definition = file.read()
-        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Texts) -> list[bytes]:
-        """The ids of each text."""
-        if not self._ignores_spacing:
-            return [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts.decoded()]
-        words = texts.words()
-        distinct, numbers = words.numbered()
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        for unknown in batched([word for word in distinct if word not in self._known], _WORDS_PER_CALL):
-            self._learn(unknown)
-        ids = Texts.of(pa.array(map(self._known.get, distinct), pa.large_binary(), size=len(distinct)).take(numbers))
-        return list(Texts(ids.data, ids.bounds[words.bounds]))
+    def encode[T](self, batches: Iterable[tuple[T, Texts]]) -> Iterator[tuple[T, list[bytes]]]:
+        """The ids of each text, batch by batch, together with the value that came with the batch."""
+        if self._works_by_word():
+            return self._by_word(batches)
+        return ((tag, list(map(self._whole, texts.decoded()))) for tag, texts in batches)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -50,17 +50,63 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _ignores_spacing(self) -> bool:
-        return self._ids(_SPACING_PROBE) == [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        """Encode many words in one call, and tell their ids apart by the tokens' offsets."""
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-        word_starts = np.cumsum([0, *(len(word) + 1 for word in decoded)])
-        bounds = np.searchsorted([start for start, _ in encoding.offsets], word_starts) * ID_TYPE.itemsize
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(bounds.tolist()))))
+    def _word_end_ids(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        return np.array([number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix or ())])
+
+    def _works_by_word(self) -> bool:
+        if not len(self._word_end_ids):
+            return False
+        return list(self._by_word([(None, Texts.of(pa.array([_PROBE])))])) == [(None, [self._whole(_PROBE)])]
+
+    def _whole(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
+
+    def _by_word[T](self, batches: Iterable[tuple[T, Texts]]) -> Iterator[tuple[T, list[bytes]]]:
+        for group in _word_groups(batches):
+            ids = _once_each(pa.concat_arrays([words.dictionary for _, words, _ in group]), self._encode_words)
+            for tag, words, bounds in group:
+                flat = Texts.of(ids.take(words.indices).dictionary_decode())
+                yield tag, list(Texts(flat.data, flat.bounds[bounds]))
+                ids = ids[len(words.dictionary) :]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        plain = pc.extract_regex(words, _PLAIN_WORD)
+        stems = _once_each(pc.utf8_lower(pc.struct_field(plain, "stem")), self._encode_stems)
+        rests = _once_each(pc.coalesce(pc.struct_field(plain, "rest"), words), self._encode_others)
+        return pc.binary_join_element_wise(stems.dictionary_decode().fill_null(b""), rests.dictionary_decode(), b"")
+
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Plain stems go straight to the tokenizer's model, many per call, and are told apart by their last tokens."""
+        bare = Tokenizer(self._tokenizer.model)
+        bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(_BYTE_SPELLING[ord(" ")])
+        found = [np.empty(0, ID_TYPE)]
+        for some in batched(Texts.of(stems), _WORDS_PER_CALL):
+            spelled, _ = codecs.charmap_decode(b" ".join(some), "strict", _BYTE_SPELLING)
+            found.append(np.array(bare.encode_batch_fast([spelled])[0].ids, ID_TYPE))
+        ids = np.concatenate(found)
+        offsets = np.append(0, np.flatnonzero(np.isin(ids, self._word_end_ids)) + 1).astype(np.int32) * ID_TYPE.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+    def _encode_others(self, words: pa.Array) -> pa.Array:
+        return pa.array(list(map(self._whole, Texts.of(words).decoded())), pa.binary())
+
+
+def _word_groups[T](batches: Iterable[tuple[T, Texts]]) -> Iterator[list[tuple[T, pa.DictionaryArray, np.ndarray]]]:
+    group, n_words = [], 0
+    for tag, texts in batches:
+        words = texts.words()
+        group.append((tag, words.values.view(pa.large_string()).dictionary_encode(), words.bounds))
+        n_words += len(words.values) + len(texts)
+        if n_words >= _WORDS_PER_GROUP:
+            yield group
+            group, n_words = [], 0
+    if group:
+        yield group
+
+
+def _once_each(values: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.DictionaryArray:
+    """The result for each value, from one call for the distinct ones. Null stays null."""
+    distinct = values.dictionary_encode()
+    return pa.DictionaryArray.from_arrays(distinct.indices, encode(distinct.dictionary))

@@ -23,12 +23,13 @@ def sample_texts(docs: DataFrame, candidates: DataFrame, max_rows: int, balance_
     depend on partitioning. With ``balance_by``, each value of that column gets about the same share.
     """
     names = candidates.columns
-    pool = candidates.dropna().distinct().withColumn("stratum", F.col(balance_by) if balance_by else F.lit(0))
-    sizes = materialize(pool.groupBy("stratum").count())
-    # This is about the row's rank within its stratum, and needs no sort of the stratum.
-    rank = F.pmod(F.xxhash64(*names), F.lit(_DRAW_RANGE)) / _DRAW_RANGE * F.col("count")
-    ranked = join_lookup(pool, sizes, ["stratum"], names, "inner").where(rank < 2 * max_rows + 100)
-    drawn = materialize(ranked.orderBy(rank, *names).limit(max_rows).select(*names))
+    pool, rank = candidates.dropna().distinct(), F.pmod(F.xxhash64(*names), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
+    if balance_by:
+        sizes = materialize(pool.groupBy(balance_by).count())
+        # This is about the row's rank among those with its value, and needs no sort of them.
+        rank *= F.col("count")
+        pool = join_lookup(pool, sizes, [balance_by], names, "inner").where(rank < 2 * max_rows + 100)
+    drawn = materialize(pool.orderBy(rank, *names).limit(max_rows).select(*names))
     chosen = docs.join(F.broadcast(drawn), [name for name in names if name in docs.columns])
     return chosen.groupBy(*names).agg(F.max(whole_text()).alias("text"))
 
