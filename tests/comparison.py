@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tests.builders import TABLE_SCHEMAS
-
 
 def records(frame: DataFrame) -> list[dict]:
     """A result's rows as dicts, with times as UTC without a zone."""
@@ -24,8 +22,8 @@ def rows(frame: DataFrame) -> list[tuple]:
 def run_sql(data_dir: str | Path, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a query over a data set's tables."""
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 

@@ -24,9 +24,14 @@ SESSION = {
 }
 
 
+def pytest_sessionstart() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the sample data sets sf0.001 and sf0.01")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = local_session(os.cpu_count() or 2, SESSION)
+    session = local_session(min(os.cpu_count() or 2, 4), SESSION)
     session.sparkContext.setLogLevel("OFF")
     return session
 
