@@ -1,6 +1,9 @@
 """Strict reading of lines that should each hold one JSON object."""
 
-from collections.abc import Sequence
+import operator
+import secrets
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +17,16 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_END_MARK = "__end_of_line__"
+# No line can contain this, since no sender can know it.
+_MARK = secrets.token_hex(8)
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 # How Spark spells a JSON number that is too large for a double, quotes included.
 _OVERFLOWED = ('"Infinity"', '"-Infinity"')
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+# What lies before the next number of a valid line, and that number.
+_NUMBER_TOKEN = rf'\G(?<before>(?:[^"\d-]++|{_STRING_TOKEN})*+)(?<number>-?\d[\d.eE+-]*+)'
+# Values in which Spark may have spelled a number its own way.
+_RESPELLED = r"\A(?:[\[{]|0\z|-?\d++\.\d++(?:E-?\d++)?\z)"
 
 
 def has_content(line: Column) -> Column:
@@ -29,25 +37,36 @@ def has_content(line: Column) -> Column:
 def typed(text: Column, kind: DataType) -> Column:
     """A field's text as ``kind``, or null. Numeric types take numbers and quoted numbers only."""
     if isinstance(kind, NumericType):
-        text = F.when(text.rlike(_NUMBER), text).when(text.isin(*_OVERFLOWED), F.btrim(text, F.lit('"')))
+        text = F.when(text.rlike(_NUMBER), text)
     return text.try_cast(kind)
 
 
-def with_record(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def with_record(lines: DataFrame, fields: Sequence[str], numeric: Collection[str] = ()) -> DataFrame:
     """Add ``record``, the text of the named top-level fields of ``raw_line``, and all its ``field_names``.
 
-    Both are null unless the line is exactly one JSON object. Strings come unescaped and other values
-    as JSON text; of repeated names the last counts.
+    Both are null unless the line is exactly one JSON object. Strings come unescaped and other values as JSON
+    text; of repeated names the last counts. Numbers keep their spelling, except in the ``numeric`` fields.
     """
-    members = F.col("_members")
+    members, marked = F.col("_members"), F.col("_marked")
 
-    def last_value(name: str) -> Column:
-        from_end = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
-        return F.get(F.map_values(members), F.size(members) - from_end).alias(name)
+    def last_value(entries: Column, name: str) -> Column:
+        from_end = F.array_position(F.reverse(F.map_keys(entries)), name).cast("int")
+        return F.get(F.map_values(entries), F.size(entries) - from_end)
+
+    def is_doubtful(name: str) -> Column:
+        value = F.col("_values")[name]
+        return value.isin(*_OVERFLOWED) if name in numeric else value.isin(*_OVERFLOWED) | value.rlike(_RESPELLED)
+
+    # Spark reads 1.10 as 1.1. The few lines where that matters are parsed again, with numbers as marked strings.
+    quoted = F.regexp_replace("raw_line", _NUMBER_TOKEN, f'${{before}}"{_MARK}${{number}}"')
+    again = F.when(reduce(operator.or_, map(is_doubtful, fields)), F.from_json(quoted, MapType(STRING, STRING)))
+    spelled = (F.regexp_replace(last_value(marked, name), f'"?{_MARK}([^"]*+)"?', "$1").alias(name) for name in fields)
+    record = F.when(marked.isNotNull(), F.struct(*spelled)).when(members.isNotNull(), F.col("_values"))
 
-    record = F.when(members.isNotNull(), F.struct(*map(last_value, fields)))
     parsed = _with_members(lines, F.col("raw_line"))
-    return with_costly(parsed, record=record, field_names=F.map_keys(members)).drop("_members")
+    parsed = with_costly(parsed, _values=F.struct(*(last_value(members, name).alias(name) for name in fields)))
+    parsed = with_costly(with_costly(parsed, _marked=again), record=record, field_names=F.map_keys(members))
+    return parsed.drop("_members", "_values", "_marked")
 
 
 def with_field_types(lines: DataFrame) -> DataFrame:
@@ -78,9 +97,9 @@ def _with_members(lines: DataFrame, text: Column) -> DataFrame:
     """Add ``_members``, a map with an entry for every member of the object in ``text``, repeated names included."""
     # from_json stops after the first value and ignores what follows, such as a second ping glued
     # to the first. As the first item of an array, the line must be followed by our own end mark.
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":""}}]}}'))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_MARK}":""}}]}}'))
     # It also picks itself up again after some syntax errors, which only the damage column tells.
     parsed = F.from_json(wrapped, columns(items=ArrayType(MapType(STRING, STRING)), damage=STRING), _STANDARD_JSON)
     items, damage = F.col("_parsed.items"), F.col("_parsed.damage")
-    complete = damage.isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK].isNotNull()
+    complete = damage.isNull() & (F.size(items) == 2) & F.get(items, 1)[_MARK].isNotNull()
     return with_costly(lines, _parsed=parsed).withColumn("_members", F.when(complete, F.get(items, 0))).drop("_parsed")

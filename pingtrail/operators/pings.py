@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StructType
 
 from pingtrail.functions.columns import with_costly
 from pingtrail.functions.instants import parse_instant
@@ -19,7 +19,8 @@ def decode_lines(lines: DataFrame, payload: StructType, *kept: Column | str) ->
     A missing or mistyped field gives null in its own column, and a broken line null in all of them.
     """
     values = {field.name: typed(F.col("record")[field.name], field.dataType) for field in payload}
-    return with_costly(with_record(lines, payload.names), **values).select(*values, *kept)
+    numeric = [field.name for field in payload if isinstance(field.dataType, FractionalType)]
+    return with_costly(with_record(lines, payload.names, numeric), **values).select(*values, *kept)
 
 
 def with_instant(raw: DataFrame) -> DataFrame:

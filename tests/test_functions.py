@@ -85,6 +85,10 @@ def test_fields_are_decoded_one_by_one(spark):
         '{"truck_id": "first", "truck_id": "last", "latitude": 1, "latitude": null}': ("last", None, None, None),
         '{"truck_id": 7, "latitude": "n/a", "longitude": 3, "event_ts": [true]}': ("7", None, 3.0, "[true]"),
         '{"latitude": 1e999, "longitude": "Infinity"}': (None, math.inf, None, None),
+        '{"truck_id": 1.10, "n": "\\"2", "event_ts": 1709805600.123}': ("1.10", None, None, "1709805600.123"),
+        '{"truck_id": -0, "latitude": 1.50, "event_ts": {"a": [1e999, "3"]}}': ("-0", 1.5, None, '{"a":[1e999,"3"]}'),
+        '{"latitude": "\\"Infinity\\""}': nothing,
+        '{"truck_id": "A"},{"__end_of_line__":""}]} junk': nothing,
         '{"latitude": "0x10", "longitude": "1f"}': nothing,
         '{"Truck_Id": "A", "trailer": {"truck_id": "T"}}': nothing,
         '{"truck_id": "A", "latitude": NaN}': nothing,
