@@ -30,8 +30,8 @@ from pingtrail.operators.sequences import with_neighbours
 from pingtrail.operators.skeleton import BLOCK_SIDE, TILE_CELLS, skeleton_links
 from pingtrail.sources.scratch import materialize
 
-# Cells of about a hundred metres; roads closer together than three of them merge.
-CELLS_PER_DEGREE = 1000
+# Cells of about fifty metres; roads that are no more than three of them apart merge.
+CELLS_PER_DEGREE = 2000
 # A leg follows its road if it is this short, or if it is in line with the leg before or after it.
 SHORT_LEG_KM = 0.25
 IN_LINE_KM = 0.03
@@ -49,7 +49,8 @@ class RoadNetwork:
 
     ``nodes`` are the cells of those lines, placed among the tracks through them. Cells with
     three or more links form junctions, and each chain of cells between junctions or dead ends is a road.
-    ``links`` are the straight pieces between neighbouring nodes, each with its road.
+    ``links`` are the straight pieces between neighbouring nodes, each with its road. A piece inside a
+    junction belongs to the first road that meets there, or to a road of its own if none does.
     """
 
     nodes: DataFrame
@@ -58,7 +59,7 @@ class RoadNetwork:
     @classmethod
     def infer(cls, pings: DataFrame, min_passes: int = MIN_PASSES) -> RoadNetwork:
         """Learn the network from the ways that tracks take at least ``min_passes`` times."""
-        lines = materialize(skeleton_links(_draw(_road_legs(pings)), min_passes, _PULL))
+        lines = skeleton_links(_draw(_road_legs(pings)), min_passes, _PULL)
         cells = materialize(_nodes(lines))
         edges = lines.select(_cell("cell_").alias("a_node"), _cell("to_").alias("b_node"))
         edges = edges.where(F.col("a_node") < F.col("b_node"))
@@ -81,7 +82,7 @@ class RoadNetwork:
             *point("a_"),
             *point("b_"),
         )
-        return cls(nodes, materialize(links.where(F.col("road_id").isNotNull())))
+        return cls(nodes, _with_inner_links_adopted(materialize(links)))
 
     def roads(self) -> DataFrame:
         """Per road: the junctions at its ends (null for a dead end), its length, traffic and middle."""
@@ -190,14 +191,24 @@ def _draw(legs: DataFrame) -> DataFrame:
 
 
 def _nodes(lines: DataFrame) -> DataFrame:
-    """Each cell of the centre lines, placed among the tracks through its block of nine cells."""
-    return lines.groupBy(_cell("cell_").alias("node")).agg(
+    """Each cell of the centre lines, placed among the tracks through its block of nine cells, if there are any."""
+    pulled = (F.try_divide(F.max(degrees), F.max("pull")) for degrees in point("pull_"))
+    return lines.withColumn("node", _cell("cell_")).groupBy("node").agg(
         (F.count("*") >= 3).alias("is_junction"),
         (F.max("weight") / BLOCK_SIDE).alias("passes"),
-        *named(F.max(degrees) / F.max("pull") for degrees in point("pull_")),
+        *named(map(F.coalesce, pulled, cell_centre(F.col("node"), CELLS_PER_DEGREE))),
     )
 
 
+def _with_inner_links_adopted(links: DataFrame) -> DataFrame:
+    """Give a road to the links between two nodes of one junction. They are no arms, so they name no junction."""
+    outer = links.where(F.isnotnull("road_id"))
+    first_roads = outer.groupBy("junction_id").agg(F.min("road_id").alias("road_id"))
+    inner = links.where(F.isnull("road_id")).drop("road_id").join(first_roads, "junction_id", "left")
+    adopted = {"road_id": F.coalesce("road_id", "junction_id"), "junction_id": F.lit(None).cast("long")}
+    return outer.unionByName(materialize(inner.withColumns(adopted)))
+
+
 def _with_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Add the columns of each edge's two nodes, as ``a_<name>`` and ``b_<name>``."""
     return edges.join(with_prefix(nodes, "a_"), "a_node").join(with_prefix(nodes, "b_"), "b_node")

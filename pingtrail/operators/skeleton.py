@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pingtrail import settings
 from pingtrail.functions.instants import floor_div
 from pingtrail.schemas import DOUBLE, LONG, columns
+from pingtrail.sources.scratch import materialize_measuring, release
 
 TILE_CELLS = 512
-# Each pass peels one layer of cells off both sides, so bands of up to twice this width become lines.
-PASSES = 6
+# Each pass peels one layer of cells off both sides. This many are tried first, which is enough for any real road.
+_FIRST_PASSES = 8
 # A line that crosses a cell's block passes this many of its cells.
 BLOCK_SIDE = 3
-# A cell's fate depends on cells this far away: one each for its block, the closing and its links, and two per pass.
-_MARGIN = 2 * PASSES + 3
+# A line that runs through the square of this radius around a cell fills a whole side's worth of its cells.
+_END_RADIUS = 3
 # The eight neighbours as (row, col) steps, clockwise from north.
 _AROUND = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
 _LINKS = ("cell_row", "cell_col", "to_row", "to_col")
@@ -30,29 +31,46 @@ def skeleton_links(cells: DataFrame, min_weight: float = 1, summed: Sequence[str
     a line of that weight would put there; a line along a cell border spreads its weight over both sides.
     Each link has the totals of ``weight`` and the ``summed`` columns over the block around its start.
 
-    Gaps of up to two cells are bridged. The map is cut into tiles with an overlap wide enough that each
-    tile gets exactly the answer that thinning the whole map at once would give it.
+    Cells that are up to two apart merge, and the ends of lines bridge gaps of up to four. Thinning goes on until
+    nothing changes. The map is cut into tiles with an overlap wide enough that each tile gets exactly the
+    answer that thinning the whole map at once would give it; if a wide area needs more, it is widened.
     """
-    measures = ["weight", *summed]
+    passes = _FIRST_PASSES
+    while True:
+        links = _thinned(cells, min_weight, ["weight", *summed], passes)
+        links, n_unsettled = materialize_measuring(links, F.count_if(F.isnull("cell_row")))
+        if not n_unsettled:
+            return links
+        release(links)
+        passes *= 4
+
+
+def _thinned(cells: DataFrame, min_weight: float, measures: Sequence[str], passes: int) -> DataFrame:
+    """The links after so many passes, and a row of nulls for each tile that the last pass still changed."""
+    # A cell's fate depends on cells this far away: its block, the test for ends, two steps of growth, two cells
+    # per pass, and its links.
+    margin = 1 + _END_RADIUS + 2 + 2 * passes + 1
     tiled = cells.select("cell_row", "cell_col", *measures)
     for axis in ("row", "col"):
-        reached = (floor_div(F.col(f"cell_{axis}") + margin, TILE_CELLS) for margin in (-_MARGIN, _MARGIN))
+        reached = (floor_div(F.col(f"cell_{axis}") + step, TILE_CELLS) for step in (-margin, margin))
         tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*reached)))
     schema = columns(**dict.fromkeys(_LINKS, LONG), **dict.fromkeys(measures, DOUBLE))
 
     def thin_tile(tile: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        return _tile_links([number.as_py() for number in tile], members, min_weight, measures)
+        return _tile_links([number.as_py() for number in tile], members, min_weight, measures, passes)
 
     # A tile is far more work than its bytes suggest, so the tasks must not be merged by size.
     dealt = tiled.repartition(settings.shuffle_partitions(cells.sparkSession), "tile_row", "tile_col")
     return dealt.groupBy("tile_row", "tile_col").applyInArrow(thin_tile, schema)
 
 
-def _tile_links(tile: Sequence[int], cells: pa.Table, min_weight: float, measures: Sequence[str]) -> pa.Table:
+def _tile_links(
+    tile: Sequence[int], cells: pa.Table, min_weight: float, measures: Sequence[str], passes: int
+) -> pa.Table:
     places = np.column_stack([cells["cell_row"].to_numpy(), cells["cell_col"].to_numpy()])
-    corner = places.min(axis=0) - 3
+    corner = places.min(axis=0) - 4
     # For each pixel, the number of the cell on it, or -1.
-    cell_no = np.full(places.max(axis=0) + 4 - corner, -1)
+    cell_no = np.full(places.max(axis=0) + 5 - corner, -1)
     cell_no[*(places - corner).T] = np.arange(len(places))
 
     def block_totals(centres: np.ndarray, name: str) -> np.ndarray:
@@ -62,7 +80,11 @@ def _tile_links(tile: Sequence[int], cells: pa.Table, min_weight: float, measure
     counted = (cells["weight"].to_numpy() >= min_weight) | (block_totals(places, "weight") >= BLOCK_SIDE * min_weight)
     image = np.zeros(cell_no.shape, dtype=bool)
     image[*(places[counted] - corner).T] = True
-    links = _links(_thin(np.logical_or.reduce([image, *_neighbours(image)]))) + np.tile(corner, 2)
+    lines, last_peeled = _thin(_grown(image | _grown(_line_ends(image))), passes)
+    if ((np.argwhere(last_peeled) + corner) // TILE_CELLS == tile).all(axis=1).any():
+        nulls = dict.fromkeys(_LINKS, pa.nulls(1, pa.int64())) | dict.fromkeys(measures, pa.nulls(1, pa.float64()))
+        return pa.table(nulls)
+    links = _links(lines) + np.tile(corner, 2)
     links = links[(links[:, :2] // TILE_CELLS == tile).all(axis=1)]
     return pa.table({**dict(zip(_LINKS, links.T)), **{name: block_totals(links[:, :2], name) for name in measures}})
 
@@ -85,16 +107,36 @@ def _neighbours(image: np.ndarray) -> list[np.ndarray]:
     return [padded[1 + row : 1 + row + height, 1 + col : 1 + col + width] for row, col in _AROUND]
 
 
-def _thin(image: np.ndarray) -> np.ndarray:
-    """Peel off cells that neither end a line nor hold one together (Guo and Hall, 1989)."""
+def _grown(image: np.ndarray) -> np.ndarray:
+    return np.logical_or.reduce([image, *_neighbours(image)])
+
+
+def _line_ends(image: np.ndarray) -> np.ndarray:
+    """The pixels with too few others around them for a line to run through."""
+    side = 2 * _END_RADIUS + 1
+    squares = np.lib.stride_tricks.sliding_window_view(np.pad(image, _END_RADIUS), (side, side))
+    ends = image.copy()
+    ends[image] = squares[image].sum(axis=(1, 2)) < side
+    return ends
+
+
+def _thin(image: np.ndarray, passes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Peel off cells that neither end a line nor hold one together (Guo and Hall, 1989).
+
+    Returns what is left and what the last pass peeled off, which is nothing once the lines are finished.
+    """
 
     def tally(*masks: np.ndarray) -> np.ndarray:
         return np.sum(masks, axis=0, dtype=np.uint8)
 
-    for half_pass in range(2 * PASSES):
-        n, ne, e, se, s, sw, w, nw = _neighbours(image)
-        branches = tally(~n & (ne | e), ~e & (se | s), ~s & (sw | w), ~w & (nw | n))
-        bulk = np.minimum(tally(nw | n, ne | e, se | s, sw | w), tally(n | ne, e | se, s | sw, w | nw))
-        sheltered = (n | ne | ~se) & e if half_pass % 2 else (s | sw | ~nw) & w
-        image = image & ~((branches == 1) & (bulk >= 2) & (bulk <= 3) & ~sheltered)
-    return image
+    for _ in range(passes):
+        before = image
+        for is_second_half in (False, True):
+            n, ne, e, se, s, sw, w, nw = _neighbours(image)
+            branches = tally(~n & (ne | e), ~e & (se | s), ~s & (sw | w), ~w & (nw | n))
+            bulk = np.minimum(tally(nw | n, ne | e, se | s, sw | w), tally(n | ne, e | se, s | sw, w | nw))
+            sheltered = (n | ne | ~se) & e if is_second_half else (s | sw | ~nw) & w
+            image = image & ~((branches == 1) & (bulk >= 2) & (bulk <= 3) & ~sheltered)
+        if np.array_equal(image, before):
+            break
+    return image, before & ~image

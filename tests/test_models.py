@@ -220,6 +220,21 @@ def test_a_known_road_map_is_recovered_from_noisy_sparse_tracks(spark):
     assert not next(row for row in snapped if row["truck_id"] == "stray")["on_road"]
 
 
+def test_the_streets_of_a_city_stay_apart(spark):
+    drives = [(street, is_avenue) for street in range(21) for is_avenue in (False, True)] * 3
+    pings = [
+        ping(f"T{number}", 20 * step, 40 + north, -90 + east)
+        for number, (street, is_avenue) in enumerate(drives)
+        for step in range(31)
+        for north, east in [(0.003 * street, 0.002 * step)[:: -1 if is_avenue else 1]]
+    ]
+    table = history(spark, pings)
+    network = RoadNetwork.infer(table)
+    assert network.junctions().count() == pytest.approx(21 * 21 - 4, rel=0.03)
+    assert network.links.where("road_id IS NULL").isEmpty()
+    assert fmean(row["on_road"] for row in records(network.snap(table))) > 0.95
+
+
 def test_roads_learned_from_earlier_days_carry_the_later_pings(spark, sample_data):
     pings = Dataset(spark, sample_data).pings
     is_later = F.col("ingestion_ts") > pings.select(F.max("ingestion_ts") - F.expr("INTERVAL 2 DAYS")).scalar()
