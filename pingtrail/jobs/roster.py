@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from pingtrail import schemas
 from pingtrail.analytics.roster import latest_updates
 from pingtrail.environment import Environment
-from pingtrail.operators.keyed import greatest_per_key, upsert
+from pingtrail.operators.keyed import absent_from, greatest_per_key, upsert, upsert_newer
+from pingtrail.sources.scratch import cached
+from pingtrail.sources.tables import SnapshotTable
 
 
 def seed_roster(env: Environment, trucks: DataFrame) -> None:
@@ -21,8 +23,18 @@ def seed_roster(env: Environment, trucks: DataFrame) -> None:
 
 
 def load_roster(env: Environment, updates: DataFrame) -> None:
-    """Apply roster loads: each truck's latest update overwrites or adds its record, and no truck is deleted."""
-    _store(env, latest_updates(updates.to(schemas.ROSTER_UPDATES)))
+    """Apply roster loads: each truck's latest update overwrites or adds its record, and no truck is deleted.
+
+    A second table keeps the update in force for each truck, so a load that is repeated or comes late changes nothing.
+    """
+    applied = SnapshotTable(env.base.table("applied_updates")).create(schemas.ROSTER_UPDATES)
+    before, incoming = applied.read(), latest_updates(updates.to(schemas.ROSTER_UPDATES))
+    in_force = upsert_newer(before, incoming, ["truck_id"], schemas.UPDATE_ORDER)
+    with cached(absent_from(before, in_force, ["truck_id", *schemas.UPDATE_ORDER])) as news:
+        if news.count():
+            _store(env, news)
+            # This is written last: until it is, repeating the load still applies it.
+            applied.replace(upsert(before, news, ["truck_id"]))
 
 
 def refresh_details(env: Environment) -> DataFrame:
