@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingtrail.functions.instants import seconds_between
+from pingtrail.streaming.stage import HEARTBEAT_SECONDS
+
 SLOW_FACTOR = 2.0
 
 
@@ -10,11 +13,13 @@ def run_health(runs: DataFrame, slow_factor: float = SLOW_FACTOR) -> DataFrame:
     """One row per run of a stage, with its speed, the input that waited for it, and a ``status``.
 
     Waiting input is what the stage's source gained since its last successful run began, so it keeps
-    growing while runs fail. A run is ``unfinished`` if it is still going or was killed, ``failed``,
-    ``idle`` without a batch, ``slow`` if it took over ``slow_factor`` times its stage's usual duration at
+    growing while runs fail. A run without an end shows its figures so far and the input that still waits. It is
+    ``running`` as long as it reports, and ``unfinished`` otherwise, as when it was killed. The others are ``failed``,
+    ``idle`` without a batch, ``slow`` if they took over ``slow_factor`` times their stage's usual duration at
     under that fraction of the usual rate, or ``ok``. Where a stage does not count its rows, the rate is in bytes.
     """
-    duration = F.col("duration_seconds")
+    duration, elapsed = F.col("duration_seconds"), F.coalesce("duration_seconds", "pulse.seconds")
+    is_alive = seconds_between("started_at", F.current_timestamp()) - F.col("pulse.seconds") < 2 * HEARTBEAT_SECONDS
     succeeded = duration.isNotNull() & F.col("error").isNull()
     worked = succeeded & (F.col("n_batches") > 0)
     earlier = Window.partitionBy("stream_id").orderBy("started_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -27,12 +32,12 @@ def run_health(runs: DataFrame, slow_factor: float = SLOW_FACTOR) -> DataFrame:
     def usual(measure: Column) -> Column:
         return F.percentile_approx(F.when(worked, measure), 0.5).over(stage)
 
-    n_rows = F.when(F.col("n_batches") > 0, F.col("counts")["n_input"]).when(duration.isNotNull(), 0)
+    n_rows = F.when(F.col("n_batches") > 0, F.col("counts")["n_input"]).when(elapsed.isNotNull(), 0)
     pace = F.try_divide(F.coalesce(n_rows, "waiting_bytes"), duration)
     slow = (duration > slow_factor * usual(duration)) & (pace * slow_factor < usual(pace))
-    trouble = F.when(duration.isNull(), "unfinished").when(~succeeded, "failed")
+    trouble = F.when(is_alive, "running").when(duration.isNull(), "unfinished").when(~succeeded, "failed")
     status = trouble.when(~worked, "idle").when(slow, "slow").otherwise("ok")
-    waiting = {"waiting_files": gained("source_files"), "waiting_bytes": gained("source_bytes")}
+    waiting = {f"waiting_{n}": F.coalesce(f"pulse.waiting_{n}", gained(f"source_{n}")) for n in ("files", "bytes")}
     return runs.withColumns(waiting).select(
         "stage",
         F.row_number().over(stage.orderBy("started_at")).alias("run_no"),
@@ -41,7 +46,7 @@ def run_health(runs: DataFrame, slow_factor: float = SLOW_FACTOR) -> DataFrame:
         *waiting,
         "n_batches",
         n_rows.alias("n_rows"),
-        F.try_divide(n_rows, duration).alias("rows_per_second"),
+        F.try_divide(n_rows, elapsed).alias("rows_per_second"),
         status.alias("status"),
         "error",
     )

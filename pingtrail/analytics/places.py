@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
-from pingtrail.analytics.tracks import CELLS_PER_DEGREE, dropouts, moving_legs, stops
+from pingtrail.analytics.tracks import CELLS_PER_DEGREE, dropouts, is_jump, moving_legs, stops
 from pingtrail.functions.geo import cell_id, cell_of_id, cell_step, map_cell, named, on_globe, point, tile_of_cell
 from pingtrail.functions.instants import MINUTE, period_start
 from pingtrail.operators.density import density_clusters
@@ -48,7 +48,8 @@ def coverage(pings: DataFrame, zoom_levels: Sequence[int] = ZOOM_LEVELS) -> Data
 def dead_zones(pings: DataFrame, per_degree: int = DEAD_ZONE_CELLS_PER_DEGREE) -> DataFrame:
     """Per map cell, how often trackers fell silent in it while their trucks drove on, and what went unseen.
 
-    Many trucks point to a hole in the mobile network; a single one points to its tracker.
+    Many trucks point to a hole in the mobile network; a single one points to its tracker. A dropout that
+    ends farther away than a day's drive is a jump, and its distance is kept apart from what was really driven.
     """
     return (
         dropouts(pings)
@@ -57,7 +58,9 @@ def dead_zones(pings: DataFrame, per_degree: int = DEAD_ZONE_CELLS_PER_DEGREE) -
             F.count("*").alias("n_dropouts"),
             F.count_distinct("truck_id").alias("n_trucks"),
             F.sum("duration_seconds").alias("unseen_seconds"),
-            F.sum("distance_km").alias("unseen_km"),
+            F.sum(F.when(is_jump(), 0.0).otherwise(F.col("distance_km"))).alias("unseen_km"),
+            F.count_if(is_jump()).alias("n_jumps"),
+            F.sum(F.when(is_jump(), F.col("distance_km")).otherwise(0.0)).alias("jump_km"),
         )
     )
 
@@ -107,7 +110,7 @@ def areas(pings: DataFrame, min_trucks: int = 3) -> DataFrame:
     # The cell itself and the four touching cells after it; the other four reach it in turn.
     touching = F.array(*(F.col("a") + cell_step(*step) for step in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))))
     edges = busy.toDF("a").withColumn("b", F.explode(touching)).join(busy.toDF("b"), "b", "left_semi")
-    members = connected_components(edges, _tile(F.col("a"), 0))
+    members = connected_components(edges, tile_of_cell(F.col("a"), TILE_CELLS))
     sizes = members.groupBy("component").agg(F.count("*").alias("n_cells"))
     traffic = (
         join_lookup(usage, members, ["node"], ["truck_id"], "inner")
@@ -127,7 +130,9 @@ def drive_times(pings: DataFrame, fences: DataFrame) -> DataFrame:
         .where(F.col("node") != F.col("target"))
     )
     depots = _sites(fences, "depot").select(_cell("").alias("node"), F.col("fence_id").alias("source"))
-    return shortest_paths(links, depots, _tile).select(
+    # Tiles move by a third from step to step, so that no road keeps weaving along a tile's border.
+    tilings = [tile_of_cell(F.col("node"), TILE_CELLS, offset=third * TILE_CELLS // 3) for third in range(3)]
+    return shortest_paths(links, depots, tilings).select(
         *cell_of_id(F.col("node")), F.col("cost").alias("drive_seconds"), F.col("source").alias("fence_id")
     )
 
@@ -138,8 +143,3 @@ def _sites(fences: DataFrame, kind: str) -> DataFrame:
 
 def _cell(prefix: str) -> Column:
     return cell_id(*map_cell(point(prefix), CELLS_PER_DEGREE))
-
-
-def _tile(cell: Column, step: int) -> Column:
-    """Tiles move by a third from step to step, so that no road keeps weaving along a tile's border."""
-    return tile_of_cell(cell, TILE_CELLS, offset=step % 3 * TILE_CELLS // 3)

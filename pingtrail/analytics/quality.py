@@ -129,7 +129,11 @@ def reconcile(raw: DataFrame, pings: DataFrame, positions: DataFrame) -> DataFra
 
 
 def invariants(raw: DataFrame, pings: DataFrame, positions: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each rule that the stored tables keep once all stages have caught up, with ``n_broken``, its violations."""
+    """Each rule that the stored tables keep once all stages have caught up, with ``n_broken``, its violations.
+
+    Only a newer ping moves a position, so one may be ahead of the history, tie with it or have no history at all.
+    That breaks no rule; :func:`reconcile` lists those trucks.
+    """
 
     def counted(rows: DataFrame, **rules: Column) -> DataFrame:
         totals = rows.agg(*(F.coalesce(F.sum(n.cast("long")), F.lit(0)).alias(rule) for rule, n in rules.items()))
@@ -149,7 +153,7 @@ def invariants(raw: DataFrame, pings: DataFrame, positions: DataFrame, roster: D
             reconcile(raw, pings, positions),
             valid_raw_pings_are_in_history=F.col("n_missing"),
             trucks_with_history_have_a_position=(status == "no_position") & (F.col("n_history") > 0),
-            positions_are_the_newest_ping=~status.isin("no_position", "current"),
+            no_position_is_behind_the_history=status == "behind",
         ),
     ]
     return reduce(DataFrame.unionByName, checks)

@@ -5,12 +5,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail import schemas, settings
+from pingtrail import schemas
 from pingtrail.functions.geo import cell_id, map_cell, point
-from pingtrail.functions.instants import DAY, period_no, period_start, seconds_between, utc_date
+from pingtrail.functions.instants import DAY, period_no, utc_date
 from pingtrail.operators.similarity import similar_sets
 from pingtrail.operators.simplify import simplify_lines
-from pingtrail.operators.sizes import crowded_keys, with_shares
 
 ROUTE_CELLS_PER_DEGREE = 20
 MIN_ROUTE_CELLS = 10
@@ -33,22 +32,14 @@ def matching_routes(pings: DataFrame, overlap: Fraction = MIN_ROUTE_OVERLAP) ->
         .where(F.size("members") >= MIN_ROUTE_CELLS)
     )
     return (
-        similar_sets(routes, overlap)
+        similar_sets(routes, overlap, party="owner.truck_id")
         .select("owner_a.*", "owner_b.*", "n_shared", "n_union")
         .toDF("truck_a", "date_a", "truck_b", "date_b", "n_shared", "n_union")
-        .where(F.col("truck_a") != F.col("truck_b"))
     )
 
 
 def simplified(pings: DataFrame, tolerance: float = SHAPE_TOLERANCE_DEGREES) -> DataFrame:
-    """The pings that keep the shape of each truck's track of a UTC date, its first and last included.
-
-    A day that is too large for one task is cut into equal spans of time, at the price of two more
-    pings per cut.
-    """
-    track = ["truck_id", "day"]
-    days = pings.select(*schemas.FIX.names, period_no("event_ts", DAY).alias("day"))
-    shared = with_shares(days, track, crowded_keys(days, track, settings.rows_per_task(pings.sparkSession)))
-    time_of_day = seconds_between(period_start("event_ts", DAY), "event_ts") / DAY
-    spans = shared.withColumn("span", F.floor(time_of_day * F.col("n_shares"))).drop("n_shares")
-    return simplify_lines(spans, [*track, "span"], "event_ts", tolerance).select(*schemas.FIX.names)
+    """The pings that Douglas-Peucker keeps of each truck's track of a UTC date, its first and last included."""
+    day, micros = period_no("event_ts", DAY).alias("day"), F.unix_micros("event_ts").alias("micros")
+    kept = simplify_lines(pings.select(*schemas.FIX.names, day, micros), ["truck_id", "day"], "micros", tolerance)
+    return kept.select(*schemas.FIX.names)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
-from pingtrail.analytics.places import MIN_HOTSPOT_STOPS, NEARBY_KM, slot_positions, stop_points
+from pingtrail.analytics.places import MIN_HOTSPOT_STOPS, NEARBY_KM, stop_points
 from pingtrail.analytics.tracks import MAX_GAP_SECONDS, is_moving, legs_into
 from pingtrail.functions.geo import mean_place, named, on_globe, point
-from pingtrail.functions.instants import MICROS_PER_SECOND, micros_between, utc_date
+from pingtrail.functions.instants import DAY, MICROS_PER_SECOND, micros_between, period_no, utc_date
 from pingtrail.operators.density import density_clusters
 from pingtrail.operators.keyed import absent_from, least_per_key
 from pingtrail.operators.polygons import FenceIndex, outline_fault, outline_holds_point
 from pingtrail.operators.ranks import medians
-from pingtrail.operators.sequences import Slicing, merge_chains, with_previous
+from pingtrail.operators.sequences import Slicing, merge_chains, with_previous, with_running_total
 from pingtrail.sources.scratch import materialize
 
 # Fences of this kind cover whole districts rather than a place to stop at.
@@ -81,16 +81,27 @@ def tours(pings: DataFrame, fences: DataFrame, min_km: float = MIN_TOUR_KM) -> D
 
 
 def peak_occupancy(pings: DataFrame, fences: DataFrame) -> DataFrame:
-    """Per fence and UTC date, the most trucks inside in one five-minute slot, and the first such slot."""
-    slots = (
-        FenceIndex.build(fences)
-        .containing(slot_positions(pings), ["truck_id", "slot"])
-        .groupBy("fence_id", "slot")
-        .agg(F.count("*").alias("peak_trucks"))
-        .withColumns({"event_date": utc_date("slot"), "most_first": -F.col("peak_trucks")})
+    """Per fence and UTC date, the most trucks that were inside at once, and the first moment at which they were.
+
+    A truck is inside from the first ping of a visit to its last, both included.
+    """
+    stays = materialize(visits(pings, fences).select("fence_id", "enter_ts", "exit_ts"))
+    days = stays.withColumn("day", F.explode(F.sequence(period_no("enter_ts", DAY), period_no("exit_ts", DAY))))
+    # A stay leaves at midnight and enters again, so that each of its days has a moment to be counted at.
+    day_start, day_end = ((F.col("day") + n_days) * DAY * MICROS_PER_SECOND for n_days in (0, 1))
+    enters, leaves = F.greatest(F.unix_micros("enter_ts"), day_start), F.least(F.unix_micros("exit_ts") + 1, day_end)
+    changes = (
+        days.select("fence_id", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("micros", "change"))
+        .groupBy("fence_id", F.timestamp_micros("micros").alias("peak_ts"))
+        .agg(F.sum("change").alias("change"))
+    )
+    levels = (
+        with_running_total(changes, ["fence_id"], "peak_ts", "change", "peak_trucks")
+        .where(F.col("peak_trucks") > 0)
+        .withColumns({"event_date": utc_date("peak_ts"), "most_first": -F.col("peak_trucks")})
     )
-    peaks = least_per_key(slots, ["fence_id", "event_date"], ["most_first", "slot"])
-    return peaks.select("fence_id", "event_date", "peak_trucks", F.col("slot").alias("peak_slot"))
+    peaks = least_per_key(levels, ["fence_id", "event_date"], ["most_first", "peak_ts"])
+    return peaks.select("fence_id", "event_date", "peak_trucks", "peak_ts")
 
 
 def unfenced_places(

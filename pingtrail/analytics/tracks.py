@@ -39,6 +39,9 @@ MAX_GAP_SECONDS = 15 * MINUTE
 # A slower leg is the jitter of a standing truck, and a faster one a position error.
 MIN_MOVING_KPH = 3
 MAX_PLAUSIBLE_KPH = 200
+# A gap with a lower average speed was mostly spent standing, and one that is longer than this was not driven at all.
+MIN_ROAD_KPH = 20
+MAX_UNSEEN_KM = 1000
 
 MIN_STOP_SECONDS = 5 * MINUTE
 SPEED_LIMIT_KPH = 110
@@ -82,6 +85,11 @@ def is_moving() -> Column:
     return _has_driving_speed() & (F.col("duration_seconds") <= MAX_GAP_SECONDS)
 
 
+def is_jump() -> Column:
+    """Whether a leg ends farther away than a day's drive, as when two trackers share an id."""
+    return F.col("distance_km") > MAX_UNSEEN_KM
+
+
 def moving_legs(pings: DataFrame, *carried: str, slicing: Slicing | None = None) -> DataFrame:
     """The legs that are real driving."""
     return legs_into(pings, MAX_GAP_SECONDS, *carried, slicing=slicing).where(is_moving())
@@ -170,8 +178,12 @@ def speeding(pings: DataFrame, limit_kph: float = SPEED_LIMIT_KPH) -> DataFrame:
 def long_spells(
     pings: DataFrame, max_hours: float = MAX_HOURS_WITHOUT_BREAK, break_seconds: int = BREAK_SECONDS
 ) -> DataFrame:
-    """Spells with over ``max_hours`` of driving, in which the truck never rested for over ``break_seconds``."""
-    legs = moving_legs(pings).withColumn("micros", micros_between("start_ts", "end_ts"))
+    """Spells with over ``max_hours`` of driving, in which the truck never rested for over ``break_seconds``.
+
+    Silence alone is no rest: a gap in reporting that the truck covered at road speed counts as driving.
+    """
+    drove_unseen = F.col("speed_kph").between(MIN_ROAD_KPH, MAX_PLAUSIBLE_KPH) & ~is_jump()
+    legs = legs_into(pings).where(is_moving() | drove_unseen).withColumn("micros", micros_between("start_ts", "end_ts"))
     spans = thin_spans(legs, ["truck_id"], break_seconds, ["micros", "distance_km"])
     return (
         merge_spans(spans, ["truck_id"], break_seconds, ["micros", "distance_km"])

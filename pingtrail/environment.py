@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
@@ -107,10 +108,10 @@ class Environment:
         """Where each run of a stage leaves its record."""
         return self.folder / "runs"
 
-    def register_views(self) -> None:
-        """Let Spark SQL use the core tables by name, with the rows that they hold now."""
+    def register_views(self, dates: Collection[str] | None = None) -> None:
+        """Let Spark SQL use the core tables by name, with the rows that they hold now; of the history, some ``dates``."""
         for table in self.core_tables:
-            table.read().createOrReplaceTempView(table.folder.name)
+            table.read(dates if table.dated_by else None).createOrReplaceTempView(table.folder.name)
 
     def next_build(self) -> Environment:
         """This environment with the next build in place of the current one, which others still see."""

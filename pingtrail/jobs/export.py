@@ -1,5 +1,7 @@
 """Hourly tracks as GeoJSON lines, for map clients."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,17 +44,21 @@ def track_features(pings: DataFrame) -> DataFrame:
     return hours.select(utc_date("hour_start").alias("event_date"), feature.alias("feature"))
 
 
-def export_tracks(pings: DataFrame, target: Folder) -> Folder:
-    """Write the features to ``<target>/current/event_date=<date>/``, in place of any earlier export.
+def export_tracks(pings: DataFrame, target: Folder, dates: Collection[str] | None = None) -> Folder:
+    """Write the features to ``<target>/current/event_date=<date>/``, in place of an earlier export or its ``dates``.
 
-    The earlier export serves clients until the new one is complete, and is then kept under
-    ``<target>/replaced``.
+    The earlier export serves clients until the new one is complete. Then one date after the other is swapped,
+    so an interruption leaves all other dates in place. What was replaced is kept under ``<target>/replaced``.
     """
-    draft, current = target.fresh_child("_draft-"), target / "current"
+    draft, current = target.temporary_child("_draft-") / "dates", (target / "current").create()
     track_features(pings).hint("rebalance", "event_date").write.partitionBy("event_date").text(draft.path)
-    if current.exists():
-        current.move_to((target / "replaced").create().fresh_child())
-    draft.move_to(current)
+    old, new = dict(current.partitions(str)), dict(draft.partitions(str))
+    replaced = (target / "replaced").fresh_child()
+    for date in sorted(old | new if dates is None else set(dates)):
+        if date in old:
+            old[date].move_to(replaced.create() / old[date].name)
+        if date in new:
+            new[date].move_to(current / new[date].name)
     return current
 
 

@@ -5,9 +5,9 @@ instead let each task finish a tile of the map with numpy, and iterate only over
 Every iteration is written to scratch space, so plans stay short and a lost executor costs one step.
 """
 
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import count
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +17,13 @@ from pyspark.sql import functions as F
 from pingtrail import settings
 from pingtrail.operators.joins import join_lookup
 from pingtrail.operators.keyed import least_per_key
-from pingtrail.sources.scratch import materialize, materialize_measuring
+from pingtrail.sources.scratch import materialize, materialize_measuring, release
 
 _UNREACHED = np.iinfo(np.int64).max
+# Up to this many tiles are picked by a filter that reaches the files, and more by a join.
+_MAX_LISTED_TILES = 2000
+# The improvements of this many steps are read side by side before they are merged.
+_MAX_LAYERS = 16
 
 
 def connected_components(edges: DataFrame, tile: Column) -> DataFrame:
@@ -43,32 +47,40 @@ def connected_components(edges: DataFrame, tile: Column) -> DataFrame:
     return merged.select("node", F.coalesce("centre", "least_root").alias("component"))
 
 
-def shortest_paths(links: DataFrame, sources: DataFrame, tile_of: Callable[[Column, int], Column]) -> DataFrame:
+def shortest_paths(links: DataFrame, sources: DataFrame, tilings: Sequence[Column]) -> DataFrame:
     """For each reachable ``node``, the least total ``cost`` from any source and the least ``source`` achieving it.
 
     ``links`` has the longs node, target and cost, which is not negative; ``sources`` has node and source.
-    ``tile_of`` gives a node's tile in the numbered step, as a long; one tile's links must fit a task.
+    Each of the ``tilings``, which the steps use in turn, gives a node's tile as a long; a tile's links must fit a task.
+    Links are stored by tile. A step shuffles only the tiles that got an offer, and writes only what it improved.
     """
-    links = materialize(links.select("node", "target", "cost"))
-    best = least_per_key(sources, ["node"], ["source"]).select(
-        "node", F.lit(0).cast("long").alias("cost"), "source", F.lit(True).alias("pending")
-    )
-    for step in count():
-        tile = tile_of(F.col("node"), step)
-        active = best.where("pending").select(tile.alias("tile")).distinct()
-        known = best.withColumn("tile", tile).join(active, "tile", "left_semi").groupBy("tile")
-        roads = links.withColumn("tile", tile).join(active, "tile", "left_semi").groupBy("tile")
-        offers = known.cogroup(roads).applyInArrow(_relax_tile, "node long, cost long, source long, tile long")
-        # An offer to a node in another tile has yet to be passed on along that node's links.
-        candidates = best.withColumn("pending", F.lit(False)).unionByName(
-            offers.withColumn("pending", tile != F.col("tile")).drop("tile")
-        )
-        best, n_pending = materialize_measuring(
-            least_per_key(candidates, ["node"], ["cost", "source", "pending"]), F.count_if("pending")
-        )
-        if not n_pending:
+    tiles = {f"tile_{number}": tiling for number, tiling in enumerate(tilings)}
+    links = links.select("node", "target", "cost").withColumns(tiles)
+    links = materialize(links.repartition("tile_0").sortWithinPartitions(*tiles))
+    start = sources.select("node", F.lit(0).cast("long").alias("cost"), "source", F.lit(True).alias("pending"))
+    newest, layers = materialize(start.withColumns(tiles)), []
+    for tile in cycle(tiles):
+        pending = newest.where("pending").select(tile).distinct()
+        active = [number for (number,) in pending.take(_MAX_LISTED_TILES + 1)]
+        if not active:
             break
-    return best.drop("pending")
+        is_active = F.col(tile).isin(active if len(active) <= _MAX_LISTED_TILES else pending)
+        known = reduce(DataFrame.union, (layer.withColumn("pending", F.lit(False)) for layer in layers), newest)
+        cogrouped = known.where(is_active).groupBy(tile).cogroup(links.where(is_active).groupBy(tile))
+        offers = cogrouped.applyInArrow(_relax_tile, "node long, cost long, source long, tile long")
+        layers.append(newest)
+        # An offer to a node in another tile has yet to be passed on along that node's links.
+        newest = materialize(offers.withColumn("pending", tiles[tile] != F.col("tile")).drop("tile").withColumns(tiles))
+        if len(layers) > _MAX_LAYERS:
+            merged = materialize(_cheapest(layers))
+            release(*layers)
+            layers = [merged]
+    release(links)
+    return _cheapest([*layers, newest]).select("node", "cost", "source")
+
+
+def _cheapest(layers: Sequence[DataFrame]) -> DataFrame:
+    return least_per_key(reduce(DataFrame.union, layers), ["node"], ["cost", "source"])
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -78,8 +90,10 @@ def _stars(edges: DataFrame) -> DataFrame:
     grow with the logarithm of a component's size rather than with its length.
     """
     a, b, least = F.col("a"), F.col("b"), F.col("least")
+    spent: list[DataFrame] = []
     while True:
         edges = materialize(edges.distinct())
+        release(*spent)
         both_ways = edges.unionByName(edges.toDF("b", "a"))
         # In a star, a node either has only greater neighbours or only one neighbour.
         degrees = both_ways.groupBy("a").agg(F.least(F.min("b"), a).alias("least"), F.count("*").alias("degree"))
@@ -88,6 +102,7 @@ def _stars(edges: DataFrame) -> DataFrame:
             return edges
         large = join_lookup(both_ways.where(b > a), lowest, ["a"], ["b"]).select(b, least)
         large = materialize(large.toDF("a", "b").distinct())
+        spent = [edges, lowest, large]
         lowest = large.groupBy("a").agg(F.min("b").alias("least"))
         small = join_lookup(large, lowest, ["a"], ["b"]).where(b != least).select(b, least)
         edges = small.union(lowest).toDF("a", "b")
@@ -117,14 +132,16 @@ def least_connected(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes, "root": nodes[root]})
 
 
-def _relax_tile(known: pa.Table, links: pa.Table) -> pa.Table:
+def _relax_tile(key: tuple[pa.Scalar], known: pa.Table, links: pa.Table) -> pa.Table:
     """Follow one tile's links from its pending nodes until nothing improves; return the improved nodes."""
     nodes, (labelled, tail, head) = _renumber(known["node"], links["node"], links["target"])
     cost, source = np.full((2, len(nodes)), _UNREACHED)
     moved, improved = np.zeros((2, len(nodes)), dtype=bool)
-    cost[labelled] = known["cost"].to_numpy()
-    source[labelled] = known["source"].to_numpy()
-    moved[labelled] = known["pending"].to_numpy()
+    # A node has a row from every step that made it an offer. Only the best counts, and of equal ones the older.
+    labels = [known[name].to_numpy() for name in ("cost", "source", "pending")]
+    best_first = np.lexsort(labels[::-1])
+    labelled, firsts = np.unique(labelled[best_first], return_index=True)
+    cost[labelled], source[labelled], moved[labelled] = (values[best_first[firsts]] for values in labels)
     length = links["cost"].to_numpy()
     while moved.any():
         live = moved[tail]
@@ -136,7 +153,7 @@ def _relax_tile(known: pa.Table, links: pa.Table) -> pa.Table:
         np.minimum.at(source, target[cheapest], offerer[cheapest])
         moved = (cost != old_cost) | (source != old_source)
         improved |= moved
-    tile = np.resize(known["tile"].to_numpy(), improved.sum())
+    tile = np.full(improved.sum(), key[0].as_py())
     return pa.table({"node": nodes[improved], "cost": cost[improved], "source": source[improved], "tile": tile})
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import settings
-from pingtrail.operators.sizes import crowded_keys, fits_broadcast, with_shares
+from pingtrail.operators.sizes import crowded_shares, fits_broadcast
 from pingtrail.sources.tables import Hour, Table
 
 _HASH_BYTES = 8
@@ -42,39 +42,31 @@ def join_spread(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
-    crowded = crowded_keys(left, keys, rows_per_share)
+    crowded = crowded_shares(left, keys, rows_per_share)
     if not crowded:
         return left.join(right, list(keys), how)
     n_shares = F.col("n_shares")
-    dealt = with_shares(left, keys, crowded).withColumn("_share", F.pmod(F.xxhash64(*spread_by), n_shares))
-    copied = with_shares(right, keys, crowded).withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    dealt = crowded.added_to(left, keys).withColumn("_share", F.pmod(F.xxhash64(*spread_by), n_shares))
+    copied = crowded.added_to(right, keys).withColumn("_share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
     return dealt.drop("n_shares").join(copied.drop("n_shares"), [*keys, "_share"], how).drop("_share")
 
 
-def rows_sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[Column | str], batch_rows: int) -> DataFrame:
-    """Stored rows that may share a key with a batch of ``batch_rows`` rows; all that do are among them.
-
-    If the batch's key hashes fit the broadcast limit, they filter the stored rows during the scan, so
-    that a large table is not shuffled for the sake of a small batch.
-    """
-    return stored.where(_hash_is_in(batch, keys)) if batch_rows <= _room_for_hashes(batch) else stored
-
-
 def stored_candidates(
     table: Table, batch: DataFrame, keys: Sequence[Column | str], batch_hours: Mapping[Hour, int]
 ) -> DataFrame:
-    """:func:`rows_sharing_keys` for a dated table, given the batch's rows per hour.
+    """Rows of a dated table that may share a key with a batch, given its rows per hour; all that do are among them.
 
-    Only the batch's dates are read. A batch is thick in its own few hours and thin in all those that
-    late rows reach, so most stored rows can be filtered even when the batch is far too large to broadcast.
+    Only the batch's dates are read, and as many of its key hashes as fit the broadcast limit filter them during the
+    scan. A batch is thick in its own few hours and thin in all those that late rows reach, so most stored rows
+    can be filtered even when the batch is far too large to broadcast.
     """
     stored = table.read({hour.date for hour in batch_hours})
     room, thick = _room_for_hashes(batch), []
-    for hour in sorted(batch_hours, key=batch_hours.get):
+    for hour in sorted(batch_hours, key=lambda hour: (hour.number is not None, batch_hours[hour])):
         room -= batch_hours[hour]
         if room < 0:
             thick.append(hour.number)
-    if len(thick) == len(batch_hours) or not stored.inputFiles():
+    if len(thick) == len(batch_hours) or None in thick or not stored.inputFiles():
         return stored
     is_thick = table.row_hour.isin(thick) if thick else F.lit(False)
     return stored.where(is_thick | _hash_is_in(batch.where(~is_thick), keys))

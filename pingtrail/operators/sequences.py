@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pingtrail import settings
 from pingtrail.functions.instants import period_no, seconds_between, shifted
-from pingtrail.operators.sizes import crowded_keys
+from pingtrail.operators.sizes import crowded_shares
 
 # Results keep this column, so that a following operator can reuse their partitioning.
 SLICE = "time_slice"
@@ -43,7 +43,9 @@ class Slicing:
         """Cut finely wherever one key has more rows in a period than a task should take."""
         spark = rows.sparkSession
         seconds = seconds or settings.slice_seconds(spark)
-        return cls(seconds, list(crowded_keys(rows, [*keys, period_no(time, seconds)], settings.rows_per_task(spark))))
+        crowded = crowded_shares(rows, [*keys, period_no(time, seconds)], settings.rows_per_task(spark))
+        # The work on a slice is linear, so one with under a ten-thousandth of all rows holds nothing up.
+        return cls(seconds, [key_hash for key_hash, _ in crowded.largest().collect()] if crowded else ())
 
     def of(self, keys: Sequence[str], time: str) -> Column:
         """A row's slice, as a number that never falls along its key's timeline."""
@@ -122,6 +124,21 @@ def with_earlier_max(
     )
 
 
+def with_running_total(rows: DataFrame, keys: Sequence[str], time: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the key's rows up to this one. Times are unique within a key."""
+    sliced = rows.withColumn(SLICE, Slicing.fitting(rows, keys, time).of(keys, time))
+    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
+    totals = sliced.groupBy(*keys, SLICE).agg(F.sum(value).alias(value))
+    # These rows have no time, so each sorts first in its slice.
+    carried = totals.withColumn(value, F.sum(value).over(so_far.partitionBy(*keys).orderBy(SLICE)) - F.col(value))
+    return (
+        sliced.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, F.sum(value).over(so_far.partitionBy(*keys, SLICE).orderBy(time)))
+        .where(F.col(time).isNotNull())
+        .drop(SLICE)
+    )
+
+
 def join_as_of(
     facts: DataFrame,
     versions: DataFrame,

@@ -11,22 +11,26 @@ from pingtrail.operators.joins import join_lookup, join_pairs
 from pingtrail.sources.scratch import materialize
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def similar_sets(sets: DataFrame, threshold: Fraction, party: str = "owner") -> DataFrame:
     """``owner_a``, ``owner_b``, ``n_shared`` and ``n_union`` of all sets whose shared part is at least ``threshold``.
 
     ``sets`` has a unique, orderable ``owner`` and ``members``, a sorted array without repeats. Each pair
     comes once, the lesser owner first. Equal sets are compared once, however many owners they have.
+    Owners with the same ``party``, which is never null, are no pair, and are not listed on the way either.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sets = materialize(sets.where(F.size("members") > 0))
-    distinct = materialize(sets.groupBy("members").count().withColumn("set", F.monotonically_increasing_id()))
-    equal = distinct.where(F.col("count") > 1).select("set", "set", F.size("members"), F.size("members"))
+    sets = materialize(sets.where(F.size("members") > 0).withColumn("party", F.col(party)))
+    sole_party = F.when(F.min("party") == F.max("party"), F.min("party")).alias("sole_party")
+    distinct = materialize(sets.groupBy("members").agg(sole_party).withColumn("set", F.monotonically_increasing_id()))
+    equal = distinct.where(F.isnull("sole_party")).select("set", "set", F.size("members"), F.size("members"))
     matches = materialize(_verified(_candidates(distinct, threshold), distinct, threshold).union(equal))
 
-    owners = materialize(join_lookup(sets, distinct, ["members"], ["owner"], "inner").select("set", "owner"))
+    owners = materialize(join_lookup(sets, distinct, ["members"], ["owner"], "inner").select("set", "party", "owner"))
+    parties = with_prefix(owners.select("set", "party").distinct(), "b_")
     matches = join_pairs(with_prefix(owners, "a_"), matches, ["a_set"], ["a_owner"])
-    matches = join_pairs(with_prefix(owners, "b_"), matches, ["b_set"], ["b_owner"])
+    matches = join_pairs(parties, matches, ["b_set"], ["b_party"]).where(F.col("a_party") != F.col("b_party"))
+    matches = join_pairs(with_prefix(owners, "b_"), matches, ["b_set", "b_party"], ["b_owner"])
     a, b = F.col("a_owner"), F.col("b_owner")
     return matches.where((F.col("a_set") != F.col("b_set")) | (a < b)).select(
         F.least(a, b).alias("owner_a"), F.greatest(a, b).alias("owner_b"), "n_shared", "n_union"
@@ -40,7 +44,8 @@ def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
     (Xiao et al., 2008). Common members, which would pair everything with everything, are not joined on.
     """
     size, left = F.col("size"), F.col("left")
-    members = distinct.select("set", F.size("members").cast("long").alias("size"), F.explode("members").alias("member"))
+    sized = distinct.withColumn("size", F.size("members").cast("long"))
+    members = sized.select("set", "sole_party", "size", F.explode("members").alias("member"))
     frequencies = materialize(members.groupBy("member").count())
     n_rarer = F.row_number().over(Window.partitionBy("set").orderBy("count", "member")) - 1
     # If this member is the rarest that two sets share, they cannot share more than are left from it on.
@@ -54,6 +59,7 @@ def _candidates(distinct: DataFrame, threshold: Fraction) -> DataFrame:
         join_pairs(with_prefix(rare, "a_", "member"), with_prefix(rarest, "b_", "member"), ["member"], ["a_set"])
         .where(F.struct("a_size", "a_set") > F.struct("b_size", "b_set"))
         .where(F.least("a_left", "b_left") >= _share_of(F.col("a_size") + F.col("b_size"), of_both))
+        .where(F.coalesce(F.col("a_sole_party") != F.col("b_sole_party"), F.lit(True)))
         .select("a_set", "b_set")
         .distinct()
     )

@@ -1,44 +1,88 @@
-"""Douglas-Peucker simplification of many lines at once."""
+"""Douglas-Peucker simplification of many lines at once.
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import count
+The method splits a stretch of a line at its farthest point until no point is too far off. A task does that for
+many short lines together. A line that is too long for a task is first split by Spark aggregates, at the very same
+points, until its stretches fit. Which points stay therefore does not depend on the size of a task.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pingtrail import settings
+from pingtrail.operators.joins import join_lookup
+from pingtrail.operators.sizes import crowded_shares
+from pingtrail.sources.scratch import materialize, materialize_measuring, release
 
-# A regular zigzag gives up one point per pass. Halving open stretches this often bounds the passes.
-_PASSES_PER_HALVING = 32
+# Distances that agree to this fraction of a degree tie, and the point nearest to the stretch's middle is taken.
+# A regular zigzag is then halved, where taking the first would peel off one point at a time.
+_TIE_DEGREES = 1e-12
 
 
 def simplify_lines(points: DataFrame, keys: Sequence[str], order: str, tolerance: float) -> DataFrame:
     """The points that keep each key's line within ``tolerance`` degrees of all its points, ends included.
 
-    Keys must not be null. A task streams through its sorted lines and holds a bounded number of
-    points; a line that is longer than that is simplified in stretches.
+    Keys must not be null, and ``order`` is an integer that is unique within a key.
     """
-    thin = partial(_thin, keys=list(keys), tolerance=tolerance, max_rows=settings.rows_per_task(points.sparkSession))
-    return points.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(thin, points.schema)
-
-
-def _thin(
-    batches: Iterator[pa.RecordBatch], keys: list[str], tolerance: float, max_rows: int
-) -> Iterator[pa.RecordBatch]:
-    for lines in _whole_lines(batches, keys, max_rows):
-        points = lines["longitude"].to_numpy() + 1j * lines["latitude"].to_numpy()
-        yield from lines.filter(_kept(points, _line_starts(lines, keys), tolerance)).to_batches()
-
-
-def _whole_lines(batches: Iterator[pa.RecordBatch], keys: list[str], max_rows: int) -> Iterator[pa.Table]:
-    """Regroup batches so that each table ends where a line does, or has reached ``max_rows``."""
+    stretches = points.withColumn("_stretch", F.lit(0))
+    crowded = crowded_shares(points, keys, settings.rows_per_task(points.sparkSession))
+    if crowded:
+        shared = crowded.added_to(stretches, keys)
+        parts = _split_to_size(shared.where("n_shares > 1").select(*points.columns), keys, order, tolerance)
+        stretches = reduce(DataFrame.unionByName, parts, shared.where("n_shares = 1").drop("n_shares"))
+    stretch = [*keys, "_stretch"]
+    ordered = stretches.repartition(*stretch).sortWithinPartitions(*stretch, order)
+    kept = ordered.mapInArrow(partial(_thin, keys=stretch, order=order, tolerance=tolerance), ordered.schema)
+    # Neighbouring stretches share an end.
+    return kept.drop("_stretch").dropDuplicates([*keys, order]) if crowded else kept.drop("_stretch")
+
+
+def _split_to_size(points: DataFrame, keys: Sequence[str], order: str, tolerance: float) -> Iterator[DataFrame]:
+    """The lines as stretches that fit a task, each with both its ends. A smooth stretch has nothing else."""
+    place, is_open = F.col(order), F.col("_is_large") & F.col("_is_rough")
+    here = F.struct(place.alias("place"), "latitude", "longitude")
+    first, last = F.col("_first.place"), F.col("_last.place")
+    corners = [(F.col(f"{point}longitude"), F.col(f"{point}latitude")) for point in ("", "_first.", "_last.")]
+    distance = _distance_to_segment(*corners, F.least, F.greatest, F.sqrt, F.lit)
+    preference = F.struct(-F.rint(distance / _TIE_DEGREES), F.abs(2 * place - first - last), here.alias("point"))
+
+    ends = materialize(points.groupBy(*keys).agg(F.min(here).alias("_first"), F.max(here).alias("_last")))
+    pending = join_lookup(points, ends, keys, [order], "inner")
+    while True:
+        pending = pending.withColumn("_stretch", first)
+        summaries = pending.groupBy(*keys, "_stretch").agg(
+            (F.count("*") > settings.rows_per_task(points.sparkSession)).alias("_is_large"),
+            (F.max(distance) > tolerance).alias("_is_rough"),
+            F.min(preference)["point"].alias("_farthest"),
+        )
+        summaries, n_open = materialize_measuring(summaries, F.count_if(is_open))
+        judged = join_lookup(pending, summaries, [*keys, "_stretch"], [order], "inner")
+        judged = materialize(judged.where(F.col("_is_rough") | place.isin(first, last)))
+        release(ends, summaries)
+        yield judged.where(~is_open).select(*points.columns, "_stretch")
+        if not n_open:
+            return
+        halves = F.stack(F.lit(2), "_first", "_farthest", "_farthest", "_last").alias("_first", "_last")
+        pending = judged.where(is_open).select(*points.columns, halves).where(place.between(first, last))
+
+
+def _thin(batches: Iterator[pa.RecordBatch], keys: list[str], order: str, tolerance: float) -> Iterator[pa.RecordBatch]:
+    for lines in _whole_lines(batches, keys):
+        points = np.array([lines["longitude"].to_numpy(), lines["latitude"].to_numpy()])
+        places = lines[order].to_numpy().astype(np.int64)
+        yield from lines.filter(_kept(points, places, _line_starts(lines, keys), tolerance)).to_batches()
+
+
+def _whole_lines(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroup batches so that each table ends where a line does."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        last_start = np.flatnonzero(_line_starts(batch, keys))[-1]
-        if last_start or sum(map(len, held)) >= max_rows:
+        if last_start := np.flatnonzero(_line_starts(batch, keys))[-1]:
             yield pa.Table.from_batches([*held, batch.slice(0, last_start)])
             held = []
         held.append(batch.slice(last_start))
@@ -53,30 +97,39 @@ def _line_starts(rows: pa.Table | pa.RecordBatch, keys: list[str]) -> np.ndarray
     return starts
 
 
-def _kept(points: np.ndarray, line_starts: np.ndarray, tolerance: float) -> np.ndarray:
-    """Which points stay. Each pass splits all stretches that are still too rough at their worst point."""
+def _kept(points: np.ndarray, places: np.ndarray, line_starts: np.ndarray, tolerance: float) -> np.ndarray:
+    """Which points stay. Each pass splits all stretches that are still too rough at their farthest point."""
     kept = line_starts | np.roll(line_starts, -1)
     undecided = np.flatnonzero(~kept)
-    for pass_no in count(1):
-        if not len(undecided):
-            break
+    while len(undecided):
         firsts = np.flatnonzero(np.diff(undecided, prepend=-1) > 1)
         sizes = np.diff(firsts, append=len(undecided))
-        before, after = undecided[firsts] - 1, undecided[firsts] + sizes
-        distance = _distance_to_segment(points[undecided], points[before].repeat(sizes), points[after].repeat(sizes))
-        worst = np.maximum.reduceat(distance, firsts)
-        rough = worst > tolerance
-        splits = np.minimum.reduceat(np.where(distance == worst.repeat(sizes), undecided, len(points)), firsts)
-        kept[splits[rough]] = True
-        if pass_no % _PASSES_PER_HALVING == 0:
-            kept[(before + after)[rough] // 2] = True
-        undecided = undecided[rough.repeat(sizes) & ~kept[undecided]]
+        before, after = (undecided[firsts] - 1).repeat(sizes), (undecided[firsts] + sizes).repeat(sizes)
+        corners = points[:, undecided], points[:, before], points[:, after]
+        distance = _distance_to_segment(*corners, np.minimum, np.maximum, np.sqrt, float)
+        rough = np.maximum.reduceat(distance, firsts).repeat(sizes) > tolerance
+        off_middle = np.abs(2 * places[undecided] - places[before] - places[after])
+        chosen = rough
+        for preference in (-np.rint(distance / _TIE_DEGREES), off_middle, undecided):
+            ranks = np.where(chosen, preference, np.inf)
+            chosen = chosen & (ranks == np.minimum.reduceat(ranks, firsts).repeat(sizes))
+        kept[undecided[chosen]] = True
+        undecided = undecided[rough & ~chosen]
     return kept
 
 
-def _distance_to_segment(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Plane distances, with points given as complex numbers."""
-    along, offset = ends - starts, points - starts
-    squared_length = np.abs(along) ** 2
-    progress = (offset * along.conj()).real / np.where(squared_length > 0, squared_length, 1)
-    return np.abs(offset - progress.clip(0, 1) * along)
+def _distance_to_segment[T](
+    point: Sequence[T],
+    start: Sequence[T],
+    end: Sequence[T],
+    least: Callable[[T, T], T],
+    greatest: Callable[[T, T], T],
+    sqrt: Callable[[T], T],
+    constant: Callable[[float], T],
+) -> T:
+    """Plane distance. Columns and arrays go through the same operations, so their results agree to the last bit."""
+    x, y, along_x, along_y = point[0] - start[0], point[1] - start[1], end[0] - start[0], end[1] - start[1]
+    squared_length = greatest(along_x * along_x + along_y * along_y, constant(1e-300))
+    progress = least(greatest((x * along_x + y * along_y) / squared_length, constant(0.0)), constant(1.0))
+    off_x, off_y = x - progress * along_x, y - progress * along_y
+    return sqrt(off_x * off_x + off_y * off_y)

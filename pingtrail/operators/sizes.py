@@ -1,16 +1,16 @@
 """How large a table is and which of its keys are crowded. The answers choose a plan, never a result."""
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail import settings
-from pingtrail.sources.scratch import materialize
+from pingtrail.sources.scratch import materialize, materialize_measuring, release
 
-# Only this many keys are spread. Each of the others holds under 1/10,000 of the rows.
-MAX_CROWDED_KEYS = 10_000
+# This many crowded keys can be sent to every task. Each of the others holds under 1/10,000 of the rows.
+MAX_BROADCAST_KEYS = 10_000
 # A key's size is estimated from about this many of its rows per share, which is good to about a tenth.
 _ROWS_TO_ESTIMATE_FROM = 100
 # Fewer bytes than any ping takes in a Parquet file.
@@ -28,26 +28,43 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[Column | str], rows_per_share: int) -> dict[int, int]:
-    """For the hash of each key with more than about ``rows_per_share`` rows, the number of shares it needs.
+@dataclass(frozen=True)
+class Shares:
+    """A table of ``n_keys`` crowded keys by their hashes, with the number of shares that each needs."""
+
+    table: DataFrame
+    n_keys: int
+
+    def largest(self) -> DataFrame:
+        """The part of the table that is small enough to broadcast."""
+        if self.n_keys <= MAX_BROADCAST_KEYS:
+            return self.table
+        return self.table.orderBy(F.desc("n_shares"), "_key_hash").limit(MAX_BROADCAST_KEYS)
+
+    def added_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``n_shares``, which is 1 for a key that is not crowded. No large key is shuffled to look it up."""
+        joined = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(self.largest()), "_key_hash", "left")
+        if self.n_keys > MAX_BROADCAST_KEYS:
+            others = joined.where(F.isnull("n_shares")).drop("n_shares").join(self.table, "_key_hash", "left")
+            joined = joined.where(F.isnotnull("n_shares")).unionByName(others)
+        return joined.select(*rows.columns, F.coalesce("n_shares", F.lit(1)).alias("n_shares"))
+
+
+def crowded_shares(rows: DataFrame, keys: Sequence[Column | str], rows_per_share: int) -> Shares | None:
+    """All keys with more than about ``rows_per_share`` rows, or None if there is none.
 
     This reads the key columns once, unless the input is too small to hold such a key.
     """
     if _input_bytes(rows) <= rows_per_share * _LEAST_ROW_BYTES:
-        return {}
+        return None
     fraction = min(1.0, _ROWS_TO_ESTIMATE_FROM / rows_per_share)
-    seen = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0).groupBy("key_hash").count()
-    largest = seen.where(F.col("count") > rows_per_share * fraction).orderBy(F.desc("count")).take(MAX_CROWDED_KEYS)
-    return {key_hash: math.ceil(n_seen / (rows_per_share * fraction)) for key_hash, n_seen in largest}
-
-
-def with_shares(rows: DataFrame, keys: Sequence[str], crowded: Mapping[int, int]) -> DataFrame:
-    """Add ``n_shares`` from :func:`crowded_keys`; it is 1 for all other keys."""
-    if not crowded:
-        return rows.withColumn("n_shares", F.lit(1))
-    shares = rows.sparkSession.createDataFrame(list(crowded.items()), "_key_hash long, n_shares long")
-    joined = rows.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(shares), "_key_hash", "left")
-    return joined.select(*rows.columns, F.coalesce("n_shares", F.lit(1)).alias("n_shares"))
+    seen = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0).groupBy("_key_hash")
+    shares = seen.agg(F.ceil(F.count("*") / (rows_per_share * fraction)).alias("n_shares")).where("n_shares > 1")
+    table, n_keys = materialize_measuring(shares, F.count("*"))
+    if not n_keys:
+        release(table)
+        return None
+    return Shares(table, n_keys)
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -191,7 +191,7 @@ UNION ALL SELECT 'one_position_per_truck', count(*) - count(DISTINCT [truck_id])
 UNION ALL SELECT 'one_roster_row_per_truck', count(*) - count(DISTINCT [truck_id]) FROM truck_details
 UNION ALL SELECT 'valid_raw_pings_are_in_history', CAST(coalesce(sum(n_missing), 0) AS BIGINT) FROM layers
 UNION ALL SELECT 'trucks_with_history_have_a_position', count(*) FROM layers WHERE n_history > 0 AND position_ts IS NULL
-UNION ALL SELECT 'positions_are_the_newest_ping', count(position_ts) FROM layers WHERE status <> 'current'"""
+UNION ALL SELECT 'no_position_is_behind_the_history', count(*) FROM layers WHERE position_ts < history_ts"""
 
 
 def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:

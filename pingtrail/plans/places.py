@@ -22,7 +22,9 @@ DEAD_ZONES_SQL = f"""WITH {LEGS}
 SELECT CAST(floor(start_latitude * 10) AS INTEGER) AS cell_row,
        CAST(floor(start_longitude * 10) AS INTEGER) AS cell_col,
        count(*) AS n_dropouts, count(DISTINCT truck_id) AS n_trucks,
-       sum(duration_seconds) AS unseen_seconds, sum(distance_km) AS unseen_km
+       sum(duration_seconds) AS unseen_seconds, coalesce(sum(distance_km) FILTER (distance_km <= 1000), 0) AS unseen_km,
+       count(*) FILTER (distance_km > 1000) AS n_jumps,
+       coalesce(sum(distance_km) FILTER (distance_km > 1000), 0) AS jump_km
 FROM legs WHERE duration_seconds > 900 AND speed_kph BETWEEN 3 AND 200 GROUP BY ALL"""
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pingtrail.analytics import sites
-from pingtrail.plans.common_sql import LEGS, PINGS, PINGS_IN_FENCES, POLYGON_EDGES, RAY_TEST, SLOT_POSITIONS
+from pingtrail.plans.common_sql import LEGS, PINGS, PINGS_IN_FENCES, POLYGON_EDGES, RAY_TEST
 from pingtrail.sources.datasets import Dataset
 
 VISITS_SQL = f"""WITH {PINGS}, {PINGS_IN_FENCES},
@@ -57,10 +57,14 @@ def depot_tours(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.tours(data.pings, data.fences)
 
 
-PEAK_OCCUPANCY_SQL = f"""WITH {PINGS}, {PINGS_IN_FENCES}, {SLOT_POSITIONS}
-SELECT fence_id, CAST(slot AS DATE) AS event_date, count(*) AS peak_trucks, slot AS peak_slot
-FROM places JOIN inside USING (truck_id, event_ts) GROUP BY fence_id, slot
-QUALIFY row_number() OVER (PARTITION BY fence_id, event_date ORDER BY peak_trucks DESC, slot) = 1"""
+PEAK_OCCUPANCY_SQL = f"""WITH stays AS ({VISITS_SQL}),
+moments AS (
+    SELECT DISTINCT fence_id,
+           greatest(enter_ts, unnest(generate_series(date_trunc('day', enter_ts), exit_ts, INTERVAL 1 DAY))) AS peak_ts
+    FROM stays)
+SELECT fence_id, CAST(peak_ts AS DATE) AS event_date, count(*) AS peak_trucks, peak_ts
+FROM moments JOIN stays USING (fence_id) WHERE peak_ts BETWEEN enter_ts AND exit_ts GROUP BY fence_id, peak_ts
+QUALIFY row_number() OVER (PARTITION BY fence_id, event_date ORDER BY peak_trucks DESC, peak_ts) = 1"""
 
 
 def site_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:

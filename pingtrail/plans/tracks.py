@@ -110,7 +110,7 @@ def speeding_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 LONG_SPELLS_SQL = f"""WITH {LEGS},
 driving AS (
     SELECT *, start_ts > lag(end_ts) OVER (PARTITION BY truck_id ORDER BY start_ts) + INTERVAL 30 MINUTE AS rested
-    FROM legs WHERE moving)
+    FROM legs WHERE moving OR speed_kph BETWEEN 20 AND 200 AND distance_km <= 1000)
 SELECT truck_id, min(start_ts) AS start_ts, max(end_ts) AS end_ts,
        sum(epoch_us(end_ts) - epoch_us(start_ts)) / 3.6e9 AS moving_hours, sum(distance_km) AS distance_km
 FROM (SELECT *, count(*) FILTER (rested) OVER (PARTITION BY truck_id ORDER BY start_ts) AS spell FROM driving)

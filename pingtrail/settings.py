@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 SLICE_SECONDS = "spark.pingtrail.sliceSeconds"
 ROWS_PER_TASK = "spark.pingtrail.rowsPerTask"
 INGESTION_BATCH_BYTES = "spark.pingtrail.ingestionBatchBytes"
+TABLE_BATCH_BYTES = "spark.pingtrail.tableBatchBytes"
 
 
 def slice_seconds(spark: SparkSession) -> int:
@@ -26,6 +27,11 @@ def ingestion_batch_bytes(spark: SparkSession) -> int:
     return _positive(spark, INGESTION_BATCH_BYTES, default=256 * 2**30)
 
 
+def table_batch_bytes(spark: SparkSession) -> int:
+    """Like :func:`ingestion_batch_bytes` for the stages that follow a table, whose files are compressed."""
+    return _positive(spark, TABLE_BATCH_BYTES, default=32 * 2**30)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Spark's ``spark.sql.shuffle.partitions``, for work that must not be merged into fewer tasks by size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

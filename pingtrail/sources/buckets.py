@@ -45,6 +45,35 @@ class Buckets:
             return spark.table(name)
 
 
+class KeyTable:
+    """A growing set of strings in the column ``key``, stored in buckets so that looking some up never shuffles it."""
+
+    def __init__(self, folder: Folder, key: str) -> None:
+        self._folder = folder
+        self._buckets = Buckets.noted_in(folder, key)
+
+    def read(self) -> DataFrame:
+        """The keys. One that was added twice may come twice."""
+        return self._buckets.read(self._folder.spark, self._generation(), f"{self._buckets.key} string")
+
+    def add(self, rows: DataFrame) -> None:
+        """Add the rows' keys, all of them or none."""
+        draft = self._folder.fresh_child("_")
+        self._buckets.write(rows.select(self._buckets.key), draft)
+        draft.move_to(self._generation().fresh_child())
+
+    def compact(self) -> None:
+        """Copy the keys into one file per bucket. The old files stay in use until the copy is complete."""
+        old, draft = self._generation(), self._folder.fresh_child("_")
+        if len(old.children()) > 1:
+            self._buckets.write(self.read().distinct(), draft / "compacted")
+            draft.move_to(self._folder / f"{int(old.name) + 1:06d}")
+
+    def _generation(self) -> Folder:
+        """The folder with the last compaction and all that was added since."""
+        return (self._folder.children() or [(self._folder / f"{0:06d}").create()])[-1]
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. The entry is needed just for a moment, and owns no files."""

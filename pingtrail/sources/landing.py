@@ -1,63 +1,56 @@
-"""The landing folder, where gateways drop JSON-lines files."""
+"""The landing folder, where gateways drop JSON-lines files.
+
+A file that Spark wrote, such as one restored from the archive, lands as pieces in folders that are called
+``source_file=<name>``. The pieces count as one file of that name, in the order of their paths.
+"""
 
-import time
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby
-from operator import itemgetter
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtrail import settings
 from pingtrail.functions.instants import floor_div
 from pingtrail.functions.json_lines import has_content
+from pingtrail.sources.backlog import Backlog
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.scratch import unmarked_writer
-from pingtrail.sources.tables import file_stream
 
 # A line of JSON is as much work as this many rows of Parquet.
 _ROWS_PER_LINE = 16
+_PIECES_OF = "source_file="
 
 
-def stream_lines(landing: Folder, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """``raw_line`` and ``source_file`` of every non-blank line in new files, oldest file first."""
-    lines = stream_splits(landing, max_files, max_bytes)
-    return lines.where(has_content(F.col("raw_line"))).select("raw_line", "source_file")
+def landed_lines(landing: Folder, max_files: int | None = None) -> Backlog:
+    """``raw_line`` and ``source_file`` of every non-blank line in new files, in batches of whole files by name."""
 
+    def read(spark: SparkSession, paths: list[str]) -> DataFrame:
+        return _read_splits(spark, paths).where(has_content(F.col("raw_line"))).select("raw_line", "source_file")
+
+    return replace(landed_splits(landing, max_files), read=read)
 
-def stream_splits(landing: Folder, max_files: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """Every line in new files, with its file's name and ``landed_at`` time and the ``split`` it was read from."""
-    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-    name = F.col("_metadata.file_name")
-    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    lines = file_stream(landing, max_files, max_bytes).text(landing.path)
-    return lines.select(
-        F.col("value").alias("raw_line"),
-        decoded.alias("source_file"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-    )
+
+def landed_splits(landing: Folder, max_files: int | None = None) -> Backlog:
+    """Like :func:`landed_lines` for every line, with its file's ``landed_at`` time and the ``split`` it was read from."""
+    return Backlog(landing, _file_name, _read_splits, settings.ingestion_batch_bytes(landing.spark), max_files)
 
 
 def restore_files(lines: DataFrame, landing: Folder, workspace: Folder) -> Iterator[int]:
     """Turn archived lines back into landed files, yielding each numbered ``wave`` once it has landed.
 
-    Executors write all files in one pass under ``workspace``, which must be on the landing folder's
-    file system; only the file names are handled here. A file too long for one task comes back in
-    pieces, which share its name and lie in numbered subfolders. A wave appears at once, and its
-    files' modification times rise in name order, which is the order a stream takes them in.
+    Executors write all files in one pass under ``workspace``, which must be on the landing folder's file system.
+    A file too long for one task has several pieces. A wave appears at once, and no file is handled on its own here.
     """
-    written, modified = workspace.temporary_child("_restored-"), 0
+    written = workspace.temporary_child("_restored-")
     _write_pieces(lines, written / "parcels")
     parcels = (written / "parcels").partitions(lambda name: tuple(map(int, name.split("_"))))
     for wave, pieces in groupby(parcels, key=lambda parcel: parcel[0][0]):
-        delivery, moves = written.fresh_child("delivery-"), []
+        delivery = written.fresh_child("delivery-").create()
         for (_, piece_no), files in pieces:
-            subfolder = (delivery / f"{piece_no:020d}").create()
-            moves += [(_readable(name), part, subfolder) for name, (part,) in files.partition_files()]
-        for name, part, subfolder in sorted(moves, key=itemgetter(0)):
-            modified = max(modified + 1, time.time_ns() // 1_000_000)
-            part.move_to(subfolder / name, modified)
+            files.move_to(delivery / f"{piece_no:020d}")
         delivery.move_to(landing / delivery.name)
         yield wave
 
@@ -75,7 +68,24 @@ def _write_pieces(lines: DataFrame, target: Folder) -> None:
     writer.partitionBy(*file).text(target.path)
 
 
-def _readable(name: str) -> str:
-    if name.startswith(("_", ".")) or "/" in name or ":" in name:
-        raise ValueError(f"Spark would not read a landed file named {name!r}")
-    return name
+def _file_name(path: str) -> str:
+    *_, folder, name = path.split("/")
+    return unquote(folder.removeprefix(_PIECES_OF)) if folder.startswith(_PIECES_OF) else name
+
+
+def _read_splits(spark: SparkSession, paths: list[str]) -> DataFrame:
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # Spark gives paths as URIs, and had already escaped the name when it made the folder.
+    restored_name = _unescaped(_unescaped(F.substr(folder, F.lit(len(_PIECES_OF) + 1))))
+    name = F.when(folder.startswith(_PIECES_OF), restored_name).otherwise(_unescaped(F.col("_metadata.file_name")))
+    return spark.read.text(paths, recursiveFileLookup=True).select(
+        F.col("value").alias("raw_line"),
+        name.alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+    )
+
+
+def _unescaped(name: Column) -> Column:
+    """Undo percent escapes. In a path, a plus sign stands for itself."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

@@ -16,40 +16,35 @@ from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pingtrail import settings
 from pingtrail.functions.instants import HOUR, period_no, utc_date
+from pingtrail.sources.backlog import Backlog, file_stream
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.scratch import unmarked_writer
 
 DATE_FOLDER = "utc_date"
 _KEPT_DAYS = "_kept_days"
+# Trackers choose their own times. All dates outside these share one folder, and only this many hours of a batch
+# are counted on their own, so that a tracker with a random clock cannot multiply folders and counts.
+_FIRST_DATE, _LAST_DATE, _OTHER_DATES = "1970-01-01", "2099-12-31", "other"
+_MAX_COUNTED_HOURS = 1000
 
 
 class Hour(NamedTuple):
-    """An hour's ISO date and its number since the epoch."""
+    """The date under which an hour is stored, and its number since the epoch; None for the rest of that date."""
 
     date: str
-    number: int
+    number: int | None
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job wrote to a table while this one was writing; nothing of this write was stored."""
 
 
-def file_stream(folder: Folder, max_files: int | None, max_bytes: int | None = None) -> DataStreamReader:
-    """A reader of the unseen files under a folder, however old, in batches of ``max_files`` or else ``max_bytes``."""
-    # By default Spark silently ignores files that are a week older than the newest it has seen.
-    reader = folder.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_files is not None:
-        return reader.option("maxFilesPerTrigger", max_files)
-    return reader if max_bytes is None else reader.option("maxBytesPerTrigger", max_bytes)
-
-
 @dataclass(frozen=True)
 class Table(ABC):
     """A typed table. With ``dated_by``, each write has a subfolder per UTC date of that column."""
@@ -73,7 +68,8 @@ class Table(ABC):
     @property
     def row_date(self) -> Column:
         """The date under which a row is stored, as ISO text."""
-        return utc_date(self.dated_by).cast("string")
+        date = utc_date(self.dated_by)
+        return F.when(date.between(_FIRST_DATE, _LAST_DATE), date.cast("string")).when(date.isNotNull(), _OTHER_DATES)
 
     @property
     def row_hour(self) -> Column:
@@ -106,13 +102,16 @@ class Table(ABC):
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows. Given ISO ``dates``, no file of any other date is listed or opened."""
-        folders = self._current()
-        if dates is not None:
-            if self.dated_by is None:
-                raise ValueError(f"{self.folder.name} is not laid out by date")
-            wanted = {f"{DATE_FOLDER}={date}" for date in dates}
-            folders = [day for day in _days(folders) if day.name in wanted]
-        return self._scan(folders)
+        if dates is None:
+            return self._scan(self._current())
+        if self.dated_by is None:
+            raise ValueError(f"{self.folder.name} is not laid out by date")
+        far = {date for date in dates if not _FIRST_DATE <= date <= _LAST_DATE}
+        wanted = {f"{DATE_FOLDER}={_OTHER_DATES if date in far else date}" for date in dates}
+        rows = self._scan([day for day in _days(self._current()) if day.name in wanted])
+        if far and _OTHER_DATES not in far:
+            return rows.where(utc_date(self.dated_by).cast("string").isin(*dates))
+        return rows
 
     def superseded(self) -> list[str]:
         """Paths that :meth:`read` no longer uses, for a retention policy to expire."""
@@ -124,9 +123,18 @@ class Table(ABC):
         return dict(rows.groupBy(self.row_date).count().collect())
 
     def count_by_hour(self, rows: DataFrame) -> dict[Hour, int]:
-        """Like :meth:`count_by_date`, for each hour."""
-        counts = rows.groupBy(self.row_date, self.row_hour).count().collect()
-        return {Hour(date, number): n_rows for date, number, n_rows in counts}
+        """Like :meth:`count_by_date`, with the busiest hours counted on their own."""
+        return {hour: n_rows for hour, (n_rows, _) in self.tally_by_hour(rows, F.lit(0)).items()}
+
+    def tally_by_hour(self, rows: DataFrame, value: Column) -> dict[Hour, tuple[int, int]]:
+        """Like :meth:`count_by_hour`, with the sum of a value beside each count."""
+        hour = F.when(self.row_date != _OTHER_DATES, self.row_hour).alias("hour")
+        hours = rows.groupBy(self.row_date.alias("date"), hour).agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
+        # The calendar bounds this window at about a million rows.
+        rank = F.row_number().over(Window.partitionBy(F.isnull("hour")).orderBy(F.desc("n"), "hour"))
+        named = hours.coalesce(1).withColumn("hour", F.when(rank <= _MAX_COUNTED_HOURS, F.col("hour")))
+        tallies = named.groupBy("date", "hour").sum("n", "sum").collect()
+        return {Hour(date, number): (n_rows, total) for date, number, n_rows, total in tallies}
 
     @property
     def _schemas(self) -> Folder:
@@ -238,8 +246,21 @@ class AppendTable(Table):
         return self._scan(self._labelled(label))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The appended rows as a stream. Without ``max_files``, no batch splits a write."""
-        return file_stream(self.writes, max_files).schema(self.schema).parquet(self.writes.path)
+        """The appended rows as a stream, for readers to which their order does not matter."""
+        reader = file_stream(self.writes).schema(self.schema)
+        return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(self.writes.path)
+
+    def backlog(self, max_writes: int | None = None) -> Backlog:
+        """The appended rows in batches of whole writes, in the order of writing."""
+        schema = self.schema
+
+        def write_of(path: str) -> str:
+            return path.rpartition(f"/{self.writes.name}/")[2].partition("/")[0]
+
+        def read(spark: SparkSession, paths: list[str]) -> DataFrame:
+            return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+        return Backlog(self.writes, write_of, read, settings.table_batch_bytes(self.folder.spark), max_writes)
 
     def compact(self, file_bytes: int, sort_by: Iterable[str], all_dates: bool = False) -> None:
         """Copy the dates with new writes, or ``all_dates``, into files of about ``file_bytes`` that replace them.

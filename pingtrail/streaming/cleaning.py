@@ -9,34 +9,33 @@ from pingtrail.operators.keyed import absent_from, least_per_key
 from pingtrail.operators.pings import keyed_pings
 from pingtrail.schemas import PING_KEY, PING_PRECEDENCE, RAW
 from pingtrail.sources.scratch import cached
-from pingtrail.sources.tables import Hour
 from pingtrail.streaming.stage import Stage
 
 
-def cleaning_stage(env: Environment) -> Stage:
+def cleaning_stage(env: Environment, max_writes: int | None = None) -> Stage:
     """Insert the valid raw pings whose truck and instant the history does not have yet.
 
     The history itself is the record of what has been seen. A watermark would need less of it, but
     would drop pings that arrive weeks late, and a single far-future clock would drop all the others.
-    Batches hold whole ingestion batches, so the first copy of a ping wins however often this runs.
+    Batches hold whole ingestion batches in their order, so the first copy of a ping wins however they are cut.
     """
     history = env.history
 
     def clean(raw: DataFrame, label: str) -> dict[str, int]:
         copies = F.count("*").alias("n_copies")
         with cached(least_per_key(keyed_pings(raw), PING_KEY, PING_PRECEDENCE, copies)) as firsts:
-            hours = firsts.groupBy(history.row_date, history.row_hour).agg(F.count("*"), F.sum("n_copies")).collect()
-            distinct = {Hour(date, number): n_keys for date, number, n_keys, _ in hours if date}
+            hours = history.tally_by_hour(firsts, F.col("n_copies"))
+            distinct = {hour: n_keys for hour, (n_keys, _) in hours.items() if hour.date}
             n_inserted = 0
             if distinct:
                 pings = firsts.where(F.col("event_ts").isNotNull())
                 stored = stored_candidates(history, pings, PING_KEY, distinct)
                 n_inserted = history.append(absent_from(stored, pings, PING_KEY), label)
         return {
-            "n_input": sum(n_rows for *_, n_rows in hours),
-            "n_valid": sum(n_rows for date, *_, n_rows in hours if date),
+            "n_input": sum(n_rows for _, n_rows in hours.values()),
+            "n_valid": sum(n_rows for hour, (_, n_rows) in hours.items() if hour.date),
             "n_distinct": sum(distinct.values()),
             "n_inserted": n_inserted,
         }
 
-    return Stage.following(env, "cleaning", env.raw, clean).reading(*RAW.names)
+    return Stage.following(env, "cleaning", env.raw, clean, max_writes).reading(*RAW.names)

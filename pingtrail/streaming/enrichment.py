@@ -14,11 +14,11 @@ def enriched_pings(env: Environment) -> AppendTable:
     return AppendTable(env.build.table("enriched_pings")).create(schemas.POSITIONS)
 
 
-def enrichment_stage(env: Environment, max_files: int | None = None) -> Stage:
+def enrichment_stage(env: Environment, max_writes: int | None = None) -> Stage:
     """Follow the history and append each ping with the details in the roster at the start of the run."""
     enriched, roster = enriched_pings(env), env.roster.read()
 
     def deliver(pings: DataFrame, label: str) -> dict[str, int]:
         return {"n_input": enriched.append(with_details(pings, roster, *schemas.DETAILS.names), label)}
 
-    return Stage.following(env, "enrichment", env.history, deliver, max_files).reading(*schemas.FIX.names)
+    return Stage.following(env, "enrichment", env.history, deliver, max_writes).reading(*schemas.FIX.names)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.environment import Environment
-from pingtrail.operators.joins import rows_sharing_keys
 from pingtrail.operators.keyed import absent_from, least_per_key
 from pingtrail.operators.pings import decode_lines, valid_pings
 from pingtrail.schemas import STRING, columns
-from pingtrail.sources.landing import stream_lines
+from pingtrail.sources.buckets import KeyTable
+from pingtrail.sources.landing import landed_lines
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import AppendTable
 from pingtrail.streaming.stage import Stage
@@ -20,7 +20,12 @@ EVENT_PRECEDENCE = ("source_file", "event_ts", "truck_id", "latitude", "longitud
 
 def event_history(env: Environment) -> AppendTable:
     """Valid pings, one per event."""
-    return AppendTable(env.base.table("event_history")).create(EVENTS)
+    return AppendTable(env.base.table("event_history"), dated_by="event_ts").create(EVENTS)
+
+
+def event_keys(env: Environment) -> KeyTable:
+    """The ``identity`` of every stored event."""
+    return KeyTable(env.base.table("event_keys"), "identity")
 
 
 def event_id_stage(env: Environment, max_files: int | None = None) -> Stage:
@@ -28,9 +33,9 @@ def event_id_stage(env: Environment, max_files: int | None = None) -> Stage:
 
     Pings with an event id are the same event when the id is equal, even if a resend carries another
     time; the others are the same when truck and instant are. Since an id says nothing about a date,
-    the stored keys of all dates are checked.
+    the stored keys of all dates are checked. They lie in buckets, so only the batch is shuffled.
     """
-    history = event_history(env)
+    history, keys = event_history(env), event_keys(env)
     payload = columns(schemas.PAYLOAD, event_id=STRING)
 
     def insert(lines: DataFrame, label: str) -> dict[str, int]:
@@ -38,13 +43,15 @@ def event_id_stage(env: Environment, max_files: int | None = None) -> Stage:
         with cached(least_per_key(pings, ["identity"], EVENT_PRECEDENCE)) as events:
             n_events, n_inserted = events.count(), 0
             if n_events:
-                stored = rows_sharing_keys(_identified(history.read()), events, ["identity"], n_events)
-                n_inserted = history.append(absent_from(stored, events, ["identity"]), label)
+                n_inserted = history.append(absent_from(keys.read(), events, ["identity"]), label)
+                # The keys are written last and from what was stored, so a retried batch makes up for a crash in between.
+                keys.add(_identified(history.read_write(label)))
         return {"n_distinct": n_events, "n_inserted": n_inserted}
 
-    return Stage.on_landing(env, "event_ids", stream_lines(env.landing, max_files), insert)
+    return Stage.on_landing(env, "event_ids", landed_lines(env.landing, max_files), insert)
 
 
 def _identified(pings: DataFrame) -> DataFrame:
-    fallback = (F.when(F.col("event_id").isNull(), F.col(name)).alias(name) for name in schemas.PING_KEY)
-    return pings.withColumn("identity", F.struct("event_id", *fallback))
+    by_id = F.concat(F.lit("id "), "event_id")
+    by_ping = F.concat(F.unix_micros("event_ts").cast("string"), F.lit(" "), "truck_id")
+    return pings.withColumn("identity", F.coalesce(by_id, by_ping))

@@ -25,7 +25,7 @@ def fault_alerts(env: Environment) -> DailyTable:
     return DailyTable(env.build.table("fault_alerts"), dated_by="window_start").create(COUNTS)
 
 
-def fault_alert_stage(env: Environment, max_files: int | None = None) -> Stage:
+def fault_alert_stage(env: Environment, max_writes: int | None = None) -> Stage:
     """Follow the raw table, keep counts per truck and window, and restate the alerts of the dates touched.
 
     An alert is withdrawn again if later valid pings of its window bring the share back down.
@@ -45,5 +45,5 @@ def fault_alert_stage(env: Environment, max_files: int | None = None) -> Stage:
             counts.replace_dates(add_counts(counts.read(dates), arrived, ["truck_id", "window_start"]), dates, label)
         return {"n_alerts": alerts.replace_dates(counts.read(dates).where(faulty), dates, label)}
 
-    stage = Stage.following(env, "fault_alerts", env.raw, watch, max_files)
+    stage = Stage.following(env, "fault_alerts", env.raw, watch, max_writes)
     return stage.reading(*PAYLOAD.names, "ingestion_ts")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pingtrail import schemas, settings
+from pingtrail import schemas
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import least_per_key
 from pingtrail.operators.pings import decode_lines
-from pingtrail.sources.landing import stream_lines
+from pingtrail.sources.landing import landed_lines
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import SnapshotTable
 from pingtrail.streaming.stage import Clock, Stage, wall_clock
@@ -38,5 +38,4 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
             fields.replace(least_per_key(met, ["field_name"], ["first_seen_at"]), label)
         return {"n_input": n_stored}
 
-    landed = stream_lines(env.landing, max_files, settings.ingestion_batch_bytes(env.spark))
-    return Stage.on_landing(env, "ingestion", landed, ingest)
+    return Stage.on_landing(env, "ingestion", landed_lines(env.landing, max_files), ingest)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pingtrail import schemas
 from pingtrail.environment import Environment
 from pingtrail.operators.joins import join_lookup
-from pingtrail.sources.landing import stream_splits
+from pingtrail.sources.landing import landed_splits
 from pingtrail.sources.scratch import materialize
 from pingtrail.sources.tables import AppendTable
 from pingtrail.streaming.stage import Stage
@@ -24,7 +24,7 @@ def line_archive_stage(env: Environment, max_files: int | None = None) -> Stage:
     def keep(lines: DataFrame, label: str) -> dict[str, int]:
         return {"n_input": archive.append(_number_lines(lines), label)}
 
-    return Stage.on_landing(env, "line_archive", stream_splits(env.landing, max_files), keep)
+    return Stage.on_landing(env, "line_archive", landed_splits(env.landing, max_files), keep)
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:

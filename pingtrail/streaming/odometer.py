@@ -30,7 +30,7 @@ def odometer_ledger(env: Environment) -> AppendTable:
     return AppendTable(env.build.table("odometer_ledger"), dated_by="period").create(LEDGER)
 
 
-def odometer_stage(env: Environment, max_files: int | None = None) -> Stage:
+def odometer_stage(env: Environment, max_writes: int | None = None) -> Stage:
     """Follow the history and correct the totals for the quarter hours that each batch touches.
 
     A new ping can only change moving legs that end in its own quarter hour or the next. Those are
@@ -58,7 +58,7 @@ def odometer_stage(env: Environment, max_files: int | None = None) -> Stage:
         totals.replace(_add_up(totals.read().unionByName(entries), ["truck_id"]), label)
         return {"n_corrections": n_corrections}
 
-    return Stage.following(env, "odometer", history, correct, max_files).reading(*PING_KEY)
+    return Stage.following(env, "odometer", history, correct, max_writes).reading(*PING_KEY)
 
 
 def _totals(env: Environment) -> SnapshotTable:

@@ -12,7 +12,7 @@ from pingtrail.streaming.stage import Clock, Stage, wall_clock
 STAMP = "position_updated_at"
 
 
-def position_stage(env: Environment, max_files: int | None = None, clock: Clock = wall_clock) -> Stage:
+def position_stage(env: Environment, max_writes: int | None = None, clock: Clock = wall_clock) -> Stage:
     """Move each truck to its newest history ping; only a strictly newer ping replaces a position.
 
     The roster is read anew for every batch. A roster change alone alters no stored position.
@@ -29,4 +29,4 @@ def position_stage(env: Environment, max_files: int | None = None, clock: Clock
                 positions.replace(upsert_newer(positions.read(), incoming, ["truck_id"], ["event_ts"]), label)
         return {"n_input": n_pings or 0, "n_trucks": n_trucks}
 
-    return Stage.following(env, "positions", env.history, update, max_files).reading(*schemas.FIX.names)
+    return Stage.following(env, "positions", env.history, update, max_writes).reading(*schemas.FIX.names)

@@ -29,14 +29,14 @@ def rejected_pings_table(env: Environment) -> AppendTable:
     return AppendTable(env.build.table("rejected_pings")).create(REJECTED_PINGS)
 
 
-def quarantine_stage(env: Environment, max_files: int | None = None) -> Stage:
+def quarantine_stage(env: Environment, max_writes: int | None = None) -> Stage:
     """Follow the raw table and keep each invalid row, repeats included."""
     quarantine = rejected_pings_table(env)
 
     def keep(raw: DataFrame, label: str) -> dict[str, int]:
         return {"n_rejected": quarantine.append(rejected_pings(raw), label)}
 
-    return Stage.following(env, "quarantine", env.raw, keep, max_files).reading(*schemas.RAW.names)
+    return Stage.following(env, "quarantine", env.raw, keep, max_writes).reading(*schemas.RAW.names)
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def broken_lines(lines: DataFrame) -> DataFrame:
     texts = [F.col("record")[name] for name in schemas.POINT.names]
     bad_latitude, bad_longitude = (text.isNotNull() & typed(text, DOUBLE).isNull() for text in texts)
     problem = F.when(F.col("record").isNull(), "not_object").when(bad_latitude | bad_longitude, "bad_coordinate")
-    parsed = with_record(lines.where(has_content(F.col("raw_line"))), schemas.POINT.names)
+    parsed = with_record(lines.where(has_content(F.col("raw_line"))), schemas.POINT.names, schemas.POINT.names)
     return parsed.withColumn("problem", problem).where(F.col("problem").isNotNull()).select(*BROKEN_LINES.names)
 
 

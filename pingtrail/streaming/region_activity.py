@@ -29,7 +29,7 @@ def counted_trucks(env: Environment) -> AppendTable:
     return AppendTable(env.build.table("region_activity_trucks"), dated_by="window_start").create(COUNTED_TRUCKS)
 
 
-def region_activity_stage(env: Environment, max_files: int | None = None) -> Stage:
+def region_activity_stage(env: Environment, max_writes: int | None = None) -> Stage:
     """Follow the history and add each batch to the windows it touches; no window ever closes.
 
     To keep the number of trucks exact, a second table remembers which truck has been counted in
@@ -50,7 +50,7 @@ def region_activity_stage(env: Environment, max_files: int | None = None) -> Sta
             totals = add_counts(activity.read(dates), increments.drop("truck_id"), region_window)
             return {"n_windows": activity.replace_dates(totals, dates, label)}
 
-    return Stage.following(env, "region_activity", env.history, count, max_files).reading(*PING_KEY)
+    return Stage.following(env, "region_activity", env.history, count, max_writes).reading(*PING_KEY)
 
 
 def _pings_per_window(pings: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def reporting_sessions(env: Environment) -> DataFrame:
     return sessions.withColumn("gap_seconds", seconds_between(previous_end, "start_ts"))
 
 
-def session_stage(env: Environment, max_files: int | None = None) -> Stage:
+def session_stage(env: Environment, max_writes: int | None = None) -> Stage:
     """Follow the history and merge each batch into the stored sessions of its dates."""
     sessions = daily_sessions(env)
 
@@ -42,4 +42,4 @@ def session_stage(env: Environment, max_files: int | None = None) -> Stage:
             merged = merge_spans(spans, ["truck_id", "date"], MAX_GAP_SECONDS, ["n_pings"])
             return {"n_sessions": sessions.replace_dates(merged, dates, label)}
 
-    return Stage.following(env, "sessions", env.history, merge, max_files).reading(*PING_KEY)
+    return Stage.following(env, "sessions", env.history, merge, max_writes).reading(*PING_KEY)

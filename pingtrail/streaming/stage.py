@@ -4,22 +4,29 @@ from __future__ import annotations
 
 import json
 import logging
+import threading
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import top_per_key
+from pingtrail.sources.backlog import Backlog, Batch
 from pingtrail.sources.folders import Folder
+from pingtrail.sources.scratch import scratch_scope
 from pingtrail.sources.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
+# A running stage reports after every batch, and at least this often.
+HEARTBEAT_SECONDS = 300
+
 # Applies one micro-batch and returns counts to report; "n_input" is its size, where that takes no extra
 # pass. The label is the same when a batch is retried; writes that carry it happen once.
 BatchHandler = Callable[[DataFrame, str], Mapping[str, int]]
@@ -37,9 +44,18 @@ def fixed_clock(now: datetime) -> Clock:
     return lambda: now
 
 
+@dataclass(frozen=True)
+class Pulse:
+    """A sign of life, so many seconds into a run, with the input that it has found but not yet begun."""
+
+    seconds: float
+    waiting_files: int
+    waiting_bytes: int
+
+
 @dataclass(frozen=True)
 class RunRecord:
-    """What one run of a stage did; it has no duration until it ends.
+    """What one run of a stage did; until it ends, it has a ``pulse`` in place of a duration.
 
     The ``source_`` figures cover all input present at its start.
     """
@@ -53,17 +69,22 @@ class RunRecord:
     n_batches: int = 0
     counts: dict[str, int] = field(default_factory=dict)
     error: str | None = None
+    pulse: Pulse | None = None
 
 
 RUN_RECORD_SCHEMA = """
     stage string, stream_id string, started_at timestamp, duration_seconds double, source_files long,
-    source_bytes long, n_batches long, counts map<string, long>, error string
+    source_bytes long, n_batches long, counts map<string, long>, error string,
+    pulse struct<seconds: double, waiting_files: long, waiting_bytes: long>
 """
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A job that reads ``stream`` from the files under ``source`` and gives each batch to ``handle``."""
+    """A job that follows the files under ``source`` through ``stream``, and gives each batch to ``handle``.
+
+    With a ``backlog``, the stream is its listing, and the batches are cut from that.
+    """
 
     env: Environment
     name: str
@@ -71,22 +92,31 @@ class Stage:
     stream: DataFrame
     progress: Folder
     handle: BatchHandler
+    backlog: Backlog | None = None
+    columns: tuple[str, ...] = ("*",)
 
     @classmethod
-    def on_landing(cls, env: Environment, name: str, lines: DataFrame, handle: BatchHandler) -> Stage:
-        """A stage that reads a stream of landed lines. A replay leaves its progress alone."""
-        return cls(env, name, env.landing, lines, env.base.progress(name), handle)
+    def on_landing(cls, env: Environment, name: str, lines: Backlog, handle: BatchHandler) -> Stage:
+        """A stage that reads landed lines. A replay leaves its progress alone."""
+        return cls(env, name, lines.folder, lines.listing(), env.base.progress(name), handle, lines)
 
     @classmethod
     def following(
-        cls, env: Environment, name: str, table: AppendTable, handle: BatchHandler, max_files: int | None = None
+        cls, env: Environment, name: str, table: AppendTable, handle: BatchHandler, max_writes: int | None = None
     ) -> Stage:
         """A stage of the current build that reads the rows appended to a table."""
-        return cls(env, name, table.writes, table.stream(max_files), env.build.progress(name), handle)
+        writes = table.backlog(max_writes)
+        return cls(env, name, writes.folder, writes.listing(), env.build.progress(name), handle, writes)
 
     def reading(self, *columns: str) -> Stage:
-        """This stage with only these columns of its stream. Spark cannot prune the scan from inside a batch."""
-        return replace(self, stream=self.stream.select(*columns))
+        """This stage with only these columns in its batches."""
+        return replace(self, columns=columns)
+
+    def batches(self, arrived: DataFrame, trigger_no: int) -> Iterable[Batch]:
+        """What is left to do of one micro-batch of the stream."""
+        if self.backlog is None:
+            return [Batch(0, arrived)]
+        return self.backlog.batches(arrived, self.progress / "batches" / str(trigger_no))
 
     def run(self) -> RunRecord:
         """Process all input that is available now, then stop."""
@@ -98,18 +128,23 @@ class Stage:
 
 
 class Run:
-    """A started stage. It is recorded at its start as well as at its end, so that being killed leaves a trace."""
+    """A started stage. It is recorded from its start on, so that it can be watched and being killed leaves a trace."""
 
     def __init__(self, stage: Stage, trigger: Mapping[str, bool | str]) -> None:
         self.stage = stage
         self._start_tick = time.monotonic()
         self._counts: Counter[str] = Counter()
         self._n_batches = 0
+        self._waiting = 0, 0
+        self._pulse_numbers = count()
+        self._started, self._ended = threading.Event(), threading.Event()
         started_at, source = wall_clock().isoformat(), stage.source.usage()
         writer = stage.stream.writeStream.option("checkpointLocation", stage.progress.path)
         self.query = writer.foreachBatch(self._on_batch).trigger(**trigger).start()
         self._record = RunRecord(stage.name, self.query.id, started_at, None, source.n_files, source.n_bytes)
-        self._log("started")
+        self._started.set()
+        self._log("started", self._record)
+        threading.Thread(target=self._keep_reporting, daemon=True).start()
 
     def wait(self) -> RunRecord:
         """Block until the stage ends. A failure is recorded and then raised."""
@@ -122,31 +157,48 @@ class Run:
     def stop(self) -> RunRecord:
         """Stop the stage and record the run. A batch that is cut short is repeated by the next run."""
         if self._record.duration_seconds is None:
+            self._ended.set()
             self.query.stop()
             failure = self.query.exception()
             self._record = replace(
-                self._record,
+                self._so_far(),
                 duration_seconds=time.monotonic() - self._start_tick,
-                n_batches=self._n_batches,
-                counts=dict(self._counts),
                 error=None if failure is None else str(failure),
             )
-            self._log("ended")
+            self._log("ended", self._record)
         return self._record
 
-    def _log(self, moment: str) -> None:
-        self.stage.env.run_log.write_note(f"{self.query.runId}-{moment}.json", json.dumps(asdict(self._record)))
+    def _so_far(self) -> RunRecord:
+        return replace(self._record, n_batches=self._n_batches, counts=dict(self._counts))
+
+    def _log(self, moment: str, record: RunRecord) -> None:
+        self.stage.env.run_log.write_note(f"{self.query.runId}-{moment}.json", json.dumps(asdict(record)))
+
+    def _report(self) -> None:
+        pulse = Pulse(time.monotonic() - self._start_tick, *self._waiting)
+        self._log(f"pulse-{next(self._pulse_numbers)}", replace(self._so_far(), pulse=pulse))
+
+    def _keep_reporting(self) -> None:
+        while not self._ended.wait(HEARTBEAT_SECONDS) and self.query.isActive:
+            self._report()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with a new checkpoint, so the label includes the stream's id.
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        counts = self.stage.handle(batch, f"{stream_id}-{batch_id}")
-        logger.info("%s/%s batch %d: %s", self.stage.env.name, self.stage.name, batch_id, dict(counts))
-        self._counts.update(counts)
-        self._n_batches += 1
+    def _on_batch(self, arrived: DataFrame, trigger_no: int) -> None:
+        self._started.wait()
+        stage = self.stage
+        for batch in stage.batches(arrived, trigger_no):
+            self._waiting = batch.waiting_files, batch.waiting_bytes
+            # The numbers start again with a new checkpoint, so the label includes the stream's id.
+            label = f"{self._record.stream_id}-{trigger_no}-{batch.number}"
+            with scratch_scope():
+                counts = stage.handle(batch.rows.select(*stage.columns), label)
+            logger.info("%s/%s batch %d.%d: %s", stage.env.name, stage.name, trigger_no, batch.number, dict(counts))
+            self._counts.update(counts)
+            self._n_batches += 1
+            self._report()
 
 
 def recorded_runs(env: Environment) -> DataFrame:
     """The latest record of each run in an environment."""
     notes = env.spark.read.schema(RUN_RECORD_SCHEMA).json(env.run_log.create().path)
-    return top_per_key(notes, ["stream_id", "started_at"], [F.desc("duration_seconds")], 1, "rank").drop("rank")
+    latest = [F.desc("duration_seconds"), F.desc("pulse.seconds")]
+    return top_per_key(notes, ["stream_id", "started_at"], latest, 1, "rank").drop("rank")

@@ -11,7 +11,8 @@ from pingtrail.environment import Environment
 from pingtrail.jobs.migrations import migrate
 from pingtrail.jobs.setup import set_up
 from pingtrail.session import local_session
-from tests.builders import STRAINED, configured
+from pingtrail.settings import configured
+from tests.builders import STRAINED
 from tests.odd_fleet import write_odd_fleet
 
 SESSION = {

@@ -94,7 +94,7 @@ def test_a_late_jump_takes_a_legs_distance_back_exactly(env):
 def test_the_odometer_is_right_when_the_history_is_ahead_of_its_batch(spark, env):
     for minute in (0, 20, 10, 5):
         env.history.append(history(spark, [ping("A", minute * 60, 40 + minute / 200)]))
-    assert odometer_stage(env, max_files=1).run().n_batches == 4
+    assert odometer_stage(env, max_writes=1).run().n_batches == 4
     assert_same_rows(rows(odometer_readings(env)), [("A", 4, 11.119492664455889, at(1200))])
 
 

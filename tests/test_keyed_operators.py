@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pingtrail.operators import joins, keyed, sizes
 from pingtrail.schemas import PING_KEY
+from pingtrail.settings import configured
 from pingtrail.sources.scratch import materialize
-from tests.builders import DAY, HOUR, configured, frame, history, ping
+from tests.builders import DAY, HOUR, frame, history, ping
 from tests.comparison import assert_same_rows, rows
 
 VERSIONED = "id string, version int, a string, b string"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pingtrail import settings
 from pingtrail.operators import ranks, sequences
-from tests.builders import at, configured, frame
+from pingtrail.settings import configured
+from tests.builders import at, frame
 from tests.comparison import assert_same_rows, rows
 
 TIMELINE = "key string, ts timestamp, value int"

@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from pingtrail import settings
 from pingtrail.analytics import roster, tracks
+from pingtrail.jobs.maintenance import compact_ledgers
 from pingtrail.operators import pings as steps
+from pingtrail.operators import sizes
 from pingtrail.operators.joins import stored_candidates
+from pingtrail.operators.keyed import absent_from
 from pingtrail.schemas import PING_KEY
+from pingtrail.settings import configured
 from pingtrail.sources.datasets import Dataset
 from pingtrail.sources.scratch import materialize
+from pingtrail.streaming.event_ids import event_id_stage, event_keys
 from pingtrail.streaming.positions import position_stage
-from tests.builders import DAY, HOUR, configured, history, ping
-from tests.comparison import rows
+from tests.builders import DAY, HOUR, frame, history, land, ping, ping_line
+from tests.comparison import assert_same_rows, rows
 
 
 @pytest.fixture
@@ -71,8 +76,26 @@ def test_the_history_is_narrowed_without_a_shuffle_even_for_a_large_batch(spark,
     assert (count(text, "Scan parquet"), count(text, "BroadcastHashJoin"), count(text, "Exchange")) == (1, 1, 0)
 
 
+def test_stored_event_ids_are_never_shuffled_and_outlast_a_compaction(strained, plan, env):
+    for year, event_ids in enumerate(["a", "ab", "ac"], start=2020):
+        land(env, f"{year}.json", *(ping_line("A", f"{year}-01-01T00:00:00Z", event_id=name) for name in event_ids))
+        assert event_id_stage(env).run().counts["n_inserted"] == 1
+        compact_ledgers(env)
+    stored = event_keys(env).read()
+    assert len({file.rpartition("/")[0] for file in stored.inputFiles()}) == 1
+    text = plan(absent_from(stored, frame(strained, zip("xy"), "identity string"), ["identity"]))
+    assert (count(text, "SortMergeJoin"), count(text, "Exchange")) == (1, 1) and "Bucketed: true" in text
+
+
+def test_crowded_keys_are_spread_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "MAX_BROADCAST_KEYS", 2)
+    table = frame(spark, [(key,) for key in range(1, 7) for _ in range(10 * key)], "key long")
+    shared = sizes.crowded_shares(table, ["key"], rows_per_share=10).added_to(table, ["key"])
+    assert_same_rows(rows(shared), [(key, key) for (key,) in rows(table)])
+
+
 def test_the_position_update_does_not_read_the_lineage(env):
-    assert position_stage(env).stream.columns == ["truck_id", "latitude", "longitude", "event_ts"]
+    assert position_stage(env).columns == ("truck_id", "latitude", "longitude", "event_ts")
 
 
 @pytest.mark.parametrize("span_seconds", [30 * DAY, 600], ids=["over a month", "in one burst"])

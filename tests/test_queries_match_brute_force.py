@@ -11,7 +11,9 @@ import pytest
 
 from pingtrail.plans import administration, fleet, learning, monitoring, places, sites, tracks
 from pingtrail.plans.common_sql import LANDED_PINGS, LEGS, PINGS, PINGS_IN_FENCES, RAW_PINGS, STOPS
+from pingtrail.settings import configured
 from tests import brute_force
+from tests.builders import STRAINED
 from tests.builders import Ping
 from tests.comparison import assert_same_rows, records, rows, run_sql
 
@@ -138,9 +140,12 @@ def test_simplified_tracks_are_as_thin_as_douglas_peucker(spark, sample_data):
     assert n_kept <= 1.01 * textbook
 
 
-def test_simplified_tracks_keep_their_shape_when_crowded_days_are_cut(strained, odd_data):
-    n_kept, textbook = check_simplified((strained, odd_data))
-    assert textbook < n_kept <= 1.25 * textbook
+def test_simplified_tracks_are_the_same_when_days_are_too_large_for_a_task(spark, odd_data):
+    expected = rows(tracks.simplify_tracks(spark, odd_data))
+    with configured(spark, STRAINED):
+        assert_same_rows(rows(tracks.simplify_tracks(spark, odd_data)), expected)
+    n_kept, textbook = check_simplified((spark, odd_data))
+    assert n_kept <= 1.01 * textbook
 
 
 def test_active_trucks_are_estimated_within_five_percent(case):

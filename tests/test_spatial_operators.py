@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
+from pingtrail.operators import graphs, similarity
 from pingtrail.operators.density import density_clusters
 from pingtrail.operators.graphs import connected_components, shortest_paths
 from pingtrail.operators.polygons import FenceIndex
@@ -16,6 +17,7 @@ from pingtrail.operators.proximity import nearest, pairs_within
 from pingtrail.operators.similarity import similar_sets
 from pingtrail.operators.simplify import simplify_lines
 from pingtrail.operators.skeleton import TILE_CELLS, skeleton_links
+from pingtrail.settings import ROWS_PER_TASK, configured
 from tests import brute_force
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows
@@ -157,7 +159,7 @@ def test_shortest_paths_across_tiles_with_ties_and_one_way_links(any_spark):
     found = shortest_paths(
         frame(any_spark, [*links, (500, 3, 1)], "node long, target long, cost long"),
         frame(any_spark, sources, "node long, source long"),
-        lambda node, step: F.floor((node + 7 * step) / 20),
+        [F.floor((F.col("node") + shift) / 20) for shift in (0, 7, 14)],
     )
     assert_same_rows(rows(found), [(node, *best) for node, best in brute_force.dijkstra(links, sources).items()])
 
@@ -174,6 +176,37 @@ def test_similar_sets_are_all_found(any_spark, threshold):
     assert_same_rows(rows(similar_sets(table, threshold)), [row for row in overlaps if row[2] >= threshold * row[3]])
 
 
+def row_counts(monkeypatch, module, step):
+    """The sizes of all results of one of the steps that a module uses."""
+    counts, original = [], getattr(module, step)
+
+    def counted(*args):
+        result = original(*args)
+        counts.append(result.count())
+        return result
+
+    monkeypatch.setattr(module, step, counted)
+    return counts
+
+
+def test_the_sets_of_one_party_are_never_paired_with_each_other(spark, monkeypatch):
+    joined = row_counts(monkeypatch, similarity, "join_pairs")
+    owners = [("A", day) for day in range(300)] + [("B", 0)]
+    sets = frame(spark, [(owner, [1, 2]) for owner in owners], "owner struct<id: string, day: int>, members array<long>")
+    assert similar_sets(sets, Fraction(4, 5), party="owner.id").count() == 300 and max(joined) < 1000
+
+
+def test_shortest_paths_write_each_node_of_a_long_road_about_once(spark, monkeypatch):
+    written = row_counts(monkeypatch, graphs, "materialize")
+    monkeypatch.setattr(graphs, "_MAX_LISTED_TILES", 0)
+    monkeypatch.setattr(graphs, "_MAX_LAYERS", 3)
+    links = frame(spark, [(node, node + 1, 1) for node in range(500)], "node long, target long, cost long")
+    found = shortest_paths(links, frame(spark, [(0, 7)], "node long, source long"), [F.floor(F.col("node") / 100)])
+    assert_same_rows(rows(found), [(node, node, 7) for node in range(501)])
+    # After the links come the source and five tiles of new nodes, and one merge of the first four layers.
+    assert sum(written[1:]) == 501 + 301
+
+
 def simplify(spark, lines, tolerance):
     """The kept points' positions per line, after checking that the dropped ones are within the tolerance."""
     points = [(key, index, *point) for key, line in lines.items() for index, point in enumerate(line)]
@@ -205,8 +238,17 @@ def test_simplifying_keeps_as_few_points_as_douglas_peucker(spark):
     }
 
 
-def test_a_line_beyond_the_row_limit_is_simplified_in_stretches(strained):
-    assert 2 < len(simplify(strained, LINES, 0.05)["long and straight"]) < 10
+def test_lines_beyond_the_row_limit_keep_the_same_points(spark):
+    expected = simplify(spark, LINES, 0.05)
+    with configured(spark, {ROWS_PER_TASK: "16"}):
+        assert simplify(spark, LINES, 0.05) == expected
+    assert len(expected["long and straight"]) == 2
+
+
+def test_a_wide_area_is_thinned_all_the_way_across_tile_borders(spark):
+    yard = [(row, col, 1) for row in range(-20, 21) for col in range(-70, 71)]
+    links = rows(skeleton_links(frame(spark, yard, WEIGHTED_CELLS)))
+    assert len(links) > 150 and {link[0] for link in links} == {0}
 
 
 def test_a_thick_cross_thins_to_one_junction_wherever_the_tile_borders_fall(spark):

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pingtrail import schemas
 from pingtrail.plans.trial import land_at_once
 from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
+from pingtrail.settings import configured
+from pingtrail.sources.datasets import Dataset
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.landing import restore_files
-from pingtrail.sources.scratch import SHARED_FOLDER_SETTING, materialize
+from pingtrail.sources.scratch import SHARED_FOLDER_SETTING, materialize, release, scratch_scope
 from pingtrail.sources.tables import AppendTable, ConcurrentWriteError, DailyTable, SnapshotTable
 from pingtrail.streaming.line_archive import archived_lines, line_archive_stage
-from tests.builders import DAY, START, at, configured, frame, land
+from tests.builders import DAY, START, at, frame, land
 from tests.comparison import assert_same_rows, rows
 
 SCHEMA = columns(id=LONG, ts=TIMESTAMP)
@@ -169,28 +171,34 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
-def test_archived_lines_become_the_files_they_were(spark, env):
-    lines = [
-        ("b=1 %.json", 7, START, "é last"),
-        ("b=1 %.json", 2, START, ""),
-        ("a.json", 1, START, " x "),
-        ("c.json", 1, START, "later"),
-    ]
-    waves = frame(spark, lines, schemas.LANDED_LINES).withColumn(
-        "wave", F.when(F.col("source_file") == "c.json", 10).otherwise(9)
-    )
-    landed = []
-    for wave in restore_files(waves, env.landing, env.folder):
-        files = sorted(Path(env.landing.path).rglob("*.json"), key=lambda file: file.stat().st_mtime_ns)
-        landed.append((wave, [(file.name, file.read_text(encoding="utf-8")) for file in files]))
-    first = [("a.json", " x \n"), ("b=1 %.json", "\né last\n")]
-    assert landed == [(9, first), (10, [*first, ("c.json", "later\n")])]
+def test_scratch_tables_are_freed_on_release_and_at_the_end_of_a_scope(spark, small_data):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    lasting, released, given = materialize(spark.range(1)), materialize(spark.range(1)), Dataset(spark, small_data).raw
+    with scratch_scope():
+        scoped = materialize(spark.range(1))
+    release(released, given)
+    assert list(map(exists, (lasting, released, scoped, given))) == [True, False, False, True]
+
+
+def test_archived_lines_land_wave_by_wave_and_read_back_as_the_files_they_were(strained, env):
+    names = ["a.json", "b=1 %41+[é]*{}.json", "_gw:1.json", ".hidden"]
+    first = [(name, line_no, START, text) for name in names for line_no, text in enumerate([" x ", "", "é last"], 1)]
+    lines = [*first, ("c.json", 1, START, "later")]
+    wave = F.when(F.col("source_file") == "c.json", 10).otherwise(9)
+    waves = restore_files(frame(strained, lines, schemas.LANDED_LINES).withColumn("wave", wave), env.landing, env.folder)
+    for wave_no, landed in ((9, first), (10, lines)):
+        assert next(waves) == wave_no
+        line_archive_stage(env).run()
+        archived = archived_lines(env).read().drop("landed_at")
+        assert_same_rows(rows(archived), [(name, line_no, text) for name, line_no, _, text in landed])
 
 
 def test_restored_lines_are_in_order_when_all_files_land_at_once(spark, env):
     lines = [("a.json", line_no, START, str(line_no)) for line_no in (3, -1, 2, 0, 1)]
     land_at_once(env, materialize(frame(spark, lines, schemas.LANDED_LINES)))
-    (file,) = Path(env.landing.path).rglob("*.json")
+    (file,) = Path(env.landing.path).rglob("source_file=a.json/part-*")
     assert file.read_text().split() == ["-1", "0", "1", "2", "3"]
 
 

@@ -11,19 +11,23 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from pingtrail import schemas, settings
 from pingtrail.analytics.health import run_health
+from pingtrail.analytics.quality import invariants
 from pingtrail.environment import Environment
 from pingtrail.jobs import migrations, recovery
 from pingtrail.jobs.maintenance import compact
 from pingtrail.jobs.recovery import rehearse_crash, replay
-from pingtrail.jobs.roster import refresh_details, seed_roster
+from pingtrail.jobs.roster import load_roster, refresh_details, seed_roster
 from pingtrail.jobs.setup import set_up
+from pingtrail.plans.trial import land_at_once, trial_environment
+from pingtrail.settings import configured
+from pingtrail.sources.datasets import Dataset
 from pingtrail.streaming import tracking
 from pingtrail.streaming.cleaning import cleaning_stage
 from pingtrail.streaming.ingestion import ingestion_stage, known_fields
 from pingtrail.streaming.positions import position_stage
 from pingtrail.streaming.stage import RUN_RECORD_SCHEMA, recorded_runs
 from pingtrail.streaming.tracking import ContinuousTracking, run_tracking
-from tests.builders import at, configured, frame, land, ping_line, ticking_clock, truck
+from tests.builders import at, frame, land, ping_line, ticking_clock, truck
 from tests.comparison import assert_same_rows, records, rows
 
 TEN, ELEVEN = "2024-01-01T10:00:00Z", "2024-01-01T11:00:00Z"
@@ -98,15 +102,66 @@ def test_batches_without_a_valid_ping_write_nothing(env):
     assert env.history.writes.children() == env.positions.writes.children() == []
 
 
-@pytest.mark.parametrize("max_files", [None, 1])
-def test_the_first_file_wins_whatever_the_batch_size(env, max_files):
+BATCHINGS = {
+    "at once": (None, {}),
+    "file by file": (1, {}),
+    "tiny batches": (None, {settings.INGESTION_BATCH_BYTES: "1", settings.TABLE_BATCH_BYTES: "1"}),
+}
+
+
+@pytest.mark.parametrize(("max_files", "limits"), BATCHINGS.values(), ids=BATCHINGS)
+def test_the_first_file_by_name_wins_whatever_the_batch_size(spark, env, max_files, limits):
     for number, latitude in enumerate((3.0, 1.0, 2.0)):
         land(env, f"{number}.json", ping_line("A", TEN, latitude))
-        os.utime(Path(env.landing.path, f"{number}.json"), (1e9, 1e9 + number))
-    assert run_tracking(env, max_files)[0].n_batches == (3 if max_files else 1)
+        os.utime(Path(env.landing.path, f"{number}.json"), (1e9, 1e9 - number))
+    with configured(spark, limits):
+        assert run_tracking(env, max_files)[0].n_batches == (3 if max_files or limits else 1)
     assert rows(env.history.read().select("latitude", "source_file")) == [(3.0, "0.json")]
 
 
+@pytest.mark.parametrize(("max_files", "limits"), BATCHINGS.values(), ids=BATCHINGS)
+def test_a_file_in_several_pieces_is_never_split_between_batches(spark, env, max_files, limits):
+    texts = {1: ping_line("A", TEN, 50.0), 70_000: ping_line("A", TEN, 10.0)}
+    lines = [("long.json", line_no, at(0), texts.get(line_no, "")) for line_no in range(1, 70_001)]
+    land_at_once(env, frame(spark, lines, schemas.LANDED_LINES))
+    assert len(list(Path(env.landing.path).rglob("part-*"))) == 2
+    with configured(spark, limits):
+        run_tracking(env, max_files, ticking_clock())
+    assert positions(env, "latitude") == {"A": (10.0,)}
+    assert env.raw.read().select("source_file", "ingestion_ts").distinct().count() == 1
+
+
+def test_cleaning_takes_a_backlog_in_whole_writes_and_resumes_in_the_middle(spark, env):
+    for run_no in range(4):
+        pings = [(truck_id, 50.0 - run_no, 0.0, TEN, at(run_no), "made-up.json") for truck_id in ("A", f"T{run_no}")]
+        env.raw.append(frame(spark, pings, schemas.RAW).repartition(2))
+    stage = cleaning_stage(env, max_writes=1)
+
+    def crash_in_second_batch(batch, label):
+        counts = stage.handle(batch, label)
+        if len(env.history.writes.children()) == 2:
+            raise OSError("power cut")
+        return counts
+
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replace(stage, handle=crash_in_second_batch).run()
+    resumed = cleaning_stage(env).run()
+    assert (resumed.n_batches, resumed.counts["n_input"], len(env.history.writes.children())) == (2, 6, 3)
+    expected = [("A", 50.0), *((f"T{run_no}", 50.0 - run_no) for run_no in range(4))]
+    assert_same_rows(rows(env.history.read().select("truck_id", "latitude")), expected)
+
+
+def test_a_tracker_with_a_random_clock_multiplies_neither_folders_nor_counts(spark, env):
+    far = [datetime(year, 1, 1) for year in range(2100, 9999, 2)]
+    times = far + [at(3600 * hour) for hour in range(1200)]
+    for n_inserted in (len(times), 0):
+        env.raw.append(frame(spark, [("A", 0.0, 0.0, str(time), at(0), "made-up.json") for time in times], schemas.RAW))
+        assert cleaning_stage(env).run().counts["n_inserted"] == n_inserted
+    assert len(env.history.writes.children()[0].children()) == 51
+    assert len(env.history.count_by_hour(env.history.read())) <= 1051
+    assert rows(env.history.read(["2102-01-01"]).select("event_ts")) == [(far[1],)]
+
+
 def test_a_long_backlog_is_ingested_in_steps(spark, env):
     line = ping_line("A", TEN)
     for number in range(4):
@@ -187,10 +242,45 @@ def test_a_run_that_never_reports_its_end_shows_as_unfinished(env):
     assert_same_rows(rows(health), [(1, "unfinished", None), (2, "idle", 0)])
 
 
+def test_a_running_stage_shows_its_rows_its_rate_and_what_waits(env):
+    for number in range(3):
+        land(env, f"{number}.json", ping_line("A", TEN))
+    stage, seen = ingestion_stage(env, max_files=1), []
+
+    def watched(batch, label):
+        seen.extend(records(run_health(recorded_runs(env))))
+        return stage.handle(batch, label)
+
+    replace(stage, handle=watched).run()
+    assert [(run["status"], run["n_rows"], run["waiting_files"]) for run in seen[-2:]] == [
+        ("running", 1, 2),
+        ("running", 2, 1),
+    ]
+    assert seen[-1]["rows_per_second"] > 0
+
+
+def test_an_environment_that_has_caught_up_breaks_no_rule(spark, sample_data):
+    data = Dataset(spark, sample_data)
+    env = trial_environment(spark, data.roster, data.positions)
+    env.history.append(data.pings)
+    env.raw.append(data.raw)
+    run_tracking(env)
+    rules = invariants(env.raw.read(), env.history.read(), env.positions.read(), env.roster.read())
+    assert rows(rules.where("n_broken > 0")) == []
+
+
+def test_repeating_any_one_roster_load_changes_nothing(spark, env):
+    drivers = ["Ada", "Bo"]
+    loads = [frame(spark, [(n, at(n), *truck("A", name))], schemas.ROSTER_UPDATES) for n, name in enumerate(drivers)]
+    for load, driver in zip(loads * 2, ["Ada", "Bo", "Bo", "Bo"]):
+        load_roster(env, load)
+        assert rows(env.roster.read()) == [truck("A", driver)]
+
+
 def test_a_run_is_slow_only_if_its_input_does_not_explain_the_time(spark):
     loads = [(10.0, 1000)] * 5 + [(100.0, 10_000), (100.0, 1000), (9.0, 1)]
     runs = [
-        ("cleaning", "id", at(n), seconds, n, n, 1, {"n_input": n_rows}, None)
+        ("cleaning", "id", at(n), seconds, n, n, 1, {"n_input": n_rows}, None, None)
         for n, (seconds, n_rows) in enumerate(loads)
     ]
     health = run_health(frame(spark, runs, RUN_RECORD_SCHEMA)).orderBy("run_no")
