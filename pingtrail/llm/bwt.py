@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 import numpy as np
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 from pingtrail.llm.texts import Texts
 
@@ -66,8 +66,8 @@ class _Changes:
 def build_index(strings: Texts, lcp_limit: int, folder_uri: str, block_records: int = BLOCK_RECORDS) -> SuffixIndex:
     """Index a collection of at least one string. The passes' files lie under ``folder_uri`` while it runs."""
     lengths = np.diff(strings.bounds)
-    record = np.min_scalar_type((lcp_limit + 1 << _SYMBOL_BITS) - 1)
-    byte_before = np.append(np.uint8(0), strings.bytes)
+    record = np.min_scalar_type(((lcp_limit + 1) << _SYMBOL_BITS) - 1)
+    byte_before = np.append(np.uint8(0), strings.array)
     changes = _Changes(*np.empty((3, 0), np.int64))
     n_records = n_joined = 0
     with _own_folder(folder_uri) as files:
@@ -101,7 +101,7 @@ def build_index(strings: Texts, lcp_limit: int, folder_uri: str, block_records:
 
 
 def _merged(
-    source, changes: _Changes, symbols: np.ndarray, n_records: int, record: np.dtype, block_records: int
+    source: NativeFile, changes: _Changes, symbols: np.ndarray, n_records: int, record: np.dtype, block_records: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The stored records with the changes made, in blocks, each with the places and strings of its new records."""
     inserting = changes.strings != _NO_STRING

@@ -50,7 +50,7 @@ def plan_patterns(demand: Mapping[int, int], capacity: int) -> list[Pattern]:
 
 
 def _solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The revised simplex method. Returns the patterns of the final basis, one per row, and their fractional amounts."""
+    """The revised simplex method. Returns the patterns of the final basis, one per row, and their amounts."""
     # Slightly uneven demands keep the method from circling among equally good bases.
     basis, amounts = _first_basis(sizes, demand + np.random.default_rng(0).uniform(0, 1e-5, len(sizes)), capacity)
     inverse = np.linalg.inv(basis.T)

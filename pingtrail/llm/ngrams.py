@@ -44,7 +44,7 @@ def ngram_features(symbols: np.ndarray, bounds: np.ndarray, max_order: int) -> n
     for extra in range(min(max_order, len(symbols))):
         n_grams = len(symbols) - extra
         hashes = ((hashes ^ hashes >> 15)[:n_grams] + symbols[extra:]) * _HASH_MULTIPLIER
-        cells = row_starts[:n_grams] + (hashes >> 32 - FEATURE_BITS)
+        cells = row_starts[:n_grams] + (hashes >> (32 - FEATURE_BITS))
         # N-grams that reach into the next text are counted in a spare cell.
         cells[row_starts[:n_grams] != row_starts[extra:]] = size
         counts += np.bincount(cells, minlength=size + 1)

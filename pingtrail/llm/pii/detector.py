@@ -52,8 +52,8 @@ def fit_detector(annotated: DataFrame, min_precision: float = 0.98, max_candidat
     margins, kinds, labels = trees.margins(features[held]), kinds[held], labels[held]
     calibration = fit_calibration(margins, labels)
     probabilities = calibration.probabilities(margins)
-    thresholds = {kind: _threshold(probabilities[kinds == kind], labels[kinds == kind], min_precision) for kind in KINDS}
-    return Detector(trees, calibration, thresholds)
+    thresholds = [_threshold(probabilities[kinds == kind], labels[kinds == kind], min_precision) for kind in KINDS]
+    return Detector(trees, calibration, dict(zip(KINDS, thresholds)))
 
 
 def redact(docs: DataFrame, detector: Detector) -> DataFrame:
@@ -112,25 +112,27 @@ def _redact(column: pa.Array, detector: Detector) -> Columns:
     redacted, all_spans = [], []
     for text, own, scores in zip(texts, lines, likely):
         base = {_shifted(finding, offset) for offset, line in own for finding in base_findings(line)}
-        spans = sorted(base | _choose(scores, base, len(text)), key=lambda s: (s.start, KINDS.index(s.kind), s.end))
+        spans = sorted(base | _choose(scores, base), key=lambda s: (s.start, KINDS.index(s.kind), s.end))
         redacted.append(_with_tags(text, spans))
         all_spans.append([(*span, span in base, 1.0 if span in base else scores[span]) for span in spans])
     return {"text": redacted, "pii_spans": all_spans}
 
 
-def _choose(scores: dict[Finding, float], base: set[Finding], n_chars: int) -> set[Finding]:
+def _choose(scores: dict[Finding, float], base: set[Finding]) -> set[Finding]:
     chosen: set[Finding] = set()
-    holders: list[Finding | None] = [None] * n_chars if scores else []
-    for span in sorted(base) if scores else []:
-        holders[span.start : span.end] = [span] * (span.end - span.start)
+    holder = {place: span for span in sorted(base) for place in range(span.start, span.end)}
     for span in sorted(scores.keys() - base, key=lambda span: (-scores[span], span.start - span.end, span)):
-        touched = set(holders[span.start : span.end]) - {None}
-        if all(old in base and old.kind == span.kind and span.start <= old.start <= old.end <= span.end for old in touched):
+        places = range(span.start, span.end)
+        if all(other in base and _widens(span, other) for other in set(map(holder.get, places)) - {None}):
             chosen.add(span)
-            holders[span.start : span.end] = [span] * (span.end - span.start)
+            holder.update(dict.fromkeys(places, span))
     return chosen
 
 
+def _widens(span: Finding, other: Finding) -> bool:
+    return span.kind == other.kind and span.start <= other.start and other.end <= span.end
+
+
 def _with_tags(text: str, spans: list[Finding]) -> str:
     parts, done = [], 0
     for kind, start, end in spans:

@@ -108,7 +108,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_WORDS_SQL = rf"""regexp_extract_all({_ASCII_LOWER_SQL.format("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_WORDS_SQL = rf"""regexp_extract_all(
+    {_ASCII_LOWER_SQL.format("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
 
 BENCHMARK_OVERLAP_SQL = f"""
 WITH docs AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
@@ -123,7 +124,8 @@ passages AS (
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items WHERE width > 0)) AS width FROM docs)
 ),
 hit_words AS (
-    SELECT doc_id, item_id, unnest(range(start, start + len(passage))) AS word FROM passages JOIN windows USING (passage)
+    SELECT doc_id, item_id, unnest(range(start, start + len(passage))) AS word
+    FROM passages JOIN windows USING (passage)
 ),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids

@@ -151,15 +151,19 @@ def _fingerprints(column: pa.Array, shingle_words: int) -> Columns:
 
 def _compare(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[Columns]:
     for batch in batches:
-        forests = []
-        for visitors, residents in zip(*batch.columns):
-            left, right = visitors.values.to_numpy().view(np.uint64), residents.values.to_numpy().view(np.uint64)
-            close = [
-                np.flatnonzero(np.bitwise_count(left[row : row + _STRIP_ROWS, None] ^ right) <= radius) + row * len(right)
-                for row in range(0, len(left), _STRIP_ROWS)
-            ]
-            rows, columns = np.divmod(np.concatenate(close), len(right))
-            edges = pa.table({"a": left[rows].view(np.int64), "b": right[columns].view(np.int64)})
-            forests.append(least_connected(edges.filter(left[rows] != right[columns])))
+        forests = [
+            least_connected(_close_pairs(visitors.values.to_numpy(), residents.values.to_numpy(), radius))
+            for visitors, residents in zip(*batch.columns)
+        ]
         nodes, roots = (column.to_numpy() for column in pa.Table.from_batches(forests).columns)
         yield {"a": nodes[nodes != roots], "b": roots[nodes != roots]}
+
+
+def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> pa.Table:
+    """Compare every fingerprint of one tile with every one of another."""
+    close = []
+    for row in range(0, len(left), _STRIP_ROWS):
+        distances = np.bitwise_count((left[row : row + _STRIP_ROWS, None] ^ right).view(np.uint64))
+        close.append(np.flatnonzero(distances <= radius) + row * len(right))
+    rows, columns = np.divmod(np.concatenate(close), len(right))
+    return pa.table({"a": left[rows], "b": right[columns]}).filter(left[rows] != right[columns])

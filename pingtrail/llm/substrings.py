@@ -151,7 +151,7 @@ def _fragments(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np
     for base in range(0, len(texts.data) - min_bytes + 1, 1 << _SLICE_BITS):
         # One window of overlap tells whether the anchor changes at the border between two slices.
         start = max(base - 1, 0)
-        places, anchors = _anchor_changes(texts.bytes[start : base + (1 << _SLICE_BITS) + min_bytes - 1], min_bytes)
+        places, anchors = _anchor_changes(texts.array[start : base + (1 << _SLICE_BITS) + min_bytes - 1], min_bytes)
         changes.append(np.array([places + start, anchors])[:, 1 if base else 0 :])
     places, anchors = np.concatenate(changes, axis=1)
 

@@ -38,7 +38,7 @@ class Texts:
         return (self.data[start:end] for start, end in pairwise(self.bounds.tolist()))
 
     @property
-    def bytes(self) -> np.ndarray:
+    def array(self) -> np.ndarray:
         """The buffer as unsigned bytes."""
         return np.frombuffer(self.data, np.uint8)
 

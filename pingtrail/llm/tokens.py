@@ -52,7 +52,8 @@ class Encoder:
     @cached_property
     def _word_end_ids(self) -> np.ndarray:
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        return np.array([number for token, number in self._tokenizer.get_vocab().items() if token.endswith(suffix or ())])
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        return np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
 
     def _works_by_word(self) -> bool:
         if not len(self._word_end_ids):

@@ -79,7 +79,7 @@ def mine_rules(
         numPartitions=settings.shuffle_partitions(examples.sparkSession),
     )
     itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
-    postings = materialize(itemsets.select(F.sort_array("items").alias("rule_tokens"), F.explode("items").alias("token")))
+    postings = materialize(itemsets.select(F.sort_array("items"), F.explode("items")).toDF("rule_tokens", "token"))
     candidates = materialize(
         join_lookup(postings, frequent, ["token"], ["rule_tokens"], "inner")
         .groupBy("rule_tokens")

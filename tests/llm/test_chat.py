@@ -23,7 +23,8 @@ def read_back(spark, turns, **options):
 
 
 def test_every_reply_is_an_example_that_trains_only_on_itself(spark):
-    turns = [(1, 3, "assistant", "D"), (1, 0, "user", "A"), (1, 1, "assistant", "B😀"), (1, 2, "user", "C"), (1, 4, "user", "E")]
+    turns = [(1, 3, "assistant", "D"), (1, 1, "assistant", "B😀")]
+    turns += [(1, 0, "user", "A"), (1, 2, "user", "C"), (1, 4, "user", "E")]
     first = "### user: A</turn>\n### assistant: B😀</turn>\n"
     second = first + "### user: C</turn>\n### assistant: D</turn>\n"
     assert sorted(rows(expand_examples(turns_of(spark, turns)))) == [(1, 2, first, 34, 36), (1, 4, second, 78, 79)]

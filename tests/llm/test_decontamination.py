@@ -12,7 +12,7 @@ from pingtrail.llm import queries
 from pingtrail.llm.automaton import SuffixAutomaton
 from pingtrail.llm.decontamination import decontaminate
 from tests.builders import frame
-from tests.comparison import assert_matches_sql, assert_same_rows, records, rows
+from tests.comparison import assert_matches_sql, assert_same_rows, records
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, assert_carried, documents, prose
 
 ITEMS = "item_id long, text string"
@@ -37,7 +37,8 @@ def brute_force(text, items, min_words, min_coverage):
 
 
 def check(spark, docs, items, min_words=10, min_coverage=1.0, **options):
-    result = records(decontaminate(documents(spark, docs), frame(spark, items, ITEMS), min_words, min_coverage, **options))
+    benchmark = frame(spark, items, ITEMS)
+    result = records(decontaminate(documents(spark, docs), benchmark, min_words, min_coverage, **options))
     assert_same_rows(
         [(row["doc_id"], row["n_words"], words(row["text"]), row["n_hit"], row["item_ids"]) for row in result],
         [(doc_id, len(words(text)), *brute_force(text, items, min_words, min_coverage)) for doc_id, text in docs],
@@ -54,7 +55,8 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, tokens, w
     widths = [min(width, len(item)) for item in items]
     automaton = SuffixAutomaton(items, widths)
     matches = list(automaton.scan(tokens))
-    assert {(m.end, item) for m in matches for _, window in m.windows for item in automaton.items_of_window[window]} == {
+    found = {(m.end, item) for m in matches for _, window in m.windows for item in automaton.items_of_window[window]}
+    assert found == {
         (end, number)
         for number, item in enumerate(items)
         for end in range(widths[number], len(tokens) + 1)
@@ -76,8 +78,8 @@ def test_long_and_short_items_among_odd_rows(spark):
     ]
     result = check(spark, docs, items)
     first, third = (next(row for row in result if row["doc_id"] == doc_id) for doc_id in (1, 3))
-    assert (first["text"], first["hit_spans"], first["longest_match"]) == ("Before: . After", [{"start": 1, "end": 13}], 12)
-    assert third["item_ids"] == ["10", "9"]
+    assert (first["text"], first["hit_spans"]) == ("Before: . After", [{"start": 1, "end": 13}])
+    assert first["longest_match"] == 12 and third["item_ids"] == ["10", "9"]
     assert_carried(result, "n_words")
 
 

@@ -33,7 +33,8 @@ def test_codewords_lie_far_apart_and_every_bit_splits_the_languages(n_languages,
 def test_a_wrong_bit_is_corrected_and_a_bit_without_weight_is_ignored():
     codewords = make_codewords(4)
     one_wrong = 3.0 * codewords[2] * (1 - 2 * np.eye(7))
-    assert (LanguageModel(tuple("abcd"), codewords, np.full((4, 7), 1 / 7), None).decode(one_wrong).argmax(1) == 2).all()
+    evenly_weighted = LanguageModel(tuple("abcd"), codewords, np.full((4, 7), 1 / 7), None)
+    assert (evenly_weighted.decode(one_wrong).argmax(axis=1) == 2).all()
     weights = np.tile(np.append(0, np.full(6, 1 / 6)), (4, 1))
     assert LanguageModel(tuple("abcd"), codewords, weights, None).decode(codewords[2:3] * [-99, *[1] * 6]).argmax() == 2
 
@@ -53,7 +54,8 @@ def test_odd_rows_and_texts_between_languages(spark, model):
 
 @pytest.mark.parametrize(("examples", "verdict"), [([], ("und", 0.0, False)), ([(1, "a", "x")], ("x", 1.0, False))])
 def test_a_model_of_no_or_one_language(spark, examples, verdict):
-    identified = identify_language(documents(spark, [(1, "word")]), fit_language_model(frame(spark, examples, LABELLED)))
+    meagre = fit_language_model(frame(spark, examples, LABELLED))
+    identified = identify_language(documents(spark, [(1, "word")]), meagre)
     assert rows(identified.select("lang_pred", "score", "ambiguous")) == [verdict]
 
 

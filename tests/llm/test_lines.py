@@ -34,7 +34,8 @@ def test_a_line_stays_in_its_first_document_whatever_the_batches(strained, n_bat
         *ODD_DOCUMENTS,
     ]
     result = records(dedup_lines(documents(strained, docs), n_batches=n_batches, fanout=2))
-    assert_same_rows([(row["doc_id"], row["text"], row["n_lines"], row["n_dropped"]) for row in result], brute_force(docs))
+    found = [(row["doc_id"], row["text"], row["n_lines"], row["n_dropped"]) for row in result]
+    assert_same_rows(found, brute_force(docs))
     assert next(row["text"] for row in result if row["doc_id"] == 7) == "nine char\nÉtat civil\n\n"
     assert_carried(result, "n_lines")
 

@@ -78,7 +78,8 @@ def test_an_empty_table_gives_no_sequence(spark):
 def test_the_query_places_every_id_once_with_little_padding(spark, small_data, token_ids):
     whole = {doc_id: np.array(token_ids(text), "<u4") for doc_id, text in read_documents(small_data)}
     by_document, by_sequence = defaultdict(list), defaultdict(list)
-    for doc_id, start, length, checksum, n_tokens, sequence_id, offset in rows(queries.packed_pieces(spark, small_data)):
+    pieces = rows(queries.packed_pieces(spark, small_data))
+    for doc_id, start, length, checksum, n_tokens, sequence_id, offset in pieces:
         assert (checksum, n_tokens) == (zlib.crc32(whole[doc_id][start : start + length]), len(whole[doc_id]))
         by_document[doc_id].append((start, length))
         by_sequence[sequence_id].append((offset, length))

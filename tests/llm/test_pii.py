@@ -80,8 +80,10 @@ def test_format_and_context_decide_what_is_redacted(spark, detector):
     ]
     texts = [*redactions, *harmless]
     result = records(redact(documents(spark, [*enumerate(texts), *ODD_DOCUMENTS]), detector))
-    assert [row["text"] for row in result] == [*redactions.values(), *harmless, *(text or "" for _, text in ODD_DOCUMENTS)]
-    assert [tuple(span.values()) for span in result[0]["pii_spans"]] == [("email", 5, 24, True, 1), ("ip", 30, 38, True, 1)]
+    unchanged = [*harmless, *(text or "" for _, text in ODD_DOCUMENTS)]
+    assert [row["text"] for row in result] == [*redactions.values(), *unchanged]
+    first_spans = [tuple(span.values()) for span in result[0]["pii_spans"]]
+    assert first_spans == [("email", 5, 24, True, 1), ("ip", 30, 38, True, 1)]
     assert_carried(result, "pii_spans")
     assert rows(redact(documents(spark, []), detector)) == []
 

@@ -76,10 +76,12 @@ def test_scores_are_accurate_and_calibrated_on_held_out_labels(spark, sample_dat
     docs, labels = (queries.read_table(spark, sample_data, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, fit_quality_model(docs, labels.where(F.col("doc_id") % 3 > 0)))
     scores = dict(rows(judged.select("doc_id", "quality_score")))
-    errors = [row["quality"] - scores[row["doc_id"]] for row in read_rows(sample_data, "labels") if row["doc_id"] % 3 == 0]
+    held_out = [row for row in read_rows(sample_data, "labels") if row["doc_id"] % 3 == 0]
+    errors = [row["quality"] - scores[row["doc_id"]] for row in held_out]
     assert fmean(abs(error) < 0.5 for error in errors) > 0.9 and abs(fmean(errors)) < 0.06
 
 
 def test_the_query_measures_every_document(spark, small_data):
-    result = {row["doc_id"]: [row[name] for name in MEASURES] for row in records(queries.quality_verdicts(spark, small_data))}
-    assert result == {doc_id: brute_force(text) for doc_id, text in read_documents(small_data)}
+    result = records(queries.quality_verdicts(spark, small_data))
+    measured = {row["doc_id"]: [row[name] for name in MEASURES] for row in result}
+    assert measured == {doc_id: brute_force(text) for doc_id, text in read_documents(small_data)}

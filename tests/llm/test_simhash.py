@@ -13,7 +13,8 @@ from tests.builders import frame
 from tests.comparison import assert_same_rows, records, rows
 from tests.llm.corpus import ODD_DOCUMENTS, assert_carried, documents, prose, read_documents
 
-NEAR_COPIES = [(3, prose(1, 900)), (1, prose(1, 900) + " more"), (2, prose(1, 900).upper()), (4, "one"), (5, "two  words")]
+ORIGINAL = prose(1, 900)
+NEAR_COPIES = [(3, ORIGINAL), (1, ORIGINAL + " more"), (2, ORIGINAL.upper()), (4, "one"), (5, "two  words")]
 
 
 def fingerprint(text):
@@ -37,7 +38,8 @@ def brute_force(docs):
 
 def test_groups_among_odd_rows(spark):
     docs = NEAR_COPIES + ODD_DOCUMENTS
-    found = [(doc_id, value % 2**64, group) for doc_id, value, group in rows(near_duplicate_groups(documents(spark, docs)))]
+    groups = near_duplicate_groups(documents(spark, docs))
+    found = [(doc_id, value % 2**64, group) for doc_id, value, group in rows(groups)]
     assert_same_rows(found, brute_force(docs))
     assert {doc_id for doc_id, _, group in found if group == 1} == {1, 2, 3}
 

@@ -40,7 +40,7 @@ def test_mined_rules_are_the_most_general_ones_with_enough_support_and_confidenc
         verdicts = [blocked for _, blocked, tokens in examples if set(rule) <= tokens]
         if sum(verdicts) >= 20 and sum(verdicts) / len(verdicts) >= 0.9:
             good[rule] = sum(verdicts) / len(examples), sum(verdicts) / len(verdicts)
-    expected = [(list(rule), *figures) for rule, figures in good.items() if not any(set(other) < set(rule) for other in good)]
+    expected = [(list(rule), *good[rule]) for rule in good if not any(set(other) < set(rule) for other in good)]
 
     labelled = [example[:2] for example in examples * 2] + [(None, True), ("http://free.bets/", None)]
     mined = mine_rules(with_clashes(frame(strained, labelled, EXAMPLES)), min_support=0.05)
@@ -49,7 +49,8 @@ def test_mined_rules_are_the_most_general_ones_with_enough_support_and_confidenc
 
 
 def test_the_longest_list_entry_decides_and_mined_rules_judge_the_rest(any_spark):
-    listed = [("test", "/ok/", "allow"), ("A.test", "/ok/x", "block"), ("a.test", "/ok/x", "allow"), (None, "/", "block")]
+    listed = [("test", "/ok/", "allow"), ("A.test", "/ok/x", "block"), ("a.test", "/ok/x", "allow")]
+    listed += [(None, "/", "block"), ("test", None, "block"), ("test", "/", None)]
     mined = [("host:bets", ["host:bets", "path:free"], 0.1, 0.95), ("query:ad", ["query:ad"], 0.1, 0.9)]
     cases = {
         "http://b.a.test/ok/xy": ("a.test/ok/x", "block", None),
