@@ -109,7 +109,7 @@ class Environment:
         return self.folder / "runs"
 
     def register_views(self, dates: Collection[str] | None = None) -> None:
-        """Let Spark SQL use the core tables by name, with the rows that they hold now; of the history, some ``dates``."""
+        """Let Spark SQL use the core tables by name, as they are now. ``dates`` narrow the history."""
         for table in self.core_tables:
             table.read(dates if table.dated_by else None).createOrReplaceTempView(table.folder.name)
 

@@ -34,7 +34,7 @@ def landed_lines(landing: Folder, max_files: int | None = None) -> Backlog:
 
 
 def landed_splits(landing: Folder, max_files: int | None = None) -> Backlog:
-    """Like :func:`landed_lines` for every line, with its file's ``landed_at`` time and the ``split`` it was read from."""
+    """Like :func:`landed_lines` for every line, with its file's ``landed_at`` time and its ``split``."""
     return Backlog(landing, _file_name, _read_splits, settings.ingestion_batch_bytes(landing.spark), max_files)
 
 

@@ -248,7 +248,9 @@ class AppendTable(Table):
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The appended rows as a stream, for readers to which their order does not matter."""
         reader = file_stream(self.writes).schema(self.schema)
-        return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(self.writes.path)
+        if max_files is not None:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.parquet(self.writes.path)
 
     def backlog(self, max_writes: int | None = None) -> Backlog:
         """The appended rows in batches of whole writes, in the order of writing."""

@@ -44,7 +44,7 @@ def event_id_stage(env: Environment, max_files: int | None = None) -> Stage:
             n_events, n_inserted = events.count(), 0
             if n_events:
                 n_inserted = history.append(absent_from(keys.read(), events, ["identity"]), label)
-                # The keys are written last and from what was stored, so a retried batch makes up for a crash in between.
+                # The keys are written last and from what was stored, so a retry makes up for a crash in between.
                 keys.add(_identified(history.read_write(label)))
         return {"n_distinct": n_events, "n_inserted": n_inserted}
 

@@ -187,7 +187,8 @@ def test_archived_lines_land_wave_by_wave_and_read_back_as_the_files_they_were(s
     first = [(name, line_no, START, text) for name in names for line_no, text in enumerate([" x ", "", "é last"], 1)]
     lines = [*first, ("c.json", 1, START, "later")]
     wave = F.when(F.col("source_file") == "c.json", 10).otherwise(9)
-    waves = restore_files(frame(strained, lines, schemas.LANDED_LINES).withColumn("wave", wave), env.landing, env.folder)
+    numbered = frame(strained, lines, schemas.LANDED_LINES).withColumn("wave", wave)
+    waves = restore_files(numbered, env.landing, env.folder)
     for wave_no, landed in ((9, first), (10, lines)):
         assert next(waves) == wave_no
         line_archive_stage(env).run()
