@@ -117,7 +117,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, n_batches: int = 4, fanout
     lines = materialize(_hashed_lines(docs, min_chars))
     folder = scratch_folder(docs.sparkSession)
     index = LineIndex(docs.sparkSession, folder.path, fanout)
-    borders = lines.approxQuantile("doc", [part / n_batches for part in range(1, n_batches)], 0.01)
+    borders = lines.approxQuantile("doc", [part / n_batches for part in range(n_batches)], 0.01)[1:]
     starts = sorted({-(2**63), 2**63, *map(int, borders)})
     firsts = [
         index.add(lines.where(F.col("doc").between(start, end - 1)), batch)
