@@ -5,13 +5,16 @@ trained on. A turn is written as ``### role: text</turn>`` and a line feed. The
 never occur inside a role or a text, so no message can forge a turn, and an example can be read back exactly.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail import settings
 from pingtrail.llm.documents import whole_text
+from pingtrail.operators.sizes import crowded_shares
 
 TURN_START = "### "
 ROLE_END = ": "
@@ -32,19 +35,16 @@ def expand_examples(turns: DataFrame, target_role: str = "assistant", keep_unans
     text is empty, and rows without a conv_id form one conversation. Only turns are shuffled, not their copies in
     the examples. The last example holds its whole conversation, which therefore has to fit into one row.
     """
-    role, turn = F.coalesce(F.col("role"), F.lit("")), F.col("turn")
-    entry = F.struct(turn.isNull().alias("is_last"), turn, role.alias("role"), whole_text().alias("text"))
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-
     entries, n_turns = F.col("entries"), F.col("n_turns")
 
     def ending(entry: Column, index: Column) -> Column:
         is_target = entry["role"] == target_role
         n_masked = F.when(is_target, F.length(_escape(entry["text"], TEXT_ESCAPES))).otherwise(0)
         is_wanted = is_target | (F.lit(keep_unanswered) & (index + 1 == F.size(entries)))
-        return F.when(is_wanted, F.struct((index + 1).alias("n_turns"), n_masked.alias("n_masked")))
+        is_own = F.pmod(F.hash(index), F.col("n_shares")) == F.col("share")
+        return F.when(is_wanted & is_own, F.struct((index + 1).alias("n_turns"), n_masked.alias("n_masked")))
 
-    rendered = conversations.select("*", F.transform(entries, _render).alias("rendered"))
+    rendered = _conversations(turns).select("*", F.transform(entries, _render).alias("rendered"))
     examples = rendered.select("conv_id", "rendered", F.inline(F.array_compact(F.transform(entries, ending))))
     examples = examples.withColumn("text", F.concat_ws("", F.slice("rendered", 1, n_turns)))
     loss_end = F.length("text").cast("long") - len(TURN_END)
@@ -74,6 +74,23 @@ def trained_text(example: Column, loss_start: Column, loss_end: Column) -> Colum
     return _unescape(F.substr(example, loss_start + 1, loss_end - loss_start), TEXT_ESCAPES)
 
 
+def _conversations(turns: DataFrame) -> DataFrame:
+    """Each conversation's ordered ``entries``, once for every ``share`` of its examples.
+
+    The examples' text grows with the square of the turns, so several tasks write those of a long conversation.
+    """
+    role, turn = F.coalesce(F.col("role"), F.lit("")), F.col("turn")
+    entry = F.struct(turn.isNull().alias("is_last"), turn, role.alias("role"), whole_text().alias("text"))
+    entries = turns.select("conv_id", entry.alias("entry"))
+    in_order = F.sort_array(F.collect_list("entry")).alias("entries")
+    crowded = crowded_shares(entries, ["conv_id"], math.isqrt(settings.rows_per_task(turns.sparkSession)))
+    if not crowded:
+        return entries.groupBy("conv_id").agg(in_order).withColumns({"n_shares": F.lit(1), "share": F.lit(0)})
+    share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+    copies = crowded.added_to(entries, ["conv_id"]).withColumn("share", share)
+    return copies.groupBy("conv_id", "n_shares", "share").agg(in_order)
+
+
 def _render(entry: Column) -> Column:
     role, text = _escape(entry["role"], ROLE_ESCAPES), _escape(entry["text"], TEXT_ESCAPES)
     return F.concat(F.lit(TURN_START), role, F.lit(ROLE_END), text, F.lit(TURN_END))

@@ -61,6 +61,14 @@ def test_nulls_ties_repeats_and_unanswered_turns(spark):
     assert read_back(spark, []) == []
 
 
+def test_the_examples_of_a_long_conversation_are_written_by_several_tasks(strained):
+    talk = [("assistant" if turn % 2 else "user", f"turn {turn}") for turn in range(120)]
+    turns = [(1, turn, *said) for turn, said in enumerate(talk)]
+    assert_same_rows(read_back(strained, turns), [(1, talk[:end], talk[end - 1][1]) for end in range(2, 121, 2)])
+    per_task = expand_examples(turns_of(strained, turns)).groupBy(F.spark_partition_id()).count()
+    assert max(n_examples for _, n_examples in rows(per_task)) < 40
+
+
 def test_the_turns_are_shuffled_once_and_stay_in_the_jvm(spark, capsys):
     expand_examples(turns_of(spark, [(1, 0, "assistant", "a"), (2, 0, "user", "b")])).explain()
     plan = capsys.readouterr().out
