@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pingtrail.operators.sizes import fits_broadcast
-
 # The columns that stand for a document in narrow intermediate tables. They sort in document order.
 KEY = ("doc", "variant")
 
@@ -104,9 +102,8 @@ def map_batches(
 
 
 def _join(rows: DataFrame, findings: DataFrame, name: str, key: Mapping[str, Column], how: str) -> DataFrame:
-    """Findings are far narrower than texts, so they are hashed and the texts are never sorted."""
-    strategy = "broadcast" if fits_broadcast(findings) else "shuffle_hash"
-    packed = findings.select(F.struct("*").alias(name)).hint(strategy)
+    """Findings grow with the corpus but are far narrower than texts, so they are hashed and no text is sorted."""
+    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return rows.join(packed, [value == F.col(name)[part] for part, value in key.items()], how)
 
 

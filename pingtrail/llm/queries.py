@@ -39,7 +39,7 @@ def default_tokenizer() -> str:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the URL list where it fits, and otherwise by mined rules.
 
-    Rules are mined from the pages that the list decides, and from those whose path names a labelled document.
+    Rules are mined from the pages that the list decides, and from the others whose path names a labelled document.
     Such a page counts as blocked if its document is toxic or of low quality.
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
@@ -47,10 +47,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = spark.range(1, numPartitions=1).select(F.inline(entries)).toDF("host", "path", "verdict")
     doc_id = F.regexp_extract(urls.url_path(F.col("url")), "[0-9]+", 0).try_cast("long")
     is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", is_bad.alias("blocked")).distinct()
-    reviewed = pages.withColumn("doc_id", doc_id).join(labels, "doc_id").select("url", "blocked")
-    decided = urls.match_list(pages, listed).select("url", F.col("verdict") == urls.BLOCK)
-    return urls.filter_urls(pages, listed, urls.mine_rules(reviewed.union(decided))).drop("url")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max(is_bad).alias("is_bad"))
+    examples = (
+        pages.withColumn("doc_id", doc_id)
+        .join(labels.hint("shuffle_hash"), "doc_id", "left")
+        .join(urls.match_list(pages, listed).hint("shuffle_hash"), "url", "left")
+        .select("url", F.coalesce(F.col("verdict") == urls.BLOCK, "is_bad").alias("blocked"))
+    )
+    return urls.filter_urls(pages, listed, urls.mine_rules(examples)).drop("url")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,10 @@ def test_all_tables_may_be_empty(spark):
     assert rows(mined) == rows(filter_urls(frame(spark, [], "url string"), frame(spark, [], LIST), mined)) == []
 
 
-def test_the_query_follows_the_list(spark, small_data):
-    result = records(queries.url_verdicts(spark, small_data))
-    assert sorted(row["page_id"] for row in result) == sorted(row["page_id"] for row in read_rows(small_data, "pages"))
+def test_the_query_follows_the_list_and_mines_rules_that_agree_with_it(spark, sample_data):
+    result = records(queries.url_verdicts(spark, sample_data))
+    assert sorted(row["page_id"] for row in result) == sorted(row["page_id"] for row in read_rows(sample_data, "pages"))
+    assert all(row["confidence"] == 1 for row in result if row["rule"] == "net/es/")
     for row in result:
         fitting = [
             (host + path, verdict)
