@@ -140,7 +140,7 @@ def _screen(column: pa.Array, earlier: pa.Array | None = None, *, items: _Items)
         for text, spans, word, byte in zip(texts, all_spans, words.bounds, texts.bounds)
     ]
     return {
-        "text": cleaned,
+        "text": pa.array(cleaned, pa.binary()).view(pa.string()),
         "n_words": np.diff(words.bounds),
         "n_hit": [sum(end - start for start, end in spans) for spans in all_spans],
         "hit_spans": all_spans,
