@@ -69,6 +69,11 @@ def with_record(lines: DataFrame, fields: Sequence[str], numeric: Collection[str
     return parsed.drop("_members", "_values", "_marked")
 
 
+def field_names(lines: DataFrame) -> DataFrame:
+    """The ``field_name`` of every top-level member of the lines that are exactly one JSON object."""
+    return _with_members(lines, F.col("raw_line")).select(F.explode(F.map_keys("_members")).alias("field_name"))
+
+
 def with_field_types(lines: DataFrame) -> DataFrame:
     """Add ``fields``: (field_name, json_type) of each top-level member of ``raw_line``, in order.
 

@@ -9,6 +9,7 @@ from pingtrail.environment import Environment
 from pingtrail.functions.instants import utc_date
 from pingtrail.schemas import PING_KEY
 from pingtrail.sources.tables import Table
+from pingtrail.streaming.cleaning import cleaned_event_ids
 from pingtrail.streaming.event_ids import event_history, event_keys
 from pingtrail.streaming.odometer import odometer_ledger
 from pingtrail.streaming.region_activity import counted_trucks
@@ -29,7 +30,8 @@ def compact_ledgers(env: Environment, file_bytes: int = DEFAULT_FILE_BYTES, all_
     """Like :func:`compact`, for the tables in which streams look up what they have already counted."""
     for ledger in (odometer_ledger(env), counted_trucks(env), event_history(env)):
         ledger.compact(file_bytes, sort_by=["truck_id", ledger.dated_by], all_dates=all_dates)
-    event_keys(env).compact()
+    for keys in (event_keys(env), cleaned_event_ids(env)):
+        keys.compact()
 
 
 def history_layout(env: Environment) -> DataFrame:

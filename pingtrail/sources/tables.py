@@ -132,7 +132,7 @@ class Table(ABC):
         hours = rows.groupBy(self.row_date.alias("date"), hour).agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
         # The calendar bounds this window at about a million rows.
         rank = F.row_number().over(Window.partitionBy(F.isnull("hour")).orderBy(F.desc("n"), "hour"))
-        named = hours.coalesce(1).withColumn("hour", F.when(rank <= _MAX_COUNTED_HOURS, F.col("hour")))
+        named = hours.withColumn("hour", F.when(rank <= _MAX_COUNTED_HOURS, F.col("hour")))
         tallies = named.groupBy("date", "hour").sum("n", "sum").collect()
         return {Hour(date, number): (n_rows, total) for date, number, n_rows, total in tallies}
 

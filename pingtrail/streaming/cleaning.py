@@ -1,15 +1,32 @@
 """Cleaning: raw pings into a history with one valid ping per truck and instant."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.environment import Environment
+from pingtrail.functions.validation import is_valid
+from pingtrail.jobs import migrations
 from pingtrail.operators.joins import stored_candidates
 from pingtrail.operators.keyed import absent_from, least_per_key
-from pingtrail.operators.pings import keyed_pings
+from pingtrail.operators.pings import keyed_pings, with_instant
 from pingtrail.schemas import PING_KEY, PING_PRECEDENCE, RAW
+from pingtrail.sources.buckets import KeyTable
 from pingtrail.sources.scratch import cached
-from pingtrail.streaming.stage import Stage
+from pingtrail.streaming.stage import BatchHandler, Stage
+
+_EVENT_ID_NOTE = "uses_event_ids"
+
+
+def use_event_ids(env: Environment) -> None:
+    """From now on, store the trackers' event ids and let cleaning drop resends, even those with a new time.
+
+    This belongs to the environment, so every later run and replay does the same.
+    """
+    migrations.migrate(env, migrations.ALL)
+    if not (env.folder / _EVENT_ID_NOTE).exists():
+        env.folder.write_note(_EVENT_ID_NOTE, "")
 
 
 def cleaning_stage(env: Environment, max_writes: int | None = None) -> Stage:
@@ -38,4 +55,27 @@ def cleaning_stage(env: Environment, max_writes: int | None = None) -> Stage:
             "n_inserted": n_inserted,
         }
 
-    return Stage.following(env, "cleaning", env.raw, clean, max_writes).reading(*RAW.names)
+    if not (env.folder / _EVENT_ID_NOTE).exists():
+        return Stage.following(env, "cleaning", env.raw, clean, max_writes).reading(*RAW.names)
+    handle = _without_resends(clean, cleaned_event_ids(env))
+    return Stage.following(env, "cleaning", env.raw, handle, max_writes).reading(*RAW.names, "event_id")
+
+
+def cleaned_event_ids(env: Environment) -> KeyTable:
+    """The event ids of all valid pings that cleaning has met since :func:`use_event_ids`."""
+    return KeyTable(env.build.table("cleaned_event_ids"), "event_id")
+
+
+def _without_resends(clean: BatchHandler, seen: KeyTable) -> BatchHandler:
+    """Pass on only the first valid ping of each event id, and all pings that are invalid or have no id."""
+
+    def handle(raw: DataFrame, label: str) -> Mapping[str, int]:
+        timed, is_event = with_instant(raw), F.isnotnull("event_id") & is_valid(F.col("instant"))
+        firsts = least_per_key(timed.where(is_event), ["event_id"], ["ingestion_ts", "source_file", "instant"])
+        with cached(absent_from(seen.read(), firsts, ["event_id"])) as events:
+            counts = clean(events.unionByName(timed.where(~is_event)).select(*RAW.names), label)
+            # The ids are written last: until they are, a retried batch still takes its pings for new.
+            seen.add(events)
+        return counts
+
+    return handle

@@ -1,19 +1,20 @@
 """Ingestion: landed JSON-lines files into the raw table, with nothing filtered out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pingtrail import schemas
 from pingtrail.environment import Environment
-from pingtrail.operators.keyed import least_per_key
+from pingtrail.functions.json_lines import field_names
 from pingtrail.operators.pings import decode_lines
 from pingtrail.sources.landing import landed_lines
-from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import SnapshotTable
 from pingtrail.streaming.stage import Clock, Stage, wall_clock
 
 KNOWN_FIELDS = schemas.columns(field_name=schemas.STRING, first_seen_at=schemas.TIMESTAMP)
+# Tasks are told this many of the known names. Any other name only makes the batch look for new ones.
+_MAX_LISTED_FIELDS = 1000
 
 
 def known_fields(env: Environment) -> SnapshotTable:
@@ -25,17 +26,21 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
     """Append each non-blank line of the files not seen before, with its file and the processing time.
 
     The raw table's own columns say which fields are kept, so a migration is all it takes to admit one.
+    Nothing is cached: the write notices unknown field names, and only then are the lines read again to list them.
     """
     raw, fields = env.raw, known_fields(env)
     payload = StructType([field for field in raw.schema if field.name not in schemas.LINEAGE.names])
 
     def ingest(lines: DataFrame, label: str) -> dict[str, int]:
-        now = F.lit(clock())
-        with cached(decode_lines(lines, payload, "source_file", "field_names")) as pings:
-            n_stored = raw.append(pings.withColumn("ingestion_ts", now), label)
-            names = pings.select("field_names").distinct().select(F.explode("field_names").alias("field_name"))
-            met = fields.read().unionByName(names.withColumn("first_seen_at", now))
-            fields.replace(least_per_key(met, ["field_name"], ["first_seen_at"]), label)
+        now, is_retry, written = F.lit(clock()), raw.has(label), Observation()
+        known = [name for name, _ in fields.read().take(_MAX_LISTED_FIELDS)]
+        is_news = F.exists("field_names", lambda name: ~name.isin(known))
+        pings = decode_lines(lines, payload, "source_file", "field_names")
+        watched = pings.observe(written, F.count_if(is_news).alias("n_news"))
+        n_stored = raw.append(watched.withColumn("ingestion_ts", now), label)
+        if is_retry or written.get["n_news"]:
+            met = fields.read().unionByName(field_names(lines).withColumn("first_seen_at", now))
+            fields.replace(met.groupBy("field_name").agg(F.min("first_seen_at").alias("first_seen_at")), label)
         return {"n_input": n_stored}
 
     return Stage.on_landing(env, "ingestion", landed_lines(env.landing, max_files), ingest)

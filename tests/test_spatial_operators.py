@@ -191,8 +191,8 @@ def row_counts(monkeypatch, module, step):
 
 def test_the_sets_of_one_party_are_never_paired_with_each_other(spark, monkeypatch):
     joined = row_counts(monkeypatch, similarity, "join_pairs")
-    rounds = [(("A", day), [1, 2]) for day in range(300)] + [(("B", 0), [1, 2])]
-    sets = frame(spark, rounds, "owner struct<id: string, day: int>, members array<long>")
+    routes = [(("A", day), [1, 2]) for day in range(300)] + [(("B", 0), [1, 2])]
+    sets = frame(spark, routes, "owner struct<id: string, day: int>, members array<long>")
     assert similar_sets(sets, Fraction(4, 5), party="owner.id").count() == 300 and max(joined) < 1000
 
 

@@ -22,7 +22,7 @@ from pingtrail.plans.trial import land_at_once, trial_environment
 from pingtrail.settings import configured
 from pingtrail.sources.datasets import Dataset
 from pingtrail.streaming import tracking
-from pingtrail.streaming.cleaning import cleaning_stage
+from pingtrail.streaming.cleaning import cleaning_stage, use_event_ids
 from pingtrail.streaming.ingestion import ingestion_stage, known_fields
 from pingtrail.streaming.positions import position_stage
 from pingtrail.streaming.stage import RUN_RECORD_SCHEMA, recorded_runs
@@ -196,6 +196,25 @@ def test_new_fields_are_remembered_and_stored_once_a_migration_admits_them(env):
     assert first_seen["event_id"] < first_seen["speed_kph"]
 
 
+def test_field_names_are_listed_only_for_batches_that_bring_new_ones(env):
+    for name in ("1.json", "2.json"):
+        land(env, name, ping_line("A", TEN))
+    assert ingestion_stage(env, max_files=1).run().n_batches == 2
+    assert len(known_fields(env).writes.children()) == 1
+
+
+def test_with_event_ids_a_resend_with_a_new_time_moves_no_truck(env):
+    use_event_ids(env)
+    land(env, "1.json", ping_line("A", TEN, event_id="a"), ping_line("B", TEN, None, event_id="b"), "no ping at all")
+    assert run_tracking(env)[1].counts["n_input"] == 3
+    land(env, "2.json", ping_line("A", ELEVEN, event_id="a"), ping_line("B", TEN, event_id="b"), ping_line("C", TEN))
+    run_tracking(env)
+    expected = dict.fromkeys("ABC", (datetime(2024, 1, 1, 10),))
+    assert positions(env, "event_ts") == expected
+    replay(env)
+    assert positions(env, "event_ts") == expected
+
+
 @pytest.mark.parametrize("crashing", range(3), ids=["ingestion", "cleaning", "positions"])
 def test_a_repeated_batch_changes_no_row_and_no_stamp(env, crashing):
     land(env, "1.json", ping_line("A", TEN), ping_line("A", ELEVEN))
