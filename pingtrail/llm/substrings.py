@@ -54,7 +54,7 @@ def find_repeats(
         raise ValueError(f"min_bytes must be between 1 and 65535, not {min_bytes}")
     texts = keyed_texts(docs)
     suspects = materialize(_suspect_windows(texts, min_bytes))
-    fragments = materialize(_distinct_fragments(texts, suspects, min_bytes))
+    fragments = _distinct_fragments(texts, suspects, min_bytes)
     firsts = _first_windows(fragments, min_bytes, collection_bytes, crowd_size)
     firsts = firsts.groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("firsts"))
     spans = "removed array<struct<start: long, end: long>>"
@@ -76,10 +76,18 @@ def _suspect_windows(texts: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _distinct_fragments(texts: DataFrame, suspects: DataFrame, min_bytes: int) -> DataFrame:
-    """The bytes and anchor of each different suspect fragment, and where it first occurs."""
-    fields = "anchor long, bytes binary, doc long, variant long, start int"
+    """The bytes and anchor of each different suspect fragment, and where it first occurs.
+
+    Fragments overlap fourfold, so identical runs of them are reduced as whole passages before they are cut up.
+    """
+    fields = "bytes binary, doc long, variant long, start int"
     with_runs = texts.join(suspects.hint("shuffle_hash"), list(KEY))
-    return _earliest(map_batches(with_runs, partial(_cut_fragments, min_bytes=min_bytes), fields), "anchor", "bytes")
+    passages = map_batches(with_runs, partial(_cut_passages, min_bytes=min_bytes), fields)
+    passages = materialize(_earliest(passages, "bytes"))
+    fragments = map_batches(passages, partial(_cut_fragments, min_bytes=min_bytes), f"anchor long, {fields}")
+    fragments = materialize(_earliest(fragments, "anchor", "bytes"))
+    release(passages)
+    return fragments
 
 
 def _first_windows(fragments: DataFrame, min_bytes: int, collection_bytes: int, crowd_size: int) -> DataFrame:
@@ -125,23 +133,29 @@ def _list_anchors(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator
         yield {"anchor": anchors, "salt": salts, "doc": doc, "variant": variant, "start": starts, "end": ends}
 
 
-def _cut_fragments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[Columns]:
-    """The fragments of each document's suspect runs, with their bytes."""
+def _cut_passages(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[Columns]:
+    """The bytes under each of a document's longest runs of suspect windows."""
     for batch in batches:
         texts = Texts.of(batch["text"])
         runs = [(row, *run) for row, spans in enumerate(_span_lists(batch["runs"])) for run in merge_spans(spans)]
-        run_rows, run_starts, run_ends = np.array(runs).T
-        bases = texts.bounds[run_rows]
-        passages = Texts.of(pa.array(texts.cut(bases + run_starts, bases + run_ends + min_bytes - 1), pa.binary()))
+        rows, starts, ends = np.array(runs).T
+        yield _excerpts(batch, texts, rows, starts, ends + min_bytes - 1) | {"start": starts}
+
+
+def _cut_fragments(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[Columns]:
+    """The fragments of passages, with their bytes."""
+    for batch in batches:
+        passages = Texts.of(batch["bytes"])
         found = np.array(_fragments(passages, min_bytes))
-        for passage, starts, ends, anchors in np.array_split(found, (found.shape[1] >> _SLICE_BITS) + 1, axis=1):
-            base = passages.bounds[passage]
-            yield {
-                "anchor": anchors,
-                "bytes": list(passages.cut(base + starts, base + ends + min_bytes - 1)),
-                **{part: batch[part].take(run_rows[passage]) for part in KEY},
-                "start": run_starts[passage] + starts,
-            }
+        for rows, starts, ends, anchors in np.array_split(found, (found.shape[1] >> _SLICE_BITS) + 1, axis=1):
+            place = {"anchor": anchors, "start": batch["start"].to_numpy()[rows] + starts}
+            yield _excerpts(batch, passages, rows, starts, ends + min_bytes - 1) | place
+
+
+def _excerpts(batch: pa.RecordBatch, texts: Texts, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """Ranges of the texts in some rows of a batch, with those rows' keys."""
+    cuts = texts.cut(texts.bounds[rows] + starts, texts.bounds[rows] + ends)
+    return {"bytes": list(cuts), **{part: batch[part].take(rows) for part in KEY}}
 
 
 def _fragments(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
