@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pingtrail import settings
 from pingtrail.llm.cutting_stock import Pattern, plan_patterns
-from pingtrail.llm.documents import Columns, map_batches
+from pingtrail.llm.documents import Columns, map_batches, spare_name, with_findings
 from pingtrail.llm.texts import Texts
 from pingtrail.llm.tokens import ID_TYPE, Encoder
 from pingtrail.sources.scratch import materialize
@@ -42,12 +42,14 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, n_classes: int = 256)
 
     Pieces need a doc_id, a start and a length from 1 to ``capacity``; other columns stay. Lengths are rounded up
     to at most ``n_classes`` classes, which costs half a class of padding per piece. Planning time grows with about
-    the cube of that number. Equal pieces take neighbouring ranks, so a task that is run again places them alike.
+    the cube of that number. Places are worked out on narrow rows, so the other columns are shuffled only once.
     """
-    spark = pieces.sparkSession
+    spark, row_id = pieces.sparkSession, spare_name(pieces)
     width = next(width for width in range(-(-capacity // n_classes), capacity + 1) if capacity % width == 0)
-    size = F.ceil(F.col("length") / width)
-    sized = materialize(pieces.drop("sequence_id", "offset")).select(F.struct("*").alias("piece"), size.alias("size"))
+    # Once stored, the row ids tell equal pieces apart, and stay the same for a task that is run again.
+    stored = materialize(pieces.withColumn(row_id, F.monotonically_increasing_id()))
+    size = F.ceil(F.col("length") / width).alias("size")
+    sized = stored.select("doc_id", "start", "length", size, F.col(row_id).alias("piece"))
     demand = dict(sized.groupBy("size").count().collect())
     patterns = plan_patterns(demand, capacity // width)
     slots = spark.createDataFrame(_slots(patterns))
@@ -57,9 +59,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, n_classes: int = 256)
     slotted = _ranked(sized, demand).join(F.broadcast(slots), "size").where(rank.between(0, F.col("n_pieces") - 1))
     placed = slotted.withColumn("sequence_id", F.col("first_sequence") + rank % F.col("n_sequences"))
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    length = F.col("piece.length")
-    offset = F.sum(length).over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - length
-    return placed.select("piece.*", "sequence_id", offset.alias("offset"))
+    offset = F.sum("length").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length")
+    places = placed.select("piece", "sequence_id", offset.alias("offset"))
+    return with_findings(stored, places, lambda place: place.dropFields("piece"), {"piece": F.col(row_id)}).drop(row_id)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -114,10 +116,10 @@ def _ranked(sized: DataFrame, demand: dict[int, int]) -> DataFrame:
     even_share = sum(demand.values()) // (settings.shuffle_partitions(spark) * _SHARES_PER_PARTITION) + 1
     share_rows = min(even_share, settings.rows_per_task(spark))
     n_shares = F.lit(np.array([demand.get(size, 0) // share_rows + 1 for size in range(max(demand, default=0) + 1)]))
-    dealt = sized.withColumn("share", F.pmod(F.xxhash64("piece.doc_id", "piece.start"), n_shares[F.col("size")]))
+    dealt = sized.withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), n_shares[F.col("size")]))
 
     before = Window.partitionBy("size").orderBy("share").rowsBetween(Window.unboundedPreceding, 0)
     counts = dealt.groupBy("size", "share").count()
     bases = materialize(counts.select("size", "share", (F.sum("count").over(before) - F.col("count")).alias("base")))
-    in_share = F.row_number().over(Window.partitionBy("size", "share").orderBy("piece"))
+    in_share = F.row_number().over(Window.partitionBy("size", "share").orderBy("doc_id", "start", "length", "piece"))
     return dealt.join(bases, ["size", "share"]).withColumn("rank", F.col("base") + in_share - 1)
