@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.analytics.places import MIN_HOTSPOT_STOPS, NEARBY_KM, stop_points
-from pingtrail.analytics.tracks import MAX_GAP_SECONDS, is_moving, legs_into
+from pingtrail.analytics.tracks import MAX_GAP_SECONDS, is_moving, legs_into, moving_legs
 from pingtrail.functions.geo import mean_place, named, on_globe, point
 from pingtrail.functions.instants import DAY, MICROS_PER_SECOND, micros_between, period_no, utc_date
 from pingtrail.operators.density import density_clusters
@@ -20,6 +20,8 @@ AREA_KIND = "zone"
 DEPOT_KIND = "depot"
 # A shorter drive is shunting in the yard.
 MIN_TOUR_KM = 1.0
+# Less than this in a day only grazes a zone.
+MIN_ZONE_KM = 0.001
 
 
 def visits(pings: DataFrame, fences: DataFrame) -> DataFrame:
@@ -104,6 +106,24 @@ def peak_occupancy(pings: DataFrame, fences: DataFrame) -> DataFrame:
     return peaks.select("fence_id", "event_date", "peak_trucks", "peak_ts")
 
 
+def zone_distances(pings: DataFrame, fences: DataFrame) -> DataFrame:
+    """The distance and time that each truck drove in each zone per UTC date, for tolls and road-use tax.
+
+    A moving leg counts on the date of its start, by the share of its straight line that is inside the zone, even
+    if neither of its ends is. Zones that overlap each count in full.
+    """
+    zones = FenceIndex.build(fences.where(F.col("kind") == AREA_KIND), for_segments=True)
+    return (
+        zones.clipping(moving_legs(pings), ["truck_id", "start_ts"])
+        .groupBy("truck_id", "fence_id", utc_date("start_ts").alias("event_date"))
+        .agg(
+            F.sum(F.col("distance_km") * F.col("share")).alias("distance_km"),
+            F.sum(F.col("duration_seconds") * F.col("share")).alias("moving_seconds"),
+        )
+        .where(F.col("distance_km") >= MIN_ZONE_KM)
+    )
+
+
 def unfenced_places(
     pings: DataFrame, fences: DataFrame, radius_km: float = NEARBY_KM, min_stops: int = MIN_HOTSPOT_STOPS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Point-in-polygon as an equi-join on grid cells.
+"""Points and segments in polygons, as an equi-join on grid cells.
 
 Polygons are planar in degrees and follow the even-odd rule, with the border inside.
 """
@@ -20,7 +20,7 @@ from pingtrail.sources.scratch import materialize_measuring
 
 # Grids have a power of this many cells per degree. Being a power of two keeps cell borders exact.
 _GRID_FACTOR = 16
-_COARSEST, _FINEST = -1, 3
+_COARSEST, _FINEST_FOR_SEGMENTS, _FINEST = -1, 1, 3
 _CELL = ["per_degree", "cell_row", "cell_col"]
 _BOUNDS = ["south", "north", "west", "east"]
 # A coordinate that is north and east of every point.
@@ -39,12 +39,16 @@ class FenceIndex:
     grids: list[float]
 
     @classmethod
-    def build(cls, fences: DataFrame) -> FenceIndex:
-        """Index the ``outline`` of each ``fence_id``. One with an :func:`outline_fault` holds nothing."""
+    def build(cls, fences: DataFrame, for_segments: bool = False) -> FenceIndex:
+        """Index the ``outline`` of each ``fence_id``. One with an :func:`outline_fault` holds nothing.
+
+        An index ``for_segments`` has no cells under a few kilometres wide, so that a segment passes through few.
+        """
         usable = fences.where(outline_fault().isNull()).select("fence_id", "outline")
         # Cutting up an outline is far more work than its bytes suggest.
         dealt = usable.repartition(settings.shuffle_partitions(fences.sparkSession), "fence_id")
-        cells, grids = materialize_measuring(_cells(_polygons(dealt)), F.collect_set("per_degree"))
+        polygons = _polygons(dealt, _FINEST_FOR_SEGMENTS if for_segments else _FINEST)
+        cells, grids = materialize_measuring(_cells(polygons), F.collect_set("per_degree"))
         return cls(cells, sorted(grids))
 
     def containing(self, points: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -55,9 +59,23 @@ class FenceIndex:
         latitude, longitude = point()
         bounded = latitude.between(F.col("south"), F.col("north")) & longitude.between(F.col("west"), F.col("east"))
         # As part of the join's condition, the loop over edges would keep Spark from compiling the join.
-        tested = with_costly(candidates.where(bounded), _inside=_is_inside(F.col("edges"), F.col("n_crossed")))
+        tested = with_costly(candidates.where(bounded), _inside=_cell_holds(point()))
         return tested.where("_inside").select(*points.columns, "fence_id")
 
+    def clipping(self, segments: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The parts of straight segments, from a ``start_`` point to another ``end_`` point, that lie in fences.
+
+        A segment comes once for each cell of each ``fence_id`` that it enters, with the ``share`` of its length that
+        is inside there. Its shares of one fence add up to its whole part in that fence.
+        """
+        probes = segments.withColumn("per_degree", F.explode(F.lit(self.grids).cast("array<double>")))
+        pieces = join_lookup(_cut_by_grid(probes), self.cells, _CELL, spread_by, "inner")
+        met = with_costly(pieces, contacts=F.array_compact(F.transform("edges", _contact)))
+        enter, leave = F.col("enter"), F.col("leave")
+        inner = F.filter(F.concat("contacts.first", "contacts.last"), lambda along: (along > enter) & (along < leave))
+        cut = with_costly(met, cuts=F.concat(F.array(enter), F.sort_array(inner), F.array(leave)))
+        return with_costly(cut, share=_share_inside()).where("share > 0").select(*segments.columns, "fence_id", "share")
+
 
 def outline_fault() -> Column:
     """Why a fence's ``outline`` is no polygon: ``no_outline``, ``bad_corner`` or ``too_few_corners``; else null."""
@@ -76,7 +94,7 @@ def outline_fault() -> Column:
 
 def outline_holds_point() -> Column:
     """Whether a row's ``outline`` holds its own point. For many points, use a :class:`FenceIndex`."""
-    return _is_inside(F.transform(_corners(), _upward_edge), F.lit(0))
+    return _is_inside(point(), F.transform(_corners(), _upward_edge), F.lit(0))
 
 
 def _corners() -> Column:
@@ -100,7 +118,7 @@ def _edge(low: Point, high: Point) -> Column:
     return F.struct(*named(low, "low_"), *named(high, "high_"))
 
 
-def _polygons(fences: DataFrame) -> DataFrame:
+def _polygons(fences: DataFrame, finest: int) -> DataFrame:
     """Fences with their ``corners``, their bounds and their grid."""
     outline = F.col("outline")
     bounded = fences.select(
@@ -113,7 +131,7 @@ def _polygons(fences: DataFrame) -> DataFrame:
     ).where((F.col("south") <= F.col("north")) & (F.col("west") <= F.col("east")))
     extent = F.greatest(F.col("north") - F.col("south"), F.col("east") - F.col("west"), F.lit(1e-9))
     most_cells_across = _clamp(F.size("corners") / 4, 4, 64)
-    level = _clamp(F.floor(F.log(float(_GRID_FACTOR), most_cells_across / extent)), _COARSEST, _FINEST)
+    level = _clamp(F.floor(F.log(float(_GRID_FACTOR), most_cells_across / extent)), _COARSEST, finest)
     return bounded.withColumn("per_degree", F.pow(F.lit(_GRID_FACTOR), level))
 
 
@@ -164,9 +182,70 @@ def _cells(polygons: DataFrame) -> DataFrame:
     )
 
 
-def _is_inside(edges: Column, other_crossings: Column) -> Column:
-    """Whether a row's point is on an edge, or a ray going east from it crosses the outline an odd number of times."""
-    latitude, longitude = point()
+def _cut_by_grid(segments: DataFrame) -> DataFrame:
+    """Each segment once per cell on its way, where it stays from the fraction ``enter`` of its length to ``leave``.
+
+    It is cut into columns first and each of those into rows, so a long diagonal does not take its whole box.
+    """
+    pieces, per_degree = segments.withColumns({"enter": F.lit(0.0), "leave": F.lit(1.0)}), F.col("per_degree")
+    for index, axis in (("cell_col", 1), ("cell_row", 0)):
+        start, end = point("start_")[axis], point("end_")[axis]
+        reach = [F.floor(_along(F.col(name))[axis] * per_degree).cast("int") for name in ("enter", "leave")]
+        borders = [F.try_divide((F.col(index) + side) / per_degree - start, end - start) for side in (0, 1)]
+        narrowed = {"enter": F.greatest("enter", F.least(*borders)), "leave": F.least("leave", F.greatest(*borders))}
+        pieces = pieces.withColumn(index, F.explode(F.sequence(*reach))).withColumns(narrowed)
+    return pieces.where("enter < leave")
+
+
+def _along(fraction: Column) -> Point:
+    """The point at a fraction of a row's segment."""
+    return tuple(start + fraction * (end - start) for start, end in zip(point("start_"), point("end_")))
+
+
+def _contact(edge: Column) -> Column:
+    """The ``first`` and ``last`` fraction at which the line of a row's segment is on an edge; null if it never is."""
+
+    def vector(tail: Point, head: Point) -> Point:
+        return head[0] - tail[0], head[1] - tail[1]
+
+    def cross(a: Point, b: Point) -> Column:
+        return a[0] * b[1] - a[1] * b[0]
+
+    def dot(a: Point, b: Point) -> Column:
+        return a[0] * b[0] + a[1] * b[1]
+
+    start, ends = point("start_"), [(edge[f"{end}_latitude"], edge[f"{end}_longitude"]) for end in ("low", "high")]
+    course, to_ends = vector(start, point("end_")), [vector(start, end) for end in ends]
+    low_side, high_side = (F.signum(cross(course, to_end)) for to_end in to_ends)
+    crossing = F.try_divide(cross(to_ends[0], vector(*ends)), cross(course, vector(*ends)))
+    overlap = [F.try_divide(dot(to_end, course), dot(course, course)) for to_end in to_ends]
+    crossed = F.struct(crossing.alias("first"), crossing.alias("last"))
+    followed = F.struct(F.least(*overlap).alias("first"), F.greatest(*overlap).alias("last"))
+    return F.when(low_side != high_side, crossed).when(low_side == 0, followed)
+
+
+def _share_inside() -> Column:
+    """Between two of its ``cuts`` a segment is wholly inside or outside, so the middle speaks for the stretch."""
+
+    def share(first: Column, last: Column) -> Column:
+        middle = (first + last) / 2
+        # Rounding could put the middle of a stretch that follows a slanted edge just outside of it.
+        on_border = F.exists("contacts", lambda contact: middle.between(contact["first"], contact["last"]))
+        return F.when(on_border | _cell_holds(_along(middle)), last - first).otherwise(0.0)
+
+    n_stretches = F.size("cuts") - 1
+    shares = F.zip_with(F.slice("cuts", 1, n_stretches), F.slice("cuts", 2, n_stretches), share)
+    return F.aggregate(shares, F.lit(0.0), lambda total, more: total + more)
+
+
+def _cell_holds(place: Point) -> Column:
+    """Whether the fence of a row's cell holds a point of that cell."""
+    return _is_inside(place, F.col("edges"), F.col("n_crossed"))
+
+
+def _is_inside(place: Point, edges: Column, other_crossings: Column) -> Column:
+    """Whether a point is on an edge, or a ray going east from it crosses the outline an odd number of times."""
+    latitude, longitude = place
 
     def count_crossing(n_crossed: Column, edge: Column) -> Column:
         """On an edge the count turns null, and stays so."""

@@ -73,6 +73,38 @@ def site_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.peak_occupancy(data.pings, data.fences)
 
 
+ZONE_DISTANCES_SQL = f"""WITH {LEGS}, {POLYGON_EDGES},
+zones AS (
+    SELECT fence_id, min(y1) AS south, max(y1) AS north, min(x1) AS west, max(x1) AS east
+    FROM edges JOIN geofences USING (fence_id) WHERE kind = 'zone' GROUP BY fence_id),
+near AS (
+    SELECT truck_id, start_ts, fence_id, distance_km, duration_seconds, start_latitude AS y, start_longitude AS x,
+           end_latitude - y AS dy, end_longitude - x AS dx
+    FROM legs JOIN zones
+      ON least(start_latitude, end_latitude) <= north AND greatest(start_latitude, end_latitude) >= south
+     AND least(start_longitude, end_longitude) <= east AND greatest(start_longitude, end_longitude) >= west
+    WHERE moving),
+cuts AS (
+    SELECT near.*, ((x1 - x) * (y2 - y1) - (y1 - y) * (x2 - x1)) / nullif(dx * (y2 - y1) - dy * (x2 - x1), 0) AS t
+    FROM near JOIN edges USING (fence_id) WHERE t > 0 AND t < 1
+    UNION SELECT *, unnest([0, 1]) FROM near),
+pieces AS (
+    SELECT *, y + dy * (t + part / 2) AS latitude, x + dx * (t + part / 2) AS longitude
+    FROM (SELECT *, lead(t) OVER (PARTITION BY truck_id, start_ts, fence_id ORDER BY t) - t AS part FROM cuts)),
+inside AS (
+    SELECT truck_id, start_ts, fence_id, t, distance_km * part AS km, duration_seconds * part AS seconds
+    FROM pieces JOIN edges USING (fence_id) WHERE latitude BETWEEN least(y1, y2) AND greatest(y1, y2)
+    GROUP BY ALL HAVING {RAY_TEST})
+SELECT truck_id, fence_id, CAST(start_ts AS DATE) AS event_date, sum(km) AS distance_km, sum(seconds) AS moving_seconds
+FROM inside GROUP BY ALL HAVING sum(km) >= 0.001"""
+
+
+def zone_toll_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and how long each truck drove in each zone per day, with legs cut at the borders."""
+    data = Dataset(spark, data_dir)
+    return sites.zone_distances(data.pings, data.fences)
+
+
 def unfenced_stop_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places where the fleet regularly stops although no site is fenced there."""
     data = Dataset(spark, data_dir)

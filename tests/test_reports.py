@@ -2,7 +2,7 @@
 
 from pingtrail import schemas
 from pingtrail.analytics.places import dead_zones
-from pingtrail.analytics.sites import dwell_times, peak_occupancy, tours
+from pingtrail.analytics.sites import dwell_times, peak_occupancy, tours, zone_distances
 from pingtrail.analytics.tracks import long_spells
 from tests.builders import DAY, HOUR, at, frame, history, ping
 from tests.comparison import assert_same_rows, rows
@@ -50,3 +50,23 @@ def test_a_jump_is_kept_apart_from_the_distance_driven_unseen(spark):
     pings = [ping("A", 0, 40.0), ping("A", HOUR, 41.0), ping("B", 0, 40.0), ping("B", DAY, 60.0)]
     expected = (400, -900, 2, 2, float(HOUR + DAY), KM_PER_DEGREE, 1, 20 * KM_PER_DEGREE)
     assert_same_rows(rows(dead_zones(history(spark, pings))), [expected])
+
+
+def test_legs_are_cut_at_the_borders_of_zones(any_spark):
+    def zone(fence_id, *corners):
+        return fence_id, "Made-up zone", "zone", None, None, [(north / 64, east / 64) for north, east in corners]
+
+    horseshoe = zone(1, (0, 0), (0, 6), (6, 6), (6, 4), (2, 4), (2, 2), (6, 2), (6, 0))
+    fences = frame(any_spark, [horseshoe, zone(2, (0, 0), (0, 6), (3, 0)), (3, *YARD[1:])], schemas.GEOFENCES)
+    legs = {
+        "through both arms": [(4, -1), (4, 7)],
+        "along the border": [(0, 9), (0, -3)],
+        "along the slant": [(4, -2), (-1, 8)],
+        "touching a corner": [(-1, 1), (1, -1)],
+        "wholly inside": [(5, 1), (3, 1)],
+    }
+    pings = [ping(name, 600 * n, y / 64, x / 64) for name, ends in legs.items() for n, (y, x) in enumerate(ends)]
+    driven = zone_distances(history(any_spark, pings), fences).select("truck_id", "fence_id", "moving_seconds")
+    in_both = [("along the border", 300.0), ("along the slant", 360.0)]
+    expected = [(name, fence_id, seconds) for name, seconds in in_both for fence_id in (1, 2)]
+    assert_same_rows(rows(driven), [*expected, ("through both arms", 1, 300.0), ("wholly inside", 1, 600.0)])
