@@ -1,9 +1,12 @@
 """The health of the jobs themselves, from the records that their runs leave."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingtrail.functions.instants import seconds_between
+from pingtrail.operators.keyed import top_per_key
 from pingtrail.streaming.stage import HEARTBEAT_SECONDS
 
 SLOW_FACTOR = 2.0
@@ -50,3 +53,19 @@ def run_health(runs: DataFrame, slow_factor: float = SLOW_FACTOR) -> DataFrame:
         status.alias("status"),
         "error",
     )
+
+
+def stage_states(runs: DataFrame, now: datetime) -> DataFrame:
+    """The ``state`` of each stage's latest run.
+
+    One that recorded its end is ``stopped`` or ``failed``. Any other is ``running``, or ``killed`` once it has
+    missed two heartbeats.
+    """
+    silence = seconds_between("started_at", F.lit(now)) - F.coalesce("pulse.seconds", F.lit(0))
+    state = (
+        F.when(F.isnotnull("error"), "failed")
+        .when(F.isnotnull("duration_seconds"), "stopped")
+        .when(silence < 2 * HEARTBEAT_SECONDS, "running")
+        .otherwise("killed")
+    )
+    return top_per_key(runs, ["stage"], [F.desc("started_at")], 1, "rank").select("stage", state.alias("state"))

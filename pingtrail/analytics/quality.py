@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from pingtrail import schemas
 from pingtrail.functions.instants import utc_date
 from pingtrail.functions.validation import broken_rules, is_valid
+from pingtrail.operators.joins import join_lookup
 from pingtrail.operators.keyed import absent_from, newest_fix
-from pingtrail.operators.pings import keyed_pings, valid_pings, with_instant
+from pingtrail.operators.pings import keyed_pings, valid_pings, with_identity, with_instant
 from pingtrail.schemas import PING_KEY
 
 
@@ -132,7 +133,8 @@ def invariants(raw: DataFrame, pings: DataFrame, positions: DataFrame, roster: D
     """Each rule that the stored tables keep once all stages have caught up, with ``n_broken``, its violations.
 
     Only a newer ping moves a position, so one may be ahead of the history, tie with it or have no history at all.
-    That breaks no rule; :func:`reconcile` lists those trucks.
+    That breaks no rule; :func:`reconcile` lists those trucks. In a history with event ids, a ping's key is its id
+    if it has one.
     """
 
     def counted(rows: DataFrame, **rules: Column) -> DataFrame:
@@ -143,9 +145,12 @@ def invariants(raw: DataFrame, pings: DataFrame, positions: DataFrame, roster: D
         return rows.groupBy(*key).agg((F.count("*") - 1).alias("surplus"))
 
     invalid, status = ~is_valid(F.col("event_ts")), F.col("status")
+    if "event_id" in pings.columns:
+        stored_ids = pings.select("event_id").dropna()
+        raw = join_lookup(raw, stored_ids, ["event_id"], PING_KEY, "left_anti")
     checks = [
         counted(pings, history_rows_are_valid=invalid),
-        counted(surplus(pings, *PING_KEY), history_keys_are_unique=F.col("surplus")),
+        counted(surplus(with_identity(pings), "identity"), history_keys_are_unique=F.col("surplus")),
         counted(positions, positions_are_valid=invalid),
         counted(surplus(positions, "truck_id"), one_position_per_truck=F.col("surplus")),
         counted(surplus(roster, "truck_id"), one_roster_row_per_truck=F.col("surplus")),

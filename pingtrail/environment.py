@@ -6,8 +6,10 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from pingtrail.operators.keyed import least_per_key
+from pingtrail.schemas import PING_KEY, PING_PRECEDENCE
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.tables import AppendTable, SnapshotTable, Table
 
@@ -90,7 +92,7 @@ class Environment:
 
     @property
     def history(self) -> AppendTable:
-        """Valid pings, one per truck and instant, laid out by event date."""
+        """Valid pings without their copies, laid out by event date."""
         return AppendTable(self.build.table("silver_pings"), dated_by="event_ts")
 
     @property
@@ -108,6 +110,16 @@ class Environment:
         """Where each run of a stage leaves its record."""
         return self.folder / "runs"
 
+    @property
+    def uses_event_ids(self) -> bool:
+        """Whether pings are told apart by their event ids, so that a truck can have several at one instant."""
+        return "event_id" in self.history.schema.names
+
+    def pings(self, dates: Collection[str] | None = None) -> DataFrame:
+        """The history, or some dates of it, as reports need it: with one ping per truck and instant."""
+        stored = self.history.read(dates)
+        return least_per_key(stored.drop("event_id"), PING_KEY, PING_PRECEDENCE) if self.uses_event_ids else stored
+
     def register_views(self, dates: Collection[str] | None = None) -> None:
         """Let Spark SQL use the core tables by name, as they are now. ``dates`` narrow the history."""
         for table in self.core_tables:

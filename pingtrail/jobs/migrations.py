@@ -28,6 +28,11 @@ TRACKER_FIELDS = Migration("2-tracker-fields", lambda env: env.raw, columns(even
 # The stages need these. The others are applied when an environment's owner asks for them.
 REQUIRED = (POSITION_STAMP,)
 ALL = (POSITION_STAMP, TRACKER_FIELDS)
+# These stand apart because they change what counts as a copy. The history's column is the switch, so it comes last.
+EVENT_IDS = (
+    Migration("3-raw-event-id", lambda env: env.raw, columns(event_id=STRING)),
+    Migration("4-history-event-id", lambda env: env.history, columns(event_id=STRING)),
+)
 
 
 def migrate(env: Environment, migrations: Sequence[Migration] = REQUIRED) -> dict[str, str]:

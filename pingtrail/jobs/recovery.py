@@ -5,8 +5,11 @@ from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pingtrail.environment import Environment
+from pingtrail.jobs.retraction import withdraw_retracted
+from pingtrail.operators.keyed import upsert_newer
 from pingtrail.streaming.cleaning import cleaning_stage
 from pingtrail.streaming.positions import position_stage
 from pingtrail.streaming.stage import Clock, RunRecord, Stage, wall_clock
@@ -22,11 +25,19 @@ def replay(env: Environment, clock: Clock = wall_clock) -> list[RunRecord]:
     Empty tables and empty progress are made together, as a new build. Readers keep the old build
     until the new one is complete, and an interrupted replay carries on when it is started again.
     Later runs resume from the replay's progress. Stop running stages first.
+
+    Retracted and expired pings stay out, and a position whose ping has expired is carried over.
     """
     rebuilt = env.next_build()
     rebuilt.history.create(env.history.schema)
     rebuilt.positions.create(env.positions.schema)
+    if cutoff := env.history.kept_from:
+        rebuilt.history.expire_before(cutoff)
+        expired = env.positions.read().where(~env.history.keeps(F.col("event_ts")))
+        rebuilt.positions.replace(upsert_newer(rebuilt.positions.read(), expired, ["truck_id"], ["event_ts"]))
     records = [cleaning_stage(rebuilt).run(), position_stage(rebuilt, clock=clock).run()]
+    # Files may have been retracted since an interrupted replay read them.
+    withdraw_retracted(rebuilt, clock)
     rebuilt.release_build()
     return records
 

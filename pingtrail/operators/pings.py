@@ -10,7 +10,7 @@ from pingtrail.functions.json_lines import typed, with_record
 from pingtrail.functions.validation import is_valid
 from pingtrail.operators.joins import join_lookup
 from pingtrail.operators.keyed import least_per_key, newest_fix
-from pingtrail.schemas import PING_KEY, PING_PRECEDENCE
+from pingtrail.schemas import EVENT_PRECEDENCE, PING_KEY, PING_PRECEDENCE
 
 
 def decode_lines(lines: DataFrame, payload: StructType, *kept: Column | str) -> DataFrame:
@@ -49,6 +49,33 @@ def distinct_pings(raw: DataFrame) -> DataFrame:
     return least_per_key(valid_pings(raw), PING_KEY, PING_PRECEDENCE)
 
 
+def with_identity(pings: DataFrame) -> DataFrame:
+    """Add ``identity``, which copies share: the ``event_id`` if there is one, else truck and instant.
+
+    It is null for a ping without a time.
+    """
+    identity = F.concat(F.unix_micros("event_ts").cast("string"), F.lit(" "), "truck_id")
+    if "event_id" in pings.columns:
+        identity = F.when(F.isnotnull("event_ts"), F.coalesce(F.concat(F.lit("id "), "event_id"), identity))
+    return pings.withColumn("identity", identity)
+
+
+def first_copies(pings: DataFrame, *extra: Column) -> DataFrame:
+    """The first ping to arrive of each identity, with any ``extra`` aggregates."""
+    if "event_id" not in pings.columns:
+        return least_per_key(pings, PING_KEY, PING_PRECEDENCE, *extra)
+    order = ["ingestion_ts", *EVENT_PRECEDENCE]
+    return least_per_key(with_identity(pings), ["identity"], order, *extra).drop("identity")
+
+
+def newest_pings(pings: DataFrame, *extra: Column) -> DataFrame:
+    """Each truck's newest ping, with any ``extra`` aggregates. Of events at one instant, the first to arrive counts."""
+    if "event_id" not in pings.columns:
+        return newest_fix(pings, ["truck_id"], *extra)
+    aged = pings.withColumn("age", -F.unix_micros("event_ts"))
+    return least_per_key(aged, ["truck_id"], ["age", *PING_PRECEDENCE], *extra).drop("age")
+
+
 def with_details(pings: DataFrame, roster: DataFrame, *details: str) -> DataFrame:
     """Add the named roster columns to every ping; unlisted trucks stay and get nulls."""
     return join_lookup(pings, roster.select("truck_id", *details), ["truck_id"], spread_by=["event_ts"])

@@ -12,6 +12,7 @@ TOPICS = (
     "tracking",
     "steps",
     "administration",
+    "corrections",
     "monitoring",
     "repairs",
     "live",

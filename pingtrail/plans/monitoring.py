@@ -1,16 +1,23 @@
 """Watching the data and the jobs: landed files, rejected rows, batch counts, lag and lineage."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pingtrail.analytics import arrivals, health, landing, quality
+from pingtrail.functions.instants import utc_date
 from pingtrail.jobs.field_catalog import catalog_fields, schema_drift
+from pingtrail.jobs.status import stage_status
 from pingtrail.plans.common_sql import IS_VALID, LANDED_PINGS, NEWEST_PINGS, PINGS, RAW_PINGS, STORED_POSITIONS, utc
 from pingtrail.plans.trial import follow_arrivals, land_at_once, land_by_date, trial_environment
+from pingtrail.schemas import DOUBLE, INT, LONG, STRING, columns
 from pingtrail.sources.datasets import Dataset
+from pingtrail.sources.tables import AppendTable
 from pingtrail.streaming.line_archive import archived_lines, line_archive_stage
 from pingtrail.streaming.quarantine import quarantine_lines, quarantine_stage, rejected_pings_table
 from pingtrail.streaming.stage import recorded_runs
-from pingtrail.streaming.tracking import run_tracking
+from pingtrail.streaming.tracking import ContinuousTracking, run_tracking
+
+_READINGS = columns(wave_no=INT, stage=STRING, state=STRING, rows_read=LONG, rows_waiting=LONG, rows_per_second=DOUBLE)
 
 NUMBERED_LINES_SQL = """
 SELECT source_file, row_number() OVER (PARTITION BY source_file ORDER BY line_no) AS line_no, raw_line
@@ -253,3 +260,38 @@ def job_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in land_by_date(env, data.lines):
         run_tracking(env)
     return health.run_health(recorded_runs(env))
+
+
+# Leaves out rows_per_second, which is measured.
+STAGE_BACKLOGS_SQL = f"""WITH {LANDED_PINGS},
+waves AS (
+    SELECT wave, CAST(row_number() OVER (ORDER BY wave) AS INTEGER) AS wave_no, wave = max(wave) OVER () AS is_last
+    FROM lines GROUP BY wave),
+firsts AS (
+    SELECT min(wave) AS wave FROM valid_landed JOIN (SELECT DISTINCT source_file, wave FROM lines) USING (source_file)
+    GROUP BY truck_id, event_ts),
+totals AS (
+    SELECT wave_no, is_last, (SELECT count(*) FROM landed l WHERE l.wave <= w.wave) AS n_landed,
+           (SELECT count(*) FROM landed l WHERE l.wave <= w.wave - CAST(is_last AS INTEGER)) AS n_cleaned,
+           (SELECT count(*) FROM firsts f WHERE f.wave <= w.wave - CAST(is_last AS INTEGER)) AS n_stored
+    FROM waves w)
+SELECT wave_no, 'ingestion' AS stage, 'running' AS state, n_landed AS rows_read, 0 AS rows_waiting FROM totals
+UNION ALL SELECT wave_no, 'cleaning', if(is_last, 'stopped', 'running'), n_cleaned, n_landed - n_cleaned FROM totals
+UNION ALL SELECT wave_no, 'positions', 'running', n_stored, 0 FROM totals"""
+
+
+def monitor_running_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running stages' status after each day's files. Cleaning is stopped before the last, so a backlog shows."""
+    data = Dataset(spark, data_dir)
+    env = trial_environment(spark, data.roster)
+    readings = AppendTable(env.base.table("status_readings")).create(_READINGS)
+    days = data.lines.groupBy("source_file").agg(utc_date(F.min("landed_at")).alias("day"))
+    n_waves, waves = days.select("day").distinct().count(), land_by_date(env, data.lines)
+    with ContinuousTracking(env, interval_seconds=0.2) as tracking:
+        for wave_no in range(1, n_waves + 1):
+            if wave_no == n_waves:
+                tracking.stop("cleaning")
+            next(waves)
+            tracking.catch_up()
+            readings.append(stage_status(env).withColumn("wave_no", F.lit(wave_no)))
+    return readings.read()

@@ -29,11 +29,11 @@ from pingtrail.plans.trial import (
     trial_environment,
 )
 from pingtrail.sources.datasets import Dataset
-from pingtrail.streaming.cleaning import cleaning_stage
+from pingtrail.streaming.cleaning import cleaning_stage, use_event_ids
 from pingtrail.streaming.event_ids import event_history, event_id_stage
 from pingtrail.streaming.ingestion import ingestion_stage
 from pingtrail.streaming.positions import STAMP, position_stage
-from pingtrail.streaming.stage import fixed_clock
+from pingtrail.streaming.stage import Clock, fixed_clock
 from pingtrail.streaming.tracking import ContinuousTracking, run_tracking
 
 INGESTED_LINES_SQL = f"""WITH {LANDED_PINGS}
@@ -115,9 +115,7 @@ def catch_up_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     env.history.append(data.pings)
     env.raw.append(data.raw)
     land_at_once(env, data.lines)
-    # The waiting files are ingested after everything that the raw table already holds.
-    (last_ingested,) = data.raw.select(F.unix_seconds(F.max("ingestion_ts"))).first()
-    clock = fixed_clock(datetime.fromtimestamp((last_ingested or 0) + HOUR, UTC))
+    clock = _clock_after(data.raw)
     for _ in range(2):
         run_tracking(env, clock=clock)
     return _positions_with_history_size(env)
@@ -232,6 +230,37 @@ def dedupe_by_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_history(env).read()
 
 
+POSITIONS_BY_EVENT_SQL = f"""WITH {PINGS}, {LANDED_PINGS},
+history AS (
+    SELECT * FROM (
+        SELECT *, 2 AS layer FROM valid_landed
+        UNION ALL SELECT NULL, truck_id, latitude, longitude, event_ts, source_file, 1 FROM pings)
+    QUALIFY row_number() OVER (
+        PARTITION BY event_id, CASE WHEN event_id IS NULL THEN (truck_id, event_ts) END
+        ORDER BY layer, source_file, event_ts, truck_id, latitude, longitude) = 1)
+SELECT truck_id, latitude, longitude, event_ts, driver, count(*) OVER (PARTITION BY truck_id) AS n_history
+FROM history LEFT JOIN truck_details USING (truck_id)
+QUALIFY row_number() OVER (PARTITION BY truck_id ORDER BY event_ts DESC, layer, source_file, latitude, longitude) = 1"""
+
+
+def adopt_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each truck's position and history size after switching a filled history to event ids and landing the files."""
+    data = Dataset(spark, data_dir)
+    env, clock = trial_environment(spark, data.roster), _clock_after(data.pings)
+    env.history.append(data.pings)
+    use_event_ids(env)
+    position_stage(env, clock=clock).run()
+    for _ in land_by_name(env, data.lines):
+        run_tracking(env, clock=clock)
+    return _positions_with_history_size(env)
+
+
+def _clock_after(stored: DataFrame) -> Clock:
+    """Waiting files are ingested after everything that is already stored."""
+    (last_ingested,) = stored.select(F.unix_seconds(F.max("ingestion_ts"))).first()
+    return fixed_clock(datetime.fromtimestamp((last_ingested or 0) + HOUR, UTC))
+
+
 def _positions_with_history_size(env: Environment) -> DataFrame:
     sizes = env.history.read().groupBy("truck_id").agg(F.count("*").alias("n_history"))
     positions = env.positions.read().select(*schemas.FIX.names, "driver")

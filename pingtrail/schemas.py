@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 LONG = LongType()
@@ -47,5 +49,7 @@ GEOFENCES = columns(
 PING_KEY = ("truck_id", "event_ts")
 # Among pings with one key, the least in this order is kept.
 PING_PRECEDENCE = ("ingestion_ts", "source_file", "latitude", "longitude")
+# The same among pings with one event id, which may differ in truck and time as well.
+EVENT_PRECEDENCE = ("source_file", "event_ts", "truck_id", "latitude", "longitude")
 # Among roster updates of one truck, the greatest in this order is in force.
 UPDATE_ORDER = ("loaded_at", "update_id")

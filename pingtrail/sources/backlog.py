@@ -6,7 +6,7 @@ would then change with the limit. So the stream only lists new files, and the ba
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, count, islice, takewhile
 from typing import NamedTuple
@@ -23,10 +23,11 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Batch(NamedTuple):
-    """One batch of a listing, and how much of the listing waits behind it."""
+    """One batch of a listing with its files, and how much of the listing waits behind it."""
 
     number: int
     rows: DataFrame
+    paths: Sequence[str] = ()
     waiting_files: int = 0
     waiting_bytes: int = 0
 
@@ -70,13 +71,22 @@ class Backlog:
             if not (notes / str(number)).exists():
                 notes.write_note(str(number), str(self._n_fitting(sizes)))
             n_units = int(notes.read_note(str(number)))
-            paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for files in waiting[:n_units] for path in files]
+            paths = [path for files in waiting[:n_units] for path in files]
             waiting, sizes = waiting[n_units:], sizes[n_units:]
             if not (notes / str(number + 1)).exists():
-                # By default Spark would look up each file in a task of its own.
-                with settings.configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-                    rows = self.read(spark, paths)
-                yield Batch(number, rows, sum(map(len, waiting)), sum(sizes))
+                yield Batch(number, self._open(spark, paths), paths, sum(map(len, waiting)), sum(sizes))
+
+    def count_waiting(self, finished: DataFrame) -> int:
+        """The rows in all files whose ``path`` is not among the ``finished`` ones, which are not opened."""
+        spark = self.folder.spark
+        files = spark.read.load(self.folder.path, format="binaryFile", recursiveFileLookup=True).select("path")
+        paths = [path for (path,) in files.join(finished, "path", "left_anti").collect()]
+        return self._open(spark, paths).count() if paths else 0
+
+    def _open(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        # By default Spark would look up each file in a task of its own.
+        with settings.configured(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            return self.read(spark, [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
 
     def _n_fitting(self, sizes: list[int]) -> int:
         totals = islice(accumulate(sizes), self.max_units)

@@ -64,10 +64,17 @@ class KeyTable:
 
     def compact(self) -> None:
         """Copy the keys into one file per bucket. The old files stay in use until the copy is complete."""
+        if len(self._generation().children()) > 1:
+            self._replace(self.read())
+
+    def forget(self, rows: DataFrame) -> None:
+        """Like :meth:`compact`, leaving out the rows' keys."""
+        self._replace(self.read().join(rows, self._buckets.key, "left_anti"))
+
+    def _replace(self, keys: DataFrame) -> None:
         old, draft = self._generation(), self._folder.fresh_child("_")
-        if len(old.children()) > 1:
-            self._buckets.write(self.read().distinct(), draft / "compacted")
-            draft.move_to(self._folder / f"{int(old.name) + 1:06d}")
+        self._buckets.write(keys.distinct(), draft / "compacted")
+        draft.move_to(self._folder / f"{int(old.name) + 1:06d}")
 
     def _generation(self) -> Folder:
         """The folder with the last compaction and all that was added since."""

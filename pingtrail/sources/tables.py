@@ -14,6 +14,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -28,12 +29,30 @@ from pingtrail.sources.scratch import unmarked_writer
 
 DATE_FOLDER = "utc_date"
 _KEPT_DAYS = "_kept_days"
-# Trackers choose their own times. All dates outside these share one folder, and only this many hours of a batch
-# are counted on their own, so that a tracker with a random clock cannot multiply folders and counts.
-_FIRST_DATE, _LAST_DATE, _OTHER_DATES = "1970-01-01", "2099-12-31", "other"
+# Trackers choose their own times. All dates before these share one folder, as do all after them, and only this many
+# hours of a batch are counted on their own, so that a tracker with a random clock cannot multiply folders and counts.
+_FIRST_DATE, _LAST_DATE = "1970-01-01", "2099-12-31"
+_EARLY_DATES, _LATE_DATES = "0000", "9999"
 _MAX_COUNTED_HOURS = 1000
 
 
+def storage_date(instant: Column | str) -> Column:
+    """The date under which an instant is stored, as text that sorts by time."""
+    date = utc_date(instant)
+    return F.when(date < _FIRST_DATE, _EARLY_DATES).when(date > _LAST_DATE, _LATE_DATES).otherwise(date.cast("string"))
+
+
+def stored_under(date: str) -> str:
+    """The :func:`storage_date` of an ISO date."""
+    return _EARLY_DATES if date < _FIRST_DATE else _LATE_DATES if date > _LAST_DATE else date
+
+
+def date_after(stored: str) -> str:
+    """The :func:`storage_date` that follows another; the last one follows itself."""
+    shared = {_EARLY_DATES: _FIRST_DATE, _LATE_DATES: _LATE_DATES}
+    return shared.get(stored) or stored_under(str(datetime.fromisoformat(stored).date() + timedelta(days=1)))
+
+
 class Hour(NamedTuple):
     """The date under which an hour is stored, and its number since the epoch; None for the rest of that date."""
 
@@ -68,8 +87,7 @@ class Table(ABC):
     @property
     def row_date(self) -> Column:
         """The date under which a row is stored, as ISO text."""
-        date = utc_date(self.dated_by)
-        return F.when(date.between(_FIRST_DATE, _LAST_DATE), date.cast("string")).when(date.isNotNull(), _OTHER_DATES)
+        return storage_date(self.dated_by)
 
     @property
     def row_hour(self) -> Column:
@@ -107,12 +125,16 @@ class Table(ABC):
         if self.dated_by is None:
             raise ValueError(f"{self.folder.name} is not laid out by date")
         far = {date for date in dates if not _FIRST_DATE <= date <= _LAST_DATE}
-        wanted = {f"{DATE_FOLDER}={_OTHER_DATES if date in far else date}" for date in dates}
+        wanted = {f"{DATE_FOLDER}={stored_under(date)}" for date in dates}
         rows = self._scan([day for day in _days(self._current()) if day.name in wanted])
-        if far and _OTHER_DATES not in far:
+        if far and far.isdisjoint([_EARLY_DATES, _LATE_DATES]):
             return rows.where(utc_date(self.dated_by).cast("string").isin(*dates))
         return rows
 
+    def dates(self) -> set[str]:
+        """The dates under which a dated table stores its current rows."""
+        return {day.name.removeprefix(f"{DATE_FOLDER}=") for day in _days(self._current())}
+
     def superseded(self) -> list[str]:
         """Paths that :meth:`read` no longer uses, for a retention policy to expire."""
         current = {folder.path for folder in self._current()}
@@ -128,7 +150,7 @@ class Table(ABC):
 
     def tally_by_hour(self, rows: DataFrame, value: Column) -> dict[Hour, tuple[int, int]]:
         """Like :meth:`count_by_hour`, with the sum of a value beside each count."""
-        hour = F.when(self.row_date != _OTHER_DATES, self.row_hour).alias("hour")
+        hour = F.when(~self.row_date.isin(_EARLY_DATES, _LATE_DATES), self.row_hour).alias("hour")
         hours = rows.groupBy(self.row_date.alias("date"), hour).agg(F.count("*").alias("n"), F.sum(value).alias("sum"))
         # The calendar bounds this window at about a million rows.
         rank = F.row_number().over(Window.partitionBy(F.isnull("hour")).orderBy(F.desc("n"), "hour"))
@@ -217,6 +239,10 @@ class DailyTable(Table):
 
         return self._write(rows, label, note_kept_days)
 
+    def read_last_write(self) -> DataFrame:
+        """The rows of the dates that were replaced last."""
+        return self._scan(self.writes.children()[-1:])
+
     def _versions(self) -> list[Folder]:
         return _days(self.writes.children())
 
@@ -227,11 +253,26 @@ class DailyTable(Table):
 
 
 class AppendTable(Table):
-    """A table that only grows, and that other jobs can follow as a stream."""
+    """A table that grows by writes, which other jobs can follow as a stream."""
+
+    @property
+    def kept_from(self) -> str | None:
+        """The ISO date before which all rows have expired, if any have."""
+        return max((note.name for note in self._cutoffs.children()), default=None)
+
+    def keeps(self, instant: Column) -> Column:
+        """Whether an instant is late enough not to have expired."""
+        first = self.kept_from
+        return instant >= F.lit(f"{first}T00:00:00Z").cast("timestamp") if first else F.lit(True)
+
+    def expire_before(self, date: str) -> None:
+        """Drop the rows before an ISO date in one step, and refuse such rows from now on. This cannot be taken back."""
+        if date > (self.kept_from or ""):
+            self._cutoffs.write_note(date, "")
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, unless a write with this label is there already; count the rows added."""
-        return self._write(rows, label)
+        return self._write(self._kept_rows(rows), label)
 
     def append_waves(self, rows: DataFrame, wave: Column) -> Iterator[int]:
         """Add rows as one write per ``wave`` number, ascending, and yield after each. They are read once."""
@@ -270,17 +311,31 @@ class AppendTable(Table):
         The copy lies outside ``writes``, which stays as the log that streams follow, so they do not see
         its rows again.
         """
+        self.rewrite(self.dates() if all_dates else (), lambda rows: rows, file_bytes, sort_by)
+
+    def rewrite(
+        self, dates: Iterable[str], change: Callable[[DataFrame], DataFrame], file_bytes: int, sort_by: Iterable[str]
+    ) -> None:
+        """A compaction that also covers ``dates``, and stores what ``change`` makes of the rows that it copies.
+
+        ``change`` may drop any of them, and add rows of those dates. Streams learn of neither.
+        """
         if file_bytes < 1:
             raise ValueError("file_bytes must be positive")
         copies = self._compacted.children()
         pending = self._writes_after(copies)
-        touched = {day.name for day in _days(pending)}
-        outdated = [day for day in _newest_of_each(_days(copies)) if all_dates or day.name in touched]
-        if not touched and not outdated:
+        fresh = self._kept_folders(pending)
+        touched = {day.name for day in _days(fresh)} | {f"{DATE_FOLDER}={date}" for date in dates}
+        if not touched:
             return
+        outdated = [day for day in _newest_of_each(_days(copies)) if day.name in touched]
+        n_files = max(1, math.ceil(sum(folder.usage().n_bytes for folder in outdated + fresh) / file_bytes))
         draft, order = self._drafts.fresh_child(), [DATE_FOLDER, *sort_by]
-        dealt = self._deal_into_files(outdated + pending, file_bytes, order)
+        dealt = self._deal_into_files(change(self._scan(outdated + fresh)), n_files, order)
         unmarked_writer(dealt.sortWithinPartitions(*order)).partitionBy(DATE_FOLDER).parquet(draft.path)
+        # A date that has lost all its rows still needs a folder, to take the place of its old copy.
+        for day in outdated:
+            (draft / day.name).create()
         copy_no = int(_label(copies[-1])) + 1 if copies else 1
         draft.move_to(self._compacted.create() / f"{_last_number(copies + pending):010d}-{copy_no:06d}")
 
@@ -289,13 +344,27 @@ class AppendTable(Table):
         """Holds one folder per compaction, numbered like the last write that it covers."""
         return self.folder / "compacted"
 
+    @property
+    def _cutoffs(self) -> Folder:
+        return self.folder / "cutoffs"
+
+    def _kept_rows(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.keeps(F.col(self.dated_by))) if self.kept_from else rows
+
+    def _kept_folders(self, folders: list[Folder]) -> list[Folder]:
+        if first := self.kept_from:
+            return [day for day in _days(folders) if day.name >= f"{DATE_FOLDER}={stored_under(first)}"]
+        return folders
+
+    def _scan(self, folders: list[Folder]) -> DataFrame:
+        return self._kept_rows(super()._scan(folders))
+
     def _next_number(self, writes: list[Folder]) -> int:
         # The writes that a compaction covers may have been expired since.
         return super()._next_number(writes + self._compacted.children())
 
-    def _deal_into_files(self, sources: list[Folder], file_bytes: int, order: list[str]) -> DataFrame:
-        rows = self._scan(sources).withColumn(DATE_FOLDER, self.row_date)
-        n_files = max(1, math.ceil(sum(folder.usage().n_bytes for folder in sources) / file_bytes))
+    def _deal_into_files(self, rows: DataFrame, n_files: int, order: list[str]) -> DataFrame:
+        rows = rows.withColumn(DATE_FOLDER, self.row_date)
         date_sizes = self.count_by_date(rows).values() if n_files > 1 else []
         if max(date_sizes, default=0) * n_files > sum(date_sizes):
             return rows.repartitionByRange(n_files, *order)
@@ -307,11 +376,13 @@ class AppendTable(Table):
         return [write for write in self.writes.children() if _number(write) > covered]
 
     def _versions(self) -> list[Folder]:
-        return _days(self._compacted.children())
+        logged = _days(self.writes.children()) if self.kept_from else []
+        kept = {day.path for day in self._kept_folders(logged)}
+        return _days(self._compacted.children()) + [day for day in logged if day.path not in kept]
 
     def _current(self) -> list[Folder]:
         copies = self._compacted.children()
-        return _newest_of_each(_days(copies)) + self._writes_after(copies)
+        return self._kept_folders(_newest_of_each(_days(copies)) + self._writes_after(copies))
 
 
 def _number(write: Folder) -> int:

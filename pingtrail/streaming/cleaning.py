@@ -1,4 +1,4 @@
-"""Cleaning: raw pings into a history with one valid ping per truck and instant."""
+"""Cleaning: raw pings into a history with one copy of each valid ping."""
 
 from collections.abc import Mapping
 
@@ -6,48 +6,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pingtrail.environment import Environment
-from pingtrail.functions.validation import is_valid
+from pingtrail.functions.instants import parse_instant
 from pingtrail.jobs import migrations
-from pingtrail.operators.joins import stored_candidates
-from pingtrail.operators.keyed import absent_from, least_per_key
-from pingtrail.operators.pings import keyed_pings, with_instant
-from pingtrail.schemas import PING_KEY, PING_PRECEDENCE, RAW
+from pingtrail.operators.joins import join_lookup, stored_candidates
+from pingtrail.operators.keyed import absent_from
+from pingtrail.operators.pings import first_copies, keyed_pings
+from pingtrail.schemas import PING_KEY, STRING, columns
 from pingtrail.sources.buckets import KeyTable
 from pingtrail.sources.scratch import cached
-from pingtrail.streaming.stage import BatchHandler, Stage
-
-_EVENT_ID_NOTE = "uses_event_ids"
+from pingtrail.sources.tables import AppendTable, Hour
+from pingtrail.streaming.stage import Stage
 
 
 def use_event_ids(env: Environment) -> None:
-    """From now on, store the trackers' event ids and let cleaning drop resends, even those with a new time.
+    """From now on, take pings with one event id for copies of each other, whatever their times and trucks.
 
-    This belongs to the environment, so every later run and replay does the same.
+    Pings without an id, such as all that are stored so far, remain copies only of each other. The switch belongs
+    to the environment, so every later run and replay follows it. Stages that are running need a restart.
     """
-    migrations.migrate(env, migrations.ALL)
-    if not (env.folder / _EVENT_ID_NOTE).exists():
-        env.folder.write_note(_EVENT_ID_NOTE, "")
+    migrations.migrate(env, migrations.EVENT_IDS)
 
 
 def cleaning_stage(env: Environment, max_writes: int | None = None) -> Stage:
-    """Insert the valid raw pings whose truck and instant the history does not have yet.
+    """Insert the valid raw pings that the history does not have yet, unless they are expired or retracted.
 
     The history itself is the record of what has been seen. A watermark would need less of it, but
     would drop pings that arrive weeks late, and a single far-future clock would drop all the others.
     Batches hold whole ingestion batches in their order, so the first copy of a ping wins however they are cut.
     """
     history = env.history
+    insert = _insert_events if env.uses_event_ids else _insert_pings
 
     def clean(raw: DataFrame, label: str) -> dict[str, int]:
-        copies = F.count("*").alias("n_copies")
-        with cached(least_per_key(keyed_pings(raw), PING_KEY, PING_PRECEDENCE, copies)) as firsts:
+        pings = keyed_pings(without_retracted(env, raw))
+        with cached(first_copies(pings, F.count("*").alias("n_copies"))) as firsts:
             hours = history.tally_by_hour(firsts, F.col("n_copies"))
             distinct = {hour: n_keys for hour, (n_keys, _) in hours.items() if hour.date}
-            n_inserted = 0
-            if distinct:
-                pings = firsts.where(F.col("event_ts").isNotNull())
-                stored = stored_candidates(history, pings, PING_KEY, distinct)
-                n_inserted = history.append(absent_from(stored, pings, PING_KEY), label)
+            n_inserted = insert(env, firsts.where(F.isnotnull("event_ts")), distinct, label) if distinct else 0
         return {
             "n_input": sum(n_rows for _, n_rows in hours.values()),
             "n_valid": sum(n_rows for hour, (_, n_rows) in hours.items() if hour.date),
@@ -55,10 +50,7 @@ def cleaning_stage(env: Environment, max_writes: int | None = None) -> Stage:
             "n_inserted": n_inserted,
         }
 
-    if not (env.folder / _EVENT_ID_NOTE).exists():
-        return Stage.following(env, "cleaning", env.raw, clean, max_writes).reading(*RAW.names)
-    handle = _without_resends(clean, cleaned_event_ids(env))
-    return Stage.following(env, "cleaning", env.raw, handle, max_writes).reading(*RAW.names, "event_id")
+    return Stage.following(env, "cleaning", env.raw, clean, max_writes).reading(*history.schema.names)
 
 
 def cleaned_event_ids(env: Environment) -> KeyTable:
@@ -66,16 +58,36 @@ def cleaned_event_ids(env: Environment) -> KeyTable:
     return KeyTable(env.build.table("cleaned_event_ids"), "event_id")
 
 
-def _without_resends(clean: BatchHandler, seen: KeyTable) -> BatchHandler:
-    """Pass on only the first valid ping of each event id, and all pings that are invalid or have no id."""
+def retracted_files(env: Environment) -> AppendTable:
+    """The landed files whose pings must stay out of the history."""
+    return AppendTable(env.base.table("retracted_files")).create(columns(source_file=STRING))
+
+
+def without_retracted(env: Environment, pings: DataFrame) -> DataFrame:
+    """The raw or clean pings that come from no retracted file."""
+    retracted = retracted_files(env)
+    if not retracted.writes.children():
+        return pings
+    return join_lookup(pings, retracted.read(), ["source_file"], PING_KEY, "left_anti").select(*pings.columns)
 
-    def handle(raw: DataFrame, label: str) -> Mapping[str, int]:
-        timed, is_event = with_instant(raw), F.isnotnull("event_id") & is_valid(F.col("instant"))
-        firsts = least_per_key(timed.where(is_event), ["event_id"], ["ingestion_ts", "source_file", "instant"])
-        with cached(absent_from(seen.read(), firsts, ["event_id"])) as events:
-            counts = clean(events.unionByName(timed.where(~is_event)).select(*RAW.names), label)
-            # The ids are written last: until they are, a retried batch still takes its pings for new.
-            seen.add(events)
-        return counts
 
-    return handle
+def admissible_raw(env: Environment) -> DataFrame:
+    """The raw table without the pings that are kept out of the history on purpose."""
+    return without_retracted(env, env.raw.read()).where(env.history.keeps(parse_instant(F.col("event_ts"))))
+
+
+def _insert_pings(env: Environment, pings: DataFrame, hours: Mapping[Hour, int], label: str) -> int:
+    history = env.history
+    return history.append(absent_from(stored_candidates(history, pings, PING_KEY, hours), pings, PING_KEY), label)
+
+
+def _insert_events(env: Environment, pings: DataFrame, hours: Mapping[Hour, int], label: str) -> int:
+    """An id says nothing about a date, so it is looked up among all ids, whose buckets spare them a shuffle."""
+    history, seen, has_id = env.history, cleaned_event_ids(env), F.isnotnull("event_id")
+    nameless = pings.where(~has_id)
+    stored = stored_candidates(history, nameless, PING_KEY, hours).where(~has_id)
+    with cached(absent_from(seen.read(), pings.where(has_id), ["event_id"])) as events:
+        n_inserted = history.append(absent_from(stored, nameless, PING_KEY).unionByName(events), label)
+        # The ids are written last: until they are, a retried batch still takes its events for new.
+        seen.add(events)
+    return n_inserted

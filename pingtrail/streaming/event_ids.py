@@ -1,13 +1,12 @@
 """A history deduplicated on the trackers' own event ids, for those that send one."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import absent_from, least_per_key
-from pingtrail.operators.pings import decode_lines, valid_pings
-from pingtrail.schemas import STRING, columns
+from pingtrail.operators.pings import decode_lines, valid_pings, with_identity
+from pingtrail.schemas import EVENT_PRECEDENCE, STRING, columns
 from pingtrail.sources.buckets import KeyTable
 from pingtrail.sources.landing import landed_lines
 from pingtrail.sources.scratch import cached
@@ -15,7 +14,6 @@ from pingtrail.sources.tables import AppendTable
 from pingtrail.streaming.stage import Stage
 
 EVENTS = columns(columns(event_id=STRING), schemas.FIX, source_file=STRING)
-EVENT_PRECEDENCE = ("source_file", "event_ts", "truck_id", "latitude", "longitude")
 
 
 def event_history(env: Environment) -> AppendTable:
@@ -39,19 +37,13 @@ def event_id_stage(env: Environment, max_files: int | None = None) -> Stage:
     payload = columns(schemas.PAYLOAD, event_id=STRING)
 
     def insert(lines: DataFrame, label: str) -> dict[str, int]:
-        pings = _identified(valid_pings(decode_lines(lines, payload, "source_file")))
+        pings = with_identity(valid_pings(decode_lines(lines, payload, "source_file")))
         with cached(least_per_key(pings, ["identity"], EVENT_PRECEDENCE)) as events:
             n_events, n_inserted = events.count(), 0
             if n_events:
                 n_inserted = history.append(absent_from(keys.read(), events, ["identity"]), label)
                 # The keys are written last and from what was stored, so a retry makes up for a crash in between.
-                keys.add(_identified(history.read_write(label)))
+                keys.add(with_identity(history.read_write(label)))
         return {"n_distinct": n_events, "n_inserted": n_inserted}
 
     return Stage.on_landing(env, "event_ids", landed_lines(env.landing, max_files), insert)
-
-
-def _identified(pings: DataFrame) -> DataFrame:
-    by_id = F.concat(F.lit("id "), "event_id")
-    by_ping = F.concat(F.unix_micros("event_ts").cast("string"), F.lit(" "), "truck_id")
-    return pings.withColumn("identity", F.coalesce(by_id, by_ping))

@@ -41,6 +41,6 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
         if is_retry or written.get["n_news"]:
             met = fields.read().unionByName(field_names(lines).withColumn("first_seen_at", now))
             fields.replace(met.groupBy("field_name").agg(F.min("first_seen_at").alias("first_seen_at")), label)
-        return {"n_input": n_stored}
+        return {"n_input": raw.read_write(label).count() if is_retry else n_stored}
 
     return Stage.on_landing(env, "ingestion", landed_lines(env.landing, max_files), ingest)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail import schemas
 from pingtrail.environment import Environment
-from pingtrail.operators.keyed import newest_fix, upsert_newer
+from pingtrail.operators.keyed import upsert_newer
+from pingtrail.operators.pings import newest_pings
 from pingtrail.sources.scratch import cached
 from pingtrail.streaming.stage import Clock, Stage, wall_clock
 
@@ -22,11 +22,16 @@ def position_stage(env: Environment, max_writes: int | None = None, clock: Clock
         raise RuntimeError(f"the positions table of {env.name} lacks {STAMP}; run the migrations first")
 
     def update(pings: DataFrame, label: str) -> dict[str, int]:
-        with cached(newest_fix(pings, ["truck_id"], F.count("*").alias("n_pings"))) as newest:
+        with cached(newest_pings(pings, F.count("*").alias("n_pings"))) as newest:
             n_trucks, n_pings = newest.agg(F.count("*"), F.sum("n_pings")).first()
             if n_trucks:
-                incoming = newest.join(env.roster.read(), "truck_id", "left").withColumn(STAMP, F.lit(clock()))
-                positions.replace(upsert_newer(positions.read(), incoming, ["truck_id"], ["event_ts"]), label)
+                positions.replace(moved_on(positions.read(), newest, env.roster.read(), clock), label)
         return {"n_input": n_pings or 0, "n_trucks": n_trucks}
 
-    return Stage.following(env, "positions", env.history, update, max_writes).reading(*schemas.FIX.names)
+    return Stage.following(env, "positions", env.history, update, max_writes)
+
+
+def moved_on(positions: DataFrame, newest: DataFrame, roster: DataFrame, clock: Clock) -> DataFrame:
+    """The positions after each truck's ``newest`` ping has replaced an absent or older one."""
+    incoming = newest.join(roster, "truck_id", "left").withColumn(STAMP, F.lit(clock()))
+    return upsert_newer(positions, incoming, ["truck_id"], ["event_ts"])

@@ -77,6 +77,7 @@ RUN_RECORD_SCHEMA = """
     source_bytes long, n_batches long, counts map<string, long>, error string,
     pulse struct<seconds: double, waiting_files: long, waiting_bytes: long>
 """
+_RECEIPT_SCHEMA = "n_rows long, seconds double, paths array<string>"
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,21 @@ class Stage:
             return [Batch(0, arrived)]
         return self.backlog.batches(arrived, self.progress / "batches" / str(trigger_no))
 
+    def apply(self, batch: Batch, label: str) -> Mapping[str, int]:
+        """Handle a batch and leave a receipt. A retried batch keeps its first one, so it is never counted twice."""
+        start = time.perf_counter()
+        with scratch_scope():
+            counts = self.handle(batch.rows.select(*self.columns), label)
+        receipt = {"n_rows": counts.get("n_input"), "seconds": time.perf_counter() - start, "paths": batch.paths}
+        if not (self._receipts / f"{label}.json").exists():
+            self._receipts.write_note(f"{label}.json", json.dumps(receipt))
+        return counts
+
+    def receipts(self) -> DataFrame:
+        """``n_rows``, ``seconds`` and ``paths`` of each batch that any run of the stage has finished so far."""
+        folders = [self._receipts.path] if self._receipts.exists() else []
+        return self.env.spark.read.schema(_RECEIPT_SCHEMA).json(folders)
+
     def run(self) -> RunRecord:
         """Process all input that is available now, then stop."""
         return Run(self, {"availableNow": True}).wait()
@@ -126,6 +142,10 @@ class Stage:
         """Keep looking for new input at an interval, in the background."""
         return Run(self, {"processingTime": f"{round(interval_seconds * 1000)} milliseconds"})
 
+    @property
+    def _receipts(self) -> Folder:
+        return self.progress / "receipts"
+
 
 class Run:
     """A started stage. It is recorded from its start on, so that it can be watched and being killed leaves a trace."""
@@ -189,8 +209,7 @@ class Run:
             self._waiting = batch.waiting_files, batch.waiting_bytes
             # The numbers start again with a new checkpoint, so the label includes the stream's id.
             label = f"{self._record.stream_id}-{trigger_no}-{batch.number}"
-            with scratch_scope():
-                counts = stage.handle(batch.rows.select(*stage.columns), label)
+            counts = stage.apply(batch, label)
             logger.info("%s/%s batch %d.%d: %s", stage.env.name, stage.name, trigger_no, batch.number, dict(counts))
             self._counts.update(counts)
             self._n_batches += 1

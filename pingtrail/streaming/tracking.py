@@ -33,7 +33,7 @@ class ContinuousTracking:
     ) -> None:
         self._stages = tracking_stages(env, max_files, clock)
         self._interval_seconds = interval_seconds
-        self._runs: list[Run] = []
+        self._runs: dict[str, Run] = {}
         self._stops = ExitStack()
 
     def __enter__(self) -> ContinuousTracking:
@@ -41,7 +41,7 @@ class ContinuousTracking:
             for stage in reversed(self._stages):
                 run = stage.start(self._interval_seconds)
                 stops.callback(run.stop)
-                self._runs.insert(0, run)
+                self._runs = {stage.name: run} | self._runs
             self._stops = stops.pop_all()
         return self
 
@@ -51,16 +51,20 @@ class ContinuousTracking:
         self._stops.close()
         self._runs.clear()
 
+    def stop(self, stage: str) -> RunRecord:
+        """Stop one stage by its name. The others carry on, and its input waits for its next run."""
+        return self._runs.pop(stage).stop()
+
     def await_ingestion(self) -> None:
         """Block until every file landed so far is in the raw table; the later stages carry on meanwhile."""
-        self._runs[0].query.processAllAvailable()
+        self._runs["ingestion"].query.processAllAvailable()
 
     def catch_up(self) -> None:
-        """Block until every file landed so far has reached the positions, with progress recorded."""
-        for run in self._runs:
+        """Block until every file landed so far has gone as far as the running stages can take it."""
+        for run in self._runs.values():
             run.query.processAllAvailable()
 
     def watch(self) -> None:
         """Block until one of the stages ends, raising its failure if it had one."""
-        while not any(run.query.awaitTermination(1) for run in self._runs):
+        while self._runs and not any(run.query.awaitTermination(1) for run in self._runs.values()):
             pass
