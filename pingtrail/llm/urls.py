@@ -5,6 +5,9 @@ support and confidence become rules. An inverted index lists each rule under its
 held only against the rules that it has a chance to fit.
 """
 
+import math
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,8 +56,7 @@ def mine_rules(
     the examples that it fits, ``min_confidence`` must be blocked. A rule that only narrows another is left out.
     Examples with a null are ignored and repeated ones count once; without blocked ones there are no rules.
 
-    FP-growth lists every subset of the tokens that many URLs share, so each URL proposes combinations of only its
-    ``basket_tokens`` most telling ones. Support and confidence are then counted on all tokens of all examples.
+    URLs with over ``basket_tokens`` frequent tokens are mined step by step, which does not change the rules.
     Returns the index: each rule's rarest ``token``, its ``rule_tokens``, ``support`` and ``confidence``.
     """
     distinct = examples.select("url", "blocked").dropna().distinct()
@@ -62,30 +64,25 @@ def mine_rules(
         distinct.select(F.xxhash64("url").alias("example"), url_tokens(F.col("url")).alias("tokens"), "blocked"),
         F.array(F.count("*"), F.count_if("blocked")),
     )
-    needed = max(min_count, min_support * n_examples, 1)
+    needed = math.ceil(max(min_count, min_support * n_examples, 1))
     tallies = [F.count("*").alias("n"), F.count_if("blocked").alias("n_blocked")]
     occurrences = tokenized.select("example", "blocked", F.explode("tokens").alias("token"))
     frequent = materialize(occurrences.groupBy("token").agg(*tallies).where(F.col("n_blocked") >= needed))
 
-    confidence = F.col("n_blocked") / F.col("n")
-    most_telling = F.sort_array(F.collect_list(F.struct(confidence, "token")), asc=False)["token"]
     baskets = materialize(
         join_lookup(occurrences.where("blocked"), frequent, ["token"], ["example"], "inner")
         .groupBy("example")
-        .agg(F.slice(most_telling, 1, basket_tokens).alias("items"))
-    )
-    miner = FPGrowth(
-        minSupport=min(1.0, (needed - 0.5) / max(n_blocked, 1)),
-        numPartitions=settings.shuffle_partitions(examples.sparkSession),
+        .agg(F.sort_array(F.collect_set("token")).alias("items"))
     )
-    itemsets = miner.fit(baskets).freqItemsets.where(F.size("items") <= max_rule_tokens)
-    postings = materialize(itemsets.select(F.sort_array("items"), F.explode("items")).toDF("rule_tokens", "token"))
+    itemsets = _candidate_itemsets(baskets, needed, max_rule_tokens, basket_tokens)
+    postings = itemsets.select("items", F.explode("items")).toDF("rule_tokens", "token")
     candidates = materialize(
         join_lookup(postings, frequent, ["token"], ["rule_tokens"], "inner")
         .groupBy("rule_tokens")
         .agg(F.min(F.struct("n", "token"))["token"].alias("token"))
     )
 
+    confidence = F.col("n_blocked") / F.col("n")
     rules = materialize(
         _fitting(tokenized.groupBy("tokens").agg(*tallies), candidates)
         .groupBy("token", "rule_tokens")
@@ -96,7 +93,7 @@ def mine_rules(
     )
     wider = _fitting(rules.select(F.col("rule_tokens").alias("tokens")), rules).where("tokens != rule_tokens")
     general = materialize(rules.join(wider.select(F.col("tokens").alias("rule_tokens")), "rule_tokens", "left_anti"))
-    release(tokenized, frequent, baskets, postings, candidates, rules)
+    release(tokenized, frequent, baskets, itemsets, candidates, rules)
     return general
 
 
@@ -146,6 +143,47 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFr
     return with_findings(pages, findings, judge, key={"url": url})
 
 
+def _candidate_itemsets(baskets: DataFrame, needed: int, max_items: int, basket_tokens: int) -> DataFrame:
+    """Sorted sets of up to ``max_items`` tokens, among them every one that lies in ``needed`` baskets.
+
+    Spark's FP-growth cannot stop at a size, and would list 2^n subsets of n tokens that many baskets share, so long
+    baskets are mined apart. A set that is in too few of those has to reach the rest of its count in the short ones.
+    """
+    is_long = F.size("items") > basket_tokens
+    n_long, n_short = baskets.agg(F.count_if(is_long), F.count_if(~is_long)).first()
+    overlooked = min(n_long, needed // 2)
+    miner = FPGrowth(
+        minSupport=min(1.0, (needed - overlooked - 0.5) / max(n_short, 1)),
+        numPartitions=settings.shuffle_partitions(baskets.sparkSession),
+    )
+    mined = miner.fit(baskets.where(~is_long)).freqItemsets.where(F.size("items") <= max_items)
+    grown = _grow_patterns(baskets.where(is_long), overlooked + 1, max_items) if n_long > overlooked else []
+    itemsets = materialize(reduce(DataFrame.union, grown, mined.select(F.sort_array("items"))).toDF("items").distinct())
+    release(*grown)
+    return itemsets
+
+
+def _grow_patterns(baskets: DataFrame, needed: int, max_items: int) -> list[DataFrame]:
+    """For each size up to ``max_items``, the patterns that lie in ``needed`` sorted baskets.
+
+    As in FP-growth, a frequent pattern grows only by the tokens that follow it in its own baskets.
+    """
+    bases = baskets.select(F.array().cast("array<string>"), "items", F.lit(1)).toDF("pattern", "rest", "n")
+    levels = []
+    for _ in range(max_items):
+        if levels:
+            bases = join_lookup(bases, levels[-1], ["pattern"], ["rest"], "left_semi")
+        merged = bases.groupBy("pattern", "rest").agg(F.sum("n").alias("n"))
+        bases = merged.select("*", F.posexplode("rest").alias("place", "token")).select(
+            F.array_append("pattern", F.col("token")).alias("pattern"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "n",
+        )
+        counted = bases.groupBy("pattern").agg(F.sum("n").alias("n"))
+        levels.append(materialize(counted.where(F.col("n") >= needed).drop("n")))
+    return levels
+
+
 def _fitting(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Each row with every rule of the index whose tokens are all among its ``tokens``."""
     looked_up = join_lookup(rows.withColumn("token", F.explode("tokens")), index, ["token"], rows.columns, "inner")

@@ -1,8 +1,9 @@
 """URL lists and mined rules. All addresses are made up for the tests."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from pingtrail.llm import queries
@@ -29,7 +30,8 @@ def test_hosts_and_paths(spark):
     assert rows(frame(spark, zip(cases), "url string").select(url_host(url), url_path(url))) == list(cases.values())
 
 
-def test_mined_rules_are_the_most_general_ones_with_enough_support_and_confidence(strained):
+@pytest.mark.parametrize("basket_tokens", [1, 10], ids=["long baskets", "short baskets"])
+def test_mined_rules_are_the_most_general_ones_with_enough_support_and_confidence(strained, basket_tokens):
     rng, examples = random.Random(1), []
     for number in range(400):
         words = rng.sample(["free", "bets", "news", "pills", "shop", "blog", "wiki"], 3)
@@ -43,11 +45,26 @@ def test_mined_rules_are_the_most_general_ones_with_enough_support_and_confidenc
     expected = [(list(rule), *good[rule]) for rule in good if not any(set(other) < set(rule) for other in good)]
 
     labelled = [example[:2] for example in examples * 2] + [(None, True), ("http://free.bets/", None)]
-    mined = mine_rules(with_clashes(frame(strained, labelled, EXAMPLES)), min_support=0.05)
+    mined = mine_rules(with_clashes(frame(strained, labelled, EXAMPLES)), min_support=0.05, basket_tokens=basket_tokens)
     assert_same_rows(rows(mined.select("rule_tokens", "support", "confidence")), expected)
     assert sorted(rule for rule, *_ in expected) == [["host:bets", "host:free"], ["host:pills"]]
 
 
+def test_urls_with_many_tokens_lose_no_rule(spark):
+    many = ["".join(letters) for letters in product("abcdef", repeat=2)]
+
+    def examples(host, path_words, count, blocked):
+        return [(f"http://{host}/{'/'.join(path_words)}/{number}", blocked) for number in range(count)]
+
+    # One pair occurs only in long URLs, and the other is frequent only if long and short ones count together.
+    labelled = examples("free.bets", many, 10, True) + examples("cheap.pills", many, 4, True)
+    labelled += examples("cheap.pills", [], 6, True)
+    labelled += [row for host in ("free", "bets", "cheap", "pills") for row in examples(host, [], 10, False)]
+    mined = mine_rules(frame(spark, labelled, EXAMPLES), min_count=10)
+    expected = [["host:bets", "host:free"], ["host:cheap", "host:pills"], *([f"path:{word}"] for word in many)]
+    assert sorted(rule for (rule,) in rows(mined.select("rule_tokens"))) == expected
+
+
 def test_the_longest_list_entry_decides_and_mined_rules_judge_the_rest(any_spark):
     listed = [("test", "/ok/", "allow"), ("A.test", "/ok/x", "block"), ("a.test", "/ok/x", "allow")]
     listed += [(None, "/", "block"), ("test", None, "block"), ("test", "/", None)]
