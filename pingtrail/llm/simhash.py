@@ -4,15 +4,15 @@ Equal fingerprints are compared once. The distinct ones are put into *tiles* of
 a task compares two tiles in full, with exclusive-or and a bit count. Fingerprints whose population counts
 differ by more than the radius cannot be close, so such tiles never meet.
 
-That alone would leave the work quadratic. Of ``radius + 1`` separate *lanes* of bits, close fingerprints
-agree in at least one, so the tiles are formed per lane within *shards* that agree in a few of its bits.
-Shards multiply as the corpus grows, which keeps the work per fingerprint level and loses no link.
+That alone would leave the work quadratic. Of ``radius + k`` separate *lanes* of bits, close fingerprints
+agree in at least ``k``, so the tiles are formed for each choice of ``k`` lanes, within *shards* that agree in
+some of their bits. Shards multiply as the corpus grows, which loses no link; ``k`` rises when bits run short.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import repeat
+from itertools import chain, combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,8 @@ BITS = 64
 HASH_SEED = 42
 # A shard is meant to fill about this many tiles.
 _TILES_PER_SHARD = 8
+# Every mask costs a copy of the fingerprints, and beyond this the masks multiply much faster than the shards.
+_MAX_AGREEING_LANES = 3
 # Two tiles are compared this many rows at a time, which keeps the matrix in the processor's cache.
 _STRIP_ROWS = 32
 
@@ -64,21 +66,33 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     return only_documents(docs, heads.where("is_head").select("head.*"))
 
 
-def spanning_links(fingerprints: DataFrame, n_fingerprints: int, radius: int, tile_size: int) -> DataFrame:
-    """Pairs (a, b) of distinct fingerprints that connect exactly those which steps within the radius connect.
+def shard_masks(n_shards: float, radius: int) -> list[int]:
+    """Sets of bits, in at least one of which any two fingerprints within the radius agree.
 
-    Each pair of tiles gives at most one link per fingerprint, so a dense crowd does not give all its pairs.
+    Each mask splits the fingerprints into up to about ``n_shards``. More lanes allow finer shards but need more
+    masks, so the number of lanes is the one that leaves the fewest comparisons.
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"radius must be between 0 and {BITS - 1}, not {radius}")
-    n_lanes = radius + 1
+    wanted_bits = math.ceil(math.log2(max(radius + 1, n_shards)))
+
+    def share_compared(n_lanes: int) -> float:
+        return math.comb(n_lanes, radius) / 2 ** min(wanted_bits, (n_lanes - radius) * (BITS // n_lanes))
+
+    n_lanes = min(range(radius + 1, min(radius + _MAX_AGREEING_LANES, BITS) + 1), key=share_compared)
     lane_bits = BITS // n_lanes
-    n_shards = max(n_lanes, n_fingerprints / (tile_size * _TILES_PER_SHARD))
-    shard_bits = min(lane_bits, math.ceil(math.log2(n_shards)))
-    shards = [
-        F.shiftrightunsigned("fingerprint", lane * lane_bits).bitwiseAND((1 << shard_bits) - 1) * n_lanes + lane
-        for lane in range(n_lanes)
-    ]
+    lanes = [range(lane * lane_bits, (lane + 1) * lane_bits) for lane in range(n_lanes)]
+    agreeing = combinations(lanes, n_lanes - radius)
+    return sorted({sum(1 << bit for bit in islice(chain(*chosen), wanted_bits)) for chosen in agreeing})
+
+
+def spanning_links(fingerprints: DataFrame, n_fingerprints: int, radius: int, tile_size: int) -> DataFrame:
+    """Pairs (a, b) of distinct fingerprints that connect exactly those which steps within the radius connect.
+
+    Each pair of tiles gives at most one link per fingerprint, so a dense crowd does not give all its pairs.
+    """
+    masks = np.array(shard_masks(n_fingerprints / (tile_size * _TILES_PER_SHARD), radius), np.uint64)
+    shards = [F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask)) for mask in map(F.lit, masks.view(np.int64))]
     cell = ["shard", "ones"]
     placed = fingerprints.select(
         "fingerprint", F.explode(F.array(*shards)).alias("shard"), F.bit_count("fingerprint").alias("ones")

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from pingtrail.llm import queries
-from pingtrail.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
+from pingtrail.llm.simhash import drop_near_duplicates, near_duplicate_groups, shard_masks, spanning_links
 from tests.brute_force import components
 from tests.builders import frame
 from tests.comparison import assert_same_rows, records, rows
@@ -44,15 +44,29 @@ def test_groups_among_odd_rows(spark):
     assert {doc_id for doc_id, _, group in found if group == 1} == {1, 2, 3}
 
 
-@pytest.mark.parametrize("radius", [3, 6])
-def test_tiles_lose_no_link_in_chains_and_crowds(strained, radius):
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("n_shards", [0, 100, 2**16, 2**18, 2**24, 2**30])
+def test_some_mask_avoids_any_bits_that_differ(radius, n_shards):
+    masks = shard_masks(n_shards, radius)
+    for bits in combinations([1 << bit for bit in range(64)], radius):
+        assert not all(mask & sum(bits) for mask in masks)
+
+
+@pytest.mark.parametrize("n_fingerprints", [10**power for power in range(6, 13)])
+def test_comparisons_per_fingerprint_stay_bounded_as_the_corpus_grows(n_fingerprints):
+    masks = shard_masks(n_fingerprints / 16_384, 3)
+    assert sum(n_fingerprints / 2 ** mask.bit_count() for mask in masks) <= 20 * 16_384
+
+
+@pytest.mark.parametrize("radius, planned_for", [(3, 750), (6, 750), (3, 10**9)])
+def test_tiles_lose_no_link_in_chains_and_crowds(strained, radius, planned_for):
     rng = random.Random(radius)
     prints = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(20))]
     for _ in range(500):
         prints.append(rng.choice(prints) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, radius + 2))))
     crowd = [prints[5] ^ low for low in range(256)]
     signed = {value - 2**63 for value in prints + crowd}
-    links = rows(spanning_links(frame(strained, zip(signed), "fingerprint long"), len(signed), radius, tile_size=32))
+    links = rows(spanning_links(frame(strained, zip(signed), "fingerprint long"), planned_for, radius, tile_size=32))
     pairs = close_pairs(signed, radius)
     assert components(links) == components(pairs) and len(links) < len(pairs) / 2
 
