@@ -1,13 +1,14 @@
 """Benchmark decontamination: find and remove the passages that training texts share with test items.
 
 The items go into a generalised suffix automaton over words, which travels with the tasks. Every text is streamed
-through it once, so the corpus is not shuffled. A benchmark too large for one automaton is taken in blocks.
+through it once, so the corpus is not shuffled. A benchmark too large for one automaton is taken in blocks, and
+a sieve of window hashes then spares the further automata the texts in which they would find nothing.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 
 from pingtrail.llm.automaton import SuffixAutomaton
 from pingtrail.llm.documents import KEY, Columns, batch_function, keyed_texts, whole_text, with_fields, with_findings
+from pingtrail.llm.sieve import WindowSieve
 from pingtrail.llm.texts import Span, Texts, Words, merge_spans, without_spans
-from pingtrail.sources.scratch import materialize
+from pingtrail.sources.scratch import materialize, release
 
 # Every ASCII character other than a letter or digit separates words.
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Items are dealt into this many slots by hash, and slots are gathered into blocks by their measured sizes.
 _N_SLOTS = 1 << 14
+# A word takes at least 2 bytes of a block and 8 of a sieve, so a sieve needs less memory than one automaton.
+_BLOCKS_PER_SIEVE = 16
 _FIELDS = (
     "text string, n_words long, n_hit long, hit_spans array<struct<start: long, end: long>>, "
     "item_ids array<string>, longest_match long"
@@ -44,8 +48,8 @@ def decontaminate(
     * ``item_ids``: the distinct ids of the matched items, as sorted strings;
     * ``longest_match``: the most words in a row that a removed passage shares with one item, or 0.
 
-    An automaton holds at most about ``block_bytes`` of items and needs a hundred times that in memory. Each
-    further block costs one more pass over the corpus, and does not change what is removed.
+    An automaton holds at most about ``block_bytes`` of items and needs a hundred times that in memory. Every
+    16 further blocks cost one more pass over the corpus, and do not change what is removed.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
@@ -57,8 +61,11 @@ def decontaminate(
     *blocks, last = _blocks(benchmark, block_bytes)
     if not blocks:
         return with_fields(docs, screen(last))
-    texts = keyed_texts(docs)
-    hits = [materialize(with_fields(texts, screen(block)).where("n_hit > 0").drop("text")) for block in blocks]
+    hits = []
+    for some in batched(blocks, _BLOCKS_PER_SIEVE):
+        suspects = materialize(_suspects(keyed_texts(docs), some, min_words, min_coverage))
+        hits += [materialize(with_fields(suspects, screen(block)).where("n_hit > 0").drop("text")) for block in some]
+        release(suspects)
     gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("hit_spans", "item_ids")]
     so_far = reduce(DataFrame.union, hits).groupBy(*KEY).agg(*gathered, F.max("longest_match").alias("longest_match"))
     return with_findings(docs, so_far, partial(screen, last))
@@ -79,6 +86,26 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(slot.between(start, end - 1)) for start, end in zip(starts, [*starts[1:], _N_SLOTS])]
 
 
+def _suspects(texts: DataFrame, blocks: Sequence[DataFrame], min_words: int, min_coverage: float) -> DataFrame:
+    """The texts that share a window with some blocks, and very few others."""
+    items = (_words(Texts.of(block.toArrow()["text"].combine_chunks())) for block in blocks)
+    sieve = WindowSieve((words, _window_lengths(words, min_words, min_coverage)) for words in items)
+
+    def sift(column: pa.Array) -> Columns:
+        return {"is_suspect": sieve.may_match(_words(Texts.of(column)))}
+
+    return with_fields(texts, batch_function(sift, "is_suspect boolean")("text")).where("is_suspect").drop("is_suspect")
+
+
+def _words(texts: Texts) -> Words:
+    return texts.ascii_lower().words(SEPARATORS)
+
+
+def _window_lengths(items: Words, min_words: int, min_coverage: float) -> np.ndarray:
+    """How many of each item's words in a row make a hit."""
+    return np.minimum(min_words, np.ceil(np.round(min_coverage * np.diff(items.bounds), 9))).astype(int)
+
+
 @dataclass
 class _Hits:
     """What one text shares with the benchmark."""
@@ -92,10 +119,10 @@ class _Items:
     """A block of items: their words, their ids and their automaton."""
 
     def __init__(self, items: pa.Table, min_words: int, min_coverage: float) -> None:
-        words = Texts.of(items["text"].combine_chunks()).ascii_lower().words(SEPARATORS)
+        words = _words(Texts.of(items["text"].combine_chunks()))
         encoded = words.values.dictionary_encode()
         sequences = [tokens.tolist() for tokens in np.split(encoded.indices.to_numpy(), words.bounds[1:-1])]
-        lengths = [min(min_words, math.ceil(round(min_coverage * len(tokens), 9))) for tokens in sequences]
+        lengths = _window_lengths(words, min_words, min_coverage).tolist()
         self._vocabulary = encoded.dictionary
         self._ids = items["item_id"].to_pylist()
         self._shortest_window = min(filter(None, lengths), default=min_words)
@@ -127,7 +154,7 @@ class _Items:
 
 def _screen(column: pa.Array, earlier: pa.Array | None = None, *, items: _Items) -> Columns:
     texts = Texts.of(column)
-    words = texts.ascii_lower().words(SEPARATORS)
+    words = _words(texts)
     all_hits = items.hits(words)
     for hits, found in zip(all_hits, [] if earlier is None else earlier.to_pylist()):
         if found:

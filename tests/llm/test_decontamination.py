@@ -4,6 +4,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,8 @@ from hypothesis import strategies as st
 from pingtrail.llm import queries
 from pingtrail.llm.automaton import SuffixAutomaton
 from pingtrail.llm.decontamination import decontaminate
+from pingtrail.llm.sieve import WindowSieve
+from pingtrail.llm.texts import Texts
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, records
 from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, assert_carried, documents, prose
@@ -66,7 +70,23 @@ def test_the_automaton_finds_every_window_and_the_longest_match(items, tokens, w
         assert longest == max(n for n in range(end + 1) if any(holds(item, tokens[end - n : end]) for item in items))
 
 
-def test_long_and_short_items_among_odd_rows(spark):
+@settings(deadline=None, database=None, max_examples=300)
+@given(batches=st.lists(st.lists(TOKENS, max_size=3), max_size=2), tokens=TOKENS, width=st.integers(1, 5))
+def test_the_sieve_passes_just_the_texts_in_which_the_automaton_finds_a_window(batches, tokens, width):
+    def as_words(sequences):
+        return Texts.of(pa.array([" ".join(map(str, sequence)) for sequence in sequences], pa.string())).words()
+
+    def widths(items):
+        return np.array([min(width, len(item)) for item in items], int)
+
+    items = [item for batch in batches for item in batch]
+    sieve = WindowSieve((as_words(batch), widths(batch)) for batch in batches)
+    has_window = any(SuffixAutomaton(items, widths(items)).scan(tokens))
+    assert sieve.may_match(as_words([[], [7], tokens, []])).tolist() == [False, False, has_window, False]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 10_000], ids=["an automaton per item", "one automaton"])
+def test_long_and_short_items_among_odd_rows(spark, block_bytes):
     question = prose(1, 30).split()
     items = [(10, " ".join(question)), *[(9, "Who, ME?")] * 2, (3, None), (4, "?!"), (None, LONG_TEXT[-500:])]
     docs = [
@@ -76,7 +96,7 @@ def test_long_and_short_items_among_odd_rows(spark):
         (4, "me"),
         *ODD_DOCUMENTS,
     ]
-    result = check(spark, docs, items)
+    result = check(spark, docs, items, block_bytes=block_bytes)
     first, third = (next(row for row in result if row["doc_id"] == doc_id) for doc_id in (1, 3))
     assert (first["text"], first["hit_spans"]) == ("Before: . After", [{"start": 1, "end": 13}])
     assert first["longest_match"] == 12 and third["item_ids"] == ["10", "9"]
