@@ -8,8 +8,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pingtrail.operators.keyed import least_per_key
-from pingtrail.schemas import PING_KEY, PING_PRECEDENCE
+from pingtrail.operators.pings import first_per_instant
+from pingtrail.schemas import FIX
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.tables import AppendTable, SnapshotTable, Table
 
@@ -117,13 +117,20 @@ class Environment:
 
     def pings(self, dates: Collection[str] | None = None) -> DataFrame:
         """The history, or some dates of it, as reports need it: with one ping per truck and instant."""
-        stored = self.history.read(dates)
-        return least_per_key(stored.drop("event_id"), PING_KEY, PING_PRECEDENCE) if self.uses_event_ids else stored
+        return first_per_instant(self.history.read(dates))
+
+    def fix_columns(self, *others: str) -> list[str]:
+        """The history's columns that place a truck, and ``others``. Events that share an instant need all of them."""
+        return self.history.schema.names if self.uses_event_ids else [*FIX.names, *others]
 
     def register_views(self, dates: Collection[str] | None = None) -> None:
-        """Let Spark SQL use the core tables by name, as they are now. ``dates`` narrow the history."""
+        """Let Spark SQL use the core tables by name, as they are now.
+
+        ``dates`` narrow the history, as does a filter on the column ``utc_date`` that its view gains.
+        """
         for table in self.core_tables:
-            table.read(dates if table.dated_by else None).createOrReplaceTempView(table.folder.name)
+            rows = table.read_with_date(dates) if table.dated_by else table.read()
+            rows.createOrReplaceTempView(table.folder.name)
 
     def next_build(self) -> Environment:
         """This environment with the next build in place of the current one, which others still see."""

@@ -68,6 +68,13 @@ def first_copies(pings: DataFrame, *extra: Column) -> DataFrame:
     return least_per_key(with_identity(pings), ["identity"], order, *extra).drop("identity")
 
 
+def first_per_instant(pings: DataFrame) -> DataFrame:
+    """One history row per truck and instant: the first to arrive. Without event ids, a history has no others."""
+    if "event_id" not in pings.columns:
+        return pings
+    return least_per_key(pings.drop("event_id"), PING_KEY, PING_PRECEDENCE)
+
+
 def newest_pings(pings: DataFrame, *extra: Column) -> DataFrame:
     """Each truck's newest ping, with any ``extra`` aggregates. Of events at one instant, the first to arrive counts."""
     if "event_id" not in pings.columns:

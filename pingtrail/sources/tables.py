@@ -131,6 +131,15 @@ class Table(ABC):
             return rows.where(utc_date(self.dated_by).cast("string").isin(*dates))
         return rows
 
+    def read_with_date(self, dates: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, with each row's ``utc_date``. A filter on it opens no file of another date's folder."""
+        asked = self.dates() if dates is None else set(dates)
+        near = {date for date in asked if _FIRST_DATE <= date <= _LAST_DATE}
+        # Spark applies a filter that needs only a file's path while it lists the files.
+        folder_date = F.regexp_extract("_metadata.file_path", f"/{DATE_FOLDER}=([^/]+)/[^/]+$", 1).cast("date")
+        in_shared_folders = self.read(asked - near).withColumn(DATE_FOLDER, utc_date(self.dated_by))
+        return self.read(near).withColumn(DATE_FOLDER, folder_date).union(in_shared_folders)
+
     def dates(self) -> set[str]:
         """The dates under which a dated table stores its current rows."""
         return {day.name.removeprefix(f"{DATE_FOLDER}=") for day in _days(self._current())}

@@ -7,6 +7,7 @@ from pingtrail import schemas
 from pingtrail.analytics.arrivals import timely_arrivals
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import upsert
+from pingtrail.operators.pings import first_per_instant
 from pingtrail.operators.polygons import FenceIndex
 from pingtrail.operators.sequences import Slicing, with_neighbours
 from pingtrail.schemas import LONG, STRING, TIMESTAMP, columns
@@ -35,7 +36,8 @@ def geofence_stage(env: Environment, fences: FenceIndex) -> Stage:
 
     def emit(pings: DataFrame, label: str) -> dict[str, int]:
         before = whereabouts.read()
-        accepted = timely_arrivals(pings, before.where(F.col("fence_id").isNull())).select(*schemas.FIX.names)
+        last_accepted = before.where(F.col("fence_id").isNull())
+        accepted = timely_arrivals(first_per_instant(pings), last_accepted).select(*schemas.FIX.names)
         slicing = Slicing.fitting(pings, ["truck_id"], "event_ts")
         ordered = with_neighbours(accepted, ["truck_id"], "event_ts", slicing=slicing)
         with cached(ordered) as track, cached(fences.containing(track, schemas.PING_KEY)) as inside:
@@ -45,7 +47,7 @@ def geofence_stage(env: Environment, fences: FenceIndex) -> Stage:
             whereabouts.replace(upsert(before, last, ["truck_id"]), label)
         return {"n_events": n_events}
 
-    return Stage.following(env, "geofence_events", env.history, emit).reading(*schemas.FIX.names, "ingestion_ts")
+    return Stage.following(env, "geofence_events", env.history, emit).reading(*env.fix_columns("ingestion_ts"))
 
 
 def _transitions(before: DataFrame, track: DataFrame, inside: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.environment import Environment
-from pingtrail.schemas import LONG, TIMESTAMP, UPDATE_ORDER, columns
+from pingtrail.schemas import LONG, PING_PRECEDENCE, TIMESTAMP, UPDATE_ORDER, columns
 from pingtrail.sources.tables import AppendTable, SnapshotTable
 from pingtrail.streaming.stage import Stage
 
-LIVE_TRUCKS = columns(schemas.POSITIONS, loaded_at=TIMESTAMP, update_id=LONG)
+LIVE_TRUCKS = columns(schemas.POSITIONS, schemas.LINEAGE, loaded_at=TIMESTAMP, update_id=LONG)
 
 
 def roster_changes(env: Environment) -> AppendTable:
@@ -27,13 +27,17 @@ def live_position_stage(env: Environment, max_files: int | None = None) -> Stage
 
     A truck's row has two halves, its ping and its details, and each half keeps the greatest version
     it has seen. That makes the order of the two streams irrelevant. Details that come before a
-    truck's first ping wait in a row without a position.
+    truck's first ping wait in a row without a position. Of events at one instant, the first to arrive counts.
     """
     trucks = _live_trucks(env)
+    # Tables from before ties were broken have no lineage yet.
+    trucks.add_columns(schemas.LINEAGE)
     unknown = {name: F.lit(None) for name in LIVE_TRUCKS.names if name not in schemas.ROSTER.names}
     trucks.replace(env.roster.read().withColumns(unknown), label="start")
-    pings = env.history.stream(max_files).select(*schemas.FIX.names)
+    pings = env.history.stream(max_files).select(*schemas.HISTORY.names)
     both = pings.unionByName(roster_changes(env).stream(max_files), allowMissingColumns=True)
+    age = -F.unix_micros("event_ts")
+    aged_ping = F.when(age.isNotNull(), F.struct(age.alias("age"), *PING_PRECEDENCE, "event_ts"))
 
     def update(changes: DataFrame, label: str) -> dict[str, int]:
         halves = (
@@ -41,7 +45,7 @@ def live_position_stage(env: Environment, max_files: int | None = None) -> Stage
             .unionByName(changes)
             .groupBy("truck_id")
             .agg(
-                F.max(F.struct("event_ts", *schemas.POINT.names)).alias("ping"),
+                F.min(aged_ping).alias("ping"),
                 F.max(F.struct(*UPDATE_ORDER, *schemas.DETAILS.names)).alias("details"),
             )
         )

@@ -8,6 +8,7 @@ from pingtrail.analytics.tracks import MAX_GAP_SECONDS, is_moving, legs_into
 from pingtrail.environment import Environment
 from pingtrail.functions.instants import period_start, shifted
 from pingtrail.operators.joins import stored_candidates
+from pingtrail.operators.pings import first_per_instant
 from pingtrail.schemas import LONG, PING_KEY, STRING, TIMESTAMP, columns
 from pingtrail.sources.scratch import cached
 from pingtrail.sources.tables import AppendTable, SnapshotTable
@@ -77,8 +78,8 @@ def _periods_around(pings: DataFrame) -> DataFrame:
 
 
 def _measure(pings: DataFrame) -> DataFrame:
-    """One ledger row per ping, with the length of the moving leg that ends at it."""
-    return legs_into(pings, within=MAX_GAP_SECONDS).select(
+    """One ledger row per truck and instant, with the length of the moving leg that ends at it."""
+    return legs_into(first_per_instant(pings), within=MAX_GAP_SECONDS).select(
         "truck_id",
         period_start("end_ts", MAX_GAP_SECONDS).alias("period"),
         F.lit(1).alias("n_pings"),

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pingtrail import schemas
 from pingtrail.environment import Environment
 from pingtrail.operators.keyed import upsert_newer
 from pingtrail.operators.pings import newest_pings
@@ -29,9 +28,7 @@ def position_stage(env: Environment, max_writes: int | None = None, clock: Clock
                 positions.replace(moved_on(positions.read(), newest, env.roster.read(), clock), label)
         return {"n_input": n_pings or 0, "n_trucks": n_trucks}
 
-    stage = Stage.following(env, "positions", env.history, update, max_writes)
-    # Only events that share an instant need their lineage to break the tie.
-    return stage if env.uses_event_ids else stage.reading(*schemas.FIX.names)
+    return Stage.following(env, "positions", env.history, update, max_writes).reading(*env.fix_columns())
 
 
 def moved_on(positions: DataFrame, newest: DataFrame, roster: DataFrame, clock: Clock) -> DataFrame:

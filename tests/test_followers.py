@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.jobs.maintenance import compact_ledgers
+from pingtrail.operators.polygons import FenceIndex
 from pingtrail.plans import live, monitoring, tracking, trial
 from pingtrail.sources.folders import Folder
+from pingtrail.streaming.change_feed import change_feed, change_feed_stage
+from pingtrail.streaming.cleaning import use_event_ids
 from pingtrail.streaming.fault_alerts import fault_alert_stage, fault_alerts
+from pingtrail.streaming.geofence_events import geofence_events, geofence_stage
+from pingtrail.streaming.live_positions import live_position_stage, live_positions
 from pingtrail.streaming.odometer import odometer_readings, odometer_stage
 from pingtrail.streaming.region_activity import region_activity, region_activity_stage
 from pingtrail.streaming.sessions import daily_sessions, reporting_sessions, session_stage
@@ -124,3 +129,55 @@ def test_a_fault_alert_is_withdrawn_when_valid_pings_dilute_it(spark, env):
         env.raw.append(frame(spark, arriving, schemas.RAW))
         fault_alert_stage(env).run()
         assert rows(fault_alerts(env).read()) == expected
+
+
+def follow_tied_events(env, stage):
+    """A truck drives from latitude 40 to 40.1. Other events at those two instants come later and put it elsewhere."""
+    use_event_ids(env)
+    first_write = [(0, 39.0, "b.json"), (0, 40.0, "a.json"), (0, 50.0, "c.json")]
+    first_write += [(600, 39.0, "b.json"), (600, 40.1, "a.json"), (600, 50.0, "c.json")]
+    for hour, write in enumerate([first_write, [(600, 30.0, "0.json"), (600, 50.5, "1.json")]], start=1):
+        events = [
+            ("A", latitude, -90.0, at(seconds), at(hour * HOUR), name, f"{name}-{seconds}")
+            for seconds, latitude, name in write
+        ]
+        env.history.append(frame(env.spark, events, env.history.schema))
+        stage(env).run()
+
+
+def test_the_odometer_takes_the_first_event_of_an_instant(env):
+    follow_tied_events(env, odometer_stage)
+    assert_same_rows(rows(odometer_readings(env)), [("A", 2, 11.119492664455889, at(600))])
+
+
+def test_live_positions_take_the_first_event_of_an_instant(env):
+    follow_tied_events(env, live_position_stage)
+    assert rows(live_positions(env).select(*schemas.FIX.names)) == [("A", 40.1, -90.0, at(600))]
+
+
+def test_a_live_position_from_before_event_ids_wins_a_tie(env):
+    arrive(env, live_position_stage, ping("A", 600, 45.0))
+    follow_tied_events(env, live_position_stage)
+    assert rows(live_positions(env).select("latitude")) == [(45.0,)]
+
+
+def test_the_change_feed_takes_the_first_event_of_an_instant(env):
+    follow_tied_events(env, change_feed_stage)
+    assert rows(change_feed(env).read().select("change_type", "latitude")) == [("insert", 40.1)]
+
+
+def test_only_the_first_event_of_an_instant_can_cross_a_fence(spark, env):
+    yards = [
+        (number, None, None, None, None, [(south, -91.0), (south, -89.0), (north, -89.0), (north, -91.0)])
+        for number, (south, north) in enumerate([(40.05, 41.0), (49.0, 51.0)])
+    ]
+    fences = FenceIndex.build(frame(spark, yards, schemas.GEOFENCES))
+    follow_tied_events(env, lambda env: geofence_stage(env, fences))
+    assert rows(geofence_events(env).read()) == [("A", 0, at(600), "enter")]
+
+
+def test_sessions_and_activity_count_every_event_of_an_instant(env):
+    follow_tied_events(env, session_stage)
+    assert rows(reporting_sessions(env)) == [("A", at(0), at(600), 8, None)]
+    region_activity_stage(env).run()
+    assert [row[2:] for row in rows(region_activity(env).read())] == [(8, 1)] * 4
