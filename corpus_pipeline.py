@@ -5,16 +5,21 @@ last return the columns of ``documents``, and drop any others. Null texts, repea
 are treated as ``pingtrail.llm`` describes, and each stage says what follows from that.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingtrail.llm import decontamination, language, lines, packing, simhash
 from pingtrail.llm.queries import END_OF_DOCUMENT_ID, default_tokenizer, read_table
-from pingtrail.sources.scratch import materialize, release
+from pingtrail.session import build_session
+from pingtrail.sources.folders import Folder
+from pingtrail.sources.scratch import materialize, release, scratch_scope
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # A document with more than this share of its words in benchmark passages is a copy of the test, not a quotation.
 MAX_BENCHMARK_SHARE = 0.5
+_SOURCE_NOTE = "_source"
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +76,45 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def build(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep and return every stage's result, as ``<output_dir>/<number>-<stage>``.
+
+    A result appears whole or not at all, and one that is there is not computed again, so a rerun goes on where an
+    interrupted job stopped. The data set must not change in between; a folder begun for another one is refused.
+    """
+    output, source = Folder.at(spark, output_dir).create(), Folder.at(spark, sf_dir).uri
+    if not (output / _SOURCE_NOTE).exists():
+        output.write_note(_SOURCE_NOTE, source)
+    if output.read_note(_SOURCE_NOTE) != source:
+        raise ValueError(f"{output_dir} holds the results of another data set")
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        target = output / f"{number}-{name}"
+        if not target.exists():
+            draft = output.temporary_child("_draft-")
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet((draft / "rows").path)
+            (draft / "rows").move_to(target)
+            draft.remove()
+        docs = results[name] = spark.read.parquet(target.path)
+    return results
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Clean and pack a corpus, keeping each stage's result. A rerun skips the stages that are finished."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the results")
+    args = parser.parse_args(argv)
+    for name, result in build(build_session("corpus pipeline"), args.data, args.output).items():
+        print(f"{name}: {result.count()} rows")
+
+
 def _recounted(docs: DataFrame, n_removed: str) -> DataFrame:
     """The columns of ``documents``, with ``n_chars`` brought up to date where something was removed."""
     n_chars = F.when(F.col(n_removed) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
