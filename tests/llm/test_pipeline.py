@@ -53,3 +53,20 @@ def test_each_stage_removes_what_was_planted_for_it_and_keeps_clean_documents(sp
 def test_an_empty_corpus_gives_no_sequence(spark, data_dir):
     pq.write_table(arrow_table([], StructType.fromDDL(DOCUMENTS)), data_dir / "documents.parquet")
     assert rows(corpus_pipeline.run(spark, str(data_dir))) == []
+
+
+def test_a_rerun_goes_on_after_the_last_finished_stage(spark, data_dir, monkeypatch, capsys):
+    pq.write_table(pa.table({"doc_id": [1, 2, 3]}), data_dir / "documents.parquet")
+    output = str(data_dir / "output")
+
+    def run_with(*conditions):
+        stages = [lambda spark, docs, sf_dir, kept=kept: docs.where(kept) for kept in conditions]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(["first", "second"], stages)))
+        corpus_pipeline.main(["--data", str(data_dir), "--output", output])
+
+    with pytest.raises(Exception, match="power cut"):
+        run_with("doc_id > 1", "assert_true(doc_id < 3, 'power cut') IS NULL")
+    run_with("false", "doc_id > 2")
+    assert capsys.readouterr().out == "first: 2 rows\nsecond: 1 rows\n"
+    with pytest.raises(ValueError, match="another data set"):
+        corpus_pipeline.build(spark, str(data_dir / "other"), output)
