@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pingtrail import settings
 from pingtrail.functions.instants import floor_div
 from pingtrail.functions.json_lines import has_content
-from pingtrail.sources.backlog import Backlog
+from pingtrail.sources.backlog import Backlog, deliver
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.scratch import unmarked_writer
 
@@ -48,10 +48,7 @@ def restore_files(lines: DataFrame, landing: Folder, workspace: Folder) -> Itera
     _write_pieces(lines, written / "parcels")
     parcels = (written / "parcels").partitions(lambda name: tuple(map(int, name.split("_"))))
     for wave, pieces in groupby(parcels, key=lambda parcel: parcel[0][0]):
-        delivery = written.fresh_child("delivery-").create()
-        for (_, piece_no), files in pieces:
-            files.move_to(delivery / f"{piece_no:020d}")
-        delivery.move_to(landing / delivery.name)
+        deliver(((f"{piece_no:020d}", files) for (_, piece_no), files in pieces), landing, written)
         yield wave
 
 
