@@ -66,3 +66,13 @@ def test_a_seal_does_not_count_as_input(env):
     land_all(env)
     record = ingestion_stage(env).run()
     assert (record.source_files, record.source_bytes) == (N_FILES, sum(len(text) + 1 for *_, text in LINES))
+
+
+def test_small_files_share_tasks_in_a_session_without_the_recommended_settings(spark, env):
+    land_all(env)
+    open_cost = "spark.sql.files.openCostInBytes"
+    with configured(spark, {open_cost: "4m", "spark.sql.files.minPartitionNum": "2"}):
+        spark.conf.unset(open_cost)
+        ingestion_stage(env).run()
+        assert spark.conf.get(open_cost, None) is None
+    assert env.raw.read().count() == N_FILES and len(env.raw.read().inputFiles()) <= 3
