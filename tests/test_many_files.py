@@ -1,6 +1,7 @@
 """Many small files cost no Spark task each. Pings and file names are made up for the tests."""
 
 from contextlib import contextmanager
+from pathlib import Path
 
 from pingtrail import schemas
 from pingtrail.jobs.status import stage_status
@@ -76,3 +77,15 @@ def test_small_files_share_tasks_in_a_session_without_the_recommended_settings(s
         ingestion_stage(env).run()
         assert spark.conf.get(open_cost, None) is None
     assert env.raw.read().count() == N_FILES and len(env.raw.read().inputFiles()) <= 3
+
+
+def test_a_running_stage_polls_many_folders_without_a_task_for_each(spark, env):
+    for name, _, _, text in LINES:
+        for gateway in ("north", "south"):
+            folder = Path(env.landing.path, f"{gateway}-{name}")
+            folder.mkdir()
+            (folder / name).write_text(text)
+    with untuned(spark), stage_widths(spark) as widths, ContinuousTracking(env, interval_seconds=0.2) as running:
+        running.catch_up()
+        assert len(spark.streams.active) == 3
+    assert env.raw.read().count() == 2 * N_FILES and max(widths) < N_FILES / 4
