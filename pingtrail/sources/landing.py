@@ -4,11 +4,17 @@ A file that Spark wrote, such as one restored from the archive, lands as pieces
 ``source_file=<name>``. The pieces count as one file of that name, in the order of their paths.
 """
 
+import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import replace
-from itertools import groupby
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
+from pathlib import Path
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +28,9 @@ from pingtrail.sources.scratch import unmarked_writer
 # A line of JSON is as much work as this many rows of Parquet.
 _ROWS_PER_LINE = 16
 _PIECES_OF = "source_file="
+# How Spark spells values in the names of folders.
+_ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NAMELESS = "__HIVE_DEFAULT_PARTITION__"
 
 
 def landed_lines(landing: Folder, max_files: int | None = None) -> Backlog:
@@ -61,8 +70,35 @@ def _write_pieces(lines: DataFrame, target: Folder) -> None:
     parcelled = lines.withColumn("parcel", F.concat_ws("_", "wave", piece_no))
     # Opening files costs more than their bytes suggest, so the tasks must not be merged by size.
     ordered = parcelled.repartition(settings.shuffle_partitions(spark), *file).sortWithinPartitions(*file, "line_no")
-    writer = unmarked_writer(ordered.select(*file, "raw_line")).option("maxRecordsPerFile", 0)
-    writer.partitionBy(*file).text(target.path)
+    ordered = ordered.select(*file, "raw_line")
+    if target.uri.startswith("file:"):
+        # On a mounted file system, Hadoop without its native library starts three processes for every file.
+        write = partial(_write_mounted, root=target.uri.removeprefix("file:"))
+        ordered.mapInArrow(write, "n_files long").write.format("noop").mode("overwrite").save()
+    else:
+        unmarked_writer(ordered).option("maxRecordsPerFile", 0).partitionBy(*file).text(target.path)
+
+
+def _write_mounted(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    """Write sorted lines as Spark's text writer would. A piece appears whole, so a repeated task does no harm."""
+    n_files = 0
+    for n_files, ((parcel, name), runs) in enumerate(groupby(_runs(batches), key=itemgetter(0)), start=1):
+        escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", name)
+        draft = Path(root, f"parcel={parcel}", _PIECES_OF + escaped, f"_{uuid.uuid4().hex}")
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        with draft.open("wb") as file:
+            file.writelines(text for _, text in runs)
+        draft.replace(draft.with_name("part-0.txt"))
+    yield pa.record_batch({"n_files": [n_files]})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], bytes]]:
+    """The parcel, file name and text of each run of one piece's lines in a batch."""
+    for batch in batches:
+        lines = iter(batch["raw_line"].fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+        parcels, names = (batch[part].to_numpy(zero_copy_only=False) for part in ("parcel", "source_file"))
+        for (parcel, name), run in groupby(zip(parcels, names)):
+            yield (parcel, name or _NAMELESS), b"\n".join(islice(lines, len(list(run)))) + b"\n"
 
 
 def _file_name(path: str) -> str:

@@ -3,11 +3,14 @@
 from contextlib import contextmanager
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from pingtrail import schemas
 from pingtrail.jobs.status import stage_status
 from pingtrail.plans.trial import land_at_once
 from pingtrail.settings import configured
-from pingtrail.sources.landing import landed_lines
+from pingtrail.sources.folders import Folder
+from pingtrail.sources.landing import landed_lines, restore_files
 from pingtrail.streaming.ingestion import ingestion_stage
 from pingtrail.streaming.tracking import ContinuousTracking
 from tests.builders import DAY, at, frame, land, ping_line
@@ -89,3 +92,20 @@ def test_a_running_stage_polls_many_folders_without_a_task_for_each(spark, env):
         running.catch_up()
         assert len(spark.streams.active) == 3
     assert env.raw.read().count() == 2 * N_FILES and max(widths) < N_FILES / 4
+
+
+def test_restored_files_are_alike_on_any_file_system_and_need_no_side_files_on_a_mounted_one(spark, tmp_path):
+    names = ["a.json", "b=1 %41+[é]*{}^#'\\.json", "_gw:1.json", None]
+    lines = [(name, n, at(0), text) for name in names for n, text in enumerate([" x ", None, "", "é last"], 1)]
+    archived = frame(spark, lines, schemas.LANDED_LINES).withColumn("wave", F.lit(0))
+    mounted, remote = tmp_path / "mounted", tmp_path / "remote"
+    mount = {"fs.viewfs.mounttable.restored.link./data": tmp_path.as_uri()}
+    with configured(spark, mount | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        for root in (Folder.at(spark, str(mounted)), Folder.at(spark, "viewfs://restored/data/remote")):
+            assert list(restore_files(archived, (root / "landing").create(), root)) == [0]
+
+    def contents(root, pattern):
+        return sorted((file.parent.name, file.read_bytes()) for file in root.rglob(f"source_file=*/{pattern}"))
+
+    assert contents(mounted, "*") == contents(remote, "part-*")
+    assert [text for _, text in contents(mounted, "*")] == [" x \n\n\né last\n".encode()] * len(names)
