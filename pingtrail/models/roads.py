@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,9 @@ from pingtrail.operators.graphs import connected_components
 from pingtrail.operators.joins import join_lookup
 from pingtrail.operators.keyed import top_per_key
 from pingtrail.operators.proximity import nearest
-from pingtrail.operators.sequences import with_neighbours
-from pingtrail.operators.skeleton import BLOCK_SIDE, TILE_CELLS, skeleton_links
+from pingtrail.operators.sequences import Slicing, with_neighbours
+from pingtrail.operators.sizes import crowded_shares, tasks_for
+from pingtrail.operators.skeleton import BLOCK_SIDE, TILE, TILE_CELLS, dealt_to_tiles, skeleton_links
 from pingtrail.sources.scratch import materialize
 
 # Cells of about fifty metres; roads that are no more than three of them apart merge.
@@ -37,6 +39,8 @@ SHORT_LEG_KM = 0.25
 IN_LINE_KM = 0.03
 MIN_PASSES = 2
 ON_ROAD_KM = 0.05
+# A ping stands for several cells and links, so a task takes fewer pings than elsewhere.
+PINGS_PER_TASK = 250_000
 _LOCATION = schemas.POINT.names
 _ROAD_AND_ENDS = ["road_id", "from_junction_id", "to_junction_id"]
 # How strongly a cell draws the nodes around it, and that pull times the mean place of its passes.
@@ -59,7 +63,8 @@ class RoadNetwork:
     @classmethod
     def infer(cls, pings: DataFrame, min_passes: int = MIN_PASSES) -> RoadNetwork:
         """Learn the network from the ways that tracks take at least ``min_passes`` times."""
-        lines = skeleton_links(_draw(_road_legs(pings)), min_passes, _PULL)
+        drawing = partial(_draw, _strokes(pings), tasks_for(pings, PINGS_PER_TASK))
+        lines = skeleton_links(drawing, min_passes, _PULL)
         cells = materialize(_nodes(lines))
         edges = lines.select(_cell("cell_").alias("a_node"), _cell("to_").alias("b_node"))
         edges = edges.where(F.col("a_node") < F.col("b_node"))
@@ -152,44 +157,98 @@ def snapped_pings(pings: DataFrame) -> DataFrame:
 def _road_legs(pings: DataFrame) -> DataFrame:
     """The moving legs, and whether each ``follows_road``. The others cut a corner."""
     ends = [f"{end}_{name}" for end in ("start", "end") for name in _LOCATION]
-    legs = moving_legs(pings).where(F.abs(F.col("end_longitude") - F.col("start_longitude")) < 180)
-    legs = materialize(legs.select("truck_id", "start_ts", "end_ts", "distance_km", *ends))
+    slicing = Slicing.fitting(pings, ["truck_id"], "event_ts")
+    legs = moving_legs(pings, slicing=slicing).where(F.abs(F.col("end_longitude") - F.col("start_longitude")) < 180)
+    legs = with_neighbours(
+        legs.select("truck_id", "start_ts", "end_ts", *ends, (F.col("distance_km") > SHORT_LEG_KM).alias("is_long")),
+        ["truck_id"],
+        "end_ts",
+        ["start_ts", "is_long", *ends],
+        slicing,
+    )
 
     def in_line(before: Point, middle: Point, after: Point) -> Column:
         return great_circle_km(middle, closest_on_segment(middle, before, after)) <= IN_LINE_KM
 
     # A short neighbour is in line with anything, so it proves nothing.
-    follows = (F.col("previous_end_ts") == F.col("start_ts")) & (F.col("previous_distance_km") > SHORT_LEG_KM)
-    leads = (F.col("next_start_ts") == F.col("end_ts")) & (F.col("next_distance_km") > SHORT_LEG_KM)
-    return with_neighbours(legs, ["truck_id"], "end_ts", ["start_ts", "distance_km", *ends]).withColumn(
+    follows = (F.col("previous_end_ts") == F.col("start_ts")) & F.col("previous_is_long")
+    leads = (F.col("next_start_ts") == F.col("end_ts")) & F.col("next_is_long")
+    return legs.withColumn(
         "follows_road",
-        (F.col("distance_km") <= SHORT_LEG_KM)
+        ~F.col("is_long")
         | (follows & in_line(point("previous_start_"), point("start_"), point("end_")))
         | (leads & in_line(point("start_"), point("end_"), point("next_end_"))),
     )
 
 
-def _draw(legs: DataFrame) -> DataFrame:
-    """Per cell: how often legs pass through it, as ``weight``, and its pull on the nodes around it.
+def _strokes(pings: DataFrame) -> DataFrame:
+    """What to draw: lines of ``n_steps`` points, each of which counts for ``weight`` passes.
+
+    Of a leg that cuts a corner only the end is drawn; its line would be a road that does not exist. The legs of a
+    tile that is too crowded for one task are drawn where they lie, which leaves one point for each cell.
+    """
+    n_cells = F.greatest(*(F.ceil(F.abs(span) * CELLS_PER_DEGREE) for span in _spans()), F.lit(1))
+    n_steps = F.when(F.col("follows_road"), n_cells).otherwise(1).alias("n_steps")
+    strokes = _road_legs(pings).select(*point("start_"), *point("end_"), n_steps, F.lit(1).alias("weight"))
+
+    def with_tile(rows: DataFrame, place: Point) -> DataFrame:
+        return rows.withColumn("tile", tile_of_cell(cell_id(*map_cell(place, CELLS_PER_DEGREE)), TILE_CELLS))
+
+    crowded = crowded_shares(with_tile(pings, point()), ["tile"], PINGS_PER_TASK)
+    if not crowded:
+        return strokes
+    marked = crowded.added_to(with_tile(strokes, point("end_")), ["tile"])
+    # Float error must not take a mean out of its cell.
+    mean = [F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in _LOCATION]
+    points = (
+        _points(marked.where("n_shares > 1"), F.lit(1), F.col("n_steps"))
+        .groupBy(*map_cell(point(), CELLS_PER_DEGREE))
+        .agg(*named(mean, "start_"), *named(mean, "end_"), F.lit(1).alias("n_steps"), F.count("*").alias("weight"))
+    )
+    return marked.where("n_shares = 1").select(*strokes.columns).union(points.select(*strokes.columns))
+
+
+def _draw(strokes: DataFrame, n_tasks: int, margin: int) -> DataFrame:
+    """Per tile and cell within its margin: how often legs pass, as ``weight``, and its pull on the nodes around it.
 
     The pull grows faster than the passes, so that a node stays on a busy road or in a corner rather
     than halfway to the traffic beside it.
 
-    Of a leg that cuts a corner only the end is drawn; its line would be a road that does not exist.
+    The strokes are shuffled rather than their many cells, and each tile draws its own stretch of them.
     """
-    spans = [end - start for start, end in zip(point("start_"), point("end_"))]
-    n_cells = F.greatest(*(F.ceil(F.abs(span) * CELLS_PER_DEGREE) for span in spans), F.lit(1))
-    along = [start + span * F.col("step") / F.col("n_steps") for start, span in zip(point("start_"), spans)]
-    pull = F.pow(F.count("*"), 2)
+    # One more cell allows for float error.
+    reach, n_steps = margin + 1, F.col("n_steps")
+    starts, ends = ([degrees * CELLS_PER_DEGREE for degrees in point(prefix)] for prefix in ("start_", "end_"))
+    low = [F.floor(F.least(*both)) - reach for both in zip(starts, ends)]
+    high = [F.floor(F.greatest(*both)) + reach for both in zip(starts, ends)]
+    enters, leaves, is_inside = F.lit(0.0), F.lit(1.0), F.lit(True)
+    for tile, start, end, cell in zip(TILE, starts, ends, ("cell_row", "cell_col")):
+        edge = F.col(tile) * TILE_CELLS
+        crossings = [F.try_divide(edge + offset - start, end - start) for offset in (-reach, TILE_CELLS + reach)]
+        enters, leaves = F.greatest(enters, F.least(*crossings)), F.least(leaves, F.greatest(*crossings))
+        is_inside &= (F.col(cell) - edge).between(-margin, TILE_CELLS - 1 + margin)
+    first, last = (F.greatest(step, F.lit(1)) for step in (F.floor(enters * n_steps), F.ceil(leaves * n_steps)))
+    weight = F.sum("weight").cast("double")
+    pulled = named((weight * F.sum(degrees * F.col("weight")) for degrees in point()), "pull_")
     return (
-        legs.withColumn("n_steps", F.when(F.col("follows_road"), n_cells).otherwise(1))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), "n_steps")))
-        .select(*named(along))
-        .groupBy(*map_cell(point(), CELLS_PER_DEGREE))
-        .agg(F.count("*").alias("weight"), pull.alias("pull"), *named((pull * F.avg(n) for n in _LOCATION), "pull_"))
+        _points(dealt_to_tiles(strokes, low, high, n_tasks).where(enters <= leaves), first, last)
+        .select("*", *map_cell(point(), CELLS_PER_DEGREE))
+        .where(is_inside)
+        .groupBy(*TILE, "cell_row", "cell_col")
+        .agg(weight.alias("weight"), (weight * weight).alias("pull"), *pulled)
     )
 
 
+def _points(strokes: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each stroke once for each of its steps from ``first`` to ``last``, with the place that the step reaches."""
+    along = [start + span * F.col("step") / F.col("n_steps") for start, span in zip(point("start_"), _spans())]
+    return strokes.withColumn("step", F.explode(F.sequence(first, last))).select("*", *named(along))
+
+
+def _spans() -> list[Column]:
+    return [end - start for start, end in zip(point("start_"), point("end_"))]
+
+
 def _nodes(lines: DataFrame) -> DataFrame:
     """Each cell of the centre lines, placed among the tracks through its block of nine cells, if there are any."""
     pulled = (F.try_divide(F.max(degrees), F.max("pull")) for degrees in point("pull_"))

@@ -1,11 +1,15 @@
 """Thinning a set of map cells to lines that are one cell wide."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pingtrail import settings
 from pingtrail.functions.instants import floor_div
@@ -13,6 +17,7 @@ from pingtrail.schemas import DOUBLE, LONG, columns
 from pingtrail.sources.scratch import materialize_measuring, release
 
 TILE_CELLS = 512
+TILE = ("tile_row", "tile_col")
 # Each pass peels one layer of cells off both sides. This many are tried first, which is enough for any real road.
 _FIRST_PASSES = 8
 # A line that crosses a cell's block passes this many of its cells.
@@ -23,8 +28,23 @@ _END_RADIUS = 3
 _AROUND = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
 _LINKS = ("cell_row", "cell_col", "to_row", "to_col")
 
+# Given a margin, the distinct cells within that margin of each tile, partitioned by tile.
+Drawing = Callable[[int], DataFrame]
 
-def skeleton_links(cells: DataFrame, min_weight: float = 1, summed: Sequence[str] = ()) -> DataFrame:
+
+class Digest(NamedTuple):
+    """What to store of a tile. ``of`` gets the links that start in it or next to it, and a mask of the former.
+
+    The first column of ``schema`` is never null.
+    """
+
+    schema: StructType
+    of: Callable[[pa.Table, np.ndarray], pa.Table]
+
+
+def skeleton_links(
+    cells: DataFrame | Drawing, min_weight: float = 1, summed: Sequence[str] = (), digest: Digest | None = None
+) -> DataFrame:
     """Links, in both directions, between neighbouring cells on the centre lines of a set of distinct cells.
 
     A cell counts if its ``weight`` reaches ``min_weight``, or if its block of nine cells holds as much as
@@ -34,39 +54,61 @@ def skeleton_links(cells: DataFrame, min_weight: float = 1, summed: Sequence[str
     Cells that are up to two apart merge, and the ends of lines bridge gaps of up to four. Thinning goes on until
     nothing changes. The map is cut into tiles with an overlap wide enough that each tile gets exactly the
     answer that thinning the whole map at once would give it; if a wide area needs more, it is widened.
+
+    With a :data:`Drawing` and a :class:`Digest`, cells and links never leave the task that thins their tile.
     """
-    passes = _FIRST_PASSES
+    passes, measures = _FIRST_PASSES, ["weight", *summed]
+    drawing = partial(_dealt, cells, measures) if isinstance(cells, DataFrame) else cells
+    plain = Digest(columns(**dict.fromkeys(_LINKS, LONG), **dict.fromkeys(measures, DOUBLE)), _own_links)
     while True:
-        links = _thinned(cells, min_weight, ["weight", *summed], passes)
-        links, n_unsettled = materialize_measuring(links, F.count_if(F.isnull("cell_row")))
+        links = _thinned(drawing, min_weight, measures, passes, digest or plain)
+        links, n_unsettled = materialize_measuring(links, F.count_if(F.isnull(links.columns[0])))
         if not n_unsettled:
             return links
         release(links)
         passes *= 4
 
 
-def _thinned(cells: DataFrame, min_weight: float, measures: Sequence[str], passes: int) -> DataFrame:
-    """The links after so many passes, and a row of nulls for each tile that the last pass still changed."""
+def dealt_to_tiles(rows: DataFrame, low: Sequence[Column], high: Sequence[Column], n_tasks: int) -> DataFrame:
+    """Each row once per tile that holds a cell from its ``low`` to its ``high`` (row, col), partitioned by tile."""
+    for name, *ends in zip(TILE, low, high):
+        rows = rows.withColumn(name, F.explode(F.sequence(*(floor_div(end, TILE_CELLS) for end in ends))))
+    # A tile is far more work than its bytes suggest, so the tasks must not be merged by size.
+    return rows.repartition(n_tasks, *TILE)
+
+
+def _dealt(cells: DataFrame, measures: Sequence[str], margin: int) -> DataFrame:
+    cells = cells.select("cell_row", "cell_col", *measures)
+    low, high = ([F.col("cell_row") + step, F.col("cell_col") + step] for step in (-margin, margin))
+    return dealt_to_tiles(cells, low, high, settings.shuffle_partitions(cells.sparkSession))
+
+
+def _own_links(links: pa.Table, is_own: np.ndarray) -> pa.Table:
+    return links.filter(is_own)
+
+
+def _thinned(drawing: Drawing, min_weight: float, measures: Sequence[str], passes: int, digest: Digest) -> DataFrame:
+    """The digests after so many passes, and a row of nulls for each tile that the last pass still changed."""
     # A cell's fate depends on cells this far away: its block, the test for ends, two steps of growth, two cells
-    # per pass, and its links.
-    margin = 1 + _END_RADIUS + 2 + 2 * passes + 1
-    tiled = cells.select("cell_row", "cell_col", *measures)
-    for axis in ("row", "col"):
-        reached = (floor_div(F.col(f"cell_{axis}") + step, TILE_CELLS) for step in (-margin, margin))
-        tiled = tiled.withColumn(f"tile_{axis}", F.explode(F.sequence(*reached)))
-    schema = columns(**dict.fromkeys(_LINKS, LONG), **dict.fromkeys(measures, DOUBLE))
+    # per pass, its links, and those of its neighbours.
+    margin = 1 + _END_RADIUS + 2 + 2 * passes + 1 + 1
+    arrow_schema = to_arrow_schema(digest.schema)
 
-    def thin_tile(tile: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
-        return _tile_links([number.as_py() for number in tile], members, min_weight, measures, passes)
+    def thin_tile(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        tile = [number.as_py() for number in key]
+        links = _tile_links(tile, members, min_weight, measures, passes)
+        if links is None:
+            return pa.Table.from_pylist([{}], arrow_schema)
+        starts = np.column_stack([links["cell_row"].to_numpy(), links["cell_col"].to_numpy()])
+        return digest.of(links, (starts // TILE_CELLS == tile).all(axis=1))
 
-    # A tile is far more work than its bytes suggest, so the tasks must not be merged by size.
-    dealt = tiled.repartition(settings.shuffle_partitions(cells.sparkSession), "tile_row", "tile_col")
-    return dealt.groupBy("tile_row", "tile_col").applyInArrow(thin_tile, schema)
+    return drawing(margin).groupBy(*TILE).applyInArrow(thin_tile, digest.schema)
 
 
 def _tile_links(
     tile: Sequence[int], cells: pa.Table, min_weight: float, measures: Sequence[str], passes: int
-) -> pa.Table:
+) -> pa.Table | None:
+    """The links that start in a tile or next to it, or None if the tile needs more passes."""
     places = np.column_stack([cells["cell_row"].to_numpy(), cells["cell_col"].to_numpy()])
     corner = places.min(axis=0) - 4
     # For each pixel, the number of the cell on it, or -1.
@@ -82,10 +124,10 @@ def _tile_links(
     image[*(places[counted] - corner).T] = True
     lines, last_peeled = _thin(_grown(image | _grown(_line_ends(image))), passes)
     if ((np.argwhere(last_peeled) + corner) // TILE_CELLS == tile).all(axis=1).any():
-        nulls = dict.fromkeys(_LINKS, pa.nulls(1, pa.int64())) | dict.fromkeys(measures, pa.nulls(1, pa.float64()))
-        return pa.table(nulls)
+        return None
     links = _links(lines) + np.tile(corner, 2)
-    links = links[(links[:, :2] // TILE_CELLS == tile).all(axis=1)]
+    offsets = links[:, :2] - np.multiply(tile, TILE_CELLS)
+    links = links[((offsets >= -1) & (offsets <= TILE_CELLS)).all(axis=1)]
     return pa.table({**dict(zip(_LINKS, links.T)), **{name: block_totals(links[:, :2], name) for name in measures}})
 
 
