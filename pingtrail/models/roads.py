@@ -5,12 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from pingtrail import schemas
 from pingtrail.analytics.tracks import moving_legs
-from pingtrail.functions.columns import with_prefix
 from pingtrail.functions.geo import (
     Point,
     cell_centre,
@@ -23,13 +25,14 @@ from pingtrail.functions.geo import (
     point,
     tile_of_cell,
 )
-from pingtrail.operators.graphs import connected_components
+from pingtrail.operators.graphs import connected_components, least_connected
 from pingtrail.operators.joins import join_lookup
 from pingtrail.operators.keyed import top_per_key
 from pingtrail.operators.proximity import nearest
 from pingtrail.operators.sequences import Slicing, with_neighbours
-from pingtrail.operators.sizes import crowded_shares, tasks_for
-from pingtrail.operators.skeleton import BLOCK_SIDE, TILE, TILE_CELLS, dealt_to_tiles, skeleton_links
+from pingtrail.operators.sizes import crowded_shares, fits_broadcast, tasks_for
+from pingtrail.operators.skeleton import BLOCK_SIDE, TILE, TILE_CELLS, Digest, dealt_to_tiles, skeleton_links
+from pingtrail.schemas import DOUBLE, LONG, columns
 from pingtrail.sources.scratch import materialize
 
 # Cells of about fifty metres; roads that are no more than three of them apart merge.
@@ -45,6 +48,10 @@ _LOCATION = schemas.POINT.names
 _ROAD_AND_ENDS = ["road_id", "from_junction_id", "to_junction_id"]
 # How strongly a cell draws the nodes around it, and that pull times the mean place of its passes.
 _PULL = ["pull", "pull_latitude", "pull_longitude"]
+_NODE = dict(node=LONG, is_junction=BooleanType(), passes=DOUBLE, latitude=DOUBLE, longitude=DOUBLE, component=LONG)
+_PIECES = columns(**{f"{end}_{name}": kind for end in "ab" for name, kind in _NODE.items()}, leaves=BooleanType())
+# Few links cross from tile to tile, so a task can join up those of many tiles.
+_REGION_CELLS = 16 * TILE_CELLS
 
 
 @dataclass(frozen=True)
@@ -64,21 +71,15 @@ class RoadNetwork:
     def infer(cls, pings: DataFrame, min_passes: int = MIN_PASSES) -> RoadNetwork:
         """Learn the network from the ways that tracks take at least ``min_passes`` times."""
         drawing = partial(_draw, _strokes(pings), tasks_for(pings, PINGS_PER_TASK))
-        lines = skeleton_links(drawing, min_passes, _PULL)
-        cells = materialize(_nodes(lines))
-        edges = lines.select(_cell("cell_").alias("a_node"), _cell("to_").alias("b_node"))
-        edges = edges.where(F.col("a_node") < F.col("b_node"))
-
-        alike = _with_ends(edges, cells).where(F.col("a_is_junction") == F.col("b_is_junction"))
-        tile = tile_of_cell(F.col("a"), TILE_CELLS)
-        parts = connected_components(alike.select("a_node", "b_node").toDF("a", "b"), tile)
-        nodes = materialize(cells.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        pieces = _with_components(skeleton_links(drawing, min_passes, _PULL, Digest(_PIECES, _tile_pieces)))
+        ends = (F.struct(*(F.col(f"{end}_{name}").alias(name) for name in _NODE)) for end in "ab")
+        nodes = pieces.select(F.inline(F.array(*ends))).distinct()
 
         def component_of_end(is_junction: bool) -> Column:
             ends = (F.when(F.col(f"{end}_is_junction") == is_junction, F.col(f"{end}_component")) for end in "ab")
             return F.coalesce(*ends)
 
-        links = _with_ends(edges, nodes).select(
+        links = pieces.select(
             "a_node",
             "b_node",
             component_of_end(is_junction=False).alias("road_id"),
@@ -87,7 +88,7 @@ class RoadNetwork:
             *point("a_"),
             *point("b_"),
         )
-        return cls(nodes, _with_inner_links_adopted(materialize(links)))
+        return cls(nodes, _with_inner_links_adopted(links))
 
     def roads(self) -> DataFrame:
         """Per road: the junctions at its ends (null for a dead end), its length, traffic and middle."""
@@ -249,14 +250,44 @@ def _spans() -> list[Column]:
     return [end - start for start, end in zip(point("start_"), point("end_"))]
 
 
-def _nodes(lines: DataFrame) -> DataFrame:
-    """Each cell of the centre lines, placed among the tracks through its block of nine cells, if there are any."""
-    pulled = (F.try_divide(F.max(degrees), F.max("pull")) for degrees in point("pull_"))
-    return lines.withColumn("node", _cell("cell_")).groupBy("node").agg(
-        (F.count("*") >= 3).alias("is_junction"),
-        (F.max("weight") / BLOCK_SIDE).alias("passes"),
-        *named(map(F.coalesce, pulled, cell_centre(F.col("node"), CELLS_PER_DEGREE))),
-    )
+def _tile_pieces(links: pa.Table, is_own: np.ndarray) -> pa.Table:
+    """A tile's links with both their nodes. One that ``leaves`` the tile is also in the next one, the other way round.
+
+    A node is placed among the tracks through its block of nine cells, if there are any. Its ``component`` is the
+    least node of its road or junction as far as this tile can tell.
+    """
+    column = {name: links[name].to_numpy() for name in links.column_names}
+    starts, targets = (cell_step(column[f"{end}_row"], column[f"{end}_col"]) + 2**31 for end in ("cell", "to"))
+    ids, first, degree = np.unique(starts, return_index=True, return_counts=True)
+    nodes = {"node": ids, "is_junction": degree >= 3, "passes": column["weight"][first] / BLOCK_SIDE}
+    for name, axis in zip(_LOCATION, ("cell_row", "cell_col")):
+        pull, centre = column["pull"][first], (column[axis][first] + 0.5) / CELLS_PER_DEGREE
+        nodes[name] = np.divide(column[f"pull_{name}"][first], pull, out=centre, where=pull > 0)
+
+    a, b = np.searchsorted(ids, starts[is_own]), np.searchsorted(ids, targets[is_own])
+    is_foreign = ~is_own[first]
+    kept = (a < b) | is_foreign[b]
+    in_order = np.lexsort((b[kept], a[kept]))
+    a, b = a[kept][in_order], b[kept][in_order]
+    alike = nodes["is_junction"][a] == nodes["is_junction"][b]
+    roots = least_connected(pa.table({"a": a[alike], "b": b[alike]}))
+    nodes["component"] = ids.copy()
+    nodes["component"][roots["node"].to_numpy()] = ids[roots["root"].to_numpy()]
+    ends = {f"{end}_{name}": nodes[name][numbers] for end, numbers in (("a", a), ("b", b)) for name in _NODE}
+    return pa.table({**ends, "leaves": is_foreign[b]})
+
+
+def _with_components(pieces: DataFrame) -> DataFrame:
+    """Each link once, with its nodes' components made whole. Only the links between tiles are needed for that."""
+    ends = (F.struct(F.col(f"{end}_component").alias("a"), F.col(f"{end}_node").alias("b")) for end in "ab")
+    seams = materialize(pieces.where("leaves").select(F.inline(F.array(*ends))))
+    parts = connected_components(seams, tile_of_cell(F.col("a"), _REGION_CELLS)).where("node != component")
+    merged = materialize(parts.join(seams.select(F.col("a").alias("node")), "node", "left_semi"))
+    links = pieces.where(F.col("a_node") < F.col("b_node"))
+    for name in ("a_component", "b_component"):
+        links = join_lookup(links, merged.toDF(name, "whole"), [name], ["a_node"])
+        links = links.withColumn(name, F.coalesce("whole", name)).drop("whole")
+    return links if fits_broadcast(merged) else materialize(links)
 
 
 def _with_inner_links_adopted(links: DataFrame) -> DataFrame:
@@ -268,15 +299,6 @@ def _with_inner_links_adopted(links: DataFrame) -> DataFrame:
     return outer.unionByName(materialize(inner.withColumns(adopted)))
 
 
-def _with_ends(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add the columns of each edge's two nodes, as ``a_<name>`` and ``b_<name>``."""
-    return edges.join(with_prefix(nodes, "a_"), "a_node").join(with_prefix(nodes, "b_"), "b_node")
-
-
-def _cell(prefix: str) -> Column:
-    return cell_id(F.col(f"{prefix}row"), F.col(f"{prefix}col"))
-
-
 def _block_around(cell: str) -> Column:
     return F.array(*(F.col(cell) + cell_step(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
 

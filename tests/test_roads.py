@@ -1,9 +1,12 @@
 """The road network stays the same however its work is split, and moves little data. The tracks are made up."""
 
 import random
+from collections import Counter
 from contextlib import contextmanager
 
 from pingtrail.models import roads
+from pingtrail.models.roads import RoadNetwork
+from tests import brute_force
 from tests.builders import history, ping
 from tests.comparison import assert_same_rows, rows
 
@@ -46,3 +49,18 @@ def test_crowded_tiles_are_drawn_like_any_other(spark, monkeypatch):
     expected = drawn()
     monkeypatch.setattr(roads, "PINGS_PER_TASK", 16)
     assert_same_rows(drawn(), expected)
+
+
+def test_links_are_written_once_and_joined_across_tiles_without_a_shuffle(spark):
+    with work_done(spark) as stages:
+        network = RoadNetwork.infer(history(spark, highways()))
+        found = network.roads().collect()
+    links, nodes = rows(network.links.select("a_node", "b_node")), network.nodes.collect()
+    assert sum(map(sum, stages)) < 1.5 * len(links)
+
+    is_junction = {node.node: node.is_junction for node in nodes}
+    degrees = Counter(node for link in links for node in link)
+    assert len(nodes) == len(degrees) and is_junction == {node: degree >= 3 for node, degree in degrees.items()}
+    least = brute_force.components([(a, b) for a, b in links if is_junction[a] == is_junction[b]])
+    assert all(node.component == least.get(node.node, node.node) for node in nodes)
+    assert {road.road_id for road in found} == {node.component for node in nodes if not node.is_junction}
