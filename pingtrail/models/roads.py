@@ -15,7 +15,6 @@ from pingtrail import schemas
 from pingtrail.analytics.tracks import moving_legs
 from pingtrail.functions.geo import (
     Point,
-    cell_centre,
     cell_id,
     cell_step,
     closest_on_segment,
@@ -28,10 +27,10 @@ from pingtrail.functions.geo import (
 from pingtrail.operators.graphs import connected_components, least_connected
 from pingtrail.operators.joins import join_lookup
 from pingtrail.operators.keyed import top_per_key
-from pingtrail.operators.proximity import nearest
 from pingtrail.operators.sequences import Slicing, with_neighbours
 from pingtrail.operators.sizes import crowded_shares, fits_broadcast, tasks_for
 from pingtrail.operators.skeleton import BLOCK_SIDE, TILE, TILE_CELLS, Digest, dealt_to_tiles, skeleton_links
+from pingtrail.operators.snapping import link_middle, with_links_near
 from pingtrail.schemas import DOUBLE, LONG, columns
 from pingtrail.sources.scratch import materialize
 
@@ -97,7 +96,7 @@ class RoadNetwork:
             F.when(F.count("junction_id") > 1, F.max("junction_id")).alias("to_junction_id"),
             F.sum(great_circle_km(point("a_"), point("b_"))).alias("length_km"),
             F.avg("passes").alias("mean_passes"),
-            *named(map(F.avg, _middle())),
+            *named(map(F.avg, link_middle())),
         )
 
     def junctions(self) -> DataFrame:
@@ -113,31 +112,17 @@ class RoadNetwork:
         """
         cell = cell_id(*map_cell(point(), CELLS_PER_DEGREE))
         located = pings.select(*schemas.FIX.names, cell.alias("cell"))
-        near = self._links_near(materialize(located.select("cell").distinct()))
-        candidates = materialize(near.join(self.roads().select(*_ROAD_AND_ENDS), "road_id"))
+        ends = materialize(self.roads().select(*_ROAD_AND_ENDS))
         foot = closest_on_segment(point(), point("a_"), point("b_"))
         offers = (
-            join_lookup(located, candidates, ["cell"], schemas.PING_KEY)
-            .select("cell", *schemas.FIX.names, *_ROAD_AND_ENDS, *named(foot, "snapped_"))
+            with_links_near(located, self.links, ends, CELLS_PER_DEGREE, schemas.PING_KEY, PINGS_PER_TASK)
+            .select("bucket", "cell", *schemas.FIX.names, *_ROAD_AND_ENDS, *named(foot, "snapped_"))
             .withColumn("distance_m", great_circle_km(point(), point("snapped_")) * 1000)
         )
-        # With the cell among the keys, a shuffle made for the join also serves the ranking.
-        best = top_per_key(offers, ["cell", *schemas.PING_KEY], ["distance_m", "road_id"], 1, "rank_no")
+        # With the bucket among the keys, the shuffle made for the join also serves the ranking.
+        best = top_per_key(offers, ["event_ts", "truck_id", "cell", "bucket"], ["distance_m", "road_id"], 1, "rank_no")
         on_road = F.coalesce(F.col("distance_m") <= ON_ROAD_KM * 1000, F.lit(False))
-        return best.drop("cell", "rank_no").withColumn("on_road", on_road)
-
-    def _links_near(self, cells: DataFrame) -> DataFrame:
-        """For each ``cell`` the links with an end next to it, or else the three nearest to its centre, however far.
-
-        Searching per occupied cell rather than per ping makes a busy yard as cheap as a single ping.
-        """
-        link = F.struct("road_id", *point("a_"), *point("b_")).alias("link")
-        around = F.array_union(_block_around("a_node"), _block_around("b_node"))
-        close = materialize(self.links.select(F.explode(around).alias("cell"), link).join(cells, "cell", "left_semi"))
-        centre = cell_centre(F.col("cell"), CELLS_PER_DEGREE)
-        remote = cells.join(close, "cell", "left_anti").select("cell", *named(centre))
-        distant = nearest(remote, "cell", self.links.select(link, *named(_middle())), "link", k=3)
-        return close.unionByName(distant.select("cell", "link")).select("cell", "link.*")
+        return best.drop("bucket", "cell", "rank_no").withColumn("on_road", on_road)
 
 
 def inferred_roads(pings: DataFrame) -> DataFrame:
@@ -297,11 +282,3 @@ def _with_inner_links_adopted(links: DataFrame) -> DataFrame:
     inner = links.where(F.isnull("road_id")).drop("road_id").join(first_roads, "junction_id", "left")
     adopted = {"road_id": F.coalesce("road_id", "junction_id"), "junction_id": F.lit(None).cast("long")}
     return outer.unionByName(materialize(inner.withColumns(adopted)))
-
-
-def _block_around(cell: str) -> Column:
-    return F.array(*(F.col(cell) + cell_step(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)))
-
-
-def _middle() -> list[Column]:
-    return [(a + b) / 2 for a, b in zip(point("a_"), point("b_"))]

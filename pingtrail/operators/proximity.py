@@ -43,16 +43,22 @@ def pairs_within(points: DataFrame, keys: Sequence[str], point_id: str, radius_k
     )
 
 
-def nearest(sites: DataFrame, site_id: str, targets: DataFrame, target_id: str, k: int, few: int = 64) -> DataFrame:
+def nearest(
+    sites: DataFrame, site_id: str, targets: DataFrame, target_id: str, k: int, few: int = 64, margin_km: float = 0.0
+) -> DataFrame:
     """For each site its ``k`` nearest targets at any distance, with ``rank_no`` and ``distance_km``; ties go by id.
 
     All sites descend together through ever smaller cubes of targets. A site drops every cube that
     is farther away than ``k`` targets it is already sure of, and measures the targets of a cube once
     they are ``few``. So it never meets all of a crowd, not even one that is its nearest neighbour.
+
+    With ``margin_km``, a site also gets all targets that are at most that much farther away than the last of those.
     """
     location = schemas.POINT.names
-    # Of the targets on one spot, only the first k can ever be chosen.
-    rivals = top_per_key(targets.select(target_id, *location), location, [target_id], k, "tie").drop("tie")
+    rivals = targets.select(target_id, *location)
+    if not margin_km:
+        # Of the targets on one spot, only the first k can ever be chosen.
+        rivals = top_per_key(rivals, location, [target_id], k, "tie").drop("tie")
     spots = materialize(with_prefix(rivals.withColumn("place", boxes.place_of(point())), "target_", target_id))
     searching = (
         sites.select(site_id, *location, boxes.place_of(point()).alias("place"))
@@ -63,7 +69,7 @@ def nearest(sites: DataFrame, site_id: str, targets: DataFrame, target_id: str,
     met = []
     for outer_km, side_km in pairwise(_SEARCH_SIDES_KM):
         is_crowd = (F.col("n_targets") > few) & F.lit(side_km != _SEARCH_SIDES_KM[-1])
-        narrowed = _narrow(searching, site_id, _parts(spots, outer_km, side_km), k)
+        narrowed = _narrow(searching, site_id, _parts(spots, outer_km, side_km), k, margin_km)
         narrowed, n_crowds = materialize_measuring(narrowed, F.count_if(is_crowd))
         in_cubes = spots.withColumn("cube", boxes.cube_of(F.col("target_place"), side_km))
         met.append(join_lookup(narrowed.where(~is_crowd), in_cubes, ["cube"], [site_id], "inner"))
@@ -73,10 +79,22 @@ def nearest(sites: DataFrame, site_id: str, targets: DataFrame, target_id: str,
 
     distances = (
         reduce(DataFrame.unionByName, met)
-        .where(boxes.straight_km(F.col("place"), F.col("target_place")) <= F.col("sure_km") + boxes.SLACK_KM)
+        .where(boxes.straight_km(F.col("place"), F.col("target_place")) <= _reach_km(margin_km))
         .select(site_id, target_id, great_circle_km(point(), point("target_")).alias("distance_km"))
     )
-    return top_per_key(distances, [site_id], ["distance_km", target_id], k, "rank_no")
+    if not margin_km:
+        return top_per_key(distances, [site_id], ["distance_km", target_id], k, "rank_no")
+    per_site = Window.partitionBy(site_id)
+    return (
+        distances.withColumn("rank_no", F.row_number().over(per_site.orderBy("distance_km", target_id)))
+        .withColumn("last_km", F.max(F.when(F.col("rank_no") <= k, F.col("distance_km"))).over(per_site))
+        .where(F.col("distance_km") <= F.col("last_km") + margin_km)
+        .drop("last_km")
+    )
+
+
+def _reach_km(margin_km: float) -> Column:
+    return F.col("sure_km") + (margin_km + boxes.SLACK_KM)
 
 
 def _parts(spots: DataFrame, outer_km: float, side_km: float) -> DataFrame:
@@ -86,11 +104,11 @@ def _parts(spots: DataFrame, outer_km: float, side_km: float) -> DataFrame:
     return materialize(nested.agg(F.count("*").alias("n_targets"), boxes.bounding_box(place).alias("box")))
 
 
-def _narrow(searching: DataFrame, site_id: str, parts: DataFrame, k: int) -> DataFrame:
+def _narrow(searching: DataFrame, site_id: str, parts: DataFrame, k: int, margin_km: float) -> DataFrame:
     """Replace each site's cubes by those of their parts that can still hold one of its ``k`` nearest."""
     per_site = Window.partitionBy(site_id)
     enough = F.sum("n_targets").over(per_site.orderBy("farthest_km")) >= k
-    within_reach = F.col("closest_km") <= F.col("sure_km") + boxes.SLACK_KM
+    within_reach = F.col("closest_km") <= _reach_km(margin_km)
     return (
         join_lookup(searching, parts, ["cube"], [site_id], "inner")
         .withColumns(_distances_to_box())

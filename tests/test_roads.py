@@ -3,11 +3,18 @@
 import random
 from collections import Counter
 from contextlib import contextmanager
+from functools import cache
 
+from pyspark.sql import functions as F
+
+from pingtrail.functions.geo import cell_id, cell_step
 from pingtrail.models import roads
 from pingtrail.models.roads import RoadNetwork
+from pingtrail.operators.snapping import link_middle, with_links_near
+from pingtrail.settings import configured
+from pingtrail.sources.scratch import materialize
 from tests import brute_force
-from tests.builders import history, ping
+from tests.builders import frame, history, ping
 from tests.comparison import assert_same_rows, rows
 
 
@@ -64,3 +71,34 @@ def test_links_are_written_once_and_joined_across_tiles_without_a_shuffle(spark)
     least = brute_force.components([(a, b) for a, b in links if is_junction[a] == is_junction[b]])
     assert all(node.component == least.get(node.node, node.node) for node in nodes)
     assert {road.road_id for road in found} == {node.component for node in nodes if not node.is_junction}
+
+
+def test_points_get_the_links_beside_them_or_the_three_nearest_at_any_distance(spark):
+    rng, network = random.Random(7), RoadNetwork.infer(history(spark, highways()))
+    cells = [(rng.randint(-spread, spread), rng.randint(-spread, spread)) for spread in (3, 100, 3000) * 25]
+    cells += [(0, 300)] * 2000 + [(180_000, 0), (0, 359_999), (-100_000, -360_000)]
+    points = frame(spark, [(n, *cell) for n, cell in enumerate(cells)], "n long, row int, col int")
+    points = points.withColumn("cell", cell_id(F.col("row"), F.col("col")))
+    lengths = materialize(network.roads().select("road_id", "length_km"))
+    found = with_links_near(points, network.links, lengths, roads.CELLS_PER_DEGREE, ["n"], rows_per_task=600)
+
+    links, length_of = rows(network.links.select("a_node", "b_node", "road_id", *link_middle())), dict(rows(lengths))
+
+    @cache
+    def offers(row, col):
+        around = {cell_step(row + north, col + east) + 2**31 for north in (-1, 0, 1) for east in (-1, 0, 1)}
+        centre = (row + 0.5) / roads.CELLS_PER_DEGREE, (col + 0.5) / roads.CELLS_PER_DEGREE
+        beside = [link for link in links if around.intersection(link[:2])]
+        return beside or sorted(links, key=lambda link: brute_force.km(centre, link[3:]))[:3]
+
+    expected = [(n, a, b, length_of[road]) for n, cell in enumerate(cells) for *_, road, a, b in offers(*cell)]
+    assert sorted(rows(found.select("n", *link_middle(), "length_km"))) == sorted(expected)
+
+
+def test_snapping_moves_each_link_only_a_few_times(spark):
+    pings = history(spark, [*highways(), ping("stray", 0, 0.05, -0.05), ping("lost", 0, 50.0, 50.0)])
+    network = RoadNetwork.infer(pings)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as stages:
+        snapped = network.snap(pings).collect()
+    assert len(snapped) == pings.count() and all(row.road_id is not None for row in snapped)
+    assert sum(map(sum, stages)) < 5 * network.links.count()
