@@ -1,6 +1,7 @@
 """Strict reading of lines that should each hold one JSON object."""
 
 import operator
+import re
 import secrets
 from collections.abc import Collection, Sequence
 from functools import reduce
@@ -27,6 +28,8 @@ _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 _NUMBER_TOKEN = rf'\G(?<before>(?:[^"\d-]++|{_STRING_TOKEN})*+)(?<number>-?\d[\d.eE+-]*+)'
 # Values in which Spark may have spelled a number its own way.
 _RESPELLED = r"\A(?:[\[{]|0\z|-?\d++\.\d++(?:E-?\d++)?\z)"
+# This bounds the length of a pattern. A line with any further name is parsed.
+_MAX_SKIPPED_NAMES = 64
 
 
 def has_content(line: Column) -> Column:
@@ -34,6 +37,12 @@ def has_content(line: Column) -> Column:
     return line.rlike(r"(?U)\S")
 
 
+def may_have_other_fields(line: Column, names: Collection[str]) -> Column:
+    """False only for a line that has no field beyond ``names``. It is far cheaper than parsing the line."""
+    plain = [name for name in names if re.fullmatch(r"\w{1,64}", name, re.ASCII)][:_MAX_SKIPPED_NAMES]
+    return line.rlike(r'\\|"(?=\s*+:)' + "".join(f'(?<!"{name}")' for name in plain))
+
+
 def typed(text: Column, kind: DataType) -> Column:
     """A field's text as ``kind``, or null. Numeric types take numbers and quoted numbers only."""
     if isinstance(kind, NumericType):

@@ -1,12 +1,14 @@
 """Ingestion: landed JSON-lines files into the raw table, with nothing filtered out."""
 
+import json
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pingtrail import schemas
 from pingtrail.environment import Environment
-from pingtrail.functions.json_lines import field_names
+from pingtrail.functions.json_lines import field_names, may_have_other_fields
 from pingtrail.operators.pings import decode_lines
 from pingtrail.sources.landing import landed_lines
 from pingtrail.sources.tables import SnapshotTable
@@ -27,6 +29,7 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
 
     The raw table's own columns say which fields are kept, so a migration is all it takes to admit one.
     Nothing is cached: the write notices unknown field names, and only then are the lines read again to list them.
+    It reports the names of one such line, so only the lines that may have yet others are parsed twice.
     """
     raw, fields = env.raw, known_fields(env)
     payload = StructType([field for field in raw.schema if field.name not in schemas.LINEAGE.names])
@@ -36,10 +39,14 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
         known = [name for name, _ in fields.read().take(_MAX_LISTED_FIELDS)]
         is_news = F.exists("field_names", lambda name: ~name.isin(known))
         pings = decode_lines(lines, payload, "source_file", "field_names")
-        watched = pings.observe(written, F.count_if(is_news).alias("n_news"))
+        fullest = F.max_by("field_names", F.when(is_news, F.size("field_names")))
+        watched = pings.observe(written, F.to_json(F.slice(fullest, 1, _MAX_LISTED_FIELDS)).alias("news"))
         n_stored = raw.append(watched.withColumn("ingestion_ts", now), label)
-        if is_retry or written.get["n_news"]:
-            met = fields.read().unionByName(field_names(lines).withColumn("first_seen_at", now))
+        if is_retry or written.get["news"]:
+            noticed = [] if is_retry else json.loads(written.get["news"])
+            others = field_names(lines.where(may_have_other_fields(F.col("raw_line"), [*noticed, *known])))
+            names = others.union(lines.sparkSession.range(1).select(F.explode(F.lit(noticed).cast("array<string>"))))
+            met = fields.read().unionByName(names.withColumn("first_seen_at", now))
             fields.replace(met.groupBy("field_name").agg(F.min("first_seen_at").alias("first_seen_at")), label)
         return {"n_input": raw.read_write(label).count() if is_retry else n_stored}
 

@@ -6,12 +6,13 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
+from pingtrail.functions.json_lines import may_have_other_fields
 from pingtrail.jobs.status import stage_status
 from pingtrail.plans.trial import land_at_once
 from pingtrail.settings import configured
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.landing import landed_lines, restore_files
-from pingtrail.streaming.ingestion import ingestion_stage
+from pingtrail.streaming.ingestion import ingestion_stage, known_fields
 from pingtrail.streaming.tracking import ContinuousTracking
 from tests.builders import DAY, at, frame, land, ping_line
 from tests.comparison import rows
@@ -109,3 +110,14 @@ def test_restored_files_are_alike_on_any_file_system_and_need_no_side_files_on_a
 
     assert contents(mounted, "*") == contents(remote, "part-*")
     assert [text for _, text in contents(mounted, "*")] == [" x \n\n\né last\n".encode()] * len(names)
+
+
+def test_only_lines_that_may_hold_a_new_field_are_parsed_again(spark, env):
+    usual = ['{"a": 1, "b" : "x:y"}', "no ping", '{"b": 1, "a": 2, "b": 3}']
+    unusual = ['{"xa": 1}', '{"c"\t: 1}', '{"x\\"a": 1}', '{"\\u0064": 1}', '{"": 1}', '{"A": {"inner": 1}}']
+    lines = frame(spark, zip(usual + unusual), "raw_line string")
+    picked = lines.where(may_have_other_fields(F.col("raw_line"), ["a", "b", "x.", ""]))
+    assert sorted(rows(picked)) == sorted(zip(unusual))
+    land(env, "1.json", *usual, *unusual)
+    ingestion_stage(env).run()
+    assert {name for name, _ in rows(known_fields(env).read())} == {"a", "b", "xa", "c", 'x"a', "d", "", "A"}
