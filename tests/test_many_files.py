@@ -121,3 +121,13 @@ def test_only_lines_that_may_hold_a_new_field_are_parsed_again(spark, env):
     land(env, "1.json", *usual, *unusual)
     ingestion_stage(env).run()
     assert {name for name, _ in rows(known_fields(env).read())} == {"a", "b", "xa", "c", 'x"a', "d", "", "A"}
+
+
+def test_the_larger_files_do_not_all_go_to_one_task(spark, env):
+    land_all(env)
+    for number in range(16):
+        land(env, f"large-{number}.json", *[ping_line("A", TEN)] * 2000)
+    with configured(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        ingestion_stage(env).run()
+    per_task = [n for _, n in rows(env.raw.read().groupBy("_metadata.file_path").count())]
+    assert max(per_task) < sum(per_task) / 2
