@@ -9,6 +9,7 @@ are dealt into many small collections in a way that keeps equal windows together
 2. A fragment whose anchor occurs nowhere else repeats nothing. That is settled by shuffling hashes, not texts.
 3. Identical fragments are reduced to their first occurrence on each task, however many copies there are.
 4. The rest are grouped by anchor into collections, and each is indexed column by column (see ``bwt``).
+   A fragment's ends stay out of the index as far as their windows' hashes are unique, and are kept.
    The earliest window of each run of equal ones in the index stays. Every other window with a shared anchor goes.
 
 Hashes only decide which windows meet. Whether two are equal is always decided on their bytes.
@@ -181,11 +182,7 @@ def _fragments(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np
 def _anchor_changes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The first window of a buffer and each whose anchor lies elsewhere than the last one's, with their anchors."""
     anchor_bytes = max(1, min_bytes // 3 - 1)
-    hashes = data.astype(np.uint64)
-    for step in _doublings(anchor_bytes):
-        mixed = hashes[:-step] * _HASH_MULTIPLIER
-        hashes = (mixed ^ mixed >> 29) + hashes[step:]
-    hashes *= _HASH_MULTIPLIER
+    hashes = _hashes(data, anchor_bytes)
     # With its place in the low bits, the least hash of a window also says where it is, and ties go to the left.
     least = hashes >> _PLACE_BITS << _PLACE_BITS | np.arange(len(hashes), dtype=np.uint64)
     for step in _doublings(min_bytes - anchor_bytes + 1):
@@ -194,6 +191,16 @@ def _anchor_changes(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.nd
     return places, hashes[least[places] % (1 << _PLACE_BITS)].view(np.int64)
 
 
+def _hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every string of ``width`` bytes in a buffer."""
+    hashes = data.astype(np.uint64)
+    for step in _doublings(width):
+        mixed = hashes[:-step] * _HASH_MULTIPLIER
+        hashes = (mixed ^ mixed >> 29) + hashes[step:]
+    hashes *= _HASH_MULTIPLIER
+    return hashes
+
+
 def _doublings(width: int) -> Iterator[int]:
     """The shifts that widen a value of one element to one of ``width`` neighbours."""
     covered = 1
@@ -230,13 +237,16 @@ def _first_in_collection(collection: pa.Table, min_bytes: int, folder: str) -> C
     """Index some fragments, and report the earliest window of every run of equal ones in the index."""
     collection = collection.sort_by([(name, "ascending") for name in (*KEY, "start")])
     fragments = Texts.of(collection["bytes"].combine_chunks())
-    index = build_index(fragments, min_bytes, folder)
     n_windows = np.diff(fragments.bounds) - min_bytes + 1
-    kinds = np.cumsum(index.lcp < min_bytes)[index.leading_ranks(n_windows)]
-    windows = np.arange(len(kinds))
-    earliest = np.full(kinds.max() + 1, len(kinds))
-    np.minimum.at(earliest, kinds, windows)
-    firsts = np.flatnonzero(earliest[kinds] == windows)
+    is_first = np.ones(n_windows.sum(), np.bool_)
+    windows, stretches = _contested(fragments, n_windows, min_bytes)
+    if len(windows):
+        index = build_index(stretches, min_bytes, folder)
+        kinds = np.cumsum(index.lcp < min_bytes)[index.leading_ranks(np.diff(stretches.bounds) - min_bytes + 1)]
+        earliest = np.full(kinds.max() + 1, len(is_first))
+        np.minimum.at(earliest, kinds, windows)
+        is_first[windows] = earliest[kinds] == windows
+    firsts = np.flatnonzero(is_first)
 
     bounds = np.append(0, np.cumsum(n_windows))
     rows = owners(bounds)[firsts]
@@ -246,6 +256,22 @@ def _first_in_collection(collection: pa.Table, min_bytes: int, folder: str) -> C
     return {**keys, "start": starts, "end": starts + np.diff(heads, append=len(firsts))}
 
 
+def _contested(fragments: Texts, n_windows: np.ndarray, min_bytes: int) -> tuple[np.ndarray, Texts]:
+    """Each fragment from its first to its last window whose hash recurs: the windows' numbers, and the bytes.
+
+    The work of indexing a string grows with the square of its length, and the windows left out equal no other.
+    """
+    places, step = ranges(fragments.bounds[:-1], n_windows), 1 << _SLICE_BITS
+    slices = (fragments.array[base : base + step + min_bytes - 1] for base in range(0, places[-1] + 1, step))
+    hashes = np.concatenate([_hashes(data, min_bytes) for data in slices])[places]
+    _, kinds, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    recurring = np.flatnonzero(counts[kinds] > 1)
+    rows = np.searchsorted(np.cumsum(n_windows), recurring, side="right")
+    first, last = recurring[np.diff(rows, prepend=-1) != 0], recurring[np.diff(rows, append=-1) != 0]
+    stretches = pa.array(list(fragments.cut(places[first], places[last] + min_bytes)), pa.binary())
+    return ranges(first, last - first + 1), Texts.of(stretches)
+
+
 def _removed_bytes(suspects: pa.Array, firsts: pa.Array, min_bytes: int) -> Columns:
     """The bytes under the suspect windows that are not among the firsts, which all lie within the suspects."""
     removed = []

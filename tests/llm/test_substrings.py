@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pingtrail.llm import queries
+from pingtrail.llm import queries, substrings
 from pingtrail.llm.bwt import build_index
 from pingtrail.llm.substrings import find_repeats
 from pingtrail.llm.texts import Texts
@@ -95,3 +95,23 @@ def test_the_query_matches_brute_force(spark, small_data):
         for (doc_id, text), (spans, kept) in brute_force(read_documents(small_data), 100).items()
     ]
     assert_same_rows(rows(queries.repeated_passages(spark, small_data)), expected)
+
+
+@pytest.mark.parametrize(
+    ("second", "indexed", "firsts"),
+    [
+        (b"XYcdefgZ", [b"cdefg", b"cdefg"], [(0, 0, 7), (1, 0, 2), (1, 4, 5)]),
+        (b"XYcdeZ", [], [(0, 0, 7), (1, 0, 3)]),
+    ],
+)
+def test_only_the_stretches_that_may_repeat_are_indexed(tmp_path, monkeypatch, second, indexed, firsts):
+    seen = []
+
+    def watched(strings, *rest):
+        seen.extend(strings)
+        return build_index(strings, *rest)
+
+    monkeypatch.setattr(substrings, "build_index", watched)
+    collection = pa.table({"bytes": [b"abcdefghij", second], "doc": [0, 1], "variant": [0, 0], "start": [0, 0]})
+    found = substrings._first_in_collection(collection, 4, f"file:{tmp_path}")
+    assert seen == indexed and list(zip(found["doc"], found["start"], found["end"])) == firsts
