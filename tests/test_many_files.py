@@ -3,18 +3,20 @@
 from contextlib import contextmanager
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from pingtrail import schemas
 from pingtrail.functions.json_lines import may_have_other_fields
 from pingtrail.jobs.status import stage_status
+from pingtrail.plans import tracking
 from pingtrail.plans.trial import land_at_once
 from pingtrail.settings import configured
 from pingtrail.sources.folders import Folder
 from pingtrail.sources.landing import landed_lines, restore_files
 from pingtrail.streaming.ingestion import ingestion_stage, known_fields
 from pingtrail.streaming.tracking import ContinuousTracking
-from tests.builders import DAY, at, frame, land, ping_line
+from tests.builders import DAY, at, frame, land, ping_line, write_dataset
 from tests.comparison import rows
 
 N_FILES = 240
@@ -131,3 +133,16 @@ def test_the_larger_files_do_not_all_go_to_one_task(spark, env):
         ingestion_stage(env).run()
     per_task = [n for _, n in rows(env.raw.read().groupBy("_metadata.file_path").count())]
     assert max(per_task) < sum(per_task) / 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        tracking.catch_up_all_layers,
+    ],
+)
+def test_a_whole_job_starts_no_task_per_landed_file(spark, tmp_path, job):
+    data = write_dataset(tmp_path, landing_lines=LINES)
+    with untuned(spark), stage_widths(spark) as widths:
+        assert not job(spark, data).isEmpty()
+    assert max(widths) < N_FILES / 4
