@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pingtrail import schemas
 from pingtrail.functions.json_lines import may_have_other_fields
 from pingtrail.jobs.status import stage_status
-from pingtrail.plans import administration, tracking
+from pingtrail.plans import administration, monitoring, tracking
 from pingtrail.plans.trial import land_at_once
 from pingtrail.settings import configured
 from pingtrail.sources.folders import Folder
@@ -140,6 +140,7 @@ def test_the_larger_files_do_not_all_go_to_one_task(spark, env):
     [
         tracking.catch_up_all_layers,
         administration.widen_raw_table,
+        monitoring.job_health_report,
     ],
 )
 def test_a_whole_job_starts_no_task_per_landed_file(spark, tmp_path, job):
