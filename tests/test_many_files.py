@@ -141,6 +141,7 @@ def test_the_larger_files_do_not_all_go_to_one_task(spark, env):
         tracking.catch_up_all_layers,
         administration.widen_raw_table,
         monitoring.job_health_report,
+        tracking.adopt_event_ids,
     ],
 )
 def test_a_whole_job_starts_no_task_per_landed_file(spark, tmp_path, job):
