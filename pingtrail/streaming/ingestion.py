@@ -1,8 +1,9 @@
 """Ingestion: landed JSON-lines files into the raw table, with nothing filtered out."""
 
 import json
+import secrets
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,11 @@ from pingtrail.streaming.stage import Clock, Stage, wall_clock
 KNOWN_FIELDS = schemas.columns(field_name=schemas.STRING, first_seen_at=schemas.TIMESTAMP)
 # Tasks are told this many of the known names. Any other name only makes the batch look for new ones.
 _MAX_LISTED_FIELDS = 1000
+# A line's *layout* is its field names, joined by a mark that no sender can know. These limits bound what a write
+# reports. A batch that goes beyond them is read again for the remaining names.
+_BETWEEN_NAMES = secrets.token_hex(8)
+_MAX_LAYOUTS = 200
+_MAX_LAYOUT_BYTES = 2000
 
 
 def known_fields(env: Environment) -> SnapshotTable:
@@ -28,8 +34,8 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
     """Append each non-blank line of the files not seen before, with its file and the processing time.
 
     The raw table's own columns say which fields are kept, so a migration is all it takes to admit one.
-    Nothing is cached: the write notices unknown field names, and only then are the lines read again to list them.
-    It reports the names of one such line, so only the lines that may have yet others are parsed twice.
+    The files are read once and nothing is cached: the write itself reports the layouts that have unknown names.
+    Only if it cannot report them all are the lines that may have yet other names parsed again.
     """
     raw, fields = env.raw, known_fields(env)
     payload = StructType([field for field in raw.schema if field.name not in schemas.LINEAGE.names])
@@ -37,17 +43,35 @@ def ingestion_stage(env: Environment, max_files: int | None = None, clock: Clock
     def ingest(lines: DataFrame, label: str) -> dict[str, int]:
         now, is_retry, written = F.lit(clock()), raw.has(label), Observation()
         known = [name for name, _ in fields.read().take(_MAX_LISTED_FIELDS)]
-        is_news = F.exists("field_names", lambda name: ~name.isin(known))
-        pings = decode_lines(lines, payload, "source_file", "field_names")
-        fullest = F.max_by("field_names", F.when(is_news, F.size("field_names")))
-        watched = pings.observe(written, F.to_json(F.slice(fullest, 1, _MAX_LISTED_FIELDS)).alias("news"))
+        pings = decode_lines(lines, payload, "source_file", _new_layout(known).alias("_layout"))
+        watched = pings.observe(written, F.count("_layout").alias("n_news"), _layout_counts().alias("layouts"))
         n_stored = raw.append(watched.withColumn("ingestion_ts", now), label)
-        if is_retry or written.get["news"]:
-            noticed = [] if is_retry else json.loads(written.get["news"])
-            others = field_names(lines.where(may_have_other_fields(F.col("raw_line"), [*noticed, *known])))
-            names = others.union(lines.sparkSession.range(1).select(F.explode(F.lit(noticed).cast("array<string>"))))
+        if is_retry or written.get["n_news"]:
+            layouts = [] if is_retry else [layout for layout in json.loads(written.get["layouts"]) if "item" in layout]
+            noticed = list(dict.fromkeys(name for layout in layouts for name in layout["item"].split(_BETWEEN_NAMES)))
+            listed = F.from_json(F.lit(json.dumps(noticed)), "array<string>")
+            names = lines.sparkSession.range(1).select(F.explode(listed).alias("field_name"))
+            if is_retry or sum(layout["count"] for layout in layouts) != written.get["n_news"]:
+                doubtful = lines.where(may_have_other_fields(F.col("raw_line"), [*noticed, *known]))
+                names = names.union(field_names(doubtful))
             met = fields.read().unionByName(names.withColumn("first_seen_at", now))
             fields.replace(met.groupBy("field_name").agg(F.min("first_seen_at").alias("first_seen_at")), label)
         return {"n_input": raw.read_write(label).count() if is_retry else n_stored}
 
     return Stage.on_landing(env, "ingestion", landed_lines(env.landing, max_files), ingest)
+
+
+def _new_layout(known: list[str]) -> Column:
+    """A line's layout if it has a name beyond the ``known`` ones, else null."""
+    is_news = F.exists("field_names", lambda name: ~name.isin(known))
+    return F.when(is_news, F.concat_ws(_BETWEEN_NAMES, "field_names"))
+
+
+def _layout_counts() -> Column:
+    """JSON of the most frequent values of ``_layout``, whose counts add up to all lines only if none is missing.
+
+    The sketch is exact until it is full. Then it takes some amount off at least half of the layouts that it tracks,
+    and adds that amount to each one it reports. It reports far fewer than half, so the sum falls short.
+    """
+    short = F.when(F.octet_length("_layout") <= _MAX_LAYOUT_BYTES, F.col("_layout"))
+    return F.to_json(F.call_function("approx_top_k", short, F.lit(_MAX_LAYOUTS), F.lit(3 * _MAX_LAYOUTS)))
