@@ -22,7 +22,7 @@ from pingtrail import settings
 from pingtrail.functions.instants import floor_div
 from pingtrail.functions.json_lines import has_content
 from pingtrail.sources.backlog import Backlog, deliver
-from pingtrail.sources.folders import Folder
+from pingtrail.sources.folders import Folder, Usage
 from pingtrail.sources.scratch import unmarked_writer
 
 # A line of JSON is as much work as this many rows of Parquet.
@@ -54,15 +54,16 @@ def restore_files(lines: DataFrame, landing: Folder, workspace: Folder) -> Itera
     A file too long for one task has several pieces. A wave appears at once, and no file is handled on its own here.
     """
     written = workspace.temporary_child("_restored-")
-    _write_pieces(lines, written / "parcels")
+    usages = _write_pieces(lines, written / "parcels")
     parcels = (written / "parcels").partitions(lambda name: tuple(map(int, name.split("_"))))
     for wave, pieces in groupby(parcels, key=lambda parcel: parcel[0][0]):
-        deliver(((f"{piece_no:020d}", files) for (_, piece_no), files in pieces), landing, written)
+        parts = [(f"{piece_no:020d}", files) for (_, piece_no), files in pieces]
+        deliver(parts, Usage.total([usages[files.name] for _, files in parts]), landing, written)
         yield wave
 
 
-def _write_pieces(lines: DataFrame, target: Folder) -> None:
-    """Write one text file to each ``parcel=<wave>_<piece number>/source_file=<name>``."""
+def _write_pieces(lines: DataFrame, target: Folder) -> dict[str, Usage]:
+    """Write one text file to each ``parcel=<wave>_<piece number>/source_file=<name>``; tell what each parcel holds."""
     spark, file = lines.sparkSession, ["parcel", "source_file"]
     lines_per_piece = max(1, settings.rows_per_task(spark) // _ROWS_PER_LINE)
     piece_no = floor_div(F.greatest("line_no", F.lit(1)) - 1, lines_per_piece)
@@ -74,22 +75,27 @@ def _write_pieces(lines: DataFrame, target: Folder) -> None:
     if target.uri.startswith("file:"):
         # On a mounted file system, Hadoop without its native library starts three processes for every file.
         write = partial(_write_mounted, root=target.uri.removeprefix("file:"))
-        ordered.mapInArrow(write, "n_files long").write.format("noop").mode("overwrite").save()
-    else:
-        unmarked_writer(ordered).option("maxRecordsPerFile", 0).partitionBy(*file).text(target.path)
+        pieces = ordered.mapInArrow(write, "parcel string, n_bytes long")
+        totals = pieces.groupBy("parcel").agg(F.count("*"), F.sum("n_bytes")).collect()
+        return {f"parcel={parcel}": Usage(n_files, n_bytes) for parcel, n_files, n_bytes in totals}
+    unmarked_writer(ordered).option("maxRecordsPerFile", 0).partitionBy(*file).text(target.path)
+    return {parcel.name: parcel.usage() for parcel in target.children()}
 
 
 def _write_mounted(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     """Write sorted lines as Spark's text writer would. A piece appears whole, so a repeated task does no harm."""
-    n_files = 0
-    for n_files, ((parcel, name), runs) in enumerate(groupby(_runs(batches), key=itemgetter(0)), start=1):
+    parcels, sizes = [], []
+    for (parcel, name), runs in groupby(_runs(batches), key=itemgetter(0)):
         escaped = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", name)
         draft = Path(root, f"parcel={parcel}", _PIECES_OF + escaped, f"_{uuid.uuid4().hex}")
         draft.parent.mkdir(parents=True, exist_ok=True)
         with draft.open("wb") as file:
             file.writelines(text for _, text in runs)
+            parcels.append(parcel)
+            sizes.append(file.tell())
         draft.replace(draft.with_name("part-0.txt"))
-    yield pa.record_batch({"n_files": [n_files]})
+    if parcels:
+        yield pa.record_batch({"parcel": parcels, "n_bytes": sizes})
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, str], bytes]]:
