@@ -6,10 +6,11 @@ import pytest
 
 from pingtrail import schemas
 from pingtrail.jobs.recovery import rehearse_crash
-from pingtrail.plans import administration
-from pingtrail.plans.trial import land_at_once
+from pingtrail.plans import administration, monitoring
+from pingtrail.plans.trial import land_at_once, land_by_date
 from pingtrail.settings import INGESTION_BATCH_BYTES, configured
 from pingtrail.sources import backlog
+from pingtrail.sources.folders import Folder
 from pingtrail.streaming.ingestion import ingestion_stage
 from tests.builders import DAY, at, frame, land, ping_line, write_dataset
 
@@ -45,6 +46,7 @@ def listed_deliveries(monkeypatch):
     "job",
     [
         administration.widen_raw_table,
+        monitoring.job_health_report,
     ],
 )
 def test_a_whole_job_lists_each_delivery_once(spark, tmp_path, listed_deliveries, job):
@@ -72,6 +74,13 @@ def test_a_retried_batch_keeps_its_extent_under_another_limit(landed, before, af
     assert sorted(row.source_file for row in landed.raw.read().collect()) == [name for name, *_ in LINES]
 
 
+def test_a_run_records_the_size_of_its_deliveries_without_visiting_their_files(spark, env, monkeypatch):
+    monkeypatch.setattr(Folder, "usage", lambda folder: pytest.fail(f"walked through {folder.path}"))
+    records = [ingestion_stage(env).run() for _ in land_by_date(env, frame(spark, LINES, schemas.LANDED_LINES))]
+    sizes = [(record.source_files, record.source_bytes) for record in records]
+    assert sizes == [(N_FILES // 2, N_BYTES // 2), (N_FILES, N_BYTES)]
+
+
 def test_loose_files_beside_a_delivery_count_as_input(landed):
     land(landed, "loose.json", "{}")
     record = ingestion_stage(landed).run()
