@@ -56,6 +56,13 @@ class KeyTable:
         """The keys. One that was added twice may come twice."""
         return self._buckets.read(self._folder.spark, self._generation(), f"{self._buckets.key} string")
 
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set. They are sent to the buckets, so the keys stay on the executors.
+
+        Left to itself, Spark goes by the size of the compressed files, and may collect all keys for every lookup.
+        """
+        return rows.join(self.read().hint("merge"), self._buckets.key, "left_anti").select(*rows.columns)
+
     def add(self, rows: DataFrame) -> None:
         """Add the rows' keys, all of them or none."""
         draft = self._folder.fresh_child("_")

@@ -86,7 +86,7 @@ def _insert_events(env: Environment, pings: DataFrame, hours: Mapping[Hour, int]
     history, seen, has_id = env.history, cleaned_event_ids(env), F.isnotnull("event_id")
     nameless = pings.where(~has_id)
     stored = stored_candidates(history, nameless, PING_KEY, hours).where(~has_id)
-    with cached(absent_from(seen.read(), pings.where(has_id), ["event_id"])) as events:
+    with cached(seen.absent(pings.where(has_id))) as events:
         n_inserted = history.append(absent_from(stored, nameless, PING_KEY).unionByName(events), label)
         # The ids are written last: until they are, a retried batch still takes its events for new.
         seen.add(events)

@@ -33,5 +33,6 @@ def position_stage(env: Environment, max_writes: int | None = None, clock: Clock
 
 def moved_on(positions: DataFrame, newest: DataFrame, roster: DataFrame, clock: Clock) -> DataFrame:
     """The positions after each truck's ``newest`` ping has replaced an absent or older one."""
-    incoming = newest.join(roster, "truck_id", "left").withColumn(STAMP, F.lit(clock()))
+    # Both sides have a row per truck. A broadcast would save little, and collect the whole roster for every batch.
+    incoming = newest.join(roster.hint("merge"), "truck_id", "left").withColumn(STAMP, F.lit(clock()))
     return upsert_newer(positions, incoming, ["truck_id"], ["event_ts"])
