@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from pingtrail import schemas
 from pingtrail.environment import Environment
-from pingtrail.operators.keyed import absent_from, least_per_key
+from pingtrail.operators.keyed import least_per_key
 from pingtrail.operators.pings import decode_lines, valid_pings, with_identity
 from pingtrail.schemas import EVENT_PRECEDENCE, STRING, columns
 from pingtrail.sources.buckets import KeyTable
@@ -41,7 +41,7 @@ def event_id_stage(env: Environment, max_files: int | None = None) -> Stage:
         with cached(least_per_key(pings, ["identity"], EVENT_PRECEDENCE)) as events:
             n_events, n_inserted = events.count(), 0
             if n_events:
-                n_inserted = history.append(absent_from(keys.read(), events, ["identity"]), label)
+                n_inserted = history.append(keys.absent(events), label)
                 # The keys are written last and from what was stored, so a retry makes up for a crash in between.
                 keys.add(with_identity(history.read_write(label)))
         return {"n_distinct": n_events, "n_inserted": n_inserted}

@@ -45,3 +45,10 @@ def test_cleaning_does_not_broadcast_the_stored_event_ids(spark, tmp_path, joins
     positions = tracking.adopt_event_ids(spark, data).select("truck_id", "latitude", "driver", "n_history")
     assert_same_rows(rows(positions), [("A", 2.0, "Ada", 3), ("B", 40.0, None, 1)])
     assert joins_on("event_id") == {"SortMergeJoin"}
+
+
+def test_the_event_history_does_not_broadcast_its_keys(spark, tmp_path, joins_on):
+    events = tracking.dedupe_by_event_id(spark, write_dataset(tmp_path, landing_lines=LINES))
+    first_files = [("a", "0.json"), ("b", "1.json"), ("c", "2.json")]
+    assert_same_rows(rows(events.select("event_id", "source_file")), first_files)
+    assert joins_on("identity") == {"SortMergeJoin"}
