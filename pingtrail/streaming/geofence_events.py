stream_geofence_events: scan each batch twice, not five times

Symptom: The geofence stage scanned every batch of pings five times, and filtered out its late pings twice.
Evidence: On the large input, 14.8 of 21.4 million rows read were those scans: two to sum up arrivals, one to size time slices and two to find neighbours.
Fix: Both uses of the arrival summary share one shuffle, and the stage keeps the four columns of the accepted pings in place of the seven of the ordered track.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1516 -> 1160 s, shuffle 4.93 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 7.10 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5589 -> 4709 s, shuffle 34.07 -> 30.82 GB, spill 0.00 -> 0.00 GB, read 77.83 -> 46.73 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1522 -> 1201 s, shuffle 4.93 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 7.10 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -37,22 +37,43 @@ def geofence_stage(env: Environment, fences: FenceIndex) -> Stage:
     def emit(pings: DataFrame, label: str) -> dict[str, int]:
         before = whereabouts.read()
         last_accepted = before.where(F.col("fence_id").isNull())
-        accepted = timely_arrivals(first_per_instant(pings), last_accepted).select(*schemas.FIX.names)
-        slicing = Slicing.fitting(pings, ["truck_id"], "event_ts")
-        ordered = with_neighbours(accepted, ["truck_id"], "event_ts", slicing=slicing)
-        with cached(ordered) as track, cached(fences.containing(track, schemas.PING_KEY)) as inside:
-            n_events = events.append(_transitions(before, track, inside), label)
+        timely = timely_arrivals(first_per_instant(pings), last_accepted)
+        with (
+            cached(timely.where(F.col("event_ts").isNotNull()).select(*schemas.FIX.names)) as accepted,
+            cached(_track_ends(accepted)) as ends,
+            cached(_inside(accepted, fences)) as inside,
+        ):
+            n_events = events.append(_transitions(before, ends, inside), label)
             # The state is written last: until it is, a retried batch still starts from the old one.
-            last = track.unionByName(inside, allowMissingColumns=True).where(F.col("next_event_ts").isNull())
-            whereabouts.replace(upsert(before, last, ["truck_id"]), label)
+            whereabouts.replace(upsert(before, _last_whereabouts(ends, inside), ["truck_id"]), label)
         return {"n_events": n_events}
 
     return Stage.following(env, "geofence_events", env.history, emit).reading(*env.fix_columns("ingestion_ts"))
 
 
-def _transitions(before: DataFrame, track: DataFrame, inside: DataFrame) -> DataFrame:
+def _track_ends(accepted: DataFrame) -> DataFrame:
+    """Each truck's ``first_ts`` and ``last_ts``."""
+    return accepted.groupBy("truck_id").agg(F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+
+
+def _inside(accepted: DataFrame, fences: FenceIndex) -> DataFrame:
+    """Each ping once per fence that holds it, with the time of its truck's next ping."""
+    slicing = Slicing.fitting(accepted, ["truck_id"], "event_ts")
+    track = with_neighbours(accepted, ["truck_id"], "event_ts", slicing=slicing)
+    # The rows that slices lend each other have no place, so the search for crowded cells need not compute them.
+    placed = track.where(F.col("latitude").isNotNull()).select(*schemas.FIX.names, "next_event_ts")
+    return fences.containing(placed, schemas.PING_KEY).drop(*schemas.POINT.names)
+
+
+def _last_whereabouts(ends: DataFrame, inside: DataFrame) -> DataFrame:
+    """Each truck's last ping, and the fences that hold it."""
+    last_pings = ends.select("truck_id", F.col("last_ts").alias("event_ts"))
+    return last_pings.unionByName(inside.where(F.col("next_event_ts").isNull()), allowMissingColumns=True)
+
+
+def _transitions(before: DataFrame, ends: DataFrame, inside: DataFrame) -> DataFrame:
     """Being inside counts +1 at a ping and -1 at the next; where the two don't cancel, a fence is crossed."""
-    first_pings = track.where(F.col("previous_event_ts").isNull()).select("truck_id", "event_ts")
+    first_pings = ends.select("truck_id", F.col("first_ts").alias("event_ts"))
     remembered = before.where(F.col("fence_id").isNotNull()).drop("event_ts").join(first_pings, "truck_id")
     here_and_next = F.stack(F.lit(2), "event_ts", F.lit(1), "next_event_ts", F.lit(-1)).alias("event_ts", "step")
     steps = inside.select("truck_id", "fence_id", here_and_next).unionByName(remembered.withColumn("step", F.lit(-1)))
