@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pingtrail import settings
 from pingtrail.environment import Environment
 from pingtrail.functions.instants import utc_date
 from pingtrail.schemas import PING_KEY
@@ -57,17 +58,27 @@ def table_columns(env: Environment) -> DataFrame:
 
 
 def table_sizes(env: Environment) -> DataFrame:
-    """The number of stored rows and columns of each core table."""
-    sizes = [
-        table.read().select(
-            F.lit(env.name).alias("environment"),
-            F.lit(table.folder.name).alias("table_name"),
-            F.count("*").alias("n_rows"),
-            F.lit(len(table.schema)).alias("n_columns"),
-        )
-        for table in env.core_tables
-    ]
-    return reduce(DataFrame.unionByName, sizes)
+    """The number of stored rows and columns of each core table.
+
+    The files' footers give the row counts. Only a history with a retention cutoff has to be scanned.
+    """
+    with settings.configured(env.spark, settings.for_counting()):
+        sizes = reduce(DataFrame.unionByName, (_size(env, table) for table in env.core_tables))
+        # The four rows are computed here, while the settings hold.
+        return env.spark.createDataFrame(sizes.toArrow(), sizes.schema).coalesce(1)
+
+
+def _size(env: Environment, table: Table) -> DataFrame:
+    rows = table.read()
+    if not rows.inputFiles():
+        # With no footer to add up, Spark's count would be null.
+        rows = rows.limit(0)
+    return rows.select(
+        F.lit(env.name).alias("environment"),
+        F.lit(table.folder.name).alias("table_name"),
+        F.count("*").alias("n_rows"),
+        F.lit(len(table.schema)).alias("n_columns"),
+    )
 
 
 def _describe(table: Table) -> DataFrame:

@@ -3,7 +3,9 @@
 import pytest
 
 from pingtrail import schemas
+from pingtrail.jobs.maintenance import compact, table_sizes
 from pingtrail.operators.polygons import FenceIndex
+from pingtrail.streaming.cleaning import use_event_ids
 from pingtrail.streaming.geofence_events import geofence_events, geofence_stage
 from tests.builders import DAY, at, frame, history, ping
 from tests.comparison import assert_same_rows, rows
@@ -57,3 +59,26 @@ def test_geofence_events_with_repeated_late_and_incomplete_pings(any_spark, env)
     exits = [("A", 1, at(DAY), "exit"), ("B", 1, at(10), "exit")]
     expected = [(truck_id, 1, at(seconds), "enter") for truck_id, seconds in entries] + exits
     assert_same_rows(rows(geofence_events(env).read()), expected)
+
+
+def row_counts(env):
+    return dict(rows(table_sizes(env).select("table_name", "n_rows")))
+
+
+def test_table_sizes_read_no_rows_and_leave_the_settings_alone(spark, env, rows_read):
+    env.history.append(history(spark, [ping("A", n) for n in range(N_PINGS)]))
+    before = spark.conf.getAll
+    assert rows_read(lambda: row_counts(env)) <= len(env.history.read().inputFiles())
+    assert spark.conf.getAll == before
+
+
+def test_table_sizes_count_null_and_repeated_rows_but_no_expired_ones(spark, env):
+    env.raw.append(frame(spark, [(None,) * len(schemas.RAW)] * 2, schemas.RAW))
+    env.raw.append(frame(spark, [], schemas.RAW))
+    env.history.append(history(spark, [ping("A", 0), ping("A", DAY), ping("A", DAY), ping(None, DAY)]))
+    use_event_ids(env)
+    compact(env)
+    expected = {"bronze_pings": 2, "silver_pings": 4, "truck_details": 0, "gold_truck_positions": 0}
+    assert row_counts(env) == expected
+    env.history.expire_before("2024-03-02")
+    assert row_counts(env) == expected | {"silver_pings": 3}
